@@ -33,7 +33,7 @@ class SetDoctorStatus(CensusHandler):
             }
         )
         # The first request that outlasts that rest ends it for all later ones.
-        changes = Latest(F.when(reason.isNull(), F.col("status")))
+        changes = Latest(f"if({reason} IS NULL, status, NULL)")
         requests = with_running(requests, slabs, {"last_set": changes})
         requests = requests.withColumn("doctor_status", F.coalesce("last_set", "doctor_status"))
         return decided(requests.drop("granted", "last_set"), reason)

@@ -67,8 +67,8 @@ def hospitals(db: Database) -> DataFrame:
 
 def admitted_patients(db: Database) -> DataFrame:
     """One row per Active admission; to be ``merged`` with other facts about patients."""
-    return db.active_admissions.selectExpr("patient_id", "true AS patient_admitted")
+    return db.active_admissions.selectExpr("patient_id", "1L AS patient_active")
 
 
 def referenced_beds(db: Database) -> DataFrame:
-    return db.admission.selectExpr("bed_id", "true AS bed_referenced").distinct()
+    return db.admission.selectExpr("bed_id", "1L AS bed_stays").distinct()

@@ -52,7 +52,7 @@ class PurgeRecords(CensusHandler):
         referenced = _held_until(their_stays, stays.where("stay_found"), "patient_id")
         known = facts.merged(facts.patients(db).drop("patient_level"), referenced)
         patients = with_facts(requests, known).selectExpr(
-            "* EXCEPT (held_until)", "coalesce(seq <= held_until, false) AS patient_referenced"
+            "* EXCEPT (held_until)", "bigint(seq <= held_until) AS patient_stays"
         )
         reason = refusal(["delete_patient"], self.policy)
         return stack([stays, first_wins(patients, "patient_id", reason, {"patient_found": "false"})])

@@ -1,0 +1,156 @@
+"""A better guess at which mixed requests will be accepted, to save sweeps.
+
+A sweep carries a correction only a link or two down a chain of rival requests. A rehearsal cuts the
+requests into slabs of consecutive ``seq`` and steps through each slab in its own task, starting from
+the facts of the last sweep. That settles at once every chain inside a slab, however long it is and
+however hot its keys. Nothing relies on the guess: the next sweep checks it against the rules.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from types import SimpleNamespace as Request
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from wardflow.model.policy import Policy
+from wardflow.operators.slabs import SLAB, Slabs
+from wardflow.session import rows_per_task
+
+# Tasks get this module's code with the job, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def rehearse(requests: DataFrame, slabs: Slabs, policy: Policy, proven_until: int) -> DataFrame:
+    """Replace ``reason`` by a guess for the requests after ``proven_until``. Only its being null matters."""
+    rules = Request(
+        allowed={level.name: (level.specializations, level.bed_types) for level in policy.levels},
+        limit=policy.fatigue.limit,
+        rest=int(policy.fatigue.rest.total_seconds() * 1e6),
+        discharge_time=0 if policy.strict_dates else _MICROS_PER_DAY - 1,
+    )
+    most_remembered = 2 * rows_per_task(requests.sparkSession)
+
+    def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slab, state = None, None
+        for batch in batches:
+            accepted = []
+            for request in _as_requests(batch):
+                if getattr(request, SLAB) != slab or state.steps > most_remembered:
+                    slab, state = getattr(request, SLAB), _Rehearsal(rules)
+                accepted.append(bool(state.step(request)))
+            yield batch.append_column("_guess", pa.array(accepted, pa.bool_()))
+
+    ordered = requests.withColumn(SLAB, slabs.number).repartition(SLAB).sortWithinPartitions("seq")
+    guessed = ordered.mapInArrow(guess, ordered.selectExpr("*", "boolean(NULL) AS _guess").schema)
+    reason = f"CASE WHEN seq <= {proven_until} THEN reason WHEN NOT _guess THEN 'guessed' END AS reason"
+    return guessed.selectExpr(f"* EXCEPT ({SLAB}, _guess, reason)", reason)
+
+
+def _as_requests(batch: pa.RecordBatch) -> Iterator[Request]:
+    """The rows as mutable records, with times in microseconds and dates in days."""
+    columns = []
+    for column in batch.columns:
+        if pa.types.is_list(column.type):
+            columns.append(column.cast(pa.list_(pa.struct({"ts": pa.int64(), "seq": pa.int64()}))).to_pylist())
+            continue
+        if pa.types.is_struct(column.type):
+            column = column.cast(pa.struct({"ts": pa.int64(), "seq": pa.int64()}))
+        elif pa.types.is_temporal(column.type):
+            column = column.cast(pa.int32() if pa.types.is_date(column.type) else pa.int64())
+        columns.append(column.to_pandas(integer_object_nulls=True).tolist())
+    names = batch.schema.names
+    return (Request(**dict(zip(names, values))) for values in zip(*columns))
+
+
+class _Rehearsal:
+    """The state of each subject lives in the facts of the first request that names it."""
+
+    def __init__(self, rules: Request) -> None:
+        self.rules, self.steps = rules, 0
+        self.stays, self.patients, self.beds, self.doctors, self.admitted = {}, {}, {}, {}, {}
+
+    def step(self, request: Request) -> bool:
+        self.steps += 1
+        stay = self.stays.setdefault(request.admission_id, request)
+        parties = self._parties(request)
+        if request.kind in ("discharge", "delete_admission"):
+            parties = self.admitted.get(request.admission_id, parties)
+        if request.sound and self._passes(request, stay, *parties):
+            self._apply(request, stay, *parties)
+            return True
+        return False
+
+    def _parties(self, request: Request) -> tuple[Request, Request, Request]:
+        return (
+            self.patients.setdefault(request.patient_id, request),
+            self.beds.setdefault(request.bed_id, request),
+            self.doctors.setdefault(request.doctor_id, request),
+        )
+
+    def _passes(self, request: Request, stay: Request, patient: Request, bed: Request, doctor: Request) -> bool:
+        on_duty = doctor.doctor_status != "Fatigued" or (doctor.rest_until is not None and doctor.rest_until <= request.ts)
+        match request.kind:
+            case "admit":
+                specializations, bed_types = self.rules.allowed.get(patient.patient_level, ((), ()))
+                patient_waits = patient.patient_found and not patient.patient_active
+                bed_fits = bed.bed_found and bed.bed_status == "Available" and bed.bed_kind in bed_types
+                doctor_fits = on_duty and doctor.specialization in specializations
+                return patient_waits and bed_fits and doctor_fits and not stay.stay_found
+            case "discharge":
+                leaves_at = request.discharge_date * _MICROS_PER_DAY + self.rules.discharge_time
+                return stay.stay_found and stay.stay_status != "Discharged" and leaves_at >= stay.stay_began
+            case "register_patient":
+                return not patient.patient_found
+            case "delete_patient":
+                return not (patient.patient_found and patient.patient_stays)
+            case "set_doctor_status":
+                return doctor.doctor_found and (on_duty or request.status == "Fatigued")
+            case "add_bed":
+                return not bed.bed_found
+            case "remove_bed":
+                return bed.bed_found and bed.bed_status != "Occupied" and not bed.bed_stays
+            case "set_bed_status":
+                return bed.bed_found
+        return True
+
+    def _apply(self, request: Request, stay: Request, patient: Request, bed: Request, doctor: Request) -> None:
+        def count(stays: int, active: int) -> None:
+            patient.patient_stays += stays
+            bed.bed_stays += stays
+            patient.patient_active += active
+            doctor.doctor_active += active
+
+        match request.kind:
+            case "admit":
+                self.admitted[request.admission_id] = (patient, bed, doctor)
+                stay.stay_found, stay.stay_status, stay.stay_began = True, "Active", request.ts
+                bed.bed_status, doctor.doctor_status = "Occupied", "Busy"
+                count(1, 1)
+                if patient.patient_level == "Critical":
+                    now = (request.ts, request.seq)
+                    doctor.load = [end for end in doctor.load if (end["ts"], end["seq"]) >= now] + [request.weighs_until]
+                    if len(doctor.load) >= self.rules.limit:
+                        doctor.doctor_status, doctor.rest_until = "Fatigued", request.ts + self.rules.rest
+            case "discharge":
+                count(0, -(stay.stay_status == "Active"))
+                if stay.stay_status is not None:
+                    bed.bed_status = "Available"
+                    doctor.doctor_status = doctor.doctor_status if doctor.doctor_active else "Available"
+                stay.stay_status = "Discharged"
+            case "delete_admission" if stay.stay_found:
+                count(-1, -(stay.stay_status == "Active"))
+                stay.stay_found = False
+            case "register_patient" | "delete_patient":
+                patient.patient_found, patient.patient_level = request.kind == "register_patient", request.emergency_level
+            case "set_doctor_status":
+                doctor.doctor_status, doctor.rest_until = request.status, request.ts + self.rules.rest
+            case "add_bed" | "remove_bed":
+                bed.bed_found, bed.bed_kind, bed.bed_status = request.kind == "add_bed", request.bed_type, "Available"
+            case "set_bed_status":
+                bed.bed_status = request.status

@@ -4,25 +4,25 @@ The rules read the request's own fields and *facts*: columns that describe the d
 the request. How the facts are obtained is up to the handler.
 
 ===========  ==================================================================================
-patient      ``patient_found``, ``patient_level``, ``patient_admitted``, ``patient_referenced``
+patient      ``patient_found``, ``patient_level``, ``patient_active``, ``patient_stays``
 doctor       ``doctor_found``, ``specialization``, ``doctor_status``, ``rest_until``
-bed          ``bed_found``, ``bed_kind``, ``bed_status``, ``bed_ward``, ``bed_referenced``
+bed          ``bed_found``, ``bed_kind``, ``bed_status``, ``bed_ward``, ``bed_stays``
 admission    ``stay_found``, ``stay_began``, ``stay_status``
 stock        ``balance``, ``delta``, ``already_tracked``
 places       ``ward_found``, ``hospital_found``
 ===========  ==================================================================================
 
-A ``*_found`` fact that is null means "not known yet", and no rule on that subject objects.
+A ``*_found`` fact that is null means "not known yet", and no rule on that subject objects. Of the
+numbers of Active admissions and of all stays, the rules only ask whether they are positive.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wardflow.functions.sql import first_of, one_of, switch
+from wardflow.functions.sql import first_of, one_of, switch, with_expressions
 from wardflow.functions.validation import bed_type_suits, breaks_rules, specialization_suits
 from wardflow.model.policy import Policy
 from wardflow.model.schema import (
@@ -57,7 +57,7 @@ def _objections(policy: Policy) -> dict[str, list[tuple[str, str]]]:
             ("doctor_not_found", "NOT doctor_found"),
             ("doctor_fatigued", RESTING),
             ("specialization_mismatch", f"doctor_found AND NOT {suitable_doctor}"),
-            ("already_admitted", "patient_admitted"),
+            ("already_admitted", "patient_active > 0"),
             ("bed_not_found", "NOT bed_found"),
             ("bed_unavailable", "bed_found AND NOT bed_status <=> 'Available'"),
             ("bed_type_mismatch", f"bed_found AND NOT {suitable_bed}"),
@@ -81,7 +81,7 @@ def _objections(policy: Policy) -> dict[str, list[tuple[str, str]]]:
         "remove_bed": [
             ("not_found", "NOT bed_found"),
             ("occupied", "bed_status = 'Occupied'"),
-            ("referenced", "bed_referenced"),
+            ("referenced", "bed_stays > 0"),
         ],
         "set_bed_status": [
             ("invalid_status", f"NOT {one_of('status', BED_STATUSES)}"),
@@ -89,7 +89,7 @@ def _objections(policy: Policy) -> dict[str, list[tuple[str, str]]]:
         ],
         "delete_admission": [],
         "delete_patient": [
-            ("referenced", "patient_found AND patient_referenced"),
+            ("referenced", "patient_found AND patient_stays > 0"),
         ],
         "move_stock": [
             ("forbidden", f"action = if({SENT_BY_DOCTOR}, 'add', 'use')"),
@@ -112,24 +112,23 @@ def malformed(kind: str) -> str:
     return " OR ".join(f"{field} IS NULL" for field in REQUEST_FIELDS[kind])
 
 
-def refusal(kinds: Sequence[str], policy: Policy) -> Column:
-    """The first reason to refuse the row's request, or null to accept it."""
+def refusal(kinds: Sequence[str], policy: Policy) -> str:
+    """SQL for the first reason to refuse the row's request, or null to accept it."""
     objections = _objections(policy)
-    reasons = {kind: first_of([("malformed", malformed(kind)), *objections[kind]]) for kind in kinds}
-    return F.expr(switch("kind", reasons))
+    return switch("kind", {kind: first_of([("malformed", malformed(kind)), *objections[kind]]) for kind in kinds})
 
 
-def decided(requests: DataFrame, reason: Column) -> DataFrame:
+def decided(requests: DataFrame, reason: str) -> DataFrame:
     """Add ``reason`` and ``accepted`` to requests that carry their facts."""
-    return requests.withColumn("reason", reason).withColumn("accepted", F.isnull("reason"))
+    return requests.selectExpr("*", f"{reason} AS reason", "reason IS NULL AS accepted")
 
 
-def first_wins(requests: DataFrame, key: str, reason: Column, afterwards: Mapping[str, str]) -> DataFrame:
+def first_wins(requests: DataFrame, key: str, reason: str, afterwards: Mapping[str, str]) -> DataFrame:
     """Decide requests of which only one per key can succeed.
 
     The requests carry the stored facts. The first that passes on those is accepted, and later ones
     for the same key see the facts named in ``afterwards`` instead.
     """
-    ranked = with_first_seq(checkpointed(requests), key, reason.isNull(), "_winner")
-    facts = {fact: F.expr(f"if(seq > _winner, {value}, {fact})") for fact, value in afterwards.items()}
-    return decided(ranked.withColumns(facts).drop("_winner"), reason)
+    ranked = with_first_seq(checkpointed(requests), key, f"{reason} IS NULL", "_winner")
+    facts = {fact: f"if(seq > _winner, {value}, {fact})" for fact, value in afterwards.items()}
+    return decided(with_expressions(ranked, **facts).drop("_winner"), reason)

@@ -38,7 +38,7 @@ def resolve_bed_claims(db: Database, claims: DataFrame) -> DataFrame:
     beds = facts.merged(facts.beds(db).select("bed_id", "bed_found", "bed_status"), firsts)
     claims = with_facts(claims, beds).withColumn("winner_seq", F.expr("if(bed_status = 'Available', first_seq, NULL)"))
     reason = first_of([("bed_not_found", "NOT bed_found"), ("bed_unavailable", "NOT seq <=> winner_seq")])
-    return decided(claims, F.expr(reason)).select("seq", "bed_id", "accepted", "reason", "winner_seq")
+    return decided(claims, reason).select("seq", "bed_id", "accepted", "reason", "winner_seq")
 
 
 def conflict_groups(requests: DataFrame) -> DataFrame:

@@ -5,6 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_expressions(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or overwrite columns, each given as SQL over the columns as they were."""
+    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
 
 def quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
@@ -33,6 +41,11 @@ def interval(span: timedelta) -> str:
     return f"INTERVAL '{span.total_seconds():.6f}' SECOND"
 
 
+def latest_first(time: str) -> str:
+    """A value that sorts ascending where the time sorts descending."""
+    return f"TIMESTAMP_NTZ '1970-01-01' - {time}"
+
+
 def local_time(moment: datetime) -> str:
     """A timestamp literal that doesn't depend on the session's zone. Zoned times are taken in UTC."""
     if moment.tzinfo:

@@ -8,93 +8,94 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.sql import with_expressions
 from wardflow.operators.slabs import SLAB, Slabs
 from wardflow.sources.folders import Scratch
 
 
+@dataclass(frozen=True)
 class Running(ABC):
-    """An aggregate that can be put together from consecutive pieces. Null values are skipped."""
+    """An aggregate of a SQL expression that can be put together from consecutive pieces. It skips nulls."""
 
-    def __init__(self, value: str | Column) -> None:
-        self.value = F.expr(value) if isinstance(value, str) else value
+    value: str
 
     @abstractmethod
-    def over_pieces(self, piece: Column, frame: WindowSpec) -> Column:
-        """The aggregate of the pieces in the frame."""
+    def over_pieces(self, piece: str, frame: str) -> str:
+        """The aggregate of the pieces in the window frame."""
 
     @abstractmethod
-    def combine(self, earlier: Column, later: Column) -> Column:
+    def combine(self, earlier: str, later: str) -> str:
         """The aggregate of two consecutive pieces, either of which may be null."""
 
-    def as_piece(self) -> Column:
+    def as_piece(self) -> str:
         """The aggregate of the current row alone."""
         return self.value
 
-    def over_rows(self, frame: WindowSpec) -> Column:
+    def over_rows(self, frame: str) -> str:
         return self.over_pieces(self.as_piece(), frame)
 
 
 class Total(Running):
     """The sum, starting from 0."""
 
-    def over_pieces(self, piece: Column, frame: WindowSpec) -> Column:
-        return F.coalesce(F.sum(piece).over(frame), F.lit(0))
+    def over_pieces(self, piece: str, frame: str) -> str:
+        return f"coalesce(sum({piece}) {frame}, 0)"
 
-    def combine(self, earlier: Column, later: Column) -> Column:
-        return F.coalesce(earlier + later, earlier, later)
+    def combine(self, earlier: str, later: str) -> str:
+        return f"coalesce({earlier} + {later}, {earlier}, {later})"
 
 
 class Latest(Running):
     """The most recent value."""
 
-    def over_pieces(self, piece: Column, frame: WindowSpec) -> Column:
-        return F.last(piece, ignorenulls=True).over(frame)
+    def over_pieces(self, piece: str, frame: str) -> str:
+        return f"last({piece}, true) {frame}"
 
-    def combine(self, earlier: Column, later: Column) -> Column:
-        return F.coalesce(later, earlier)
+    def combine(self, earlier: str, later: str) -> str:
+        return f"coalesce({later}, {earlier})"
 
 
 class Highest(Running):
     """The greatest value."""
 
-    def over_pieces(self, piece: Column, frame: WindowSpec) -> Column:
-        return F.max(piece).over(frame)
+    def over_pieces(self, piece: str, frame: str) -> str:
+        return f"max({piece}) {frame}"
 
-    def combine(self, earlier: Column, later: Column) -> Column:
-        return F.greatest(earlier, later)
+    def combine(self, earlier: str, later: str) -> str:
+        return f"greatest({earlier}, {later})"
 
 
+@dataclass(frozen=True)
 class Top(Running):
     """The ``size`` greatest values, repeats included, as a descending array. Meant for small sizes."""
 
-    def __init__(self, value: str | Column, size: int) -> None:
-        super().__init__(value)
-        self.size = size
+    size: int
 
-    def as_piece(self) -> Column:
-        return F.array_compact(F.array(self.value))
+    def as_piece(self) -> str:
+        return f"array_compact(array({self.value}))"
 
-    def over_rows(self, frame: WindowSpec) -> Column:
+    def over_rows(self, frame: str) -> str:
         # A value competes for the next place with whichever is smaller: itself, or the holder of
         # this place when it arrived. So each place is a running maximum and needs constant memory.
-        places = [F.max(self.value).over(frame)]
+        places = [f"max({self.value}) {frame}"]
         while len(places) < self.size:
-            smaller_or_null = F.sort_array(F.array(self.value, places[-1]))[0]
-            places.append(F.max(F.when(self.value.isNotNull(), smaller_or_null)).over(frame))
-        return F.array_compact(F.array(*places))
+            smaller_or_null = f"sort_array(array({self.value}, {places[-1]}))[0]"
+            places.append(f"max(if({self.value} IS NULL, NULL, {smaller_or_null})) {frame}")
+        return f"array_compact(array({', '.join(places)}))"
 
-    def over_pieces(self, piece: Column, frame: WindowSpec) -> Column:
-        return self._best(F.collect_list(piece).over(frame))
+    def over_pieces(self, piece: str, frame: str) -> str:
+        return self._best(f"collect_list({piece}) {frame}")
 
-    def combine(self, earlier: Column, later: Column) -> Column:
-        return self._best(F.array_compact(F.array(earlier, later)))
+    def combine(self, earlier: str, later: str) -> str:
+        return self._best(f"array_compact(array({earlier}, {later}))")
 
-    def _best(self, pieces: Column) -> Column:
-        return F.slice(F.sort_array(F.flatten(pieces), asc=False), 1, self.size)
+    def _best(self, pieces: str) -> str:
+        return f"slice(sort_array(flatten({pieces}), false), 1, {self.size})"
 
 
 def with_running(
@@ -103,8 +104,9 @@ def with_running(
     """Add, or overwrite, a column per measure: its value over the group's rows before this one."""
     if slabs.any_split:
         return _across_slabs(rows, slabs, measures, scratch or Scratch(rows.sparkSession))
-    before = _before(Window.partitionBy(*(slabs.keys or [slabs.number])).orderBy(*slabs.order))
-    return rows.withColumns({name: measure.over_rows(before) for name, measure in measures.items()})
+    if not slabs.keys:
+        return _within(rows.withColumn(SLAB, slabs.number), [SLAB], slabs.order, measures).drop(SLAB)
+    return _within(rows, slabs.keys, slabs.order, measures)
 
 
 def with_row_number(
@@ -118,29 +120,35 @@ def with_row_number(
     return with_running(rows, slabs, {name: Total("1")}).withColumn(name, F.col(name) + 1)
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
 
 
-def _across_slabs(
-    rows: DataFrame, slabs: Slabs, measures: Mapping[str, Running], scratch: Scratch
+def _before(keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"OVER ({_window(keys, order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+
+def _within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running], **extra: str
 ) -> DataFrame:
-    in_slab = Window.partitionBy(*slabs.keys, SLAB).orderBy(*slabs.order)
-    within = {name: measure.over_rows(_before(in_slab)) for name, measure in measures.items()}
-    closes_slab = (F.col(SLAB) > 0) & F.lead(SLAB).over(in_slab).isNull()
-    own = F.struct(*(measure.as_piece().alias(name) for name, measure in measures.items()))
-    local = scratch.save(
-        rows.withColumn(SLAB, slabs.number).withColumns({**within, "_closing": F.when(closes_slab, own)})
-    )
+    frame = _before(keys, order)
+    return with_expressions(rows, **{name: measure.over_rows(frame) for name, measure in measures.items()}, **extra)
 
-    place = F.struct(*slabs.keys, SLAB).alias("_place")
-    earlier_slabs = _before(Window.partitionBy(*slabs.keys).orderBy(SLAB))
-    carried = [
-        measure.over_pieces(measure.combine(F.col(name), F.col(f"_closing.{name}")), earlier_slabs).alias(name)
+
+def _across_slabs(rows: DataFrame, slabs: Slabs, measures: Mapping[str, Running], scratch: Scratch) -> DataFrame:
+    group = f"struct({', '.join(slabs.keys or ['0'])})"
+    placed = rows.withColumns({"_group": F.expr(group), SLAB: slabs.number})
+    slab = ["_group", SLAB]
+    closes_slab = f"{SLAB} > 0 AND lead({SLAB}) OVER ({_window(slab, slabs.order)}) IS NULL"
+    own = ", ".join(f"{measure.as_piece()} AS {name}" for name, measure in measures.items())
+    local = scratch.save(_within(placed, slab, slabs.order, measures, _closing=f"if({closes_slab}, struct({own}), NULL)"))
+
+    earlier_slabs = _before(["_group"], [SLAB])
+    carried = ", ".join(
+        f"{measure.over_pieces(measure.combine(name, f'_closing.{name}'), earlier_slabs)} AS {name}"
         for name, measure in measures.items()
-    ]
+    )
     # One row per slab of a hot group: bounded by MAX_SLABS, not by the data.
-    carry = local.where("_closing IS NOT NULL").select(place, F.struct(*carried).alias("_carry"))
-    joined = local.select("*", place).join(F.broadcast(carry), "_place", "left")
-    whole = {name: measure.combine(F.col(f"_carry.{name}"), F.col(name)) for name, measure in measures.items()}
-    return joined.withColumns(whole).drop("_place", "_carry", "_closing", SLAB)
+    carry = local.where("_closing IS NOT NULL").selectExpr(*slab, f"struct({carried}) AS _carry")
+    whole = {name: measure.combine(f"_carry.{name}", name) for name, measure in measures.items()}
+    return with_expressions(local.join(F.broadcast(carry), slab, "left"), **whole).drop("_carry", "_closing", *slab)

@@ -24,7 +24,7 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Slabs:
-    """How rows grouped by ``keys`` and sorted by ``order`` are spread over tasks.
+    """How rows grouped by the columns ``keys`` and sorted by the expressions ``order`` are spread over tasks.
 
     ``number`` is 0 for all rows of an ordinary group. In a hot group it is positive and rises with
     the order. The cuts are literals, so a task that is run again sees the same slabs; they affect
@@ -41,8 +41,8 @@ class Slabs:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
     ) -> Slabs:
         """Find the hot groups in a sample of ``rows``, which may be a cheap superset of the real input."""
-        group = F.xxhash64(F.lit(0), *keys)
-        position = F.struct(group.alias("_group"), *order)
+        group = F.expr(f"xxhash64({', '.join(keys or ['0'])})")
+        position = F.struct(group.alias("_group"), *map(F.expr, order))
         positions = rows.select(position.alias("position"))
         row_count = rows.count() if row_count is None else row_count
         slab_rows = max(rows_per_task(rows.sparkSession), ceil(row_count / MAX_SLABS))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import triage_rank
+from wardflow.functions.sql import latest_first
 from wardflow.functions.text import displayed_text
 from wardflow.model.database import Database
 from wardflow.model.schema import PATIENT
@@ -15,17 +16,7 @@ from wardflow.operators.running import with_row_number
 from wardflow.reports.admissions import described_stays
 from wardflow.sources.files import json_record
 
-_HISTORY_FIELDS = (
-    "admission_id",
-    "admission_date",
-    "discharge_date",
-    "status",
-    "doctor_name",
-    "specialization",
-    "bed_type",
-    "ward_type",
-    "hospital_name",
-)
+_STAY_DETAILS = ("discharge_date", "status", "doctor_name", "specialization", "bed_type", "ward_type", "hospital_name")
 
 
 def patient_roster(db: Database) -> DataFrame:
@@ -56,19 +47,16 @@ def patient_history(db: Database) -> DataFrame:
 
     One row must hold a patient's whole history; ``described_stays`` has the same facts unnested.
     """
-    age_of_stay = F.expr("TIMESTAMP_NTZ '1970-01-01' - admission_date")
-    sortable = F.struct(age_of_stay.alias("age"), F.struct(*_HISTORY_FIELDS).alias("stay"))
-    newest_first = F.sort_array(F.collect_list(sortable))["stay"]
-    histories = described_stays(db).groupBy("patient_id").agg(newest_first.alias("admission_history"))
-    patients = db.patient.join(histories, "patient_id", "left")
-    return patients.withColumn("admission_history", F.coalesce("admission_history", F.array()))
+    return _with_history(db, began=F.col("admission_date"))
 
 
 def patient_records(db: Database) -> DataFrame:
     """Every patient and their stays as one nested JSON record."""
     record = json_record(F.struct(*PATIENT.columns).alias("patient"), "admission_history")
     stays = F.size("admission_history").cast("bigint")
-    return patient_history(db).select("patient_id", stays.alias("stays"), record.alias("record"))
+    # A fixed time pattern would either pad whole seconds with zeros or cut fractions off.
+    histories = _with_history(db, began=F.expr("replace(string(admission_date), ' ', 'T')"))
+    return histories.select("patient_id", stays.alias("stays"), record.alias("record"))
 
 
 def search_rows(rows: DataFrame, terms: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
@@ -79,6 +67,14 @@ def search_rows(rows: DataFrame, terms: Sequence[str], columns: Sequence[str] |
     return tried.where(F.contains("_text", F.lower("term"))).drop("_text")
 
 
+def _with_history(db: Database, began: Column) -> DataFrame:
+    stay = F.struct("admission_id", began.alias("admission_date"), *_STAY_DETAILS)
+    sortable = F.struct(F.expr(latest_first("admission_date")), stay.alias("stay"))
+    history = F.sort_array(F.collect_list(sortable))["stay"].alias("admission_history")
+    patients = db.patient.join(described_stays(db).groupBy("patient_id").agg(history), "patient_id", "left")
+    return patients.withColumn("admission_history", F.coalesce("admission_history", F.array()))
+
+
 def _roster(db: Database, how: str) -> DataFrame:
     stays = db.active_admissions.select("patient_id", "admission_id", "doctor_id")
     return db.patient.join(stays, "patient_id", how).select(

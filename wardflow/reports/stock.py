@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import percent
+from wardflow.functions.sql import latest_first
 from wardflow.model.database import Database
 
 # A stock row is "ok" from the first percentage of its threshold and "warn" from the second.
@@ -52,7 +53,7 @@ def recent_notifications(db: Database, limit: int = 50) -> DataFrame:
     newest = db.notification.orderBy(F.desc("created_at"), "notification_id").limit(limit)
     sortable = F.struct(
         F.isnull("created_at"),
-        F.expr("TIMESTAMP_NTZ '1970-01-01' - created_at"),
+        F.expr(latest_first("created_at")),
         F.struct(*newest.columns).alias("alert"),
     )
     listed = newest.select(F.sort_array(F.collect_list(sortable))["alert"].alias("alerts"))

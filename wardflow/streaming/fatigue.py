@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.analytics.fatigue import critical_admissions, with_critical_count
-from wardflow.functions.sql import interval, local_time
+from wardflow.functions.sql import interval, latest_first, local_time
 from wardflow.model.policy import STANDARD, FatigueRule
 from wardflow.operators.keyed import stack
 from wardflow.operators.running import Latest, with_running
@@ -80,7 +80,6 @@ def _advance(draft: Draft, known: DataFrame, frontier: datetime, rule: FatigueRu
 
 def _uninterrupted(triggers: DataFrame, rest: str) -> DataFrame:
     """The triggers whose rest isn't restarted by the doctor's next one."""
-    backwards = triggers.selectExpr("*", "TIMESTAMP_NTZ '1970-01-01' - admission_date AS _age", "~admission_id AS _tie")
-    slabs = Slabs.plan(backwards, ["doctor_id"], ["_age", "_tie"])
-    followed = with_running(backwards, slabs, {"next_trigger": Latest("admission_date")})
+    slabs = Slabs.plan(triggers, ["doctor_id"], [latest_first("admission_date"), "~admission_id"])
+    followed = with_running(triggers, slabs, {"next_trigger": Latest("admission_date")})
     return followed.where(f"(next_trigger < admission_date + {rest}) IS NOT TRUE").select(*triggers.columns)
