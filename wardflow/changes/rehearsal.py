@@ -10,12 +10,16 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from types import SimpleNamespace as Request
+from dataclasses import make_dataclass
+from datetime import timedelta
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from wardflow.changes.sweeps import Improve
+from wardflow.changes.tracks import SUBJECT_KEYS, in_focus
 from wardflow.model.policy import Policy
 from wardflow.operators.slabs import SLAB, Slabs
 from wardflow.session import rows_per_task
@@ -23,63 +27,83 @@ from wardflow.session import rows_per_task
 # Tasks get this module's code with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A row of the swept table as a mutable record, with times in microseconds and dates in days.
+Request = Any
+
 _MICROS_PER_DAY = 86_400_000_000
+_FOCUS_FLAGS = [in_focus(key) for key in SUBJECT_KEYS]
+
+
+class _Rules(NamedTuple):
+    allowed: dict[str, tuple[tuple[str, ...], tuple[str, ...]]]
+    limit: int
+    rest: int
+    discharge_time: int
 
 
-def rehearse(requests: DataFrame, slabs: Slabs, policy: Policy, proven_until: int) -> DataFrame:
-    """Replace ``reason`` by a guess for the requests after ``proven_until``. Only its being null matters."""
-    rules = Request(
+def rehearsal(requests: DataFrame, row_count: int, policy: Policy) -> Improve:
+    """A step that replaces ``reason`` by a guess for the unproven requests. Only its being null matters."""
+    periods = Slabs.plan(requests, [], ["seq"], row_count, slabs_per_task=1)
+    most_remembered = 2 * rows_per_task(requests.sparkSession)
+    rules = _Rules(
         allowed={level.name: (level.specializations, level.bed_types) for level in policy.levels},
         limit=policy.fatigue.limit,
-        rest=int(policy.fatigue.rest.total_seconds() * 1e6),
+        rest=policy.fatigue.rest // timedelta(microseconds=1),
         discharge_time=0 if policy.strict_dates else _MICROS_PER_DAY - 1,
     )
-    most_remembered = 2 * rows_per_task(requests.sparkSession)
 
     def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slab, state = None, None
+        period, state = None, None
         for batch in batches:
             accepted = []
             for request in _as_requests(batch):
-                if getattr(request, SLAB) != slab or state.steps > most_remembered:
-                    slab, state = getattr(request, SLAB), _Rehearsal(rules)
-                accepted.append(bool(state.step(request)))
-            yield batch.append_column("_guess", pa.array(accepted, pa.bool_()))
+                if getattr(request, SLAB) != period or state.steps > most_remembered:
+                    period, state = getattr(request, SLAB), _Rehearsal(rules)
+                accepted.append(state.step(request))
+            yield batch.append_column("guess", pa.array(accepted, pa.bool_()))
 
-    ordered = requests.withColumn(SLAB, slabs.number).repartition(SLAB).sortWithinPartitions("seq")
-    guessed = ordered.mapInArrow(guess, ordered.selectExpr("*", "boolean(NULL) AS _guess").schema)
-    reason = f"CASE WHEN seq <= {proven_until} THEN reason WHEN NOT _guess THEN 'guessed' END AS reason"
-    return guessed.selectExpr(f"* EXCEPT ({SLAB}, _guess, reason)", reason)
+    def improve(rows: DataFrame, proven_until: int) -> DataFrame:
+        ordered = rows.withColumn(SLAB, periods.number).repartition(SLAB).sortWithinPartitions("seq")
+        guessed = ordered.mapInArrow(guess, ordered.selectExpr("*", "boolean(NULL) AS guess").schema)
+        reason = f"CASE WHEN seq <= {proven_until} THEN reason WHEN NOT guess THEN 'guessed' END AS reason"
+        return guessed.selectExpr(f"* EXCEPT ({SLAB}, guess, reason)", reason)
+
+    return improve
 
 
 def _as_requests(batch: pa.RecordBatch) -> Iterator[Request]:
-    """The rows as mutable records, with times in microseconds and dates in days."""
-    columns = []
-    for column in batch.columns:
-        if pa.types.is_list(column.type):
-            columns.append(column.cast(pa.list_(pa.struct({"ts": pa.int64(), "seq": pa.int64()}))).to_pylist())
-            continue
-        if pa.types.is_struct(column.type):
-            column = column.cast(pa.struct({"ts": pa.int64(), "seq": pa.int64()}))
-        elif pa.types.is_temporal(column.type):
-            column = column.cast(pa.int32() if pa.types.is_date(column.type) else pa.int64())
-        columns.append(column.to_pandas(integer_object_nulls=True).tolist())
     names = batch.schema.names
-    return (Request(**dict(zip(names, values))) for values in zip(*columns))
+    unfocused = [(flag, bool, True) for flag in _FOCUS_FLAGS if flag not in names]
+    return map(make_dataclass("Request", names + unfocused, slots=True), *map(_as_list, batch.columns))
+
+
+def _as_list(column: pa.Array) -> list:
+    """Plain Python values, with structs as tuples. Going by column is far quicker than ``to_pylist``."""
+    if pa.types.is_list(column.type):
+        values, offsets = _as_list(column.values), _as_list(column.offsets)
+        return [values[start:end] for start, end in zip(offsets, offsets[1:])]
+    if pa.types.is_struct(column.type):
+        return list(zip(*map(_as_list, column.flatten())))
+    if pa.types.is_temporal(column.type):
+        column = column.cast(pa.int32() if pa.types.is_date(column.type) else pa.int64())
+    return column.to_pandas(integer_object_nulls=True).tolist()
 
 
 class _Rehearsal:
-    """The state of each subject lives in the facts of the first request that names it."""
+    """The state of each subject lives in the facts of the first request that names it.
+
+    A subject out of focus has requests that aren't here, so each request keeps its own facts about it.
+    """
 
-    def __init__(self, rules: Request) -> None:
+    def __init__(self, rules: _Rules) -> None:
         self.rules, self.steps = rules, 0
         self.stays, self.patients, self.beds, self.doctors, self.admitted = {}, {}, {}, {}, {}
 
     def step(self, request: Request) -> bool:
         self.steps += 1
-        stay = self.stays.setdefault(request.admission_id, request)
+        stay = self.stays.setdefault(request.admission_id, request) if request.admission_id_in_focus else request
         parties = self._parties(request)
-        if request.kind in ("discharge", "delete_admission"):
+        if request.kind in ("discharge", "delete_admission") and request.admission_id_in_focus:
             parties = self.admitted.get(request.admission_id, parties)
         if request.sound and self._passes(request, stay, *parties):
             self._apply(request, stay, *parties)
@@ -88,9 +112,9 @@ class _Rehearsal:
 
     def _parties(self, request: Request) -> tuple[Request, Request, Request]:
         return (
-            self.patients.setdefault(request.patient_id, request),
-            self.beds.setdefault(request.bed_id, request),
-            self.doctors.setdefault(request.doctor_id, request),
+            self.patients.setdefault(request.patient_id, request) if request.patient_id_in_focus else request,
+            self.beds.setdefault(request.bed_id, request) if request.bed_id_in_focus else request,
+            self.doctors.setdefault(request.doctor_id, request) if request.doctor_id_in_focus else request,
         )
 
     def _passes(self, request: Request, stay: Request, patient: Request, bed: Request, doctor: Request) -> bool:
@@ -134,7 +158,7 @@ class _Rehearsal:
                 count(1, 1)
                 if patient.patient_level == "Critical":
                     now = (request.ts, request.seq)
-                    doctor.load = [end for end in doctor.load if (end["ts"], end["seq"]) >= now] + [request.weighs_until]
+                    doctor.load = [end for end in doctor.load if end >= now] + [request.weighs_until]
                     if len(doctor.load) >= self.rules.limit:
                         doctor.doctor_status, doctor.rest_until = "Fatigued", request.ts + self.rules.rest
             case "discharge":

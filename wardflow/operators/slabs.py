@@ -18,6 +18,8 @@ SLAB = "_slab"
 # finds the cuts, and every table with one row per slab, whatever the size of the input.
 MAX_SLABS = 4096
 SAMPLES_PER_SLAB = 32
+# Slabs are hashed to tasks, so several small ones balance better than one that just fits.
+SLABS_PER_TASK = 4
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -38,15 +40,21 @@ class Slabs:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+        slabs_per_task: int = SLABS_PER_TASK,
     ) -> Slabs:
         """Find the hot groups in a sample of ``rows``, which may be a cheap superset of the real input."""
         group = F.expr(f"xxhash64({', '.join(keys or ['0'])})")
         position = F.struct(group.alias("_group"), *map(F.expr, order))
         positions = rows.select(position.alias("position"))
         row_count = rows.count() if row_count is None else row_count
-        slab_rows = max(rows_per_task(rows.sparkSession), ceil(row_count / MAX_SLABS))
-        cuts = _sample_cuts(positions, slab_rows) if row_count >= 2 * slab_rows else {}
+        task_rows = rows_per_task(rows.sparkSession)
+        slab_rows = ceil(max(task_rows / slabs_per_task, row_count / MAX_SLABS))
+        cuts = _sample_cuts(positions, slab_rows, slabs_per_task) if row_count > task_rows else {}
         if keys and not cuts:
             return cls(tuple(keys), tuple(order), F.lit(0), any_split=False)
 
@@ -57,7 +65,7 @@ class Slabs:
         return cls(tuple(keys), tuple(order), number.otherwise(0), any_split=bool(cuts))
 
 
-def _sample_cuts(positions: DataFrame, slab_rows: int) -> dict[int, list[str]]:
+def _sample_cuts(positions: DataFrame, slab_rows: int, slabs_per_task: int) -> dict[int, list[str]]:
     """Per hot group, the positions (as JSON, ascending) at which a new slab starts."""
     per_slab = min(SAMPLES_PER_SLAB, slab_rows)
     sample = positions.sample(per_slab / slab_rows, seed=0).repartition(1).sortWithinPartitions("position")
@@ -65,8 +73,8 @@ def _sample_cuts(positions: DataFrame, slab_rows: int) -> dict[int, list[str]]:
     cuts = {}
     for group, members in groupby(drawn, key=lambda row: row[0]):
         own = [position for _, position in members]
-        slabs = len(own) // per_slab
-        if slabs > 1:
+        slabs = ceil(len(own) / per_slab)
+        if slabs > slabs_per_task:
             cuts[group] = [own[len(own) * index // slabs] for index in range(1, slabs)]
     return cuts
 

@@ -45,7 +45,7 @@ def runs_locally(spark: SparkSession) -> bool:
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The size of the pieces into which a group is cut when it is too large for one task."""
+    """The number of rows beyond which a group counts as too large for one task."""
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
