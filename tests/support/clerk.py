@@ -133,8 +133,8 @@ class Clerk:
         require(0 <= new < 2**31, "constraint")
         item["quantity"] = new
         if new <= threshold < old:
-            resource = self.medical_resource.get(item["resource_id"])
-            message = resource and f'Low Stock Alert: "{resource["resource_name"]}" is at {new} (Threshold: {threshold})'
+            name = self.medical_resource.get(item["resource_id"], {}).get("resource_name")
+            message = None if name is None else f'Low Stock Alert: "{name}" is at {new} (Threshold: {threshold})'
             key = max(self.notification, default=0) + 1
             self.notification[key] = dict(
                 notification_id=key, message=message, type="Critical", is_read=False, created_at=self.now

@@ -12,7 +12,11 @@ from wardflow.model.schema import BACKUP_LAYOUTS, CURRENT_BACKUP, REQUEST_FIELDS
 from wardflow.sources.bodies import BODY_COLUMNS, BODY_FIELDS
 
 START = datetime(2025, 7, 1)
-ODD_TEXTS = ["", " ", "NULL", " O'Vor ", 'a "b", c', "back\\slash\\n", "two\nlines\r\n", "Élodie 100%", "ラリ😀", "x" * 100]
+ODD_TEXTS = [
+    *("", " ", "NULL", " O'Vor ", 'a "b", c', "back\\slash\\n", "two\nlines\r\n"),
+    *("Élodie 100%", "ラリ😀", "x" * 100),
+]
+ODD_LITERALS = ["NULL", "NULL", "'7'", "007", "-4", "'1.5'", "' 3'", "3000000000", "'2025-02-30'", "''", "'  '"]
 LEVELS = ["Critical"] * 8 + ["High", "Medium", "Low"] * 2 + ["critical", "Crïtïcál", "Critical ", "Urgent", ""]
 SUPPLIES = ["Gauze", "GAUZE", "Gaüze", "Gauze ", "Splint", "Crêpe Wrap", "crepe wrap", "Mask", "Drain", "", "y" * 101]
 # Critical patients and free ICU beds, enough to wear the first two doctors out again and again.
@@ -148,7 +152,7 @@ def _landing_lines(dice):
 
 def _literal(dice, field):
     if dice.random() < 0.06:
-        return dice.pick("NULL", "NULL", "'7'", "007", "-4", "'1.5'", "' 3'", "3000000000", "'2025-02-30'", "''", "'  '")
+        return dice.choice(ODD_LITERALS)
     if field.values:
         return f"'{dice.pick(*field.values, *field.values, field.values[0].upper(), 'Lost')}'"
     day = f"2025-03-0{dice.randint(1, 3)}"
@@ -169,8 +173,8 @@ def _insert(dice, head, fields):
         return f"({','.join(dice.pick(*[values] * 12, values[:-1] or values, [*values, '1']))})"
 
     line = f"INSERT INTO {head} VALUES {','.join(one_tuple() for _ in range(dice.randint(1, 7)))};"
-    damaged = line[: dice.randint(len(line) // 2, len(line) - 1)], f"  {line}", f"-- {line}", line.replace("),(", "), (")
-    return dice.pick(*[line] * 20, *damaged)
+    cut_off = line[: dice.randint(len(line) // 2, len(line) - 1)]
+    return dice.pick(*[line] * 20, cut_off, f"  {line}", f"-- {line}", line.replace("),(", "), ("))
 
 
 def _backup(dice, layout):

@@ -5,11 +5,11 @@ from datetime import date
 from math import isfinite
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows, column, database, records, run_sql
 from wardflow import open_database
 from wardflow.analytics import forecasts
+from wardflow.functions.sql import with_expressions
 from wardflow.plans import history
 from wardflow.sources.snapshots import Snapshot
 
@@ -28,8 +28,10 @@ def test_distinct_patients_are_within_five_percent(spark, source):
         FROM admission JOIN bed USING (bed_id) JOIN ward USING (ward_id) GROUP BY ALL
     """
     exact = {(row["scope"], row["id"]): row for row in run_sql(source, sql).to_pylist()}
-    estimates = {(row["scope"], row["scope_id"]): row for row in records(history.approx_distinct_patients(spark, source))}
-    assert {key: row["admissions"] for key, row in estimates.items()} == {key: row["stays"] for key, row in exact.items()}
+    rows = records(history.approx_distinct_patients(spark, source))
+    estimates = {(row["scope"], row["scope_id"]): row for row in rows}
+    assert estimates.keys() == exact.keys()
+    assert all(estimates[key]["admissions"] == row["stays"] for key, row in exact.items())
     errors = [(abs(estimates[key]["patients"] - row["people"]), row["people"]) for key, row in exact.items()]
     assert sum(error <= max(2, 0.05 * people) for error, people in errors) >= 0.95 * len(errors)
     assert all(error <= max(5, 0.2 * people) for error, people in errors)
@@ -48,8 +50,8 @@ def test_stay_quantiles_are_close_in_rank(spark, source):
         lengths, slack = exact[row["bed_type"]], 0.005 * row["stays"] + 1
         for percent in (50, 90, 99):
             days = row[f"p{percent}_days"]
-            assert days in lengths
-            assert bisect_left(lengths, days) + 1 - slack <= percent / 100 * len(lengths) <= bisect_right(lengths, days) + slack
+            first, last = bisect_left(lengths, days) + 1, bisect_right(lengths, days)
+            assert first <= last and first - slack <= percent / 100 * len(lengths) <= last + slack
 
 
 def test_stay_model_beats_the_overall_median(spark, medium, output):
@@ -64,7 +66,7 @@ def test_stay_model_never_sees_how_later_stays_ended(spark, crowded):
         return records(forecasts.StayModel.fit(db, cut_off, min_stays=3).predict(db, cut_off).drop("days"))
 
     cut_off, db = date(2025, 6, 30), open_database(spark, crowded)
-    blanked = db.admission.withColumn("discharge_date", F.expr("if(admission_date < '2025-06-30', discharge_date, NULL)"))
+    blanked = with_expressions(db.admission, discharge_date="if(admission_date < '2025-06-30', discharge_date, NULL)")
     predictions = predict(db)
     assert len(predictions) == db.admission.where("admission_date >= '2025-06-30'").count()
     assert_same_rows(predict(db.replace(admission=blanked)), predictions)

@@ -37,7 +37,7 @@ def test_running_measures_see_exactly_the_earlier_rows(spark, any_slabs):
     dice = random.Random(5)
     rows = [(dice.choice(["hot", None, str(seq % 40)]), seq, dice.choice([None, None, seq % 37])) for seq in range(400)]
     frame = spark.createDataFrame(rows, "key string, seq bigint, value bigint")
-    measures = {"total": Total("value"), "latest": Latest("value"), "highest": Highest("value"), "value": Top("value", 3)}
+    measures = dict(total=Total("value"), latest=Latest("value"), highest=Highest("value"), value=Top("value", 3))
 
     seen, expected = defaultdict(list), []
     for key, seq, value in rows:
@@ -60,7 +60,8 @@ def assert_balances(spark, moves, openings, ceiling):
         expected.append((seq, balances.get(key)))
         if key in balances and delta is not None and 0 <= balances[key] + delta <= ceiling:
             balances[key] += delta
-    frame = spark.createDataFrame([(seq, *move) for seq, move in enumerate(moves)], "seq bigint, key bigint, delta bigint")
+    numbered = [(seq, *move) for seq, move in enumerate(moves)]
+    frame = spark.createDataFrame(numbered, "seq bigint, key bigint, delta bigint")
     accounts = spark.createDataFrame(list(openings.items()), "key bigint, opening bigint")
     assert sorted(tuples(with_balance(frame, accounts, "key", ceiling), "seq", "balance")) == expected
 

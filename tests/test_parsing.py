@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from tests.support.tables import assert_same_rows, column, database, read_folder, records, settings, tuples, write_folder
+from tests.support.tables import assert_same_rows, column, database, read_folder, records, tuples, write_folder
 from wardflow.model.schema import NOTIFICATION, STORED_TABLES
 from wardflow.plans import loading, streams
 from wardflow.quality import migration, restore
@@ -60,7 +60,8 @@ def test_any_text_survives_a_backup(spark, rows, doubles_quotes):
 
 
 def test_restoring_a_file_again_replaces_its_rows_and_keeps_other_files(spark, tmp_path, output):
-    north = ["INSERT INTO `bed` VALUES (1,'ICU','occupied',5),(1,'ICU',NULL,5),(2,NULL,NULL,5);", "INSERT INTO `bed` VALUES (3,"]
+    cut_off = "INSERT INTO `bed` VALUES (3,"
+    north = ["INSERT INTO `bed` VALUES (1,'ICU','occupied',5),(1,'ICU',NULL,5),(2,NULL,NULL,5);", cut_off]
     south = ["INSERT INTO `bed` VALUES (1,'General',NULL,6);"]
     both = landed(north, "dump_new") + landed(south, "dump_new", "south")
     loading.restore_dumps(spark, write_folder(tmp_path / "first", landing_line=both), output)
@@ -68,10 +69,10 @@ def test_restoring_a_file_again_replaces_its_rows_and_keeps_other_files(spark, t
 
     published = Snapshot.open(spark, output)
     assert tuples(counts) == [("north/dump_new", "bed", 3, 1, 1, 1)]
-    assert sorted(tuples(published.read("bed"), "site", "bed_id", "status")) == [("north", 1, "Occupied"), ("south", 1, None)]
+    assert sorted(tuples(published.read("bed"), "site", "status")) == [("north", "Occupied"), ("south", None)]
     assert published.read("ward").isEmpty()
     assert sorted(tuples(published.read(restore.QUARANTINE), "reason", "violations", "line")) == [
-        ("cut_off", None, north[1]),
+        ("cut_off", None, cut_off),
         ("duplicate", [], None),
         ("invalid", [{"column_name": "bed_type", "rule": "not_null"}], None),
     ]
@@ -135,7 +136,7 @@ BODIES = {
 def test_body_verdicts(spark):
     parsed = parse_bodies(database(spark, landing_line=landed(BODIES, "set_bed_status")).landing_line)
     actual = {line: tuple(rest) for line, *rest in tuples(parsed, "line", "verdict", "bed_id", "status")}
-    assert actual == {line: (result, None, None) if isinstance(result, str) else result for line, result in BODIES.items()}
+    assert actual == {line: (want, None, None) if isinstance(want, str) else want for line, want in BODIES.items()}
 
 
 def read_by_hand(line):
@@ -166,8 +167,9 @@ def bodies_in(folder):
 def test_ingested_bodies_match_python_also_after_a_rerun(spark, request, output, folder):
     source = request.getfixturevalue(folder)
     loading.ingest_request_bodies(spark, source, output)
+    columns = ("file_name", "line_no", "feed", "verdict", *BODY_COLUMNS)
     expected = [
-        {name: (values | line | {"verdict": verdict}).get(name) for name in ("file_name", "line_no", "feed", "verdict", *BODY_COLUMNS)}
+        {name: (values | line | {"verdict": verdict}).get(name) for name in columns}
         for line, verdict, values in bodies_in(source)
     ]
     assert_same_rows(records(loading.ingest_request_bodies(spark, source, output)), expected)

@@ -26,7 +26,8 @@ def plan_of(frame, capsys):
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_cross_join_forced_broadcast_or_python(spark, small, capsys, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert not re.findall("Cartesian|Broadcast|Python|InArrow|InPandas", plan_of(jobs()[name](spark, small), capsys))
+        plan = plan_of(jobs()[name](spark, small), capsys)
+    assert not re.findall("Cartesian|Broadcast|Python|InArrow|InPandas", plan)
 
 
 def test_readiness_reads_two_columns_of_the_active_admissions(spark, small, capsys):

@@ -70,7 +70,8 @@ def test_viewers_see_their_own_scope(db, username, expected):
 
 def test_search_is_literal_and_spans_columns(db):
     found = patients.search_rows(db.patient, ["MALE CRI", "_", "í", "flo critical ", "í"])
-    assert sorted(tuples(found, "term", "patient_id")) == [("MALE CRI", 34), ("MALE CRI", 35), ("flo critical ", 36), ("í", 32)]
+    expected = [("MALE CRI", 34), ("MALE CRI", 35), ("flo critical ", 36), ("í", 32)]
+    assert sorted(tuples(found, "term", "patient_id")) == expected
 
 
 def written_lines(spark, output, table):

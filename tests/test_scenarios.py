@@ -8,7 +8,7 @@ from tests.support.clinic import CLINIC, NOON, request_log
 from tests.support.tables import column, database, tuples, write_folder
 from wardflow import Policy, open_database
 from wardflow.analytics.fatigue import critical_load
-from wardflow.changes.flow import AdmitPatients, PatientFlow
+from wardflow.changes.mixed import AdmitPatients, PatientFlow
 from wardflow.changes.patients import DischargePatients
 from wardflow.changes.stock import MoveStock
 from wardflow.plans import reports, requests, upkeep
@@ -57,7 +57,8 @@ def test_fatigue_window_and_rest_end_exactly_on_time(spark):
     moments += [at(hours=20, seconds=-1), at(hours=20)]
     asked = [("admit", 700 + n, n, 22, n, moment) for n, moment in enumerate(moments)]
     people = [(n, "Pat", 50, "Other", "Critical") for n in range(8)]
-    _, outcomes = apply(spark, AdmitPatients(), *asked, patient=people, bed=[(n, "ICU", "Available", 11) for n in range(8)])
+    beds = [(n, "ICU", "Available", 11) for n in range(8)]
+    _, outcomes = apply(spark, AdmitPatients(), *asked, patient=people, bed=beds)
     assert column(outcomes, "caused_fatigue") == [False] * 5 + [True, False, False]
     assert column(outcomes, "reason") == [None] * 6 + ["doctor_fatigued", None]
 
@@ -121,7 +122,8 @@ def test_late_request_is_applied_by_the_next_run_and_reports_see_the_output(spar
 )
 def test_second_run_changes_nothing(spark, tmp_path, output, job, flag):
     tired = [(24, "Dr. Elm", "ICU", "Fatigued", datetime(2025, 7, 1, 4))]
-    source = write_folder(tmp_path / "source", **CLINIC | {"doctor": tired}, request_log=request_log(("dismiss_alert", 1)))
+    tables = CLINIC | {"doctor": tired, "request_log": request_log(("dismiss_alert", 1))}
+    source = write_folder(tmp_path / "source", **tables)
     first, second = (column(job(spark, source, output), flag) for _ in range(2))
     assert any(first) and second == [False] * len(first)
 

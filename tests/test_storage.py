@@ -11,7 +11,7 @@ from wardflow import open_database
 from wardflow.model.database import DELETED
 from wardflow.model.schema import ADMISSION, DOCTOR, DOCTOR_USER_MAP, NOTIFICATION, STAFF_ACCOUNT, WARD
 from wardflow.plans import loading
-from wardflow.sources import files, jdbc
+from wardflow.sources import files, jdbc, snapshots
 from wardflow.sources.folders import Scratch, new_folder, shared_folder
 from wardflow.sources.snapshots import Draft, Snapshot
 
@@ -37,7 +37,8 @@ def test_files_keep_every_value(spark, awkward, output, file_format):
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         for table in AWKWARD:
             files.write_table(awkward[table.name], files.table_path(output, table.name, file_format), file_format)
-            assert_same_rows(records(files.read_tables(spark, output, file_format)[table.name]), records(awkward[table.name]))
+            loaded = files.read_tables(spark, output, file_format)[table.name]
+            assert_same_rows(records(loaded), records(awkward[table.name]))
 
 
 def test_missing_table_is_named(spark, output):
@@ -48,7 +49,10 @@ def test_missing_table_is_named(spark, output):
 @pytest.mark.parametrize(
     "file_format, text",
     # Corrupted on purpose: the capacity is no number.
-    [("csv", "ward_id,ward_type,capacity,hospital_id\n1,ICU,many,1\n"), ("json", '{"ward_id": 1, "capacity": "many"}\n')],
+    [
+        ("csv", "ward_id,ward_type,capacity,hospital_id\n1,ICU,many,1\n"),
+        ("json", '{"ward_id": 1, "capacity": "many"}\n'),
+    ],
 )
 def test_unreadable_record_fails_the_read(spark, tmp_path, file_format, text):
     (tmp_path / f"ward.{file_format}").write_text(text)
@@ -127,6 +131,17 @@ def test_small_changes_dont_rewrite_a_large_table_but_many_do(spark, output):
     assert sorted(tuples(rewritten.read("t").where("id < 5"))) == [(0, -1), (2, 22), (4, -4)]
 
 
+def test_appended_folders_are_merged_without_losing_rows_or_columns(spark, output, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 4)
+    draft = Draft.open(spark, output)
+    draft.append("log", spark.range(1).selectExpr("id", "'first' AS note"))
+    for number in range(1, 9):
+        draft.append("log", spark.range(number, number + 1))
+    wide = draft.read("log", spark.range(0).selectExpr("id", "'' AS note").schema)
+    assert len(draft.paths("log")) <= 4
+    assert sorted(tuples(wide)) == [(0, "first"), *((number, None) for number in range(1, 9))]
+
+
 def test_working_space_lies_in_the_shared_folder_and_only_its_own_part_is_discarded(spark):
     assert new_folder(spark, "output").startswith(shared_folder(spark))
     kept, dropped = Scratch(spark), Scratch(spark)

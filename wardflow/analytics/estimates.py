@@ -14,8 +14,8 @@ from wardflow.sources.folders import checkpointed
 def distinct_patients(db: Database, relative_error: float = 0.02) -> DataFrame:
     """Per doctor and per hospital, the admissions and a HyperLogLog estimate of the different patients."""
     by_doctor = db.admission.selectExpr("'doctor' AS scope", "doctor_id AS scope_id", "patient_id")
-    places = db.bed.join(db.ward, "ward_id").select("bed_id", "hospital_id")
-    by_hospital = db.admission.join(places, "bed_id").selectExpr("'hospital' AS scope", "hospital_id AS scope_id", "patient_id")
+    placed = db.admission.join(db.bed.join(db.ward, "ward_id"), "bed_id")
+    by_hospital = placed.selectExpr("'hospital' AS scope", "hospital_id AS scope_id", "patient_id")
     patients = F.approx_count_distinct("patient_id", relative_error)
     return (
         stack([by_doctor, by_hospital])

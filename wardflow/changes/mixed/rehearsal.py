@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from wardflow.changes.sweeps import Improve
-from wardflow.changes.tracks import SUBJECT_KEYS, in_focus
+from wardflow.changes.mixed.sweeps import Improve
+from wardflow.changes.mixed.tracks import SUBJECT_KEYS, in_focus
 from wardflow.model.policy import Policy
 from wardflow.operators.slabs import SLAB, Slabs
 from wardflow.session import rows_per_task
@@ -89,10 +89,26 @@ def _as_list(column: pa.Array) -> list:
     return column.to_pandas(integer_object_nulls=True).tolist()
 
 
+class _Subjects(NamedTuple):
+    """The records that hold the current facts about what a request concerns."""
+
+    stay: Request
+    patient: Request
+    bed: Request
+    doctor: Request
+
+    def count(self, stays: int, active: int) -> None:
+        self.patient.patient_stays += stays
+        self.bed.bed_stays += stays
+        self.patient.patient_active += active
+        self.doctor.doctor_active += active
+
+
 class _Rehearsal:
     """The state of each subject lives in the facts of the first request that names it.
 
     A subject out of focus has requests that aren't here, so each request keeps its own facts about it.
+    There is one method per kind of request; it applies the request and returns whether it passed.
     """
 
     def __init__(self, rules: _Rules) -> None:
@@ -101,80 +117,83 @@ class _Rehearsal:
 
     def step(self, request: Request) -> bool:
         self.steps += 1
-        stay = self.stays.setdefault(request.admission_id, request) if request.admission_id_in_focus else request
-        parties = self._parties(request)
-        if request.kind in ("discharge", "delete_admission") and request.admission_id_in_focus:
-            parties = self.admitted.get(request.admission_id, parties)
-        if request.sound and self._passes(request, stay, *parties):
-            self._apply(request, stay, *parties)
-            return True
-        return False
-
-    def _parties(self, request: Request) -> tuple[Request, Request, Request]:
-        return (
+        subjects = _Subjects(
+            self.stays.setdefault(request.admission_id, request) if request.admission_id_in_focus else request,
             self.patients.setdefault(request.patient_id, request) if request.patient_id_in_focus else request,
             self.beds.setdefault(request.bed_id, request) if request.bed_id_in_focus else request,
             self.doctors.setdefault(request.doctor_id, request) if request.doctor_id_in_focus else request,
         )
+        if request.kind in ("discharge", "delete_admission") and request.admission_id_in_focus:
+            subjects = self.admitted.get(request.admission_id, subjects)
+        return bool(request.sound and getattr(self, request.kind)(request, subjects))
+
+    def admit(self, request: Request, subjects: _Subjects) -> bool:
+        stay, patient, bed, doctor = subjects
+        specializations, bed_types = self.rules.allowed.get(patient.patient_level, ((), ()))
+        patient_waits = patient.patient_found and not patient.patient_active
+        bed_fits = bed.bed_found and bed.bed_status == "Available" and bed.bed_kind in bed_types
+        doctor_fits = _on_duty(doctor, request.ts) and doctor.specialization in specializations
+        if stay.stay_found or not (patient_waits and bed_fits and doctor_fits):
+            return False
+        self.admitted[request.admission_id] = subjects
+        stay.stay_found, stay.stay_status, stay.stay_began = True, "Active", request.ts
+        bed.bed_status, doctor.doctor_status = "Occupied", "Busy"
+        subjects.count(stays=1, active=1)
+        if patient.patient_level == "Critical":
+            doctor.load = [end for end in doctor.load if end >= (request.ts, request.seq)] + [request.weighs_until]
+            if len(doctor.load) >= self.rules.limit:
+                doctor.doctor_status, doctor.rest_until = "Fatigued", request.ts + self.rules.rest
+        return True
+
+    def discharge(self, request: Request, subjects: _Subjects) -> bool:
+        stay, _, bed, doctor = subjects
+        leaves_at = request.discharge_date * _MICROS_PER_DAY + self.rules.discharge_time
+        if not stay.stay_found or stay.stay_status == "Discharged" or leaves_at < stay.stay_began:
+            return False
+        subjects.count(stays=0, active=-(stay.stay_status == "Active"))
+        if stay.stay_status is not None:
+            bed.bed_status = "Available"
+            doctor.doctor_status = doctor.doctor_status if doctor.doctor_active else "Available"
+        stay.stay_status = "Discharged"
+        return True
 
-    def _passes(self, request: Request, stay: Request, patient: Request, bed: Request, doctor: Request) -> bool:
-        on_duty = doctor.doctor_status != "Fatigued" or (doctor.rest_until is not None and doctor.rest_until <= request.ts)
-        match request.kind:
-            case "admit":
-                specializations, bed_types = self.rules.allowed.get(patient.patient_level, ((), ()))
-                patient_waits = patient.patient_found and not patient.patient_active
-                bed_fits = bed.bed_found and bed.bed_status == "Available" and bed.bed_kind in bed_types
-                doctor_fits = on_duty and doctor.specialization in specializations
-                return patient_waits and bed_fits and doctor_fits and not stay.stay_found
-            case "discharge":
-                leaves_at = request.discharge_date * _MICROS_PER_DAY + self.rules.discharge_time
-                return stay.stay_found and stay.stay_status != "Discharged" and leaves_at >= stay.stay_began
-            case "register_patient":
-                return not patient.patient_found
-            case "delete_patient":
-                return not (patient.patient_found and patient.patient_stays)
-            case "set_doctor_status":
-                return doctor.doctor_found and (on_duty or request.status == "Fatigued")
-            case "add_bed":
-                return not bed.bed_found
-            case "remove_bed":
-                return bed.bed_found and bed.bed_status != "Occupied" and not bed.bed_stays
-            case "set_bed_status":
-                return bed.bed_found
+    def delete_admission(self, request: Request, subjects: _Subjects) -> bool:
+        if subjects.stay.stay_found:
+            subjects.count(stays=-1, active=-(subjects.stay.stay_status == "Active"))
+        subjects.stay.stay_found = False
         return True
 
-    def _apply(self, request: Request, stay: Request, patient: Request, bed: Request, doctor: Request) -> None:
-        def count(stays: int, active: int) -> None:
-            patient.patient_stays += stays
-            bed.bed_stays += stays
-            patient.patient_active += active
-            doctor.doctor_active += active
-
-        match request.kind:
-            case "admit":
-                self.admitted[request.admission_id] = (patient, bed, doctor)
-                stay.stay_found, stay.stay_status, stay.stay_began = True, "Active", request.ts
-                bed.bed_status, doctor.doctor_status = "Occupied", "Busy"
-                count(1, 1)
-                if patient.patient_level == "Critical":
-                    now = (request.ts, request.seq)
-                    doctor.load = [end for end in doctor.load if end >= now] + [request.weighs_until]
-                    if len(doctor.load) >= self.rules.limit:
-                        doctor.doctor_status, doctor.rest_until = "Fatigued", request.ts + self.rules.rest
-            case "discharge":
-                count(0, -(stay.stay_status == "Active"))
-                if stay.stay_status is not None:
-                    bed.bed_status = "Available"
-                    doctor.doctor_status = doctor.doctor_status if doctor.doctor_active else "Available"
-                stay.stay_status = "Discharged"
-            case "delete_admission" if stay.stay_found:
-                count(-1, -(stay.stay_status == "Active"))
-                stay.stay_found = False
-            case "register_patient" | "delete_patient":
-                patient.patient_found, patient.patient_level = request.kind == "register_patient", request.emergency_level
-            case "set_doctor_status":
-                doctor.doctor_status, doctor.rest_until = request.status, request.ts + self.rules.rest
-            case "add_bed" | "remove_bed":
-                bed.bed_found, bed.bed_kind, bed.bed_status = request.kind == "add_bed", request.bed_type, "Available"
-            case "set_bed_status":
-                bed.bed_status = request.status
+    def register_patient(self, request: Request, subjects: _Subjects) -> bool:
+        patient = subjects.patient
+        return _set(patient, not patient.patient_found, patient_found=True, patient_level=request.emergency_level)
+
+    def delete_patient(self, request: Request, subjects: _Subjects) -> bool:
+        patient = subjects.patient
+        return _set(patient, not (patient.patient_found and patient.patient_stays), patient_found=False)
+
+    def set_doctor_status(self, request: Request, subjects: _Subjects) -> bool:
+        doctor = subjects.doctor
+        allowed = doctor.doctor_found and (request.status == "Fatigued" or _on_duty(doctor, request.ts))
+        return _set(doctor, allowed, doctor_status=request.status, rest_until=request.ts + self.rules.rest)
+
+    def add_bed(self, request: Request, subjects: _Subjects) -> bool:
+        bed = subjects.bed
+        return _set(bed, not bed.bed_found, bed_found=True, bed_kind=request.bed_type, bed_status="Available")
+
+    def remove_bed(self, request: Request, subjects: _Subjects) -> bool:
+        bed = subjects.bed
+        return _set(bed, bed.bed_found and bed.bed_status != "Occupied" and not bed.bed_stays, bed_found=False)
+
+    def set_bed_status(self, request: Request, subjects: _Subjects) -> bool:
+        return _set(subjects.bed, subjects.bed.bed_found, bed_status=request.status)
+
+
+def _on_duty(doctor: Request, now: int) -> bool:
+    return doctor.doctor_status != "Fatigued" or (doctor.rest_until is not None and doctor.rest_until <= now)
+
+
+def _set(subject: Request, allowed: bool, **facts: Any) -> bool:
+    if allowed:
+        for name, value in facts.items():
+            setattr(subject, name, value)
+    return allowed

@@ -85,8 +85,8 @@ def place(
     queue = checkpointed(queue.selectExpr(*patients.columns, f"array({', '.join(served)}) AS _served"))
 
     resources = _available(db).where(F.col("pool").isin([pool.name for pool in _sharing(policy)]))
-    supply = Counter({_Pool(kind, name): size for kind, name, size in resources.groupBy("kind", "pool").count().collect()})
-    draws = _plan_draws(queue, supply, policy)
+    pool_sizes = resources.groupBy("kind", "pool").count().collect()
+    draws = _plan_draws(queue, Counter({_Pool(kind, name): size for kind, name, size in pool_sizes}), policy)
 
     tickets = {kind: _ticket([draw for draw in draws if draw.pool.kind == kind], levels) for kind in ("doctor", "bed")}
     queue = queue.selectExpr("*", *(f"{ticket} AS _{kind}" for kind, ticket in tickets.items()))

@@ -129,6 +129,6 @@ def first_wins(requests: DataFrame, key: str, reason: str, afterwards: Mapping[s
     The requests carry the stored facts. The first that passes on those is accepted, and later ones
     for the same key see the facts named in ``afterwards`` instead.
     """
-    ranked = with_first_seq(checkpointed(requests), key, f"{reason} IS NULL", "_winner")
+    ranked = with_first_seq(checkpointed(requests), [key], "_winner", eligible=f"{reason} IS NULL")
     facts = {fact: f"if(seq > _winner, {value}, {fact})" for fact, value in afterwards.items()}
     return decided(with_expressions(ranked, **facts).drop("_winner"), reason)

@@ -48,7 +48,7 @@ def conflict_groups(requests: DataFrame) -> DataFrame:
     links as it has requests, not as many as it has pairs.
     """
     wants = requests.select("seq", F.posexplode(F.array("patient_id", "bed_id", "admission_id")).alias("what", "id"))
-    links = with_first_seq(wants.where("id IS NOT NULL"), ["what", "id"], "true", "first_seq")
+    links = with_first_seq(wants.where("id IS NOT NULL"), ["what", "id"], "first_seq")
     labels = connected_components(links.selectExpr("seq AS a", "first_seq AS b"))
     groups = per_key(labels, "component", group_id=F.min("vertex"), group_size=F.count("*"))
     linked = labels.join(groups, "component").withColumnRenamed("vertex", "seq")

@@ -58,7 +58,8 @@ def consolidate_hospitals(db: Database, target_id: int) -> Database:
     target = db.hospital.where(F.col("hospital_id") == target_id)
     if target.isEmpty():
         return db
-    moved = {name: db[name].withColumn("hospital_id", F.lit(target_id).cast("bigint")) for name in ("ward", "inventory")}
+    new_id = F.lit(target_id).cast("bigint")
+    moved = {name: db[name].withColumn("hospital_id", new_id) for name in ("ward", "inventory")}
     return db.replace(hospital=target, **moved)
 
 

@@ -60,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
                 flag = f"--{parameter.name.replace('_', '-')}"
                 reading = _OPTIONS[parameter.annotation]
                 command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
-        command.add_argument("--save", metavar="FOLDER", help="write all returned rows here instead of showing the first")
+        command.add_argument("--save", metavar="FOLDER", help="write the returned rows here instead of showing a few")
         command.add_argument("--save-as", default="parquet", choices=["parquet", "orc", "json", "csv"])
     return parser
 

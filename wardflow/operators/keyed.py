@@ -27,17 +27,20 @@ def per_key(rows: DataFrame, keys: str | Sequence[str], **aggregates: Column) ->
     return rows.groupBy(F.struct(*keys).alias("_key")).agg(*named).select("_key.*", *aggregates)
 
 
-def with_first_seq(rows: DataFrame, keys: str | Sequence[str], eligible: Column | str, name: str) -> DataFrame:
-    """Add the lowest ``seq`` among the eligible rows of each key; null where there is none."""
-    firsts = per_key(rows.where(eligible), keys, **{name: F.min("seq")})
-    return rows.join(firsts, keys if isinstance(keys, str) else list(keys), "left")
+def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of a column, once each. Like ``per_key``, fit to be joined to rows with a hot key."""
+    return rows.select(F.struct(key).alias("_key")).distinct().select("_key.*")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key. An aggregate rather than a window, so it shrinks before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
-    first = F.min_by(F.struct(*others), F.struct(*order)).alias("_first")
-    return rows.groupBy(*keys).agg(first).select(*keys, "_first.*")
+    return per_key(rows, keys, _first=F.min_by(F.struct(*others), F.struct(*order))).select(*keys, "_first.*")
+
+
+def with_first_seq(rows: DataFrame, keys: list[str], name: str, eligible: str = "true") -> DataFrame:
+    """Add the lowest ``seq`` among the eligible rows of each key; null where there is none."""
+    return rows.join(per_key(rows.where(eligible), keys, **{name: F.min("seq")}), keys, "left")
 
 
 def lookup(keys: DataFrame, table: DataFrame) -> DataFrame:

@@ -141,7 +141,8 @@ def _across_slabs(rows: DataFrame, slabs: Slabs, measures: Mapping[str, Running]
     slab = ["_group", SLAB]
     closes_slab = f"{SLAB} > 0 AND lead({SLAB}) OVER ({_window(slab, slabs.order)}) IS NULL"
     own = ", ".join(f"{measure.as_piece()} AS {name}" for name, measure in measures.items())
-    local = scratch.save(_within(placed, slab, slabs.order, measures, _closing=f"if({closes_slab}, struct({own}), NULL)"))
+    closing = f"if({closes_slab}, struct({own}), NULL)"
+    local = scratch.save(_within(placed, slab, slabs.order, measures, _closing=closing))
 
     earlier_slabs = _before(["_group"], [SLAB])
     carried = ", ".join(

@@ -65,7 +65,9 @@ QUALIFY copies IS DISTINCT FROM 1
 
 CHECK_ROWS = f"{VIOLATIONS} FROM violations"
 
-_LAYOUTS = ", ".join(f"('{name}', {len(old.fields)}, {CURRENT_BACKUP[name].columns})" for name, old in OLD_BACKUP.items())
+_LAYOUTS = ", ".join(
+    f"('{name}', {len(old.fields)}, {CURRENT_BACKUP[name].columns})" for name, old in OLD_BACKUP.items()
+)
 _IS_FIRST = "row_number() OVER (PARTITION BY site, feed, table_name, row_key ORDER BY file_name, line_no, tuple_no) = 1"
 
 DUMP_CHANGES = f"""
@@ -85,7 +87,8 @@ FROM (
     SELECT site, table_name, row_key,
            CASE WHEN earlier IS NULL THEN 'inserted' WHEN later IS NULL THEN 'deleted' ELSE 'updated' END AS change,
            if(earlier IS NULL OR later IS NULL, [], list_filter(names, lambda name, i:
-              (earlier[i] || if(name = 'admission_date', ' 00:00:00', '')) IS DISTINCT FROM later[i])) AS changed_columns
+              (earlier[i] || if(name = 'admission_date', ' 00:00:00', '')) IS DISTINCT FROM later[i]
+           )) AS changed_columns
     FROM pairs)
 WHERE change <> 'updated' OR len(changed_columns) > 0
 """
@@ -98,7 +101,8 @@ WITH firsts AS (
     FROM {BOTH_BACKUPS}
     WHERE row_key IS NOT NULL AND CASE table_name
         WHEN 'resource' THEN len(cells) = 2 AND resource_name IS NOT NULL
-        WHEN 'inventory' THEN len(cells) = 5 AND list_count([quantity, threshold_level, hospital_id, resource_id]) = 4 END
+        WHEN 'inventory' THEN len(cells) = 5 AND list_count([quantity, threshold_level, hospital_id, resource_id]) = 4
+    END
     QUALIFY {_IS_FIRST}
 )
 SELECT * EXCLUDE (resource_name), {ALERT_MESSAGE} AS message FROM (

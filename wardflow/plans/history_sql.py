@@ -5,7 +5,8 @@ from wardflow.plans.requests_sql import requests
 
 DAILY_OCCUPANCY = f"""
 WITH calendar AS (
-    SELECT hospital_id, count(bed_id) AS beds, unnest((SELECT list(DISTINCT admission_date::DATE) FROM admission)) AS day
+    SELECT hospital_id, count(bed_id) AS beds,
+           unnest((SELECT list(DISTINCT admission_date::DATE) FROM admission)) AS day
     FROM hospital LEFT JOIN ward USING (hospital_id) LEFT JOIN bed USING (ward_id)
     GROUP BY hospital_id
 ), stays AS (

@@ -72,7 +72,8 @@ violations AS (
 READ_DUMP_ROWS = f"SELECT file_name, line_no, tuple_no, table_name, cells FROM {BOTH_BACKUPS}"
 
 RESTORE_DUMPS = f"""{VIOLATIONS}
-SELECT file_name, table_name, rows_read, rows_invalid, rows_read - rows_invalid - rows_loaded AS rows_duplicate, rows_loaded
+SELECT file_name, table_name, rows_read, rows_invalid,
+       rows_read - rows_invalid - rows_loaded AS rows_duplicate, rows_loaded
 FROM (
     SELECT file_name, table_name, count(*) AS rows_read, count(invalid) AS rows_invalid,
            count(DISTINCT try_cast(cells[1] AS BIGINT)) FILTER (invalid IS NULL) AS rows_loaded

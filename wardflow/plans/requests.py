@@ -13,8 +13,8 @@ from wardflow.changes import stock
 from wardflow.changes.beds import AddBeds, RemoveBeds, SetBedStatus
 from wardflow.changes.census import end_of_rest
 from wardflow.changes.doctors import SetDoctorStatus
-from wardflow.changes.flow import AdmitPatients, BedLifecycle, PatientFlow
 from wardflow.changes.handler import OUTCOMES, Handler, record, undecided
+from wardflow.changes.mixed import AdmitPatients, BedLifecycle, PatientFlow
 from wardflow.changes.patients import DischargePatients, PurgeRecords, RegisterPatients
 from wardflow.changes.replay import ReplayAll
 from wardflow.model.database import upserts

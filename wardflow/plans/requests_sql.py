@@ -51,7 +51,8 @@ FROM outcomes o
 
 PURGE_RECORDS = f"""
 WITH stays AS (
-    SELECT patient_id, (SELECT min(seq) FROM {requests("delete_admission")} d WHERE d.admission_id = a.admission_id) AS gone
+    SELECT patient_id,
+           (SELECT min(seq) FROM {requests("delete_admission")} d WHERE d.admission_id = a.admission_id) AS gone
     FROM admission a
 ), outcomes AS (
     SELECT seq, kind, admission_id AS row_key, admission_id IN (SELECT admission_id FROM admission) AS stored,
@@ -95,7 +96,9 @@ _NEW_BED_TYPE = "bed_type IN ('General', 'ICU', 'Private', 'Semi-Private')"
 _BED_STATUS = "status IN ('Available', 'Occupied', 'Maintenance')"
 
 ADD_BEDS = f"""
-WITH r AS (SELECT *, {_NEW_BED_TYPE} AS typed, ward_id IN (SELECT ward_id FROM ward) AS housed FROM {requests("add_bed")})
+WITH r AS (
+    SELECT *, {_NEW_BED_TYPE} AS typed, ward_id IN (SELECT ward_id FROM ward) AS housed FROM {requests("add_bed")}
+)
 SELECT seq, bed_id, reason IS NULL AS accepted, reason FROM (
     SELECT *, CASE WHEN bed_id IS NULL OR ward_id IS NULL OR bed_type IS NULL THEN 'malformed'
                    WHEN NOT typed THEN 'invalid_type'
@@ -136,7 +139,8 @@ WITH RECURSIVE steps AS (
         UNION ALL FROM {requests("set_bed_status")} WHERE {_BED_STATUS})
     WHERE bed_id IS NOT NULL
 ), states(bed_id, n, image) AS (
-    SELECT bed_id, 0::BIGINT, if(bed_type IS NULL, NULL, struct_pack(bed_type, status, ward_id, last_seq := NULL::BIGINT))
+    SELECT bed_id, 0::BIGINT,
+           if(bed_type IS NULL, NULL, struct_pack(bed_type, status, ward_id, last_seq := NULL::BIGINT))
     FROM bed FULL JOIN (SELECT DISTINCT bed_id FROM steps) USING (bed_id)
     UNION ALL
     SELECT r.bed_id, r.n,
@@ -192,7 +196,8 @@ STOCK_ALERTS = f"{_MOVEMENTS} FROM alerts"
 
 LOW_STOCK_ALERTS = f"""{_MOVEMENTS}
 SELECT seq,
-       (SELECT coalesce(max(notification_id), 0) FROM notification) + row_number() OVER (ORDER BY seq) AS notification_id,
+       (SELECT coalesce(max(notification_id), 0) FROM notification)
+           + row_number() OVER (ORDER BY seq) AS notification_id,
        inventory_id, quantity, message, 'Critical' AS type, false AS is_read, created_at
 FROM alerts
 """
@@ -226,11 +231,13 @@ WITH screened AS (
     FROM screened ANTI JOIN known USING (label) WHERE label IS NOT NULL GROUP BY label
 ), outcomes AS (
     SELECT seq, resource_id,
-           coalesce(fault, CASE WHEN tracked OR seq > min(seq) FILTER (valid) OVER (PARTITION BY hospital_id, resource_id)
+           coalesce(fault, CASE WHEN tracked
+                                  OR seq > min(seq) FILTER (valid) OVER (PARTITION BY hospital_id, resource_id)
                                     THEN 'already_tracked'
                                 WHEN NOT valid THEN 'constraint' END) AS reason
     FROM screened LEFT JOIN catalogue USING (label)
-    LEFT JOIN (SELECT DISTINCT hospital_id, resource_id, true AS tracked FROM inventory) USING (hospital_id, resource_id)
+    LEFT JOIN (SELECT DISTINCT hospital_id, resource_id, true AS tracked FROM inventory)
+        USING (hospital_id, resource_id)
 )
 SELECT seq, reason IS NULL AS accepted, reason, resource_id,
        if(reason IS NULL,

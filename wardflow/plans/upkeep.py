@@ -67,7 +67,8 @@ def consolidate_hospitals(spark: SparkSession, source: str, output: str | None =
     def moves(name: str) -> DataFrame:
         key = f"{TABLES[name].key} AS row_key"
         old = before[name].selectExpr(key, "hospital_id AS old_hospital_id")
-        return old.join(after[name].selectExpr(key, "hospital_id"), "row_key").selectExpr(f"'{name}' AS table_name", "*")
+        new = after[name].selectExpr(key, "hospital_id")
+        return old.join(new, "row_key").selectExpr(f"'{name}' AS table_name", "*")
 
     return stack(map(moves, names))
 

@@ -36,7 +36,8 @@ PROVISION_ACCOUNTS = f"""
 WITH candidates AS (
     SELECT 'admin' || range AS username, 'Admin' AS role, NULL::BIGINT AS doctor_id FROM range(1, 11)
     UNION ALL
-    SELECT 'dr' || coalesce(lower(replace(replace(name, 'Dr. ', ''), ' ', '')), 'none') || doctor_id, 'Doctor', doctor_id
+    SELECT 'dr' || coalesce(lower(replace(replace(name, 'Dr. ', ''), ' ', '')), 'none') || doctor_id,
+           'Doctor', doctor_id
     FROM doctor
 )
 SELECT *, false AS added FROM staff_account

@@ -53,7 +53,7 @@ def check_rows(tuples: DataFrame, layout: Mapping[str, Table] = CURRENT_BACKUP)
 
 def dump_changes(lines: DataFrame) -> DataFrame:
     """What was inserted, deleted or updated between each site's two backups, apart from the upgrade."""
-    paired_sites = lines.groupBy("site").agg(F.expr("min(feed) <> max(feed)").alias("paired")).where("paired")
+    paired_sites = per_key(lines, "site", paired=F.min("feed") != F.max("feed")).where("paired")
     fits = switch("feed", {feed: right_length(layout) for feed, layout in BACKUP_LAYOUTS.items()})
     tuples = dump_tuples(lines).where(F.col("table_name").isin(*OLD_BACKUP)).where(fits)
     rows = tuples.withColumn("row_key", F.expr(TYPED_KEY)).where("row_key IS NOT NULL")

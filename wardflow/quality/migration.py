@@ -39,7 +39,8 @@ def resolve_defaults(lines: DataFrame, as_of: datetime) -> DataFrame:
     """For inserts that list their columns, the value that each column with a default ends up with."""
     defaults = {}
     for name, table in CURRENT_BACKUP.items():
-        entries = [f"struct('{f.name}' AS column_name, {_default(f, as_of)} AS fallback)" for f in table.fields if f.default]
+        fallbacks = {field.name: _default(field, as_of) for field in table.fields if field.default}
+        entries = [f"struct('{column}' AS column_name, {value} AS fallback)" for column, value in fallbacks.items()]
         if entries:
             defaults[name] = f"array({', '.join(entries)})"
     tuples = named_tuples(lines).where("size(cells) = size(names)")

@@ -21,6 +21,7 @@ from wardflow.sources.snapshots import Draft
 
 QUARANTINE = "quarantined_row"
 
+_FATES = ("read", "invalid", "duplicate", "loaded")
 _ORIGIN = ["site", *PLACE]
 
 
@@ -47,7 +48,7 @@ def restore_backups(lines: DataFrame, draft: Draft) -> DataFrame:
             for name, table in CURRENT_BACKUP.items()
         ),
     ]
-    counts = [F.expr(f"count_if(fate = '{fate}') AS rows_{fate}") for fate in ("read", "invalid", "duplicate", "loaded")]
+    counts = [F.expr(f"count_if(fate = '{fate}') AS rows_{fate}") for fate in _FATES]
     return stack(fates).groupBy("file_name", "table_name").agg(*counts).where("rows_read > 0")
 
 

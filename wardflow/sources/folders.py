@@ -101,12 +101,12 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self.folder = new_folder(spark, "scratch")
 
     def save(self, rows: DataFrame) -> DataFrame:
-        return write_and_reopen(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return write_and_reopen(self._spark, rows, f"{self.folder}/{uuid.uuid4().hex}")
 
     def discard(self) -> None:
         """Remove the tables saved here. DataFrames that read them become unusable."""
-        folder = Location(self._spark, self._folder)
+        folder = Location(self._spark, self.folder)
         folder._files.delete(folder._path, True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.model.database import Database
 from wardflow.model.schema import LANDING_LINE
+from wardflow.operators.keyed import distinct_keys
 from wardflow.operators.running import with_row_number
 from wardflow.session import concurrently
 from wardflow.sources.snapshots import Draft
@@ -49,7 +50,7 @@ def load_by_file(draft: Draft, lines: DataFrame, rows: DataFrame, tables: Mappin
 
     A table is rewritten only if it holds rows of a file that is being loaded again.
     """
-    files = lines.select("file_name").distinct()
+    files = distinct_keys(lines, "file_name")
 
     def forget_earlier_load(name: str) -> None:
         earlier = draft.read(name)

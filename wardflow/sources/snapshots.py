@@ -28,6 +28,8 @@ from wardflow.sources.folders import Location, write_and_reopen
 
 # A table is written anew once its accumulated changes take this share of its size.
 REWRITE_SHARE = 0.2
+# A table that grows by a folder per run has the smaller half of them merged when it reaches this many.
+MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -158,13 +160,20 @@ class Draft(Snapshot):
 
     def _add_folder(self, name: str, schema: StructType, folder: str | None) -> None:
         earlier = self.tables.get(name, TableFiles({}, []))
-        folders = [*earlier.folders, folder] if folder else earlier.folders
+        folders = self._merge_smallest(name) if len(earlier.folders) >= MAX_FOLDERS else earlier.folders
+        folders = [*folders, folder] if folder else folders
         self.tables[name] = replace(earlier, schema=schema.jsonValue(), folders=folders)
 
+    def _merge_smallest(self, name: str) -> list[str]:
+        by_size = sorted(self.tables[name].folders, key=self._size)
+        small, large, merged = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :], self._new_folder(name)
+        paths = (f"{self.root}/{folder}" for folder in small)
+        rows = self.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
+        write_table(rows, f"{self.root}/{merged}")
+        return [*large, merged]
+
     def _needs_rewrite(self, files: TableFiles) -> bool:
-        if not files.changes:
-            return False
-        changed, *whole = (
-            Location(self.spark, f"{self.root}/{folder}").size() for folder in (files.changes, *files.folders)
-        )
-        return changed > REWRITE_SHARE * sum(whole)
+        return bool(files.changes) and self._size(files.changes) > REWRITE_SHARE * sum(map(self._size, files.folders))
+
+    def _size(self, folder: str) -> int:
+        return Location(self.spark, f"{self.root}/{folder}").size()

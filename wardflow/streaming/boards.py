@@ -54,7 +54,8 @@ def keep_daily_counts(admissions: DataFrame, target: Target) -> StreamingQuery:
 
 def keep_unread_alerts(notifications: DataFrame, requests: DataFrame, target: Target) -> StreamingQuery:
     """Keep the unread alerts that no dismissal names, whichever of the two arrives first."""
-    alerts = notifications.where("NOT is_read").selectExpr("notification_id", "struct(message, type, created_at) AS alert")
+    unread = notifications.where("NOT is_read")
+    alerts = unread.selectExpr("notification_id", "struct(message, type, created_at) AS alert")
     dismissals = requests.where("kind = 'dismiss_alert' AND notification_id IS NOT NULL")
     events = stack([alerts, dismissals.selectExpr("notification_id", "true AS dismissal")])
     states = events.groupBy("notification_id").agg(

@@ -40,7 +40,8 @@ def announce_fatigue(admissions: DataFrame, target: Target, rule: FatigueRule =
         frontier = batch.select(F.max("admission_date")).first()[0]
         _advance(draft, known, frontier or datetime.min, rule)
 
-    return target.publish_batches(admissions.select("admission_id", "admission_date", "patient_id", "doctor_id"), "fatigue", step)
+    needed = admissions.select("admission_id", "admission_date", "patient_id", "doctor_id")
+    return target.publish_batches(needed, "fatigue", step)
 
 
 def close_fatigue(spark: SparkSession, target: Target, rule: FatigueRule = STANDARD.fatigue) -> None:
