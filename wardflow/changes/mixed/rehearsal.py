@@ -2,8 +2,9 @@
 
 A sweep carries a correction only a link or two down a chain of rival requests. A rehearsal cuts the
 requests into slabs of consecutive ``seq`` and steps through each slab in its own task, starting from
-the facts of the last sweep. That settles at once every chain inside a slab, however long it is and
-however hot its keys. Nothing relies on the guess: the next sweep checks it against the rules.
+the facts of the last sweep or from rows of stored state. That settles at once every chain inside a
+slab, however long it is and however hot its keys. Nothing relies on the guess: the next sweep checks
+it against the rules.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from wardflow.changes.mixed.sweeps import Improve
-from wardflow.changes.mixed.tracks import SUBJECT_KEYS, in_focus
+from wardflow.changes.mixed.tracks import STORED, SUBJECT_KEYS, TRACKS, in_focus
 from wardflow.model.policy import Policy
 from wardflow.operators.slabs import SLAB, Slabs
 from wardflow.session import rows_per_task
@@ -31,6 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Request = Any
 
 _MICROS_PER_DAY = 86_400_000_000
+_FACTS = [[name for name in track.facts if name not in SUBJECT_KEYS] for track in TRACKS]
+_COUNTS = ["patient_active", "patient_stays", "bed_stays", "doctor_active"]
 _FOCUS_FLAGS = [in_focus(key) for key in SUBJECT_KEYS]
 
 
@@ -63,7 +66,7 @@ def rehearsal(requests: DataFrame, row_count: int, policy: Policy) -> Improve:
             yield batch.append_column("guess", pa.array(accepted, pa.bool_()))
 
     def improve(rows: DataFrame, proven_until: int) -> DataFrame:
-        ordered = rows.withColumn(SLAB, periods.number).repartition(SLAB).sortWithinPartitions("seq")
+        ordered = rows.fillna(0, _COUNTS).withColumn(SLAB, periods.number).repartition(SLAB).sortWithinPartitions("seq")
         guessed = ordered.mapInArrow(guess, ordered.selectExpr("*", "boolean(NULL) AS guess").schema)
         reason = f"CASE WHEN seq <= {proven_until} THEN reason WHEN NOT guess THEN 'guessed' END AS reason"
         return guessed.selectExpr(f"* EXCEPT ({SLAB}, guess, reason)", reason)
@@ -125,8 +128,21 @@ class _Rehearsal:
         )
         if request.kind in ("discharge", "delete_admission") and request.admission_id_in_focus:
             subjects = self.admitted.get(request.admission_id, subjects)
+        if request.kind == STORED:
+            return self._absorb(request, subjects)
         return bool(request.sound and getattr(self, request.kind)(request, subjects))
 
+    def _absorb(self, stored: Request, subjects: _Subjects) -> bool:
+        for subject, names in zip(subjects, _FACTS):
+            for name in names:
+                if value := getattr(stored, name):
+                    setattr(subject, name, value)
+        if stored.stay_found:
+            self.admitted[stored.admission_id] = subjects
+        if None not in stored.weighs_until:
+            subjects.doctor.load = sorted([*subjects.doctor.load, stored.weighs_until])[-self.rules.limit :]
+        return True
+
     def admit(self, request: Request, subjects: _Subjects) -> bool:
         stay, patient, bed, doctor = subjects
         specializations, bed_types = self.rules.allowed.get(patient.patient_level, ((), ()))

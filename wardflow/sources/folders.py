@@ -60,6 +60,7 @@ class Location:
 
     def rename(self, path: str) -> None:
         target = Location(self._spark, path)
+        self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"{target} was written by another job in the meantime")
 
