@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -56,3 +57,16 @@ def thin_slabs(spark):
     """Make groups of a few dozen rows count as too large for one task."""
     with settings(spark, {ROWS_PER_TASK: 12}):
         yield
+
+
+@pytest.fixture(scope="module")
+def started_cases(request, spark, tmp_path_factory):
+    """Small Spark jobs mostly wait, so a module's selected ``case`` parameters are all started side by side."""
+    folders = {name: request.getfixturevalue(name) for name in ("crowded", "small")}
+    tests = [item for item in request.session.items if item.module is request.module and "case" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        case: pool.submit(case.check, spark.newSession(), folders, tmp_path_factory.mktemp("case"))
+        for case in (test.callspec.params["case"] for test in tests)
+    }
+    pool.shutdown(cancel_futures=True)

@@ -3,15 +3,17 @@
 import json
 import re
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
+from tests.support.clinic import CLINIC
 from tests.support.tables import assert_same_rows, column, database, read_folder, records, tuples, write_folder
-from wardflow.model.schema import NOTIFICATION, STORED_TABLES
+from wardflow import open_database
+from wardflow.model.schema import NOTIFICATION, OLD_BACKUP, STORED_TABLES
 from wardflow.plans import loading, streams
 from wardflow.quality import migration, restore
 from wardflow.sources.bodies import BODY_COLUMNS, BODY_FIELDS, QUARANTINE, parse_bodies
@@ -78,6 +80,35 @@ def test_restoring_a_file_again_replaces_its_rows_and_keeps_other_files(spark, t
     ]
 
 
+def as_backup(tables):
+    def written(value):
+        return "NULL" if value is None else str(int(value)) if isinstance(value, int) else f"'{value}'"
+
+    inserts = {name: ",".join(f"({','.join(map(written, row))})" for row in rows) for name, rows in tables.items()}
+    return "".join(f"-- table {name}\r\nINSERT INTO `{name}` VALUES {values};\r\n" for name, values in inserts.items())
+
+
+def test_imported_backup_is_a_whole_database_without_password_hashes(spark, tmp_path, output):
+    # The hash is made up for the test.
+    logins = [("ash", "salt:hash", "2026-01-02 03:04:05", "doctor", 21)]
+    tables = CLINIC | {"resource": CLINIC["medical_resource"], "users": logins, "doctor_user_map": [("ash", 21)]}
+    (tmp_path / "backup.sql").write_text(as_backup(tables))
+    loading.import_backup(spark, str(tmp_path / "backup.sql"), output)
+
+    db = open_database(spark, output)
+    for name in ("doctor_user_map", *CLINIC.keys() - {"staff_account"}):
+        assert_same_rows(tuples(db[name]), tables[name])
+    assert tuples(db.staff_account) == [("ash", datetime(2026, 1, 2, 3, 4, 5, tzinfo=timezone.utc), "doctor", 21)]
+
+
+def test_old_backup_is_upgraded_on_import_and_refused_as_a_current_one(spark, tmp_path):
+    path = tmp_path / "backup.sql"
+    path.write_text(as_backup({"doctor": [(21, "Dr. Ash", "ICU", "Busy")]}))
+    assert tuples(restore.read_backup(spark, str(path), OLD_BACKUP).doctor) == [(21, "Dr. Ash", "ICU", "Busy", None)]
+    with pytest.raises(ValueError, match="damaged.*doctor.*arity"):
+        restore.read_backup(spark, str(path))
+
+
 def test_upgrading_backups_twice_changes_nothing(spark, crowded, output):
     first, second = (records(loading.upgrade_schema(spark, crowded, output)) for _ in range(2))
     assert_same_rows(second, first)

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import settings
+from tests.support.clinic import CLINIC
+from tests.support.tables import settings, write_folder
 from wardflow.cli import jobs
 from wardflow.operators.keyed import per_key
 from wardflow.plans import reports
@@ -37,6 +38,21 @@ def test_readiness_reads_two_columns_of_the_active_admissions(spark, small, caps
     assert "ReadSchema: struct<status:string,bed_id:bigint>" in scan
 
 
+@pytest.mark.parametrize(
+    "job, options, pushed",
+    [
+        (reports.patient_history, {"patient_ids": [3, 5]}, "In(patient_id, [3,5])"),
+        (reports.admission_details, {"viewer": "ash"}, "EqualTo(doctor_id,21)"),
+        (reports.admission_details, {"status": "Active"}, "EqualTo(status,Active)"),
+        (reports.doctor_dashboard, {"viewer": "ash"}, "EqualTo(doctor_id,21)"),
+    ],
+)
+def test_narrowing_a_report_reaches_the_scan_of_admissions(spark, tmp_path, capsys, job, options, pushed):
+    steps = plan_of(job(spark, write_folder(tmp_path, **CLINIC), **options), capsys).split("\n\n")
+    scans = [step for step in steps if "admission.parquet" in step]
+    assert scans and all(pushed in scan for scan in scans)
+
+
 def test_join_back_to_a_per_key_summary_is_split_when_skewed(spark, capsys):
     eager_to_split = {
         "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -15,11 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import quoted
-from wardflow.functions.text import declared_position
+from wardflow.functions.sql import quoted, switch
 from wardflow.functions.validation import bed_type_suits, specialization_suits
 from wardflow.model.database import Database
-from wardflow.model.policy import STANDARD, Policy
+from wardflow.model.policy import STANDARD, CareLevel, Policy
 from wardflow.operators.keyed import stack
 from wardflow.operators.running import Total, with_row_number, with_running
 from wardflow.operators.slabs import Slabs
@@ -34,14 +33,41 @@ class _Pool(NamedTuple):
 
 
 class _Draw(NamedTuple):
-    """A level's patients, up to the ``end``-th, take the pool's members at their own turn plus ``offset``."""
+    """A level's patients, up to ``last_turn``, take the pool's members at their own turn plus ``offset``."""
 
-    level: int
-    end: int
+    level: str
+    last_turn: int
     pool: _Pool
     offset: int
 
 
+class _Ration:
+    """Shares the pools out by their sizes alone. No doctor, bed or patient passes through here."""
+
+    def __init__(self, db: Database, policy: Policy) -> None:
+        self.sharing = Counter(pool for level in policy.levels for pools in _choices(level) for pool in pools)
+        self.members = _available(db).where(F.col("pool").isin([pool.name for pool in self.sharing]))
+        sizes = self.members.groupBy("kind", "pool").count().collect()
+        self.sizes = Counter({_Pool(kind, name): size for kind, name, size in sizes})
+        self.taken: Counter[_Pool] = Counter()
+        self.served: Counter[str] = Counter()
+        self.draws: list[_Draw] = []
+
+    def left(self, pool: _Pool) -> int:
+        return self.sizes[pool] - self.taken[pool]
+
+    def next_pools(self, level: CareLevel) -> list[_Pool]:
+        """The pool of doctors and the pool of beds that the fewest other levels need; none if either lacks."""
+        picks = [min(filter(self.left, pools), key=self.sharing.get, default=None) for pools in _choices(level)]
+        return picks if all(picks) else []
+
+    def serve(self, level: CareLevel, pools: Sequence[_Pool], last_turn: int) -> None:
+        for pool in pools:
+            self.draws.append(_Draw(level.name, last_turn, pool, self.taken[pool] - self.served[level.name]))
+            self.taken[pool] += last_turn - self.served[level.name]
+        self.served[level.name] = last_turn
+
+
 def eligible_resources(db: Database, policy: Policy = STANDARD) -> DataFrame:
     """Per emergency level, the doctors and beds that are marked Available and allowed for it."""
     return _under_levels(_available(db), policy).select("emergency_level", "kind", "id")
@@ -66,36 +92,55 @@ def triage_capacity_gap(db: Database, policy: Policy = STANDARD) -> DataFrame:
 
 def auto_assign(db: Database, policy: Policy = STANDARD) -> DataFrame:
     """Place the patients who have no Active admission, most urgent first and then by id."""
-    urgency = declared_position("emergency_level", [level.name for level in policy.levels])
-    ranked = db.replace(patient=db.patient.select("patient_id", "emergency_level", urgency.alias("urgency")))
-    return place(db, waiting_patients(ranked), ["urgency", "patient_id"], policy, ranked.patient).drop("urgency")
-
-
-def place(
-    db: Database, patients: DataFrame, order: Sequence[str], policy: Policy = STANDARD, like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``doctor_id`` and ``bed_id`` to patients served in ``order``; both null if either is lacking.
-
-    ``like`` is a cheaper superset of the patients, to plan the slabs on.
-    """
-    levels = [f"emergency_level = {quoted(level.name)}" for level in policy.levels]
-    ahead = {f"_ahead_{index}": Total(f"if({is_level}, 1, 0)") for index, is_level in enumerate(levels)}
-    queue = with_running(patients, Slabs.plan(patients if like is None else like, [], order), ahead)
-    served = [f"{name} + if({is_level}, 1, 0)" for name, is_level in zip(ahead, levels)]
-    queue = checkpointed(queue.selectExpr(*patients.columns, f"array({', '.join(served)}) AS _served"))
-
-    resources = _available(db).where(F.col("pool").isin([pool.name for pool in _sharing(policy)]))
-    pool_sizes = resources.groupBy("kind", "pool").count().collect()
-    draws = _plan_draws(queue, Counter({_Pool(kind, name): size for kind, name, size in pool_sizes}), policy)
-
-    tickets = {kind: _ticket([draw for draw in draws if draw.pool.kind == kind], levels) for kind in ("doctor", "bed")}
-    queue = queue.selectExpr("*", *(f"{ticket} AS _{kind}" for kind, ticket in tickets.items()))
-    members = with_row_number(resources, "turn", ["id"], keys=["kind", "pool"])
-    placed = queue.where("_doctor IS NOT NULL")
+    waiting = waiting_patients(db).select("patient_id", "emergency_level")
+    queue = checkpointed(with_row_number(waiting, "turn", ["patient_id"], ["emergency_level"], like=db.patient))
+    known_level = F.col("emergency_level").isin([level.name for level in policy.levels])
+    lengths = Counter(dict(queue.where(known_level).groupBy("emergency_level").count().collect()))
+
+    ration = _Ration(db, policy)
+    for level in policy.levels:
+        while ration.served[level.name] < lengths[level.name] and (pools := ration.next_pools(level)):
+            room = min(map(ration.left, pools))
+            ration.serve(level, pools, min(ration.served[level.name] + room, lengths[level.name]))
+    return _match(queue, ration)
+
+
+def place_in_order(db: Database, patients: DataFrame, order: Sequence[str], policy: Policy = STANDARD) -> DataFrame:
+    """Add ``doctor_id`` and ``bed_id`` to patients of mixed levels, served in ``order``."""
+    is_level = [f"if(emergency_level = {quoted(level.name)}, 1, 0)" for level in policy.levels]
+    ahead = {f"turn_{index}": Total(flag) for index, flag in enumerate(is_level)}
+    counted = with_running(patients, Slabs.plan(patients, [], order), ahead)
+    so_far = (f"{turn} + {flag} AS {turn}" for turn, flag in zip(ahead, is_level))
+    queue = checkpointed(counted.selectExpr(*patients.columns, *so_far))
+    turns = dict(zip(policy.levels, ahead))
+
+    ration, finished = _Ration(db, policy), False
+    while not finished and (picks := {level: pools for level in turns if (pools := ration.next_pools(level))}):
+        # The stretch ends with the patient who takes the last member of some pool, or with the queue.
+        runs_dry = " OR ".join(
+            " + ".join(f"{turns[level]} - {ration.served[level.name]}" for level in picks if pool in picks[level])
+            + f" >= {ration.left(pool)}"
+            for pools in picks.values()
+            for pool in pools
+        )
+        ends = (f"coalesce(min(if(dry, {turns[level]}, NULL)), max({turns[level]}), 0)" for level in picks)
+        finished, *last_turns = queue.withColumn("dry", F.expr(runs_dry)).selectExpr("count_if(dry) = 0", *ends).first()
+        for (level, pools), last_turn in zip(picks.items(), last_turns):
+            ration.serve(level, pools, last_turn)
+    own_turn = switch("emergency_level", {level.name: turn for level, turn in turns.items()})
+    return _match(queue.selectExpr(*patients.columns, f"{own_turn} AS turn"), ration)
+
+
+def _match(queue: DataFrame, ration: _Ration) -> DataFrame:
+    """Replace each patient's ``turn`` within their level by a doctor and a bed; both null if they are skipped."""
+    tickets = {kind: _ticket([draw for draw in ration.draws if draw.pool.kind == kind]) for kind in ("doctor", "bed")}
+    queue = queue.selectExpr("* EXCEPT (turn)", *(f"{ticket} AS {kind}" for kind, ticket in tickets.items()))
+    members = with_row_number(ration.members, "turn", ["id"], keys=["kind", "pool"])
+    placed = queue.where("doctor IS NOT NULL")
     for kind in tickets:
-        own = members.where(F.col("kind") == kind).selectExpr(f"struct(pool, turn) AS _{kind}", f"id AS {kind}_id")
-        placed = placed.join(own, f"_{kind}")
-    return stack([placed, queue.where("_doctor IS NULL")]).select(*patients.columns, "doctor_id", "bed_id")
+        own = members.where(F.col("kind") == kind).selectExpr(f"struct(pool, turn) AS {kind}", f"id AS {kind}_id")
+        placed = placed.join(own, kind)
+    return stack([placed, queue.where("doctor IS NULL")]).drop(*tickets)
 
 
 def _available(db: Database) -> DataFrame:
@@ -114,52 +159,15 @@ def _under_levels(resources: DataFrame, policy: Policy) -> DataFrame:
     return tried.where(f"if(kind = 'doctor', {doctor_allowed}, {bed_allowed})")
 
 
-def _choices(policy: Policy) -> list[tuple[list[_Pool], list[_Pool]]]:
-    """Per level, the pools of doctors and the pools of beds that it may draw on."""
-    return [
-        ([_Pool("doctor", name) for name in level.specializations], [_Pool("bed", name) for name in level.bed_types])
-        for level in policy.levels
-    ]
-
-
-def _sharing(policy: Policy) -> Counter[_Pool]:
-    """How many levels may draw on each pool."""
-    return Counter(pool for doctors, beds in _choices(policy) for pool in (*doctors, *beds))
-
-
-def _plan_draws(queue: DataFrame, supply: Counter[_Pool], policy: Policy) -> list[_Draw]:
-    """Walk the queue stretch by stretch. A level uses first the pools that the fewest others can."""
-    sharing, choices = _sharing(policy), _choices(policy)
-    everyone = queue.select(F.max("_served")).first()[0]
-    served, taken, draws = [0] * len(choices), Counter(), []
-    while everyone and served != everyone:
-        left = supply - taken
-        users: dict[_Pool, list[int]] = {}
-        for level, needs in enumerate(choices):
-            picks = [min((pool for pool in pools if left[pool]), key=sharing.get, default=None) for pools in needs]
-            if all(picks) and served[level] < everyone[level]:
-                for pool in picks:
-                    users.setdefault(pool, []).append(level)
-        if not users:
-            break
-        runs_dry = " OR ".join(
-            f"{' + '.join(f'_served[{level}] - {served[level]}' for level in levels)} >= {left[pool]}"
-            for pool, levels in users.items()
-        )
-        end = queue.where(runs_dry).select(F.min("_served")).first()[0] or everyone
-        for pool, levels in users.items():
-            for level in levels:
-                draws.append(_Draw(level, end[level], pool, taken[pool] - served[level]))
-                taken[pool] += end[level] - served[level]
-        served = end
-    return draws
+def _choices(level: CareLevel) -> tuple[list[_Pool], list[_Pool]]:
+    return [_Pool("doctor", name) for name in level.specializations], [_Pool("bed", name) for name in level.bed_types]
 
 
-def _ticket(draws: Sequence[_Draw], levels: Sequence[str]) -> str:
+def _ticket(draws: Sequence[_Draw]) -> str:
     """SQL for the ``(pool, turn)`` that a queued patient takes, or null if they are skipped."""
     arms = [
-        f"WHEN {levels[draw.level]} AND _served[{draw.level}] <= {draw.end} "
-        f"THEN named_struct('pool', {quoted(draw.pool.name)}, 'turn', _served[{draw.level}] + {draw.offset})"
+        f"WHEN emergency_level = {quoted(draw.level)} AND turn <= {draw.last_turn} "
+        f"THEN named_struct('pool', {quoted(draw.pool.name)}, 'turn', turn + {draw.offset})"
         for draw in draws
     ]
     return f"CASE {' '.join(arms)} END" if arms else "CAST(NULL AS struct<pool: string, turn: bigint>)"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.changes.patients import RegisterPatients
-from wardflow.changes.placement import place
+from wardflow.changes.placement import place_in_order
 from wardflow.changes.screening import ID_FLOORS
 from wardflow.changes.triggers import occupy_on_admission
 from wardflow.functions.text import loose
@@ -44,7 +44,7 @@ def rebuild_census(db: Database, policy: Policy = STANDARD) -> tuple[Database, D
     """
     db, outcomes = RegisterPatients(policy).apply(reset_census(db))
     arrivals = outcomes.where("accepted").select("patient_id", "seq", "ts", "emergency_level")
-    placements = checkpointed(place(db, arrivals, ["seq"], policy))
+    placements = checkpointed(place_in_order(db, arrivals, ["seq"], policy))
     stays = placements.where("bed_id IS NOT NULL").selectExpr(
         "*", "ts AS admission_date", "CAST(NULL AS date) AS discharge_date", "'Active' AS status"
     )

@@ -26,11 +26,13 @@ def _json_file(path: str) -> dict[str, str]:
 # How an argument is read, by its annotation. Those of other types, such as a policy, are for Python callers.
 _OPTIONS = {
     "str | None": {"type": str},
+    "bool": {"action": "store_true"},
     "int": {"type": int},
     "float": {"type": float},
     "date": {"type": date.fromisoformat},
     "datetime": {"type": datetime.fromisoformat},
     "Sequence[str]": {"nargs": "+"},
+    "Sequence[int]": {"nargs": "+", "type": int},
     "Mapping[str, str] | None": {"type": _json_file, "metavar": "JSON_FILE"},
 }
 

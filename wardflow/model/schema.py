@@ -219,6 +219,13 @@ OLD_BACKUP = {
     ),
     "admission": ADMISSION.altered("admission_date", type="date"),
 }
+# The backup of a whole installation also has its logins, with times in UTC. The hashes are never loaded.
+_LOGIN_FIELDS = STAFF_ACCOUNT.altered("created_at", type="timestamp_ntz").fields
+FULL_BACKUP = {
+    **CURRENT_BACKUP,
+    "users": _table("staff_account", _LOGIN_FIELDS[0], Field("password_hash", "string"), *_LOGIN_FIELDS[1:]),
+    "doctor_user_map": DOCTOR_USER_MAP,
+}
 BACKUP_LAYOUTS = {"dump_old": OLD_BACKUP, "dump_new": CURRENT_BACKUP}
 
 # The fields that each kind of request must fill.

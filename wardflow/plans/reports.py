@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardflow.model.database import Database
 from wardflow.model.schema import BED_STATUSES
 from wardflow.operators.keyed import lookup, stack
 from wardflow.reports import access, admissions, beds, dashboards, doctors, patients, stock
@@ -34,9 +36,9 @@ def dashboard(spark: SparkSession, source: str) -> DataFrame:
     return dashboards.dashboard(open_database(spark, source))
 
 
-def doctor_dashboard(spark: SparkSession, source: str) -> DataFrame:
-    """The headline counts as each doctor sees them."""
-    return dashboards.doctor_dashboard(open_database(spark, source))
+def doctor_dashboard(spark: SparkSession, source: str, viewer: str | None = None) -> DataFrame:
+    """The headline counts as each doctor sees them; or just those that a login may see."""
+    return _seen_by(viewer, dashboards.doctor_dashboard, open_database(spark, source))
 
 
 def hospital_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -77,11 +79,12 @@ def doctor_workload(spark: SparkSession, source: str) -> DataFrame:
     return doctors.doctor_workload(open_database(spark, source))
 
 
-def admission_details(spark: SparkSession, source: str, viewer: str | None = None) -> DataFrame:
-    """Admissions with patient, doctor and place, current ones first; or just those that a login may see."""
-    db = open_database(spark, source)
-    details = admissions.admission_details(db)
-    return details if viewer is None else access.scope_to_viewer(details, db, viewer)
+def admission_details(
+    spark: SparkSession, source: str, viewer: str | None = None, status: str | None = None
+) -> DataFrame:
+    """Admissions with patient, doctor and place, current ones first; or just those of a login or a status."""
+    details = _seen_by(viewer, admissions.admission_details, open_database(spark, source))
+    return details if status is None else details.where(F.col("status") == status)
 
 
 def doctor_patient_report(spark: SparkSession, source: str) -> DataFrame:
@@ -107,9 +110,7 @@ def patient_roster(spark: SparkSession, source: str) -> DataFrame:
 
 def doctor_roster(spark: SparkSession, source: str, viewer: str | None = None) -> DataFrame:
     """Each doctor's current patients in triage order; or just those that a login may see."""
-    db = open_database(spark, source)
-    roster = patients.doctor_roster(db)
-    return roster if viewer is None else access.scope_to_viewer(roster, db, viewer)
+    return _seen_by(viewer, patients.doctor_roster, open_database(spark, source))
 
 
 def unadmitted_patients(spark: SparkSession, source: str) -> DataFrame:
@@ -117,9 +118,10 @@ def unadmitted_patients(spark: SparkSession, source: str) -> DataFrame:
     return patients.unadmitted_patients(open_database(spark, source))
 
 
-def patient_history(spark: SparkSession, source: str) -> DataFrame:
-    """Every patient with the nested list of their stays, newest first."""
-    return patients.patient_history(open_database(spark, source))
+def patient_history(spark: SparkSession, source: str, patient_ids: Sequence[int] = ()) -> DataFrame:
+    """Every patient, or just those named, with the nested list of their stays, newest first."""
+    histories = patients.patient_history(open_database(spark, source))
+    return histories.where(F.col("patient_id").isin(*patient_ids)) if patient_ids else histories
 
 
 def search_patients(spark: SparkSession, source: str, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
@@ -174,3 +176,7 @@ def publish_reports(spark: SparkSession, source: str, output: str | None = None)
     draft.replace_all(reports, "json")
     published = draft.publish()
     return stack(published.read(name).selectExpr(f"'{name}' AS report", "count(*) AS record_count") for name in reports)
+
+
+def _seen_by(viewer: str | None, report: Callable[[Database], DataFrame], db: Database) -> DataFrame:
+    return report(db) if viewer is None else access.scope_to_viewer(report(db), db, viewer)

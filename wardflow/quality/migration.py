@@ -6,11 +6,10 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardflow.functions.sql import local_time, quoted, switch
+from wardflow.functions.sql import local_time, quoted, switch, with_expressions
 from wardflow.model.database import Database
-from wardflow.model.schema import CURRENT_BACKUP, RUN_TIME, STORED_TABLES, Field
+from wardflow.model.schema import CURRENT_BACKUP, DOCTOR_USER_MAP, RUN_TIME, STORED_TABLES, Field
 from wardflow.sources.dumps import PLACE, named_tuples
 from wardflow.sources.files import empty_table
 
@@ -18,10 +17,16 @@ from wardflow.sources.files import empty_table
 def conform(rows: DataFrame, fields: Iterable[Field], as_of: datetime | None = None) -> DataFrame:
     """Widen the columns that are there to their declared types, and add the others with their defaults.
 
-    A null in a column that is there stays null. Conforming twice changes nothing.
+    A null in a column that is there stays null, and a time without a zone is taken as UTC where a zone is
+    needed. Conforming twice changes nothing.
     """
-    values = {field: field.name if field.name in rows.columns else _default(field, as_of) for field in fields}
-    return rows.withColumns({field.name: F.expr(f"CAST({value} AS {field.type})") for field, value in values.items()})
+    types, values = dict(rows.dtypes), {}
+    for field in fields:
+        value = field.name if field.name in types else _default(field, as_of)
+        if field.type == "timestamp" and types.get(field.name) != "timestamp":
+            value = f"concat(string({value}), 'Z')"
+        values[field.name] = f"CAST({value} AS {field.type})"
+    return with_expressions(rows, **values)
 
 
 def upgrade_tables(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: datetime | None = None) -> Database:
@@ -30,7 +35,7 @@ def upgrade_tables(spark: SparkSession, tables: Mapping[str, DataFrame], as_of:
         table.name: conform(tables[table.name], table.fields, as_of).select(*table.columns)
         if table.name in tables
         else empty_table(spark, table)
-        for table in STORED_TABLES
+        for table in (*STORED_TABLES, DOCTOR_USER_MAP)
     }
     return Database.of(**upgraded)
 
@@ -60,5 +65,4 @@ def _default(field: Field, as_of: datetime | None) -> str:
         return "NULL" if field.default is None else quoted(field.default)
     if as_of is None:
         raise ValueError(f"column {field.name} defaults to the time of the run, so as_of is needed")
-    zone = "'Z'" if field.type == "timestamp" else "''"
-    return f"concat(string({local_time(as_of)}), {zone})"
+    return f"string({local_time(as_of)})"

@@ -1,21 +1,21 @@
-"""Loading backups into typed tables. Ids are a site's own, so every row keeps its site and place."""
+"""Loading backups into typed tables. Ids are a site's own, so rows of many sites keep their site and place."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.sql import first_of, quoted, switch
 from wardflow.functions.text import declared_spelling
-from wardflow.model.schema import CURRENT_BACKUP, NOTIFICATION, OLD_BACKUP, STAFF_ACCOUNT, Table
+from wardflow.model.schema import CURRENT_BACKUP, FULL_BACKUP, NOTIFICATION, OLD_BACKUP, STAFF_ACCOUNT, Table
 from wardflow.operators.keyed import per_key, stack
 from wardflow.quality.backups import TYPED_KEY, with_violations
-from wardflow.quality.migration import conform
+from wardflow.quality.migration import conform, upgrade_tables
 from wardflow.sources.dumps import PLACE, broken_data_lines, dump_tuples, right_length, typed_tuples
 from wardflow.sources.files import empty_table
-from wardflow.sources.folders import checkpointed
+from wardflow.sources.folders import Scratch, checkpointed
 from wardflow.sources.landing import load_by_file
 from wardflow.sources.snapshots import Draft
 
@@ -37,7 +37,7 @@ def restore_backups(lines: DataFrame, draft: Draft) -> DataFrame:
     repeats = per_key(valid, identity, first=F.min(F.struct("line_no", "tuple_no")), copies=F.count("*"))
     reason = first_of([("invalid", "size(violations) > 0"), ("duplicate", "struct(line_no, tuple_no) > first")])
     rated = rows.join(repeats.where("copies > 1"), identity, "left").withColumn("reason", F.expr(reason))
-    _load(draft, lines, _with_declared_spellings(rated), CURRENT_BACKUP, details=["violations"])
+    _load(draft, lines, _with_declared_spellings(rated, CURRENT_BACKUP), CURRENT_BACKUP, details=["violations"])
 
     set_aside = draft.read(QUARANTINE).where("reason <> 'cut_off'")
     fates = [
@@ -66,13 +66,31 @@ def upgrade_backups(lines: DataFrame, draft: Draft) -> None:
     draft.replace_all({table.name: empty_table(draft.spark, table) for table in missing})
 
 
+def read_backup(spark: SparkSession, path: str, layout: Mapping[str, Table] = FULL_BACKUP) -> Database:
+    """One installation's backup as a database under the current schema, for any job to run on.
+
+    Nothing is set aside here: a cut-off line or an invalid row makes the whole backup unreadable.
+    """
+    lines = spark.read.text(path).toDF("line")
+    typed = _with_declared_spellings(with_violations(dump_tuples(lines), layout), layout)
+    rows = Scratch(spark).save(typed.drop("cells", "password_hash"))
+    cut_off = _cut_off(lines, layout).selectExpr("table_name", "reason AS rule")
+    if fault := stack([rows.selectExpr("table_name", "inline(violations)"), cut_off]).first():
+        raise ValueError(f"the backup at {path} is damaged: {fault.asDict()}")
+    tables = {table.name: rows.where(F.col("table_name") == name) for name, table in layout.items()}
+    return upgrade_tables(spark, tables)
+
+
+def _cut_off(lines: DataFrame, layout: Mapping[str, Table]) -> DataFrame:
+    return broken_data_lines(lines).where(F.col("table_name").isin(*layout)).withColumn("reason", F.lit("cut_off"))
+
+
 def _load(
     draft: Draft, lines: DataFrame, rows: DataFrame, layout: Mapping[str, Table], details: Iterable[str] = ()
 ) -> None:
     """Write rows without a ``reason`` to their tables; the others and the cut-off lines to the quarantine."""
-    cut_off = broken_data_lines(lines).where(F.col("table_name").isin(*layout)).withColumn("reason", F.lit("cut_off"))
     own_table = switch("table_name", {name: quoted(table.name) for name, table in layout.items()})
-    routed = stack([rows, cut_off]).withColumns(
+    routed = stack([rows, _cut_off(lines, layout)]).withColumns(
         {
             "destination": F.expr(f"if(reason IS NULL, {own_table}, '{QUARANTINE}')"),
             "cells": F.expr("if(reason IS NULL, NULL, cells)"),
@@ -84,9 +102,9 @@ def _load(
     load_by_file(draft, lines, routed.select("destination", *written), tables)
 
 
-def _with_declared_spellings(rows: DataFrame) -> DataFrame:
+def _with_declared_spellings(rows: DataFrame, layout: Mapping[str, Table]) -> DataFrame:
     spellings: dict[str, dict[str, str]] = {}
-    for name, table in CURRENT_BACKUP.items():
+    for name, table in layout.items():
         for field in (field for field in table.fields if field.values):
             spellings.setdefault(field.name, {})[name] = declared_spelling(field.name, field.values)
     return rows.withColumns({column: F.expr(switch("table_name", own)) for column, own in spellings.items()})
