@@ -62,7 +62,7 @@ def test_unreadable_record_fails_the_read(spark, tmp_path, file_format, text):
 
 def test_database_keeps_every_value_and_a_second_write_replaces(spark, awkward):
     with jdbc.embedded_database(spark) as embedded:
-        connection = jdbc.Connection(embedded.url, parallelism=3)
+        connection = jdbc.Connection(embedded.url, parallelism=3, aliases={"staff_account": "users"})
         for table in (DOCTOR, *AWKWARD):
             connection.write(awkward[table.name], table)
             assert_same_rows(records(connection.read(spark, table)), records(awkward[table.name]))

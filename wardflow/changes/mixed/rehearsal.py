@@ -119,7 +119,6 @@ class _Rehearsal:
         self.stays, self.patients, self.beds, self.doctors, self.admitted = {}, {}, {}, {}, {}
 
     def step(self, request: Request) -> bool:
-        self.steps += 1
         subjects = _Subjects(
             self.stays.setdefault(request.admission_id, request) if request.admission_id_in_focus else request,
             self.patients.setdefault(request.patient_id, request) if request.patient_id_in_focus else request,
@@ -130,6 +129,7 @@ class _Rehearsal:
             subjects = self.admitted.get(request.admission_id, subjects)
         if request.kind == STORED:
             return self._absorb(request, subjects)
+        self.steps += 1
         return bool(request.sound and getattr(self, request.kind)(request, subjects))
 
     def _absorb(self, stored: Request, subjects: _Subjects) -> bool:

@@ -11,7 +11,7 @@ from wardflow.changes.facts import with_facts
 from wardflow.changes.rules import first_wins, refusal
 from wardflow.model.database import Database
 from wardflow.model.schema import BIGINT_MAX
-from wardflow.operators.keyed import distinct_keys, per_key, stack
+from wardflow.operators.keyed import named_by, per_key, stack
 
 
 class RegisterPatients(CensusHandler):
@@ -48,7 +48,7 @@ class PurgeRecords(CensusHandler):
         stays = first_wins(stays, "admission_id", refusal(["delete_admission"], self.policy), {"stay_found": "false"})
 
         requests = db.requests("delete_patient")
-        their_stays = db.admission.join(distinct_keys(requests, "patient_id"), "patient_id", "left_semi")
+        their_stays = named_by(db.admission, db.deliveries("delete_patient"), "patient_id")
         referenced = _held_until(their_stays, stays.where("stay_found"), "patient_id")
         known = facts.merged(facts.patients(db).drop("patient_level"), referenced)
         patients = with_facts(requests, known).selectExpr(

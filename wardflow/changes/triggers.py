@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.model.database import Changes, Database, upserts
 from wardflow.model.schema import TABLES
-from wardflow.operators.keyed import stack
+from wardflow.operators.keyed import named_by, stack
 
 STATUS_COLUMNS = {"admission": "status", "bed": "status", "doctor": "availability_status"}
 
@@ -68,6 +68,5 @@ def status_changes(db: Database, changes: Changes) -> DataFrame:
 
 
 def _set_status(db: Database, table: str, naming: DataFrame, status: str) -> DataFrame:
-    key = TABLES[table].key
-    named = db[table].join(naming.select(key).distinct(), key, "left_semi")
+    named = named_by(db[table], naming, TABLES[table].key)
     return upserts(named.withColumn(STATUS_COLUMNS[table], F.lit(status)))

@@ -32,6 +32,11 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(F.struct(key).alias("_key")).distinct().select("_key.*")
 
 
+def named_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a table whose ``key`` occurs in ``rows``."""
+    return table.join(distinct_keys(rows, key), key, "left_semi")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key. An aggregate rather than a window, so it shrinks before the shuffle."""
     others = [name for name in rows.columns if name not in keys]

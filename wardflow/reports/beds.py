@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import percent
@@ -65,23 +65,20 @@ def hospital_summary(db: Database) -> DataFrame:
 
 def emergency_readiness(db: Database) -> DataFrame:
     """Every hospital's beds, occupancy, supplies at or below their threshold, and current patients."""
-    low_stock = db.inventory.where("quantity <= threshold_level").selectExpr(
-        "hospital_id", "1 AS low_stock_count"
-    )
-    patients = (
-        db.active_admissions.join(db.bed.select("bed_id", "ward_id"), "bed_id")
-        .join(db.ward, "ward_id")
-        .selectExpr("hospital_id", "1 AS active_admissions")
+    stays = db.active_admissions.groupBy("bed_id").count()
+    wards = _wards_with_bed_counts(
+        db.replace(bed=db.bed.join(stays, "bed_id", "left")), F.sum("count").alias("active_admissions")
     )
+    low_stock = db.inventory.where("quantity <= threshold_level").selectExpr("hospital_id", "1 AS low_stock_count")
     capacity, load = ["total_wards", *_BED_COUNTS], ["low_stock_count", "active_admissions"]
-    totals = _sum_per_hospital(db, stack([_wards_with_bed_counts(db), low_stock, patients]), capacity + load)
+    totals = _sum_per_hospital(db, stack([wards, low_stock]), capacity + load)
     occupancy = percent("occupied_beds", "total_beds").alias("occupancy_pct")
     return totals.select("hospital_id", *capacity, occupancy, *load).orderBy("hospital_id")
 
 
-def _wards_with_bed_counts(db: Database) -> DataFrame:
-    by_status = [F.count_if(F.col("status") == status).alias(f"{status.lower()}_beds") for status in BED_STATUSES]
-    beds = db.bed.groupBy("ward_id").agg(F.count("*").alias("total_beds"), *by_status)
+def _wards_with_bed_counts(db: Database, *further: Column) -> DataFrame:
+    by_status = [F.expr(f"count_if(status = '{status}') AS {status.lower()}_beds") for status in BED_STATUSES]
+    beds = db.bed.groupBy("ward_id").agg(F.count("*").alias("total_beds"), *by_status, *further)
     return db.ward.join(beds, "ward_id", "left").fillna(0, _BED_COUNTS).withColumn("total_wards", F.lit(1))
 
 
