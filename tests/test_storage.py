@@ -4,13 +4,15 @@ from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.support.clinic import CLINIC
 from tests.support.crowded import ODD_TEXTS
-from tests.support.tables import assert_same_rows, database, read_folder, records, settings, tuples
+from tests.support.tables import assert_same_rows, database, read_folder, records, settings, tuples, write_folder
 from wardflow import open_database
 from wardflow.model.database import DELETED
 from wardflow.model.schema import ADMISSION, DOCTOR, DOCTOR_USER_MAP, NOTIFICATION, STAFF_ACCOUNT, WARD
-from wardflow.plans import loading
+from wardflow.plans import loading, upkeep
 from wardflow.sources import files, jdbc, snapshots
 from wardflow.sources.folders import Scratch, new_folder, shared_folder
 from wardflow.sources.snapshots import Draft, Snapshot
@@ -37,7 +39,7 @@ def test_files_keep_every_value(spark, awkward, output, file_format):
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         for table in AWKWARD:
             files.write_table(awkward[table.name], files.table_path(output, table.name, file_format), file_format)
-            loaded = files.read_tables(spark, output, file_format)[table.name]
+            loaded = open_database(spark, output)[table.name]
             assert_same_rows(records(loaded), records(awkward[table.name]))
 
 
@@ -69,6 +71,19 @@ def test_database_keeps_every_value_and_a_second_write_replaces(spark, awkward):
         assert connection.read(spark, STAFF_ACCOUNT).rdd.getNumPartitions() == 3
 
 
+def test_table_whose_rows_were_inserted_twice_is_written_afresh(spark, awkward, monkeypatch):
+    def save_like_a_retried_task(writer):
+        monkeypatch.undo()
+        writer.save()
+        writer.mode("append").save()
+        writer.mode("overwrite")
+
+    with jdbc.embedded_database(spark) as connection:
+        monkeypatch.setattr(DataFrameWriter, "save", save_like_a_retried_task)
+        connection.write(awkward.notification, NOTIFICATION)
+        assert connection.read(spark, NOTIFICATION).count() == len(AWKWARD[NOTIFICATION])
+
+
 def test_connection_doesnt_print_its_secrets():
     # The address and password are made up for the test.
     assert "hunter2" not in repr(jdbc.Connection("jdbc:none://db?password=hunter2", {"password": "hunter2"}))
@@ -110,6 +125,16 @@ def test_second_of_two_rival_writers_fails(spark, output):
         second.publish()
 
 
+def test_job_can_publish_in_place_but_not_into_what_its_source_is_built_on(spark, tmp_path, output):
+    source = write_folder(tmp_path / "source", **CLINIC)
+    upkeep.expire_fatigue(spark, source, output)
+    with pytest.raises(ValueError, match="is built on"):
+        upkeep.reset_census(spark, output, source)
+    upkeep.reset_census(spark, source, source)
+    db = open_database(spark, source)
+    assert (db.patient.count(), db.ward.count()) == (0, 3)
+
+
 def test_small_changes_dont_rewrite_a_large_table_but_many_do(spark, output):
     def merge(changes):
         draft = Draft.open(spark, output)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,10 @@ from wardflow.operators.keyed import first_per_key, stack
 from wardflow.sources.files import empty_table
 from wardflow.sources.folders import checkpointed
 
+log = logging.getLogger(__name__)
+
 CENSUS_TABLES = ("admission", "patient", "bed", "doctor")
+# The standard logins are admin1 up to this number.
 ADMIN_LOGINS = 10
 
 
@@ -57,6 +61,7 @@ def consolidate_hospitals(db: Database, target_id: int) -> Database:
     """The database with all wards and stock at one hospital and no other; unchanged if it is unknown."""
     target = db.hospital.where(F.col("hospital_id") == target_id)
     if target.isEmpty():
+        log.warning("hospital %d doesn't exist, so nothing is consolidated", target_id)
         return db
     new_id = F.lit(target_id).cast("bigint")
     moved = {name: db[name].withColumn("hospital_id", new_id) for name in ("ward", "inventory")}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from wardflow.plans import audits, history, loading, reports, requests, staffing, streams, upkeep
 from wardflow.session import build_session
-from wardflow.sources.files import write_table
+from wardflow.sources.files import TABLE_FORMATS, write_table
 
 Job = Callable[..., DataFrame]
 
@@ -63,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
                 reading = _OPTIONS[parameter.annotation]
                 command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
         command.add_argument("--save", metavar="FOLDER", help="write the returned rows here instead of showing a few")
-        command.add_argument("--save-as", default="parquet", choices=["parquet", "orc", "json", "csv"])
+        command.add_argument("--save-as", default="parquet", choices=TABLE_FORMATS)
     return parser
 
 

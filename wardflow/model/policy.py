@@ -41,6 +41,8 @@ class FatigueRule:
 class Policy:
     """All rules that a network may want to vary.
 
+    ``new_bed_types`` are the types of bed that a request may add.
+
     With ``strict_dates`` a discharge date counts as midnight and is compared with the admission's
     time, which refuses most same-day discharges. By default only the days are compared.
     """

@@ -66,9 +66,12 @@ class Slabs:
 
 
 def _sample_cuts(positions: DataFrame, slab_rows: int, slabs_per_task: int) -> dict[int, list[str]]:
-    """Per hot group, the positions (as JSON, ascending) at which a new slab starts."""
+    """Per hot group, the positions (as JSON, ascending) at which a new slab starts.
+
+    The sample has about ``SAMPLES_PER_SLAB * MAX_SLABS`` rows at most, so it is safe to collect.
+    """
     per_slab = min(SAMPLES_PER_SLAB, slab_rows)
-    sample = positions.sample(per_slab / slab_rows, seed=0).repartition(1).sortWithinPartitions("position")
+    sample = positions.sample(fraction=per_slab / slab_rows, seed=1).repartition(1).sortWithinPartitions("position")
     drawn = sample.select("position._group", F.to_json("position", _EXACT_TIMES)).collect()
     cuts = {}
     for group, members in groupby(drawn, key=lambda row: row[0]):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 from wardflow.model.database import Database
@@ -34,7 +36,14 @@ def open_draft(spark: SparkSession, source: str, output: str | None = None) -> D
     carries on from its own state.
     """
     draft = Draft.open(spark, output or new_folder(spark, "output"))
-    origin = str(Location(spark, source))
-    if draft.version == 0 and origin != str(Location(spark, draft.root)):
+    origin, target = str(Location(spark, source)), str(Location(spark, draft.root))
+    if draft.version == 0 and origin != target:
+        if target in _ancestors(spark, origin):
+            raise ValueError(f"{source} is built on {output}, so it can't be published there")
         draft.marks[_SOURCE] = origin
     return draft
+
+
+def _ancestors(spark: SparkSession, folder: str) -> Iterator[str]:
+    while folder := Snapshot.open(spark, folder).marks.get(_SOURCE):
+        yield folder

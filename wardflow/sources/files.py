@@ -23,6 +23,7 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+TABLE_FORMATS = ("parquet", "orc", "json", "csv")
 FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "text": {}, "json": JSON_OPTIONS, "csv": _CSV_OPTIONS}
 
 # CSV text is percent-escaped where CSV itself falls short. With no line break inside a record, a
@@ -44,9 +45,7 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Non
 
 
 def read_table(spark: SparkSession, path: str, table: Table, file_format: str = "parquet") -> DataFrame:
-    """Scan one table. A missing table fails at once, an unreadable record when it is reached."""
-    if not Location(spark, path).exists():
-        raise FileNotFoundError(f"table {table.name} is missing: nothing at {path}")
+    """Scan one table. An unreadable record fails the job that reaches it."""
     options = {**_options(file_format), "mode": "FAILFAST"}
     rows = spark.read.format(file_format).schema(table.ddl).options(**options).load(path)
     if file_format == "csv":
@@ -54,11 +53,17 @@ def read_table(spark: SparkSession, path: str, table: Table, file_format: str =
     return rows
 
 
-def read_tables(spark: SparkSession, folder: str, file_format: str = "parquet") -> Database:
-    """The database whose tables lie in ``folder`` as ``<table>.<format>``."""
-    return Database(
-        lambda name: read_table(spark, table_path(folder, name, file_format), TABLES[name], file_format)
-    )
+def read_tables(spark: SparkSession, folder: str, *formats: str) -> Database:
+    """The database whose tables lie in ``folder`` as ``<table>.<format>``, in one of these formats or any."""
+
+    def open_table(name: str) -> DataFrame:
+        for file_format in formats or TABLE_FORMATS:
+            path = table_path(folder, name, file_format)
+            if Location(spark, path).exists():
+                return read_table(spark, path, TABLES[name], file_format)
+        raise FileNotFoundError(f"table {name} is missing from {folder}")
+
+    return Database(open_table)
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
