@@ -8,7 +8,7 @@ from tests.support.clinic import CLINIC, NOON, request_log
 from tests.support.tables import column, database, tuples, write_folder
 from wardflow import Policy, open_database
 from wardflow.analytics.fatigue import critical_load
-from wardflow.changes.mixed import AdmitPatients, PatientFlow
+from wardflow.changes.mixed import AdmitPatients, MixedRequests, PatientFlow
 from wardflow.changes.patients import DischargePatients
 from wardflow.changes.stock import MoveStock
 from wardflow.plans import reports, requests, upkeep
@@ -63,6 +63,22 @@ def test_fatigue_window_and_rest_end_exactly_on_time(spark):
     assert column(outcomes, "reason") == [None] * 6 + ["doctor_fatigued", None]
 
 
+@pytest.mark.parametrize(
+    "earlier, tires",
+    [
+        ([], False),
+        ([("register_patient", 99, "Gus", 30, "Male", "CRITICAL")], True),
+        ([("register_patient", 99, "Gus", 30, "Male", "CRITICAL"), ("delete_admission", 80)], False),
+    ],
+    ids=["patient missing", "patient registered", "a stay deleted"],
+)
+def test_fatigue_counts_the_stays_and_patients_that_exist_at_the_time(spark, earlier, tires):
+    stays = [(80 + n, NOON, None, "Discharged", patient, 22, 101) for n, patient in enumerate([32, 32, 32, 99])]
+    asked = [*earlier, ("admit", 71, 34, 22, 102), ("delete_admission", 81)]
+    _, outcomes = apply(spark, MixedRequests(), *asked, admission=stays)
+    assert column(outcomes.where("kind = 'admit'"), "caused_fatigue") == [tires]
+
+
 def test_long_chain_of_rivals_alternates(spark):
     asked = [("admit", 1000 + n, (n + 1) // 2, 23, n // 2) for n in range(2000)]
     people = [(n, "Pat", 50, "Other", "Low") for n in range(1001)]

@@ -32,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Request = Any
 
 _MICROS_PER_DAY = 86_400_000_000
-_FACTS = [[name for name in track.facts if name not in SUBJECT_KEYS] for track in TRACKS]
+_FACTS = [[name for name in track.fills if name not in SUBJECT_KEYS] for track in TRACKS]
 _COUNTS = ["patient_active", "patient_stays", "bed_stays", "doctor_active"]
 _FOCUS_FLAGS = [in_focus(key) for key in SUBJECT_KEYS]
 
