@@ -71,7 +71,9 @@ def _with_history(db: Database, began: Column) -> DataFrame:
     stay = F.struct("admission_id", began.alias("admission_date"), *_STAY_DETAILS)
     sortable = F.struct(F.expr(latest_first("admission_date")), stay.alias("stay"))
     history = F.sort_array(F.collect_list(sortable))["stay"].alias("admission_history")
-    patients = db.patient.join(described_stays(db).groupBy("patient_id").agg(history), "patient_id", "left")
+    # Lists don't shrink when built before the shuffle, so the plain rows are shuffled instead.
+    histories = described_stays(db).repartition("patient_id").groupBy("patient_id").agg(history)
+    patients = db.patient.join(histories, "patient_id", "left")
     return patients.withColumn("admission_history", F.coalesce("admission_history", F.array()))
 
 
