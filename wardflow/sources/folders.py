@@ -44,12 +44,12 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish(self, content: bytes) -> None:
         """Make the file appear whole or not at all. An existing file is never replaced."""
         hidden = self.hidden_sibling()
         stream = self._files.create(hidden._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         hidden.rename(str(self))
@@ -97,17 +97,32 @@ class Scratch:
     """A new folder of intermediate tables in shared storage.
 
     Unlike a checkpoint, a written table tells the optimizer its true size, lets readers skip
-    columns, and can be removed as soon as a loop has moved past it.
+    columns, and can be removed as soon as a loop has moved past it. Used in a ``with`` statement,
+    the folder is removed at the end of the block; otherwise when the application ends.
     """
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self.folder = new_folder(spark, "scratch")
+        self._location = Location(spark, self.folder)
+        self._location._files.mkdirs(self._location._path)
+        self._location._files.deleteOnExit(self._location._path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
 
     def save(self, rows: DataFrame) -> DataFrame:
         return write_and_reopen(self._spark, rows, f"{self.folder}/{uuid.uuid4().hex}")
 
     def discard(self) -> None:
         """Remove the tables saved here. DataFrames that read them become unusable."""
-        folder = Location(self._spark, self.folder)
-        folder._files.delete(folder._path, True)
+        self._location._files.delete(self._location._path, True)
+        self._location._files.cancelDeleteOnExit(self._location._path)
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a table in shared storage that lasts until the application ends."""
+    return Scratch(rows.sparkSession).save(rows)

@@ -152,7 +152,7 @@ class Draft(Snapshot):
             "marks": published.marks,
         }
         path = f"{self.root}/versions/{published.version:010d}.json"
-        Location(self.spark, path).publish_text(json.dumps(manifest))
+        Location(self.spark, path).publish(json.dumps(manifest).encode())
         return published
 
     def _new_folder(self, name: str) -> str:
