@@ -1,21 +1,27 @@
-"""Connected components of a graph, in a number of passes that is logarithmic in its size.
+"""Connected components of a graph, by contracting it until no edge is left.
 
-Each pass renames every vertex to the one with the lowest hash among itself and its neighbours,
-which removes a constant share of the vertices whatever the graph's shape (Bögeholz, Brand and
-Todor, "In-database connected component analysis", ICDE 2020). Once the remaining edges fit one
-task, that task finishes the work.
+In each pass, every task merges the edges that it holds into groups and names each group after its
+vertex with the lowest hash. Groups that share a vertex become the edges of the next, smaller graph.
+Fresh hashes remove a constant share of the vertices per pass even on a long path, so the number of
+passes is logarithmic (compare Bögeholz, Brand and Todor, "In-database connected component
+analysis", ICDE 2020). A vertex is shuffled once per task that saw it, however many edges it has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.session import rows_per_task
-from wardflow.sources.folders import Scratch, checkpointed
+from wardflow.sources.folders import Scratch, saved
+from wardflow.sources.shipping import ship_library
+
+# Arrow batches that a task merges at a time, which bounds its memory.
+BATCHES_PER_MERGE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,52 +29,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Vertices are integers. One that is linked only to itself gets no row.
     """
-    scratch = Scratch(edges.sparkSession)
-    limit = rows_per_task(edges.sparkSession)
-    edges = scratch.save(edges.where("a <> b").selectExpr("CAST(a AS bigint)", "CAST(b AS bigint)"))
-    renamings: list[DataFrame] = []
-    while edges.count() > limit:
-        renamings.append(scratch.save(_pick_leaders(edges, salt=len(renamings))))
-        edges = scratch.save(_renamed(edges, renamings[-1]))
-
-    labels = _finish(edges)
-    for renaming in reversed(renamings):
-        onward = renaming.join(labels.withColumnRenamed("vertex", "leader"), "leader", "left")
-        labels = onward.select("vertex", F.coalesce("component", "leader").alias("component"))
-    labels = checkpointed(labels)
-    scratch.discard()
-    return labels
-
-
-def _pick_leaders(edges: DataFrame, salt: int) -> DataFrame:
-    lower_end = F.expr(f"if(xxhash64({salt}, a) <= xxhash64({salt}, b), a, b)").alias("end")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("vertex"), lower_end)
-    return ends.groupBy("vertex").agg(F.expr(f"min_by(end, xxhash64({salt}, end))").alias("leader"))
-
-
-def _renamed(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    both = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-    apart = both.where("new_a <> new_b")
-    return apart.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over edges that were counted and fit one task."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[int, int] = {}
-
-        def root(vertex: int) -> int:
-            while (parent := parents.setdefault(vertex, vertex)) != vertex:
-                parents[vertex] = parents[parent]
-                vertex = parents[vertex]
-            return vertex
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        vertices = list(parents)
-        columns = {"vertex": vertices, "component": [root(vertex) for vertex in vertices]}
-        yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
-
-    return edges.coalesce(1).mapInArrow(label, "vertex bigint, component bigint")
+    ship_library(edges.sparkSession)
+    with Scratch(edges.sparkSession) as scratch:
+        levels = [scratch.save(_merge_within_tasks(edges, salt=0))]
+        while not (level := scratch.save(_merge_within_tasks(_overlaps(levels[-1]), len(levels)))).isEmpty():
+            levels.append(level)
+
+        labels = levels.pop().distinct().withColumnRenamed("leader", "component")
+        for level in reversed(levels):
+            leaders = level.groupBy("vertex").agg(F.min("leader").alias("leader"))
+            onward = leaders.join(labels.withColumnRenamed("vertex", "leader"), "leader", "left")
+            labels = onward.select("vertex", F.coalesce("component", "leader").alias("component"))
+        return saved(labels)
+
+
+def _overlaps(groups: DataFrame) -> DataFrame:
+    return groups.selectExpr("leader AS a", "min(leader) OVER (PARTITION BY vertex) AS b")
+
+
+def _merge_within_tasks(edges: DataFrame, salt: int) -> DataFrame:
+    ends = edges.where("a <> b").selectExpr(
+        "CAST(a AS bigint)", "CAST(b AS bigint)", f"xxhash64({salt}, a) AS a_hash", f"xxhash64({salt}, b) AS b_hash"
+    )
+    return ends.mapInArrow(_merge, "vertex bigint, leader bigint")
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, BATCHES_PER_MERGE):
+        a, b, a_hash, b_hash = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+        vertices, seen_at, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+        by_hash = np.argsort(np.concatenate([a_hash, b_hash])[seen_at])
+        vertices, ends = vertices[by_hash], np.argsort(by_hash)[ends]
+        leaders = vertices[_lowest_reachable(ends[: len(a)], ends[len(a) :], len(vertices))]
+        yield pa.record_batch({"vertex": vertices, "leader": leaders})
+
+
+def _lowest_reachable(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """Per vertex below ``count``, the lowest one that the edges connect it with."""
+    roots = np.arange(count)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    return roots
