@@ -12,11 +12,15 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from wardflow.llm.batches import as_binaries, end_to_end, offsets
+from wardflow.llm.batches import as_binaries, end_to_end, offsets, ranges
+from wardflow.llm.words import GOLDEN, LOW_BYTES, eight_bytes_at, mix
 
-CACHED_WORDS = 400_000
-LONGEST_CACHED_WORD = 48
-WORDS_PER_CALL = 256
+CACHE_SLOTS = 1 << 20
+CACHED_IDS = 4 << 20
+WORDS_PER_CALL = 64
+
+_STOPS = b".,;:!?"
+_IS_STOP = np.array([byte in _STOPS for byte in range(256)])
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -35,7 +39,6 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = _keeps_words_apart(json.loads(self._definition))
-        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all these UTF-8 texts, and each text's bounds in them. Invalid bytes count as U+FFFD."""
@@ -45,37 +48,40 @@ class TextEncoder:
             return np.fromiter(chain.from_iterable(ids), np.uint32), offsets([len(own) for own in ids])
         data, bounds = end_to_end(texts)
         cuts = _word_cuts(data, bounds)
-        words = as_binaries(data, cuts).dictionary_encode()
-        packed, word_bounds = end_to_end(self._look_up(words.dictionary.to_pylist()).take(words.indices))
-        return packed.view(np.uint32), word_bounds[np.searchsorted(cuts, bounds)] // 4
-
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        packed = list(map(self._known.get, words))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(unknown, self._encode_words([words[index] for index in unknown])):
-            packed[index] = ids
-        room = CACHED_WORDS - len(self._known)
-        self._known.update((words[i], packed[i]) for i in unknown[:room] if len(words[i]) <= LONGEST_CACHED_WORD)
-        return pa.array(packed, pa.large_binary())
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Encode many words per call, and tell their ids apart by the bytes that these stand for."""
-        lines = []
-        for some in batched(words, WORDS_PER_CALL):
-            lines.append([some[0]])
-            for before, word in zip(some, some[1:]):
-                if 0x20 < before[-1] < 0x7F and word[0] in b" \n":
-                    lines[-1].append(word)
-                else:
-                    lines.append([word])
-        ids = np.fromiter(chain.from_iterable(self._ids([b"".join(line).decode() for line in lines])), np.uint32)
-        bounds = np.searchsorted(offsets(self._token_bytes[ids]), offsets([len(word) for word in words]))
-        return as_binaries(ids, bounds).to_pylist()
+        keys = _WordCache.keys(data, cuts)
+        slots, starts, counts = self._cache.look_up(keys)
+
+        missed = np.flatnonzero(counts == 0)
+        words = as_binaries(data, cuts).take(missed).dictionary_encode()
+        ids, new_starts, new_counts = self._encode_words(words.dictionary)
+        word = words.indices.to_numpy()
+        starts[missed], counts[missed] = new_starts[word] + self._cache.append(ids), new_counts[word]
+        self._cache.remember(slots[missed], keys[missed], starts[missed], counts[missed])
+        return self._cache.ids.take(ranges(starts, counts)), offsets(counts)[np.searchsorted(cuts, bounds)]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and each word's start and count in them.
+
+        Words that would be cut apart again share a call, and are told apart by the bytes that ids stand for.
+        """
+        data, bounds = end_to_end(words)
+        chains = _is_blank(data[bounds[:-1]]) & _ends_visibly(data)[bounds[1:] - 1]
+        order = np.argsort(~chains, kind="stable")
+        data, bounds = end_to_end(words.take(order))
+        lines = np.r_[0 : chains.sum() : WORDS_PER_CALL, chains.sum() : len(bounds)]
+        encoded = self._ids(as_binaries(data, bounds[lines]).cast(pa.string()).to_pylist())
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        id_bounds, place = np.searchsorted(offsets(self._token_bytes[ids]), bounds), np.argsort(order, kind="stable")
+        return ids, id_bounds[place], np.diff(id_bounds)[place]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         calls = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 64))
         return [encoding.ids for encodings in calls for encoding in encodings]
 
+    @cached_property
+    def _cache(self) -> _WordCache:
+        return _WordCache()
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task per core.
@@ -93,6 +99,52 @@ class TextEncoder:
         return sizes
 
 
+class _WordCache:
+    """A direct-mapped table from words, compared byte for byte, to their stretches of ``ids``."""
+
+    LONGEST = 23
+
+    def __init__(self) -> None:
+        self.ids = np.empty(CACHED_IDS, np.uint32)
+        self._used = 0
+        self._table = np.zeros((CACHE_SLOTS, 4), np.uint64)
+
+    @classmethod
+    def keys(cls, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Per word three numbers, which hold its bytes and its length, or all zero if it is too long."""
+        chunks, lengths = eight_bytes_at(data.tobytes()), np.diff(cuts)
+        lengths[lengths > cls.LONGEST] = 0
+        keys = np.zeros((len(lengths), 3), np.uint64, order="F")
+        for part, key in enumerate(keys.T):
+            some = np.flatnonzero(lengths > 8 * part)
+            key[some] = chunks[cuts.take(some) + 8 * part] & LOW_BYTES.take(lengths.take(some) - 8 * part, mode="clip")
+        keys[:, 2] |= lengths.view(np.uint64) << 56
+        return keys
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's slot, and its start and count in ``ids``. The count is 0 for a word that isn't here."""
+        if self._used > 0.9 * CACHED_IDS:
+            self._used = self._table[:] = 0
+        slots = (mix((keys[:, 2] * GOLDEN + keys[:, 1]) * GOLDEN + keys[:, 0]) & (CACHE_SLOTS - 1)).view(np.int64)
+        rows = self._table.take(slots, axis=0)
+        same = (rows[:, 0] == keys[:, 0]) & (rows[:, 1] == keys[:, 1]) & (rows[:, 2] == keys[:, 2])
+        stretches = rows[:, 3].astype(np.int64) * same
+        return slots, stretches >> 8, stretches & 0xFF
+
+    def append(self, ids: np.ndarray) -> int:
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self.ids):
+            self.ids = np.resize(self.ids, self._used)
+        self.ids[start : self._used] = ids
+        return start
+
+    def remember(self, slots: np.ndarray, keys: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
+        rows = np.column_stack([keys, ((starts << 8) | counts).view(np.uint64)])
+        short = np.flatnonzero(keys[:, 2])
+        slots, one_each = np.unique(slots[short], return_index=True)
+        self._table[slots] = rows[short[one_each]]
+
+
 def _keeps_words_apart(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
@@ -101,23 +153,37 @@ def _keeps_words_apart(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and all(
-            not (token["lstrip"] or token["rstrip"]) and all("!" <= letter <= "~" for letter in token["content"])
-            for token in definition.get("added_tokens", [])
-        )
+        and all(map(_is_never_cut, definition.get("added_tokens", [])))
     )
 
 
+def _is_never_cut(token: dict) -> bool:
+    depends_on_context = token["lstrip"] or token["rstrip"] or token["single_word"]
+    return not depends_on_context and all(0x20 < byte < 0x7F and byte not in _STOPS for byte in token["content"].encode())
+
+
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every space or line feed that surely follows something other than white space."""
+    """The bounds of the texts, blanks after a visible character, and stops after an ASCII letter."""
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:] = (data > 0x20) & (data < 0x7F)
-    cut[2:] |= ((data >= 0xC3) & (data <= 0xDF))[:-1]
-    cut[:-1] &= (data == 0x20) | (data == 0x0A)
+    cut[1:-1] = _ends_visibly(data)[:-1] & _is_blank(data[1:])
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    after_letter = np.flatnonzero(is_letter[:-1] & (data[1:] - np.uint8(0x21) < 0x1F)) + 1
+    cut[after_letter] = _IS_STOP[data[after_letter]]
     cut[bounds] = True
     return np.flatnonzero(cut)
 
 
+def _is_blank(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def _ends_visibly(data: np.ndarray) -> np.ndarray:
+    """Where a character ends that surely is no white space: visible ASCII, or one from U+00C0 to U+07FF."""
+    visible = (data > 0x20) & (data < 0x7F)
+    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    return visible
+
+
 def _valid_utf8(texts: pa.Array) -> pa.Array:
     try:
         texts.cast(pa.large_string())

@@ -13,7 +13,7 @@ SPACE = 0x20
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def folding(separators: bytes) -> bytes:
@@ -59,16 +59,16 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word."""
         chunks = eight_bytes_at(self.folded)
-        hashes = mix(chunks[self.starts] & _LOW_BYTES[np.minimum(self.lengths, 8)])
+        hashes = mix(chunks[self.starts] & LOW_BYTES[np.minimum(self.lengths, 8)])
         longer = np.flatnonzero(self.lengths > 8)
         more = (self.lengths[longer] - 1) // 8
         skip = 8 * ranges(np.ones_like(more), more)
         owner = np.repeat(longer, more)
-        rest = chunks[self.starts[owner] + skip] & _LOW_BYTES[np.minimum(self.lengths[owner] - skip, 8)]
+        rest = chunks[self.starts[owner] + skip] & LOW_BYTES[np.minimum(self.lengths[owner] - skip, 8)]
         hashes[longer] += np.add.reduceat(mix(mix(rest) + skip.view(np.uint64) * GOLDEN), offsets(more)[:-1])
         return mix(hashes + self.lengths.view(np.uint64) * GOLDEN)
 
     def stem_hashes(self, size: int) -> np.ndarray:
         """A hash of each word's first ``size`` bytes, eight at most."""
-        stems = eight_bytes_at(self.folded)[self.starts] & _LOW_BYTES[np.minimum(self.lengths, size)]
+        stems = eight_bytes_at(self.folded)[self.starts] & LOW_BYTES[np.minimum(self.lengths, size)]
         return mix(stems * GOLDEN + np.uint64(size))
