@@ -1,7 +1,7 @@
 """The lattice of all ways to cut texts into SentencePiece pieces, and drawing paths through it.
 
-No piece reaches across the end of a word, so a text's lattice is a chain of word lattices, and each
-distinct word of a batch needs only one. A node is a byte position in a distinct word.
+A text falls into *words* wherever two bytes meet that no piece joins. Its lattice is a chain of word
+lattices, and each distinct word of a batch needs only one. A node is a byte position in a distinct word.
 """
 
 from __future__ import annotations
@@ -14,14 +14,16 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from wardflow.llm.batches import as_binaries, end_to_end, offsets
-from wardflow.llm.words import GOLDEN, SPACE, mix
+from wardflow.llm.batches import as_binaries, end_to_end, offsets, ranges
+from wardflow.llm.words import GOLDEN, mix
+
+WORDS_PER_PASS = 1 << 14
 
 _SPACE_MARK = "▁".encode()
-# Knuth's 64-bit linear congruential generator.
+# No UTF-8 text holds this byte, so it ends every walk through the trie.
+_WORD_END = 0xFF
+# The multiplier and increment of Knuth's 64-bit linear congruential generator.
 _STEP = np.uint64(6364136223846793005), np.uint64(1442695040888963407)
-# By its first byte, the length of a UTF-8 character; 1 for bytes inside a character.
-_CHARACTER_BYTES = np.array([1 + (byte >= 0xC0) + (byte >= 0xE0) + (byte >= 0xF0) for byte in range(256)], np.int32)
 
 
 class PieceModel:
@@ -37,10 +39,11 @@ class PieceModel:
         ids = range(library.get_piece_size())
         kinds = library.is_byte, library.is_control, library.is_unknown, library.is_unused
         ordinary = [piece for piece in ids if not any(is_kind(piece) for is_kind in kinds)]
-        self.surfaces = pa.array([_surface(library, piece) for piece in ids], pa.large_binary())
-        self.byte_ids = np.array([piece for piece in ids if library.is_byte(piece)], np.int32)
+        surfaces = [_surface(library, piece) for piece in ids]
+        self._surfaces = pa.array(surfaces, pa.large_binary())
+        self._byte_ids = [piece for piece in ids if library.is_byte(piece)]
+        self._adds_space = library.normalize(b"a").startswith(_SPACE_MARK)
         self.unknown_id = library.unk_id()
-        self.adds_space = library.normalize(b"a").startswith(_SPACE_MARK)
 
         scores = np.array(library.get_score(ordinary))
         if (scores == scores.round()).all():
@@ -49,27 +52,54 @@ class PieceModel:
         self.scores = np.full(len(ids), scores.min() - 10)
         self.scores[ordinary] = scores
 
-        pieces = {self.surfaces[piece].as_py(): piece for piece in ordinary}
-        if any(b" " in piece.lstrip(b" ") for piece in pieces):
-            raise ValueError("models whose pieces span several words aren't supported")
+        pieces = {surfaces[piece]: piece for piece in ordinary}
+        self._joins = np.tile(np.arange(256) & 0xC0 == 0x80, 256)
+        self._joins[[256 * one + other for piece in pieces for one, other in zip(piece, piece[1:])]] = True
         self._build_trie(pieces)
 
     def _build_trie(self, pieces: dict[bytes, int]) -> None:
         """Nodes in breadth-first order, with a bit per node and byte: the n-th set bit leads to node n."""
-        prefixes = sorted({piece[:size] for piece in pieces for size in range(len(piece) + 1)}, key=lambda p: (len(p), p))
+        known = [*pieces, *(bytes([byte]) for byte in range(_WORD_END))]
+        prefixes = sorted(sorted({piece[:size] for piece in known for size in range(len(piece) + 1)}), key=len)
         numbers = {prefix: number for number, prefix in enumerate(prefixes)}
         word, bit = np.divmod(np.array([256 * numbers[prefix[:-1]] + prefix[-1] for prefix in prefixes[1:]]), 64)
         self._branches = np.zeros(4 * len(prefixes), np.uint64)
         np.bitwise_or.at(self._branches, word, np.uint64(1) << bit.astype(np.uint64))
-        self._branches_before = offsets(np.bitwise_count(self._branches)).astype(np.int32)
-        self.piece_at = np.array([pieces.get(prefix, -1) for prefix in prefixes], np.int32)
-
-    def follow(self, nodes: np.ndarray, next_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which trie nodes have a child for their next byte, and those children."""
-        word = 4 * nodes + (next_bytes >> 6)
-        through_bit = self._branches.take(word) << (63 - (next_bytes & 63))
-        found = np.flatnonzero(through_bit.view(np.int64) < 0)
-        return found, self._branches_before.take(word.take(found)) + np.bitwise_count(through_bit.take(found))
+        self._branches_before = offsets(np.bitwise_count(self._branches))
+
+        options = [self._first_pieces(prefix, pieces) if prefix else [] for prefix in prefixes]
+        self._option_counts = np.array([len(own) for own in options])
+        self._first_option = offsets(self._option_counts)
+        self._options = np.array([option for own in options for option in own], np.int32)
+
+    def _first_pieces(self, prefix: bytes, pieces: dict[bytes, int]) -> list[tuple[int, int]]:
+        """Id and length of the pieces that a text may start with. A foreign character is bytes, or else unknown."""
+        found = [(pieces[prefix[:size]], size) for size in range(len(prefix), 0, -1) if prefix[:size] in pieces]
+        character = 1 + sum(prefix[0] >= lead for lead in (0xC0, 0xE0, 0xF0))
+        if prefix[:character] not in pieces:
+            found.append((self._byte_ids[prefix[0]], 1) if self._byte_ids else (self.unknown_id, character))
+        return found
+
+    def pieces_from(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many pieces start at each position, and the id and length of each of them, longest first."""
+        deepest = np.zeros(len(letters), np.int64)
+        places, nodes, depth = np.arange(len(letters)), deepest, 0
+        while len(places):
+            next_bytes = letters[depth:].take(places)
+            word = 4 * nodes + (next_bytes >> 6)
+            through_bit = self._branches.take(word) << (~next_bytes & 63)
+            found = np.flatnonzero(through_bit.view(np.int64) < 0)
+            places, depth = places.take(found), depth + 1
+            deepest[places] = nodes = (self._branches_before.take(word) + np.bitwise_count(through_bit)).take(found)
+        counts = self._option_counts.take(deepest)
+        return counts, self._options.take(ranges(self._first_option.take(deepest), counts), axis=0)
+
+    def word_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The bounds of the texts, and the places between two characters that no piece reaches across."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._joins[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+        is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
 
     def normalize(self, text: bytes) -> bytes:
         """The text as the model sees it, with plain spaces for its space marks."""
@@ -77,9 +107,9 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
         """The bytes of the ids between each pair of bounds, without the space that encoding put first."""
-        data, ends = end_to_end(self.surfaces.take(ids))
+        data, ends = end_to_end(self._surfaces.take(ids))
         texts = as_binaries(data, ends[bounds]).to_pylist()
-        return [text.removeprefix(b" ") for text in texts] if self.adds_space else texts
+        return [text.removeprefix(b" ") for text in texts] if self._adds_space else texts
 
     @cached_property
     def _library(self) -> SentencePieceProcessor:
@@ -89,113 +119,88 @@ class PieceModel:
 class Lattice:
     """The lattices of several normalized texts. A path's probability is proportional to ``exp(alpha * score)``.
 
-    The edges of node ``n`` run from ``first[n]`` to ``first[n + 1]``, longest first. Each has a ``piece``,
-    a ``length`` in bytes, a ``source`` and a ``target`` node (-1 at the end of the word), and ``log_prob``,
-    that of taking it once its source is reached.
+    Each edge has a ``piece``, a ``length`` in bytes, and ``log_prob``, that of taking it once its node is reached.
     """
 
     def __init__(self, model: PieceModel, texts: Sequence[bytes], alpha: float) -> None:
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        self._bounds = offsets([len(text) for text in texts])
-        starts_word = np.zeros(len(data) + 1, bool)
-        starts_word[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
-        starts_word[self._bounds] = True
-        self._cuts = np.flatnonzero(starts_word)
-        self._words_per_text = np.diff(np.searchsorted(self._cuts, self._bounds))
-        words = as_binaries(data, self._cuts).dictionary_encode()
+        data, bounds = np.frombuffer(b"".join(texts), np.uint8), offsets([len(text) for text in texts])
+        cuts = model.word_cuts(data, bounds)
+        self._first_word = np.searchsorted(cuts, bounds)
+        self._word_start, self._word_length = cuts[:-1] - self._per_word(bounds[:-1]), np.diff(cuts)
+
+        words = as_binaries(data, cuts).dictionary_encode()
         letters, word_bounds = end_to_end(words.dictionary)
-        self._word_shift = word_bounds[words.indices.to_numpy()] - self._cuts[:-1]
-
-        # Nodes are numbered by the bytes left in their word, so every edge leads to a lower number.
-        left = (np.repeat(word_bounds[1:], np.diff(word_bounds)) - np.arange(len(letters))).astype(np.int32)
-        places = np.argsort(left.astype(np.min_scalar_type(left.max(initial=0))), kind="stable")
-        self._node_at = np.empty(len(letters), np.int32)
-        self._node_at[places] = np.arange(len(letters))
-        left = left.take(places)
-        self._add_edges(model, letters, places, left)
-        ends_word = self.length == left.take(self.source)
-        self.target = np.where(ends_word, -1, self._node_at.take(places.take(self.source) + self.length, mode="clip"))
-        self._weigh(alpha * model.scores.take(self.piece), np.flatnonzero(np.diff(left, prepend=0, append=-1)))
-
-    def _add_edges(self, model: PieceModel, letters: np.ndarray, places: np.ndarray, left: np.ndarray) -> None:
-        """Walk the trie from all nodes at once. A character that is no piece falls back to bytes, or is unknown."""
-        character = np.minimum(_CHARACTER_BYTES.take(letters.take(places)), left)
-        is_known = np.zeros(len(places), bool)
-        found, nodes, in_trie = [], np.arange(len(places)), np.zeros(len(places), np.int32)
+        entries = word_bounds + np.arange(len(word_bounds))
+        self._word_node = entries.take(words.indices.to_numpy())
+        degrees, edges = model.pieces_from(np.insert(letters, word_bounds[1:], _WORD_END))
+        self._first, (self.piece, self.length) = offsets(degrees), edges.T.copy()
+
+        source = np.repeat(np.arange(len(degrees)), degrees)
+        target, scores = source + self.length, (alpha * model.scores)[self.piece]
+        onward = self._backward_pass(scores, target, degrees, entries)
+        self.log_prob = np.minimum(scores + onward.take(target) - onward.take(source), 0, out=scores)
+        self._next_edge = np.where(degrees > 0, self._first[:-1], -1).take(target)
+        # The shares of each node's edges add up to 1, so a running sum that starts anew at each node is one cumsum.
+        shares, last_edges = np.exp(self.log_prob), self._first[1:][degrees > 0] - 1
+        shares[last_edges] -= 1
+        self._limit = (np.cumsum(shares, out=shares).clip(0, 1, out=shares) * (2**32 - 1)).astype(np.uint32)
+        self._limit[last_edges] = 2**32 - 1
+
+    def _backward_pass(self, scores: np.ndarray, target: np.ndarray, degrees: np.ndarray, entries: np.ndarray):
+        """Per node, the log of the summed weight of all paths to its word's end. All words go back a byte per step."""
+        onward = np.zeros(len(degrees))
+        starts, nodes = entries[:-1], entries[1:] - 2
         while len(nodes):
-            length = len(found) + 1
-            alive, in_trie = model.follow(in_trie, letters.take(places.take(nodes) + (length - 1)))
-            nodes, pieces = nodes.take(alive), model.piece_at.take(in_trie)
-            complete = np.flatnonzero(pieces >= 0)
-            sources = nodes.take(complete)
-            found.append((sources, length, pieces.take(complete)))
-            is_known[sources[character.take(sources) == length]] = True
-            longer = np.flatnonzero(left.take(nodes) > length)
-            nodes, in_trie = nodes.take(longer), in_trie.take(longer)
-        strange = np.flatnonzero(~is_known)
-        if len(model.byte_ids):
-            found.insert(0, (strange, 1, model.byte_ids.take(letters.take(places.take(strange)))))
-        else:
-            found.insert(0, (strange, character.take(strange), model.unknown_id))
-
-        degrees = np.bincount(np.concatenate([sources for sources, _, _ in found]), minlength=len(places))
-        self.first = offsets(degrees)
-        self.source = np.repeat(np.arange(len(places), dtype=np.int32), degrees)
-        self.length, self.piece = np.empty((2, self.first[-1]), np.int32)
-        free = self.first[1:].copy()
-        for sources, length, pieces in found:
-            free[sources] = edges = free.take(sources) - 1
-            self.length[edges], self.piece[edges] = length, pieces
-
-    def _weigh(self, scores: np.ndarray, layers: np.ndarray) -> None:
-        """The backward pass, over layers of nodes that are equally far from the end of their word."""
-        onward = np.zeros(len(self.first))
-        self.log_prob = scores
-        for low, high in zip(layers.tolist(), layers[1:].tolist()):
-            edges = slice(self.first[low], self.first[high])
-            firsts, source = self.first[low:high] - edges.start, self.source[edges] - low
-            through = scores[edges] + onward.take(self.target[edges])
-            highest = np.maximum.reduceat(through, firsts)
-            onward[low:high] = highest + np.log(np.bincount(source, np.exp(through - highest.take(source))))
-            self.log_prob[edges] = np.minimum(through - onward[low:high].take(source), 0)
-        self._share = np.exp(self.log_prob.astype(np.float32))
-        self._share[self.first[1:] - 1] = np.inf
+            counts = degrees.take(nodes)
+            owner = np.repeat(np.arange(len(nodes)), counts)
+            edges = (self._first.take(nodes) - offsets(counts)[:-1]).take(owner) + np.arange(len(owner))
+            through = scores.take(edges) + onward.take(target.take(edges))
+            highest = np.full(len(nodes), -np.inf)
+            np.maximum.at(highest, owner, through)
+            onward[nodes] = highest + np.log(np.bincount(owner, np.exp(through - highest.take(owner))))
+            inside = np.flatnonzero(nodes > starts)
+            starts, nodes = starts.take(inside), nodes.take(inside) - 1
+        return onward
+
+    def alternatives(self, edge: int) -> list[int]:
+        """The other edges of the same node."""
+        node = int(self._first.searchsorted(edge, "right"))
+        return [other for other in range(self._first[node - 1], self._first[node]) if other != edge]
 
     def draw(self, resume_at: np.ndarray, seeds: np.ndarray) -> list[np.ndarray]:
-        """Per text, the edges of a random path from byte ``resume_at`` to its end, which depend only on its seed.
-
-        All words advance side by side, one piece per step.
-        """
-        origins = np.repeat(self._bounds[:-1], self._words_per_text)
-        places = np.maximum(self._cuts[:-1], origins + np.repeat(resume_at, self._words_per_text))
-        state = mix(np.repeat(seeds, self._words_per_text) + (places - origins).view(np.uint64) * GOLDEN)
-        open_words = np.flatnonzero(places < self._cuts[1:])
-        places, state = places.take(open_words), state.take(open_words)
-        nodes = self._node_at.take(places + self._word_shift.take(open_words))
-
-        taken = np.full(self._bounds[-1], -1, np.int32)
-        while len(nodes):
-            edges = self._choose(nodes, (state >> 40).astype(np.int32).astype(np.float32) / 2**24)
-            taken[places] = edges
-            nodes = self.target.take(edges)
-            going = np.flatnonzero(nodes >= 0)
-            places = places.take(going) + self.length.take(edges.take(going))
-            nodes, state = nodes.take(going), state.take(going) * _STEP[0] + _STEP[1]
-        starts = np.flatnonzero(taken >= 0)
-        return np.split(taken.take(starts), np.searchsorted(starts, self._bounds[1:-1]))
-
-    def _choose(self, nodes: np.ndarray, uniform: np.ndarray) -> np.ndarray:
-        """Each node's edge by inversion. Its last edge has an infinite share, which absorbs any rounding."""
-        edges = self.first.take(nodes)
-        uniform -= self._share.take(edges)
-        passed = np.flatnonzero(uniform >= 0)
-        uniform = uniform.take(passed)
-        while len(passed):
-            edges[passed] = later = edges.take(passed) + 1
-            uniform -= self._share.take(later)
-            still = np.flatnonzero(uniform >= 0)
-            passed, uniform = passed.take(still), uniform.take(still)
-        return edges
+        """Per text, the edges of a random path from byte ``resume_at`` to its end, which depend only on its seed."""
+        skipped = np.maximum(self._per_word(resume_at) - self._word_start, 0)
+        open_words = np.flatnonzero(skipped < self._word_length)
+        nodes = (self._word_node + skipped).take(open_words)
+        keys = (self._per_word(seeds) + self._word_start.view(np.uint64) * GOLDEN).take(open_words)
+        passes = [slice(start, start + WORDS_PER_PASS) for start in range(0, len(nodes) + 1, WORDS_PER_PASS)]
+        edges, counts = map(np.concatenate, zip(*(self._walk(nodes[some], mix(keys[some])) for some in passes)))
+        bounds = offsets(counts)[np.searchsorted(open_words, self._first_word)].tolist()
+        return [edges[start:end] for start, end in zip(bounds, bounds[1:])]
+
+    def _walk(self, nodes: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The edges from each node to the end of its word, and their numbers. All words advance a piece per step."""
+        words, edges, steps = np.arange(len(nodes)), self._first.take(nodes), []
+        counts = np.zeros(len(nodes), np.int64)
+        while len(words):
+            uniform = (state >> 32).astype(np.uint32)
+            passed = np.flatnonzero(uniform > self._limit.take(edges))
+            while len(passed):
+                edges[passed] = later = edges.take(passed) + 1
+                passed = passed.compress(uniform.take(passed) > self._limit.take(later))
+            steps.append((words, edges))
+            counts[words] = len(steps)
+            edges = self._next_edge.take(edges)
+            going = np.flatnonzero(edges >= 0)
+            words, edges, state = words.take(going), edges.take(going), state.take(going) * _STEP[0] + _STEP[1]
+        starts = offsets(counts)
+        path = np.empty(starts[-1], np.int64)
+        for step, (words, edges) in enumerate(steps):
+            path[step:][starts.take(words)] = edges
+        return path, counts
+
+    def _per_word(self, per_text: np.ndarray) -> np.ndarray:
+        return np.repeat(per_text, np.diff(self._first_word))
 
 
 def _surface(library: SentencePieceProcessor, piece: int) -> bytes:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import random
 from itertools import count
-from math import exp, expm1, inf, log, log1p
+from math import exp, expm1, inf, log, log1p, nextafter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,9 @@ from wardflow.llm.batches import Batches, as_lists, map_batches, offsets, slices
 from wardflow.llm.piece_lattice import Lattice, PieceModel
 from wardflow.sources.shipping import ship_library
 
+# Text per lattice. A lattice and its paths take about 100 times as much.
+LATTICE_BYTES = 1 << 20
+
 _SAMPLES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -56,7 +59,9 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 3, alpha: fl
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
 
     def sample(batches: Batches) -> Batches:
-        return (_sample(model.value, batch[part], k, alpha) for batch in batches for part in slices(batch["text"]))
+        for batch in batches:
+            for part in slices(batch["text"], LATTICE_BYTES):
+                yield _sample(model.value, batch[part], k, alpha)
 
     doc_id = F.col("doc_id").cast("long")
     rows = docs.select(doc_id, F.xxhash64(F.lit(seed), doc_id).alias("seed"), text_bytes().alias("text"))
@@ -82,92 +87,83 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
 
 
 class _Path(NamedTuple):
-    """A complete segmentation. ``remaining[step]`` is the log-probability of its steps from that one on."""
+    """A complete segmentation. ``so_far[step]`` is the log-probability of the steps before that one."""
 
     edges: np.ndarray
-    remaining: np.ndarray
+    so_far: np.ndarray
     perturbed: float
 
 
-class _Deviations(NamedTuple):
-    """The segmentations that follow ``path`` up to ``step`` and then take ``edge``.
-
-    Without an edge, those that leave the path at that step or at any later one.
-    """
+class _Detours(NamedTuple):
+    """The segmentations that leave ``path`` at a step from ``first`` to before ``end``: by ``edge``, if one is named."""
 
-    path: _Path | None
-    step: int
-    edge: int | None
+    path: _Path
+    first: int
+    end: int
+    edge: int | None = None
 
 
 class _Search:
     """One text's agenda of disjoint sets of paths, each ranked by the highest perturbed score within it.
 
-    The path that holds a set's highest score is distributed like a plain random draw from that set.
-    So the search takes turns with the lattice, which completes the chosen prefixes of all texts at once.
+    The path that holds a set's highest score is distributed like a plain random draw from that set,
+    and the set's other parts stay below that score. So the search takes turns with the lattice, which
+    completes the chosen prefixes of all texts at once.
     """
 
     def __init__(self, lattice: Lattice, seed: int) -> None:
         self._lattice, self.random = lattice, random.Random(seed % 2**64)
-        self._agenda: list[tuple[float, int, _Deviations]] = []
+        self._agenda: list[tuple[float, int, _Detours]] = []
         self._arrivals = count()
+        self._perturbed = self._gumbel(0.0)
         self.paths: list[_Path] = []
-        self.prefix: np.ndarray | None = np.empty(0, np.int32)
-        self._perturbed = self._gumbel(0.0, inf)
+        self.prefix: np.ndarray | None = np.empty(0, np.int64)
 
     def complete(self, rest: np.ndarray) -> None:
         """Emit the prefix with the steps drawn after it, and put all other ways to go on from it on the agenda."""
         edges = np.concatenate([self.prefix, rest])
-        remaining = np.zeros(len(edges) + 1)
-        np.cumsum(self._lattice.log_prob.take(edges[::-1]), out=remaining[::-1][1:])
-        self.paths.append(_Path(edges, remaining, self._perturbed))
-        for log_mass, others in _leaving_later(self.paths[-1], len(self.prefix)):
-            self._push(self._gumbel(log_mass, self._perturbed), others)
+        so_far = np.zeros(len(edges) + 1)
+        self._lattice.log_prob.take(edges).cumsum(out=so_far[1:])
+        self.paths.append(_Path(edges, so_far, self._perturbed))
+        self._postpone(_Detours(self.paths[-1], len(self.prefix), len(edges)))
 
     def advance(self) -> None:
         """Find the prefix of the next path, or None if there are no more."""
         self.prefix = None
-        while self._agenda and self.prefix is None:
+        if self._agenda:
             negated, _, best = heapq.heappop(self._agenda)
-            if best.edge is None:
-                self._split(best.path, best.step, -negated)
-            else:
-                self.prefix, self._perturbed = np.append(best.path.edges[: best.step], best.edge), -negated
+            self._perturbed = -negated
+            path, step, _, edge = self._narrow(best) if best.edge is None else best
+            self.prefix = np.concatenate([path.edges[:step], [edge]])
 
     def log_inclusion(self, path: _Path) -> float:
-        lead = path.remaining[0] + self._agenda[0][0] if self._agenda else inf
+        lead = path.so_far[-1] + self._agenda[0][0] if self._agenda else inf
         return lead if lead < -30 else log(-expm1(-exp(min(lead, 30))))
 
-    def _split(self, path: _Path, step: int, highest: float) -> None:
-        """One part inherits the highest score, with a chance in proportion to its mass; the others stay below it."""
-        lattice, taken = self._lattice, int(path.edges[step])
-        before = float(path.remaining[0] - path.remaining[step])
-        first, last = lattice.first[lattice.source[taken] :][:2].tolist()
-        parts = _leaving_later(path, step + 1) + [
-            (before + log_prob, _Deviations(path, step, edge))
-            for edge, log_prob in enumerate(lattice.log_prob[first:last].tolist(), first)
-            if edge != taken
-        ]
-        largest = max(log_mass for log_mass, _ in parts)
-        (heir,) = self.random.choices(range(len(parts)), [exp(log_mass - largest) for log_mass, _ in parts])
-        for number, (log_mass, part) in enumerate(parts):
-            self._push(highest if number == heir else self._gumbel(log_mass, highest), part)
-
-    def _push(self, perturbed: float, deviations: _Deviations) -> None:
-        heapq.heappush(self._agenda, (-perturbed, next(self._arrivals), deviations))
-
-    def _gumbel(self, location: float, bound: float) -> float:
-        """A Gumbel variable, given that it lies below ``bound``."""
-        free = location - log(self.random.expovariate() or 1e-300)
-        return min(free, bound) - log1p(exp(-abs(free - bound)))
-
-
-def _leaving_later(path: _Path, step: int) -> list[tuple[float, _Deviations]]:
-    """The paths that leave this one at ``step`` or later, with their total log-probability, if there are any."""
-    staying = float(path.remaining[step])
-    if staying == 0:
-        return []
-    return [(float(path.remaining[0]) - staying + log(-expm1(staying)), _Deviations(path, step, None))]
+    def _narrow(self, detours: _Detours) -> _Detours:
+        """Draw the step and the edge by which the best of these paths leaves, and postpone the others."""
+        path, first, end, _ = detours
+        high, low = path.so_far.item(first), path.so_far.item(end)
+        level = max(high + log1p(self.random.random() * expm1(low - high)), nextafter(low, 0))
+        step = first + int((path.so_far[first + 1 : end + 1] < level).argmax())
+        edges = self._lattice.alternatives(path.edges.item(step))
+        chosen = max(edges, key=lambda edge: self._gumbel(self._lattice.log_prob.item(edge)))
+        others = [_Detours(path, step, step + 1, edge) for edge in edges if edge != chosen]
+        for part in (_Detours(path, first, step), *others, _Detours(path, step + 1, end)):
+            self._postpone(part)
+        return _Detours(path, step, step + 1, chosen)
+
+    def _postpone(self, detours: _Detours) -> None:
+        """Rank a set, unless it is empty, by a Gumbel variable that is conditioned to lie below the current score."""
+        high, low = detours.path.so_far.item(detours.first), detours.path.so_far.item(detours.end)
+        if low < high:
+            leaving = log(-expm1(low - high)) if detours.edge is None else self._lattice.log_prob.item(detours.edge)
+            free = self._gumbel(high + leaving)
+            bounded = min(free, self._perturbed) - log1p(exp(-abs(free - self._perturbed)))
+            heapq.heappush(self._agenda, (-bounded, next(self._arrivals), detours))
+
+    def _gumbel(self, location: float) -> float:
+        return location - log(self.random.expovariate() or 1e-300)
 
 
 def _sample(model: PieceModel, batch: pa.RecordBatch, k: int, alpha: float) -> pa.RecordBatch:
@@ -195,7 +191,7 @@ def _sample(model: PieceModel, batch: pa.RecordBatch, k: int, alpha: float) -> p
         batch["doc_id"].take(list(rows)),
         ranks,
         as_lists(ids, bounds),
-        [path.remaining[0] for path in paths],
+        [path.so_far[-1] for path in paths],
         [path.perturbed for path in paths],
         [searches[row].log_inclusion(path) for row, _, path in drawn],
         [decoded == originals[row] for row, decoded in zip(rows, model.decode(ids, bounds))],
