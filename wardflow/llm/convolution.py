@@ -1,51 +1,73 @@
 """A convolutional text classifier in numpy (Kim, "Convolutional neural networks for sentence classification", 2014).
 
-A word's vector is made of several hashed embeddings: two of the whole word, so that one collision
-can't impersonate it, and some of its first bytes, so that unseen inflections resemble known ones.
-Filters of several widths slide over a whole text, each keeps its strongest response, and a logistic
-unit weighs these. Only that strongest window gets a gradient, so training costs little more than scoring.
+A word's vector joins the hashed embeddings of the whole word and of its first bytes, so that unseen
+inflections resemble known ones. Each embedding is the minimum of two rows of one table, so that a
+single collision can't impersonate a word. Filters of several widths slide over a whole text, each
+keeps its strongest response, and a logistic unit weighs these.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
 from wardflow.llm.batches import offsets
-from wardflow.llm.words import LETTERS_AND_DIGITS, Words
+from wardflow.llm.words import GOLDEN, LETTERS_AND_DIGITS, Words, mix
 
-STEM_BYTES = (5, 7)
-HASHES = 2 + len(STEM_BYTES)
-WORDS_PER_PASS = 8192
+STEM_BYTES = (4, 6)
+KEYS_PER_WORD = 1 + len(STEM_BYTES)
+WORDS_PER_PASS = 4096
+FOLDS = 8
+STEPS_PER_FOLD = 5
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """``buckets`` rows of ``dimension`` numbers per hash, ``filters`` per width, and the training schedule."""
+    """A table of ``2**table_bits`` rows of ``dimension`` numbers, ``filters`` per width, and the training schedule.
 
-    buckets: int = 1 << 18
+    The loss expects the share ``label_noise`` of the labels to be wrong, so it doesn't bend to fit those.
+    """
+
+    table_bits: int = 19
     dimension: int = 4
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
-    steps: int = 300
+    steps: int = 200
     batch_size: int = 32
-    learning_rate: float = 0.02
+    learning_rate: float = 0.005
+    label_noise: float = 0.005
     seed: int = 0
 
-    def rows(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Per word its embedding rows, and the texts' bounds. Blank words follow each text, so no window spans two."""
+    def keys(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Per word its hashes, and the texts' bounds. Blank words follow each text, so that no window spans two."""
         words = Words.split(texts, LETTERS_AND_DIGITS)
-        whole = words.hashes()
-        hashes = [whole, whole >> 32, *map(words.stem_hashes, STEM_BYTES)]
         counts, blanks = np.diff(words.bounds), max(self.widths)
-        bounds = offsets(counts + blanks)
-        places = np.arange(len(whole)) + np.repeat(blanks * np.arange(len(texts)), counts)
-        rows = np.zeros((bounds[-1], HASHES), np.int32)
-        for number, hashed in enumerate(hashes):
-            rows[places, number] = hashed.astype(np.uint32) % self.buckets + (1 + number * self.buckets)
-        return rows, bounds
+        places = np.arange(words.bounds[-1]) + np.repeat(blanks * np.arange(len(texts)), counts)
+        keys = np.zeros((len(places) + blanks * len(texts), KEYS_PER_WORD), np.uint32)
+        for column, hashes in zip(keys.T, [words.hashes(), *map(words.stem_hashes, STEM_BYTES)]):
+            column[places] = hashes
+        return keys, offsets(counts + blanks)
+
+    def rows(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's two rows of the table. Those of a blank are row 0."""
+        return keys >> (32 - self.table_bits), (keys * np.uint32(GOLDEN >> 32)) >> (32 - self.table_bits)
+
+    @property
+    def reach(self) -> np.ndarray:
+        """Per filter, narrowest first, which offsets of a window it reads."""
+        return np.arange(max(self.widths)) < np.repeat(sorted(self.widths), self.filters)[:, None]
+
+
+class Gradients(NamedTuple):
+    """Of the mean loss: by kernels, biases, weights and intercept, and by the embedding of each of ``keys``."""
+
+    dense: list[np.ndarray]
+    keys: np.ndarray
+    embeddings: np.ndarray
 
 
 @dataclass
@@ -53,7 +75,7 @@ class ConvolutionalClassifier:
     """``kernels[filter, offset]`` weighs the word at that offset in a window, and is zero beyond the filter's width."""
 
     architecture: Architecture
-    embeddings: np.ndarray
+    table: np.ndarray
     kernels: np.ndarray
     biases: np.ndarray
     weights: np.ndarray
@@ -61,83 +83,98 @@ class ConvolutionalClassifier:
 
     @classmethod
     def fit(cls, texts: Sequence[np.ndarray], labels: np.ndarray, shape: Architecture) -> ConvolutionalClassifier:
-        """Learn from texts, given as ``Architecture.rows``. Without both labels, every text scores as the only one."""
+        """Learn from texts, given as ``Architecture.keys``. Without both labels, every text scores as the only one.
+
+        The first number of each embedding is counted, not learned, so that a few dozen positive texts
+        suffice. Each step sees the counts of the other folds only, as a new text would.
+        """
         random = np.random.default_rng(shape.seed)
         model = cls._untrained(shape, random)
-        positives, negatives = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-        if not len(positives) or not len(negatives):
-            model.weights[:], model.intercept[:] = 0, 4 if len(positives) else -4
+        if len(set(labels.tolist())) < 2:
+            model.weights[:], model.intercept[:] = 0, 4 if labels.any() else -4
             return model
-        model.embeddings[:, 0] = _evidence(texts, labels, len(model.embeddings))
+        kept = sorted(_without_near_copies(texts, labels), key=labels.item)
+        texts, labels, folds = [texts[index] for index in kept], labels[kept], min(FOLDS, len(kept))
+        evidence = _Evidence(texts, labels, folds)
 
         dense = [model.kernels, model.biases, model.weights, model.intercept]
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in dense]
-        for step in range(1, shape.steps + 1):
-            # A fixed share of positives keeps a rare class in every batch.
-            some = random.choice(positives, shape.batch_size // 4)
-            batch = np.concatenate([some, random.choice(negatives, shape.batch_size - len(some))])
+        for step in range(shape.steps):
+            fold = step // STEPS_PER_FOLD % folds
+            if step % STEPS_PER_FOLD == 0:
+                model._install(*evidence.without(fold))
+            batch = random.choice(np.arange(fold, len(texts), folds), shape.batch_size)
+            gradients = model.gradients([texts[index] for index in batch], labels[batch])
             rate = shape.learning_rate * min(1, 2 * (1 - step / shape.steps))
-            gradients, touched, by_row = model.gradients([texts[index] for index in batch], labels[batch])
-            np.subtract.at(model.embeddings, touched, rate * by_row)
-            model.embeddings[0] = 0
-            for values, gradient, (mean, square) in zip(dense, gradients, moments):
+            for rows in shape.rows(gradients.keys):
+                np.subtract.at(model.table, rows[rows > 0], rate * gradients.embeddings[rows > 0])
+            for values, gradient, (mean, square) in zip(dense, gradients.dense, moments):
                 mean += 0.1 * (gradient - mean)
-                square += 0.01 * (gradient**2 - square)
-                values -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+                square += max(0.01, 1 / (step + 1)) * (gradient**2 - square)
+                values -= rate * mean / (np.sqrt(square) + 1e-3)
+        model._install(*evidence.without(None))
         return model
 
     @classmethod
     def _untrained(cls, shape: Architecture, random: np.random.Generator) -> ConvolutionalClassifier:
         """Filters start out as noisy detectors of the first number of each embedding."""
-        reach = _reach(shape)
-        kernels = 0.05 * random.standard_normal((*reach.shape, HASHES, shape.dimension), np.float32)
-        kernels[..., 0] += random.uniform(0, 1, kernels.shape[:3]) / np.sqrt(reach.sum(axis=1))[:, None, None]
-        embeddings = 0.01 * random.standard_normal((1 + HASHES * shape.buckets, shape.dimension), np.float32)
-        embeddings[0] = 0
-        biases, weights = np.full(len(reach), -0.2, np.float32), np.full(len(reach), 6 / len(reach), np.float32)
+        reach = shape.reach
+        kernels = 0.05 * random.standard_normal((*reach.shape, KEYS_PER_WORD, shape.dimension), np.float32)
+        kernels[..., 0] += random.uniform(0, 2, kernels.shape[:3]) / np.sqrt(reach.sum(axis=1))[:, None, None]
+        table = 0.01 * random.standard_normal((2**shape.table_bits, shape.dimension), np.float32)
+        table[0] = 0
+        biases, weights = np.full(len(reach), -0.1, np.float32), np.full(len(reach), 7 / len(reach), np.float32)
         kernels = kernels.reshape(*reach.shape, -1) * reach[..., None]
-        return cls(shape, embeddings, kernels, biases, weights, np.array([-4], np.float32))
+        return cls(shape, table, kernels, biases, weights, np.array([-4], np.float32))
+
+    def _install(self, keys: np.ndarray, evidence: np.ndarray) -> None:
+        self.table[:, 0] = 0
+        for rows in self.architecture.rows(keys):
+            np.maximum.at(self.table[:, 0], rows[rows > 0], evidence[rows > 0])
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """Per text, a number from 0 to 1 that rises with the likelihood of label 1."""
-        rows, bounds = self.architecture.rows(texts)
-        pooled = np.full((len(self.kernels), len(texts)), -np.inf, np.float32)
-        for start in range(0, len(rows), WORDS_PER_PASS):
-            responses = self._responses(rows, start, start + WORDS_PER_PASS)
+        keys, bounds = self.architecture.keys(texts)
+        keys, pooled = self._after_blanks(keys), np.full((len(self.kernels), len(texts)), -np.inf, np.float32)
+        for start in range(0, bounds[-1], WORDS_PER_PASS):
+            responses = self._responses(keys, start)
             first, last = np.searchsorted(bounds, [start, start + responses.shape[1] - 1], "right") - 1
             strongest = np.maximum.reduceat(responses, np.maximum(bounds[first : last + 1] - start, 0), axis=1)
             pooled[:, first : last + 1] = np.maximum(pooled[:, first : last + 1], strongest)
         return self._output(pooled.T)[1]
 
-    def gradients(
-        self, texts: Sequence[np.ndarray], labels: np.ndarray
-    ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Of the mean log loss: for the dense parameters, then the embedding rows involved and for each of those."""
-        bounds, longest = offsets([len(text) for text in texts]), self.kernels.shape[1]
-        rows = np.pad(np.concatenate(texts), ((0, longest), (0, 0)))
-        passes = [self._responses(rows, at, at + WORDS_PER_PASS) for at in range(0, len(rows), WORDS_PER_PASS)]
-        responses = np.hstack(passes)
+    def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> Gradients:
+        """Only a filter's strongest window gets a gradient, so this costs little more than scoring."""
+        keys, bounds = self._after_blanks(np.concatenate(texts)), offsets([len(text) for text in texts])
+        responses = np.hstack([self._responses(keys, start) for start in range(0, bounds[-1], WORDS_PER_PASS)])
         best = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in zip(bounds, bounds[1:])])
         active, scores = self._output(np.take_along_axis(responses.T, best, 0))
 
-        by_logit = ((scores - labels) / len(labels)).astype(np.float32)
+        noise = self.architecture.label_noise
+        observed = noise + (1 - 2 * noise) * scores
+        slope = (1 - 2 * noise) * scores * (1 - scores) / np.maximum(observed * (1 - observed), 1e-30)
+        by_logit = (slope * (observed - labels) / len(labels)).astype(np.float32)
         by_response = by_logit[:, None] * self.weights * (active > 0)
-        touched = rows[best[..., None] + np.arange(longest)]
-        windows = self.embeddings[touched].reshape(*touched.shape[:3], -1)
-        by_kernel = np.einsum("tf,tfod->fod", by_response, windows) * _reach(self.architecture)[..., None]
-        by_row = (by_response[..., None, None] * self.kernels).reshape(-1, self.architecture.dimension)
-        return [by_kernel, by_response.sum(axis=0), by_logit @ active, by_logit.sum(keepdims=True)], touched.ravel(), by_row
-
-    def _responses(self, rows: np.ndarray, start: int, end: int) -> np.ndarray:
-        """Per filter, its response to the windows that begin at the words from ``start`` to ``end``."""
-        count, longest = min(end, len(rows)) - start, self.kernels.shape[1]
-        rows = rows[start : start + count + longest]
-        vectors = self.embeddings.take(rows, axis=0).reshape(len(rows), -1).T
-        responses = self.kernels[:, 0] @ vectors[:, :count]
-        for offset, reached in enumerate(_reach(self.architecture).sum(axis=0)[1:], 1):
-            later = self.kernels[-reached:, offset] @ vectors[:, offset : offset + count]
-            responses[-reached:, : later.shape[1]] += later
-        return responses
+        windows = keys[best[..., None] + np.arange(self.kernels.shape[1])]
+        by_kernel = np.einsum("tf,tfod->fod", by_response, self._vectors(windows)) * self.architecture.reach[..., None]
+        by_embedding = (by_response[..., None, None] * self.kernels).reshape(-1, self.architecture.dimension)
+        dense = [by_kernel, by_response.sum(axis=0), by_logit @ active, by_logit.sum(keepdims=True)]
+        return Gradients(dense, windows.ravel(), by_embedding)
+
+    def _after_blanks(self, keys: np.ndarray) -> np.ndarray:
+        """With blanks put first, window number ``n`` is the one that ends on word ``n``."""
+        return np.pad(keys, ((self.kernels.shape[1] - 1, 0), (0, 0)))
+
+    def _vectors(self, keys: np.ndarray) -> np.ndarray:
+        one, other = (self.table.take(rows, axis=0) for rows in self.architecture.rows(keys))
+        return np.minimum(one, other, out=one).reshape(*keys.shape[:-1], -1)
+
+    def _responses(self, keys: np.ndarray, start: int) -> np.ndarray:
+        """Per filter, its response to the windows of one pass."""
+        longest = self.kernels.shape[1]
+        vectors = self._vectors(keys[start : start + WORDS_PER_PASS + longest - 1])
+        windows = np.lib.stride_tricks.sliding_window_view(vectors.ravel(), self.kernels[0].size)[:: vectors.shape[1]]
+        return self.kernels.reshape(len(self.kernels), -1) @ windows.copy().T
 
     def _output(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         active = np.maximum(pooled + self.biases, 0)
@@ -145,27 +182,38 @@ class ConvolutionalClassifier:
         return active, 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _reach(shape: Architecture) -> np.ndarray:
-    """Per filter, narrowest first, which offsets of a window it reads."""
-    return np.arange(max(shape.widths)) < np.repeat(sorted(shape.widths), shape.filters)[:, None]
+class _Evidence:
+    """For the keys in at least two positive texts, how many texts of each fold and label hold them."""
+
+    def __init__(self, texts: Sequence[np.ndarray], labels: np.ndarray, folds: int) -> None:
+        distinct = [own[np.diff(own, prepend=0) > 0] for own in (np.sort(text, axis=None) for text in texts)]
+        keys, counts = np.unique(np.concatenate([distinct[i] for i in np.flatnonzero(labels)]), return_counts=True)
+        self._keys, self._base_rate = keys[counts > 1], labels.mean()
+        self._counts = np.zeros((folds, 2, len(self._keys)), np.int32)
+        for fold, label in np.ndindex(folds, 2):
+            members = [own for own, its in zip(distinct[fold::folds], labels[fold::folds]) if its == label]
+            held = np.sort(np.concatenate([keys[:0], *members]))
+            self._counts[fold, label] = held.searchsorted(self._keys, "right") - held.searchsorted(self._keys)
+
+    def without(self, fold: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Keys, and how surely their texts have label 1: from 0, no more than others, to 1. One text proves nothing."""
+        negatives, positives = self._counts.sum(axis=0) - (0 if fold is None else self._counts[fold])
+        excess = ((positives - 1) / (positives + negatives + 1) - self._base_rate) / (1 - self._base_rate)
+        return self._keys[excess > 0], (excess[excess > 0] ** 2).astype(np.float32)
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-    """Per embedding row, how surely the texts that hold it have label 1: from 0, no more than others, to 1.
+def _without_near_copies(texts: Sequence[np.ndarray], labels: np.ndarray) -> list[int]:
+    """The texts that agree with no earlier one of their label in three of four MinHash samples of word pairs.
 
-    Starting from this instead of noise lets a few dozen positive texts suffice. A text shares one vote
-    among its telling rows, so the many rare words of one much-copied text don't all look telling.
+    Otherwise every rare word of one much-copied text would look like a sign of its label.
     """
-    present = []
-    for text in texts:
-        own = np.sort(text, axis=None)
-        present.append(own[np.diff(own, prepend=0) > 0])
-    holders = np.bincount(np.concatenate(present), minlength=size)
-    positives = [own for own, label in zip(present, labels) if label]
-    rows, bounds = np.concatenate(positives), offsets([len(own) for own in positives])
-    text = np.repeat(np.arange(len(positives)), np.diff(bounds))
-    votes = np.ones(len(rows))
-    for _ in range(4):
-        strength = (np.bincount(rows, votes, size) / (holders + 2))[rows] ** 4
-        votes = strength / np.maximum(np.bincount(text, strength)[text] / 4, strength + 1e-30)
-    return np.clip((np.bincount(rows, votes, size) / (holders + 1) - labels.mean()) / (1 - labels.mean()), 0, 1)
+    seen, kept = set(), []
+    for index, (text, label) in enumerate(zip(texts, labels.tolist())):
+        words = text[:, 0].astype(np.uint64)
+        pairs = mix(np.roll(words, 1) * GOLDEN + words + GOLDEN)
+        samples = pairs[pairs.view(np.uint16).reshape(-1, 4).argmin(axis=0)].tolist()
+        signs = {(label, *three) for three in combinations(enumerate(samples), 3)}
+        if seen.isdisjoint(signs):
+            kept.append(index)
+        seen |= signs
+    return kept

@@ -40,8 +40,8 @@ def fit_toxicity(
 
     examples, column = [], sample["text"].combine_chunks()
     for part in slices(column):
-        rows, bounds = architecture.rows(column[part].to_pylist())
-        examples += np.split(rows, bounds[1:-1])
+        keys, bounds = architecture.keys(column[part].to_pylist())
+        examples += np.split(keys, bounds[1:-1])
     return ConvolutionalClassifier.fit(examples, sample["toxic"].to_numpy(), architecture)
 
 
