@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.batches import Batches, Steps, as_lists, map_batches, offsets, slices, text_bytes
 from wardflow.llm.odd_sketches import Similarity
+from wardflow.llm.sieve import sift
 from wardflow.operators.components import connected_components
 from wardflow.sources.folders import saved
 
@@ -57,7 +58,8 @@ def near_duplicate_groups(
         in_bands = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
         shared = steps.save(in_bands.join(in_bands.groupBy("band").count().where("count > 1"), "band"))
         followers = steps.save(_followers_in_blocks(shared, block_shingles))
-        grouped = steps.save(_compare_with_hubs(texts.join(followers, "doc_id"), similarity))
+        suspected = sift(texts, F.col("doc_id"), followers.select("doc_id")).suspected
+        grouped = steps.save(_compare_with_hubs(suspected.join(followers, "doc_id"), similarity))
 
         unsettled = grouped.join(steps.save(_unsettled(grouped, shared)), "doc_id", "left_semi")
         linkable = steps.save(_linkable(unsettled, similarity))
