@@ -16,6 +16,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.llm.sieve import unused_name
+
 # Items are verified in passages with this many windows, so that a hit costs the same in any item.
 WINDOWS_PER_PASSAGE = 48
 # Seeds are three numbers each, so this many make a hash table of about 200 MB.
@@ -77,7 +79,7 @@ def mark_contaminated(
     row_key = F.xxhash64("doc_id", "text")
     offered = _seeds(docs.select(row_key.alias("row"), _words("text").alias("words")), rule)
     alignments = offered.join(wanted, "seed").selectExpr("row", "passage", "place - passage_place AS shift").distinct()
-    work = "_" * (1 + max(map(len, docs.columns)))
+    work = unused_name(docs)
     proposed = (
         alignments.join(passages, "passage")
         .groupBy(F.col("row").alias(f"{work}row"))

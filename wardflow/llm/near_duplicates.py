@@ -80,9 +80,11 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, unchanged, of each group's smallest id. Of rows that are equal in id and text, one stays."""
-    redundant = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
-    kept = docs.join(redundant, docs["doc_id"] == redundant["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    groups = near_duplicate_groups(docs, similarity)
+    affected = saved(groups.groupBy("doc_id", "kept").count().where("count > 1 OR NOT kept"))
+    suspected, cleared = sift(docs, F.col("doc_id"), affected.select("doc_id"))
+    kept = suspected.join(affected.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    return cleared.unionByName(kept.dropDuplicates(["doc_id", "text"]))
 
 
 def _fingerprint(batches: Batches, similarity: Similarity) -> Batches:

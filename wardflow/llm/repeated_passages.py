@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wardflow.llm.batches import Batches, Steps, bundles, map_batches, text_bytes
+from wardflow.llm.sieve import unused_name
 from wardflow.llm.suffix_sort import MOST_BYTES, minimizer_runs, unique_windows
 
 LARGEST_WINDOW = MOST_BYTES // 4
@@ -89,7 +90,7 @@ def cut_repeated_passages(
     def cut(texts: pa.Array, known: pa.Array) -> pa.Array:
         return _cut(texts, known, size, whole_characters)
 
-    work = "_" * (1 + max(map(len, docs.columns)))
+    work = unused_name(docs)
     judged = _with_unique_ranges(docs, unique, *owner, work).withColumn(work, cut(text_bytes(), F.col(work)))
     return judged.withColumns({field.name: F.col(work)[field.name] for field in _CUT}).drop(work)
 

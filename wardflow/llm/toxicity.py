@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.batches import per_text, slices, text_bytes
 from wardflow.llm.convolution import Architecture, ConvolutionalClassifier
+from wardflow.llm.sieve import sift, unused_name
 from wardflow.sources.folders import saved
 
 DEFAULT_THRESHOLD = 0.5
@@ -78,8 +79,10 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, model: ConvolutionalClass
 def drop_toxic(docs: DataFrame, labels: DataFrame, model: ConvolutionalClassifier | None = None) -> DataFrame:
     """The rows, unchanged, that ``judge_toxicity`` doesn't reject."""
     rejected = saved(_verdicts(docs, labels, model).where("rejected").select("doc_id", "row"))
-    same_row = docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (F.xxhash64("text", "lang") == rejected["row"])
-    return docs.join(rejected, same_row, "left_anti")
+    suspected, cleared = sift(docs, F.col("doc_id"), rejected.select("doc_id"))
+    rejected_id, rejected_row = (unused_name(docs) + name for name in rejected.columns)
+    same_row = F.col("doc_id").eqNullSafe(F.col(rejected_id)) & (F.xxhash64("text", "lang") == F.col(rejected_row))
+    return cleared.union(suspected.join(rejected.toDF(rejected_id, rejected_row), same_row, "left_anti"))
 
 
 def _verdicts(docs: DataFrame, labels: DataFrame, model: ConvolutionalClassifier | None) -> DataFrame:
