@@ -25,15 +25,18 @@ FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 
 # The columns of ``license_notices`` that count exact places.
 BASE_PHRASE_PLACES = rf"""
-WITH texts AS (
-    SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents),
-phrases(phrase, label) AS (
-    VALUES (['cc', 'by'], 'cc-by'), (['general', 'public', 'license'], 'gpl'),
-           (['all', 'rights', 'reserved'], 'reserved')),
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id,
+           regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents),
+placed AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts),
 places AS (
-    SELECT doc_id, label, unnest([i FOR i IN range(len(words)) IF words[i + 1:i + len(phrase)] = phrase]) AS place
-    FROM texts, phrases)
-SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,
-       max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
-FROM texts LEFT JOIN places USING (doc_id) GROUP BY doc_id
+    SELECT row_no, place, word || ' ' || lead(word) OVER onward AS two, two || ' ' || lead(word, 2) OVER onward AS three,
+           CASE WHEN two = 'cc by' THEN 'cc-by' WHEN three = 'general public license' THEN 'gpl'
+                WHEN three = 'all rights reserved' THEN 'reserved' END AS label
+    FROM placed WINDOW onward AS (PARTITION BY row_no ORDER BY place) QUALIFY label IS NOT NULL)
+SELECT doc_id, n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM (SELECT row_no, doc_id, len(words) AS n_words FROM texts) LEFT JOIN places USING (row_no)
+GROUP BY row_no, doc_id, n_words
 """
