@@ -14,7 +14,7 @@ from wardflow.functions.sql import interval, switch
 from wardflow.functions.text import declared_spelling
 from wardflow.model.database import DELETED, Changes, Database, upserts
 from wardflow.model.policy import Policy
-from wardflow.model.schema import GENDERS, TABLES, Table
+from wardflow.model.schema import GENDERS
 
 
 class _Write(NamedTuple):
@@ -61,7 +61,9 @@ def end_of_rest(policy: Policy) -> str:
 class CensusHandler(Handler):
     """A handler whose requests change the census. Subclasses only have to decide them."""
 
-    # Whether rests that are over get cleared from the doctor table as time passes.
+    # Whether a rest that was over before a doctor's next change of status leaves no trace in the table.
+    forgets_past_rests = False
+    # Whether the rests that are over by the latest request are ended, too.
     runs_rest_timer = False
 
     def effects(self, db: Database, outcomes: DataFrame) -> Changes:
@@ -69,14 +71,14 @@ class CensusHandler(Handler):
         changes = {}
         for name, writes in _WRITES.items():
             if own := {kind: write for kind, write in writes.items() if kind in self.kinds}:
-                changes[name] = _last_writes(accepted, TABLES[name], own)
+                changes[name] = _last_writes(accepted, db[name], own)
         if statuses := {kind: status for kind, status in NEW_DOCTOR_STATUS.items() if kind in self.kinds}:
             changes["doctor"] = self._doctor_changes(db, outcomes, switch("kind", statuses))
         return changes
 
     def _doctor_changes(self, db: Database, outcomes: DataFrame, new_status: str) -> DataFrame:
         sets_rest = "new_status = 'Fatigued' OR kind = 'set_doctor_status'"
-        if self.runs_rest_timer:
+        if self.forgets_past_rests:
             sets_rest += " OR (doctor_status = 'Fatigued' AND rest_until <= ts)"
         rest = f"named_struct('until', if(new_status = 'Fatigued', {end_of_rest(self.policy)}, NULL))"
         writes = outcomes.selectExpr("*", f"{new_status} AS new_status").where("accepted AND new_status IS NOT NULL")
@@ -96,14 +98,23 @@ class CensusHandler(Handler):
         return upserts(doctors.select(*db.doctor.columns))
 
 
-def _last_writes(accepted: DataFrame, table: Table, writes: Mapping[str, _Write]) -> DataFrame:
+def bed_images(db: Database, accepted: DataFrame) -> DataFrame:
+    """``bed_id``, ``seq`` and the ``image`` of the row, for each accepted request that writes or deletes a bed."""
+    return _images(accepted, db.bed, _WRITES["bed"])
+
+
+def _last_writes(accepted: DataFrame, table: DataFrame, writes: Mapping[str, _Write]) -> DataFrame:
+    key = table.columns[0]
+    return _images(accepted, table, writes).groupBy(key).agg(F.max_by("image", "seq").alias("image")).select(key, "image.*")
+
+
+def _images(accepted: DataFrame, table: DataFrame, writes: Mapping[str, _Write]) -> DataFrame:
     images = switch("kind", {kind: _image(table, write) for kind, write in writes.items()})
-    written = accepted.selectExpr(table.key, "seq", f"{images} AS image").where("image IS NOT NULL")
-    return written.groupBy(table.key).agg(F.max_by("image", "seq").alias("image")).select(table.key, "image.*")
+    return accepted.selectExpr(table.columns[0], "seq", f"{images} AS image").where("image IS NOT NULL")
 
 
-def _image(table: Table, write: _Write) -> str:
-    fields = table.fields[1:]
+def _image(table: DataFrame, write: _Write) -> str:
+    fields = table.dtypes[1:]
     values = write.values or ["NULL"] * len(fields)
-    members = [f"CAST({value} AS {field.type}) AS {field.name}" for value, field in zip(values, fields, strict=True)]
+    members = [f"CAST({value} AS {kind}) AS {name}" for value, (name, kind) in zip(values, fields, strict=True)]
     return f"if({write.condition}, struct({', '.join(members)}, {write.values is None} AS {DELETED}), NULL)"

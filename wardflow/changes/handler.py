@@ -6,16 +6,15 @@ from abc import ABC, abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardflow.model.database import Changes, Database
 from wardflow.model.policy import STANDARD, Policy
 from wardflow.model.schema import REQUEST_LOG, TABLES
 from wardflow.session import run_all
+from wardflow.sources.catalog import OUTCOMES
 from wardflow.sources.folders import checkpointed
 from wardflow.sources.snapshots import Draft
 
-OUTCOMES = "request_outcome"
 REFUSALS = "refused_request"
 
 
@@ -42,15 +41,6 @@ class Handler(ABC):
         return db.apply(changes), outcomes
 
 
-def undecided(requests: DataFrame, draft: Draft) -> DataFrame:
-    """The requests that have no recorded outcome. One that arrives late is still among them."""
-    if OUTCOMES not in draft:
-        return requests
-    earliest = requests.select(F.min("seq")).scalar()
-    decided = draft.read(OUTCOMES).select("seq").where(F.col("seq") >= earliest)
-    return requests.join(decided, "seq", "left_anti")
-
-
 def record(handler: Handler, db: Database, draft: Draft) -> DataFrame:
     """Write the outcomes, the refused requests and the changed tables to a draft; return the outcomes.
 

@@ -5,8 +5,8 @@ must block nobody on the others. Through those keys nearly all requests are link
 brings all rivals together. The outcomes are found by iteration instead:
 
 ``tracks``     derives what a request meets from the earlier ones, with windows per subject
-``sweeps``     repeats that until no outcome changes
-``rehearsal``  guesses ahead between sweeps, so that few are needed
+``sweeps``     repeats that for the requests that a change can reach, until no outcome changes
+``rivals``     guesses ahead between sweeps, so that few are needed
 """
 
 from wardflow.changes.mixed.handlers import AdmitPatients, BedLifecycle, MixedRequests, PatientFlow

@@ -1,0 +1,73 @@
+"""Requests as claims on an admission id, a patient, a bed and a doctor, to guess what a revision sets off.
+
+Nothing relies on a guess: the next sweep checks it against the rules.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from wardflow.changes.census import end_of_rest
+from wardflow.changes.mixed.tracks import SUBJECT_KEYS
+from wardflow.changes.rules import refusal
+from wardflow.functions.sql import switch, with_expressions
+from wardflow.model.policy import Policy
+from wardflow.operators.claims import CLAIM, FREE, OTHER, RELEASE, TAKEN, UNCHANGED, overturned
+
+# The facts that rivals decide, as they would be without any.
+_UNCONTESTED = {"stay_found": "false", "patient_active": "0", "bed_status": "'Available'", "doctor_status": "'Busy'"}
+
+
+def likely_reversals(requests: DataFrame, policy: Policy) -> DataFrame:
+    """The ``seq`` of the swept requests whose outcome will probably turn, given the revisions in their ``period``."""
+    rule = policy.fatigue
+    last_moment = f"unix_date(discharge_date) * 86400L + {0 if policy.strict_dates else 86399}"
+    load = (_seconds(f"get(load, {place}).ts", FREE) for place in range(max(rule.limit - 1, 1)))
+    events = with_expressions(
+        requests.where("sound"),
+        lane="period",
+        action=f"CASE kind WHEN 'admit' THEN {CLAIM} WHEN 'discharge' THEN {RELEASE} ELSE {OTHER} END",
+        decided="reason IS NULL",
+        now=f"if(kind = 'discharge', {last_moment}, {_seconds('ts', FREE)})",
+        locks=_array(*(f"xxhash64('{key}', {key})" for key in SUBJECT_KEYS)),
+        busy_until=_array(
+            _taken_if("stay_found"),
+            _taken_if("patient_active > 0"),
+            _taken_if("NOT bed_status <=> 'Available'"),
+            f"if(doctor_status = 'Fatigued', {_seconds('rest_until', TAKEN)}, {FREE})",
+        ),
+        sets=_new_states(policy),
+        held_since=_seconds("if(stay_found AND NOT stay_status <=> 'Discharged', stay_began, NULL)", TAKEN),
+        server_load=_array(*load),
+        weighs_until=_seconds("if(kind = 'admit' AND patient_level = 'Critical', weighs_until.ts, NULL)", FREE),
+    )
+    eligible = f"if(kind = 'admit', {refusal(['admit'], policy)} IS NULL, kind = 'discharge' OR decided)"
+    events = with_expressions(with_expressions(events, **_UNCONTESTED), eligible=eligible)
+    return overturned(events, rule.limit, int(rule.rest.total_seconds()))
+
+
+def _new_states(policy: Policy) -> str:
+    """What an accepted request leaves of each lock, in the order of ``SUBJECT_KEYS``."""
+    by_lock = [
+        {"admit": TAKEN, "delete_admission": FREE},
+        {"admit": TAKEN, "discharge": FREE, "delete_admission": f"if(stay_status <> 'Active', NULL, {FREE})"},
+        {"admit": TAKEN, "discharge": FREE, "add_bed": FREE, "set_bed_status": _taken_if("status <> 'Available'")},
+        {
+            "admit": FREE,
+            "discharge": f"if(frees_doctor, {FREE}, NULL)",
+            "set_doctor_status": _seconds(f"if(status = 'Fatigued', {end_of_rest(policy)}, NULL)", UNCHANGED),
+        },
+    ]
+    return _array(*(f"coalesce({switch('kind', states)}, {UNCHANGED})" for states in by_lock))
+
+
+def _taken_if(condition: str) -> str:
+    return f"if({condition}, {TAKEN}, {FREE})"
+
+
+def _seconds(time: str, otherwise: int) -> str:
+    return f"coalesce(bigint({time} - TIMESTAMP_NTZ '1970-01-01'), {otherwise})"
+
+
+def _array(*entries: str) -> str:
+    return f"array({', '.join(entries)})"

@@ -8,7 +8,7 @@ patient      ``patient_found``, ``patient_level``, ``patient_active``, ``patient
 doctor       ``doctor_found``, ``specialization``, ``doctor_status``, ``rest_until``
 bed          ``bed_found``, ``bed_kind``, ``bed_status``, ``bed_ward``, ``bed_stays``
 admission    ``stay_found``, ``stay_began``, ``stay_status``
-stock        ``balance``, ``delta``, ``already_tracked``
+stock        ``balance``, ``delta``, ``barrier`` (a level that can't be fallen to), ``already_tracked``
 places       ``ward_found``, ``hospital_found``
 ===========  ==================================================================================
 
@@ -97,6 +97,7 @@ def _objections(policy: Policy) -> dict[str, list[tuple[str, str]]]:
             ("invalid_action", "action NOT IN ('use', 'add')"),
             ("insufficient_stock", "action = 'use' AND amount > balance"),
             ("constraint", f"balance + delta NOT BETWEEN 0 AND {INT_MAX}"),
+            ("constraint", "balance > barrier AND balance + delta <= barrier"),
         ],
         "add_stock_item": [
             ("constraint", NAME_TOO_LONG),

@@ -1,4 +1,4 @@
-"""Whole-table maintenance: resetting and rebuilding the census, merging hospitals, adding logins."""
+"""Whole-table maintenance: resetting, rebuilding and filling the census, merging hospitals, adding logins."""
 
 from __future__ import annotations
 
@@ -8,17 +8,21 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.analytics.fatigue import critical_admissions
 from wardflow.changes.patients import RegisterPatients
-from wardflow.changes.placement import place_in_order
+from wardflow.changes.placement import auto_assign, place_in_order
 from wardflow.changes.screening import ID_FLOORS
 from wardflow.changes.triggers import occupy_on_admission
+from wardflow.functions.measures import triage_rank
+from wardflow.functions.sql import interval, local_time, with_expressions
 from wardflow.functions.text import loose
 from wardflow.functions.validation import breaks_rules
-from wardflow.model.database import Database
+from wardflow.model.database import Changes, Database, upserts
 from wardflow.model.policy import STANDARD, Policy
 from wardflow.model.schema import ADMISSION, PATIENT, STAFF_ACCOUNT
-from wardflow.operators.ids import with_new_ids
+from wardflow.operators.ids import last_id, with_new_ids
 from wardflow.operators.keyed import first_per_key, stack
+from wardflow.operators.running import with_row_number
 from wardflow.sources.files import empty_table
 from wardflow.sources.folders import checkpointed
 
@@ -57,6 +61,32 @@ def rebuild_census(db: Database, policy: Policy = STANDARD) -> tuple[Database, D
     return db.apply(occupy_on_admission(db, stays)).replace(admission=admissions), placements.drop("ts")
 
 
+def admit_waiting_patients(db: Database, as_of: datetime, policy: Policy = STANDARD) -> Changes:
+    """Admit, at ``as_of``, every waiting patient whom ``auto_assign`` places. Ids follow its order of serving."""
+    now, rule = local_time(as_of), policy.fatigue
+    placed = auto_assign(db, policy).where("bed_id IS NOT NULL").withColumn("rank", triage_rank())
+    _, floor = ID_FLOORS["admit"]
+    stays = with_row_number(checkpointed(placed), "place", ["rank", "patient_id"])
+    stays = with_expressions(stays, admission_date=now, discharge_date="date(NULL)", status="'Active'")
+    stays = stays.withColumn("admission_id", last_id(db.admission, floor) + F.col("place"))
+
+    # No doctor gets two of these patients, so only the stored admissions add to their load.
+    recent = db.admission.where(f"admission_date >= {now} - {interval(rule.window)}")
+    loads = critical_admissions(db.replace(admission=recent)).groupBy("doctor_id").count()
+    doctors = db.doctor.join(stays.select("doctor_id", "emergency_level"), "doctor_id").join(loads, "doctor_id", "left")
+    tires = f"emergency_level = 'Critical' AND coalesce(count, 0) + 1 >= {rule.limit}"
+    doctors = with_expressions(
+        doctors,
+        availability_status=f"if({tires}, 'Fatigued', 'Busy')",
+        fatigued_until=f"if({tires}, {now} + {interval(rule.rest)}, fatigued_until)",
+    )
+    return {
+        "admission": upserts(stays.select(*ADMISSION.columns)),
+        "bed": occupy_on_admission(db, stays)["bed"],
+        "doctor": upserts(doctors.select(*db.doctor.columns)),
+    }
+
+
 def consolidate_hospitals(db: Database, target_id: int) -> Database:
     """The database with all wards and stock at one hospital and no other; unchanged if it is unknown."""
     target = db.hospital.where(F.col("hospital_id") == target_id)

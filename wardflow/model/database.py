@@ -21,13 +21,6 @@ def upserts(rows: DataFrame) -> DataFrame:
     return rows.withColumn(DELETED, F.lit(False))
 
 
-def deletions(keys: DataFrame, table: str) -> DataFrame:
-    """Mark the rows of ``table`` with these keys as deleted."""
-    key, *others = TABLES[table].fields
-    blanks = [f"CAST(NULL AS {field.type}) AS {field.name}" for field in others]
-    return keys.selectExpr(key.name, *blanks, f"true AS {DELETED}")
-
-
 def overlay(rows: DataFrame, newer: DataFrame) -> DataFrame:
     """``rows``, with each row of ``newer`` added or put in place of the one with the same key."""
     key = rows.columns[0]

@@ -1,0 +1,93 @@
+"""Passing a changed decision down a queue of rival claims.
+
+A claim needs several *locks* at once: a ticket, some items and a server. It keeps the ticket and the
+items until they are set free, and the server pauses after too many claims that weigh on it. Each event
+comes with the state of its locks under the decisions ``assumed`` so far. Where a decision now differs,
+its locks are followed from there on, which settles in one pass a chain that windows would walk link
+by link.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from wardflow.sources.shipping import ship_library
+
+OTHER, CLAIM, RELEASE = range(3)
+# A lock's state is the time until which it is busy.
+FREE, TAKEN, UNCHANGED = -(2**62), 2**62, 2**62 + 1
+
+
+class Event(NamedTuple):
+    """The columns of an event, none of them null. The first three lists have an entry per lock.
+
+    An ``eligible`` claim is granted if its locks are free ``now``, a release if the ticket's items have been
+    held since ``now`` or earlier, and any other event always. A granted event then ``sets`` its locks.
+    """
+
+    lane: int
+    seq: int
+    action: int
+    eligible: bool
+    assumed: bool
+    decided: bool
+    now: int
+    locks: list[int]
+    busy_until: list[int]
+    sets: list[int]
+    held_since: int
+    server_load: list[int]
+    weighs_until: int
+
+
+def overturned(events: DataFrame, limit: int, pause: int) -> DataFrame:
+    """The ``seq`` of the events that come out otherwise than ``decided`` when each lane is served in order."""
+    ship_library(events.sparkSession)
+    ordered = events.select(*Event._fields).repartition("lane").sortWithinPartitions("lane", "seq")
+    return ordered.mapInArrow(partial(_serve_lanes, limit=limit, pause=pause), "seq bigint")
+
+
+def _serve_lanes(batches: Iterator[pa.RecordBatch], limit: int, pause: int) -> Iterator[pa.RecordBatch]:
+    events = (event for batch in batches for event in map(Event, *map(_values, batch.columns)))
+    for _, lane in groupby(events, attrgetter("lane")):
+        yield pa.record_batch({"seq": pa.array(_serve(lane, limit, pause), pa.int64())})
+
+
+def _values(column: pa.Array) -> list:
+    flat = not pa.types.is_list(column.type)
+    return (column.to_numpy(False) if flat else column.flatten().to_numpy().reshape(len(column), -1)).tolist()
+
+
+def _serve(events: Iterable[Event], limit: int, pause: int) -> Iterator[int]:
+    busy, holdings, loads, followed = {}, {}, {}, set()
+    for event in events:
+        ticket, *items, server = event.locks
+        busy.update(state for state in zip(event.locks, event.busy_until) if state[0] not in followed)
+        if ticket not in followed:
+            holdings[ticket] = event.held_since, items
+        if server not in followed:
+            loads[server] = event.server_load
+        since, held = holdings[ticket]
+        if event.action != CLAIM and since != TAKEN:
+            items = held
+
+        granted = event.eligible and (event.action != RELEASE or since <= event.now)
+        granted = granted and (event.action != CLAIM or all(busy[lock] <= event.now for lock in event.locks))
+        if granted:
+            busy.update(state for state in zip((ticket, *items, server), event.sets) if state[1] != UNCHANGED)
+            holdings[ticket] = event.now if event.action == CLAIM else TAKEN, items
+            if event.weighs_until != FREE:
+                if sum(until >= event.now for until in loads[server]) + 1 >= limit:
+                    busy[server] = event.now + pause
+                loads[server] = sorted([*loads[server], event.weighs_until])[-limit:]
+        if granted != event.assumed:
+            followed.update(event.locks, items)
+        if granted != event.decided:
+            yield event.seq

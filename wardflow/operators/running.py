@@ -99,14 +99,20 @@ class Top(Running):
 
 
 def with_running(
-    rows: DataFrame, slabs: Slabs, measures: Mapping[str, Running], scratch: Scratch | None = None
+    rows: DataFrame, slabs: Slabs, measures: Mapping[str, Running], cut_lineage_in: Scratch | None = None
 ) -> DataFrame:
-    """Add, or overwrite, a column per measure: its value over the group's rows before this one."""
-    if slabs.any_split:
-        return _across_slabs(rows, slabs, measures, scratch or Scratch(rows.sparkSession))
-    if not slabs.keys:
-        return _within(rows.withColumn(SLAB, slabs.number), [SLAB], slabs.order, measures).drop(SLAB)
-    return _within(rows, slabs.keys, slabs.order, measures)
+    """Add, or overwrite, a column per measure: its value over the group's rows before this one.
+
+    Only the rows of hot groups are saved, so ``rows`` is computed once for them and once for the
+    others. A caller that chains many calls avoids that with ``cut_lineage_in``, where both are saved.
+    """
+    if not slabs.count:
+        return _within(rows, slabs.keys, slabs.order, measures)
+    hot, cold = slabs.cut(rows), rows.where(~slabs.hot)
+    if cut_lineage_in:
+        return _across_slabs(hot.unionByName(cold.withColumn(SLAB, F.lit(0))), slabs, measures, cut_lineage_in)
+    hot = _across_slabs(hot, slabs, measures, Scratch(rows.sparkSession))
+    return hot.unionByName(_within(cold, slabs.keys, slabs.order, measures)) if slabs.keys else hot
 
 
 def with_row_number(
@@ -137,7 +143,7 @@ def _within(
 
 def _across_slabs(rows: DataFrame, slabs: Slabs, measures: Mapping[str, Running], scratch: Scratch) -> DataFrame:
     group = f"struct({', '.join(slabs.keys or ['0'])})"
-    placed = rows.withColumns({"_group": F.expr(group), SLAB: slabs.number})
+    placed = rows.withColumn("_group", F.expr(group))
     slab = ["_group", SLAB]
     closes_slab = f"{SLAB} > 0 AND lead({SLAB}) OVER ({_window(slab, slabs.order)}) IS NULL"
     own = ", ".join(f"{measure.as_piece()} AS {name}" for name, measure in measures.items())
@@ -149,7 +155,7 @@ def _across_slabs(rows: DataFrame, slabs: Slabs, measures: Mapping[str, Running]
         f"{measure.over_pieces(measure.combine(name, f'_closing.{name}'), earlier_slabs)} AS {name}"
         for name, measure in measures.items()
     )
-    # One row per slab of a hot group: bounded by MAX_SLABS, not by the data.
-    carry = local.where("_closing IS NOT NULL").selectExpr(*slab, f"struct({carried}) AS _carry")
+    # Saving this row per slab tells Spark that it is small enough to broadcast.
+    carry = scratch.save(local.where("_closing IS NOT NULL").selectExpr(*slab, f"struct({carried}) AS _carry"))
     whole = {name: measure.combine(f"_carry.{name}", name) for name, measure in measures.items()}
-    return with_expressions(local.join(F.broadcast(carry), slab, "left"), **whole).drop("_carry", "_closing", *slab)
+    return with_expressions(local.join(carry, slab, "left"), **whole).drop("_carry", "_closing", *slab)

@@ -1,10 +1,9 @@
-"""Cutting ordered groups that are too large for one task into consecutive slabs."""
+"""Cutting ordered groups that would overload one task into consecutive slabs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -14,79 +13,48 @@ from wardflow.session import rows_per_task
 
 SLAB = "_slab"
 
-# Slabs grow with the data so that there are never many more than this. It bounds the sample that
-# finds the cuts, and every table with one row per slab, whatever the size of the input.
-MAX_SLABS = 4096
-SAMPLES_PER_SLAB = 32
-# Slabs are hashed to tasks, so several small ones balance better than one that just fits.
-SLABS_PER_TASK = 4
-
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# A group's share of the rows makes it hot only from this size on.
+SMALLEST_HOT_GROUP = 1000
+# A group that is just hot has about this many rows in the sample.
+SAMPLED_ROWS = 200
 
 
 @dataclass(frozen=True)
 class Slabs:
     """How rows grouped by the columns ``keys`` and sorted by the expressions ``order`` are spread over tasks.
 
-    ``number`` is 0 for all rows of an ordinary group. In a hot group it is positive and rises with
-    the order. The cuts are literals, so a task that is run again sees the same slabs; they affect
-    only the balance of work, never a result.
+    A group is ``hot`` if it holds more than one core's share of the rows, or more than a task may hold;
+    without keys, the one group always is. The hot rows are cut into ``count`` slabs, at least one per
+    core. All this affects only the balance of work, never a result.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    number: Column
-    any_split: bool
+    hot: Column
+    count: int
 
     @classmethod
-    def plan(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        row_count: int | None = None,
-        slabs_per_task: int = SLABS_PER_TASK,
-    ) -> Slabs:
+    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Slabs:
         """Find the hot groups in a sample of ``rows``, which may be a cheap superset of the real input."""
-        group = F.expr(f"xxhash64({', '.join(keys or ['0'])})")
-        position = F.struct(group.alias("_group"), *map(F.expr, order))
-        positions = rows.select(position.alias("position"))
+        spark = rows.sparkSession
+        cores, task_rows = spark.sparkContext.defaultParallelism, rows_per_task(spark)
         row_count = rows.count() if row_count is None else row_count
-        task_rows = rows_per_task(rows.sparkSession)
-        slab_rows = ceil(max(task_rows / slabs_per_task, row_count / MAX_SLABS))
-        cuts = _sample_cuts(positions, slab_rows, slabs_per_task) if row_count > task_rows else {}
-        if keys and not cuts:
-            return cls(tuple(keys), tuple(order), F.lit(0), any_split=False)
-
-        all_cuts = [cut for own in cuts.values() for cut in own]
-        cut_type = f"array<{positions.schema[0].dataType.simpleString()}>"
-        literal = F.from_json(F.lit(f"[{','.join(all_cuts)}]"), cut_type, _EXACT_TIMES)
-        number = F.when(group.isin(list(cuts)), 1 + _cuts_passed(position, literal, len(all_cuts)))
-        return cls(tuple(keys), tuple(order), number.otherwise(0), any_split=bool(cuts))
-
-
-def _sample_cuts(positions: DataFrame, slab_rows: int, slabs_per_task: int) -> dict[int, list[str]]:
-    """Per hot group, the positions (as JSON, ascending) at which a new slab starts.
-
-    The sample has about ``SAMPLES_PER_SLAB * MAX_SLABS`` rows at most, so it is safe to collect.
-    """
-    per_slab = min(SAMPLES_PER_SLAB, slab_rows)
-    sample = positions.sample(fraction=per_slab / slab_rows, seed=1).repartition(1).sortWithinPartitions("position")
-    drawn = sample.select("position._group", F.to_json("position", _EXACT_TIMES)).collect()
-    cuts = {}
-    for group, members in groupby(drawn, key=lambda row: row[0]):
-        own = [position for _, position in members]
-        slabs = ceil(len(own) / per_slab)
-        if slabs > slabs_per_task:
-            cuts[group] = [own[len(own) * index // slabs] for index in range(1, slabs)]
-    return cuts
-
-
-def _cuts_passed(position: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted cuts lie at or before the position, by binary search."""
-    strides = [2**power for power in range(cut_count.bit_length(), -1, -1)]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+        if not keys:
+            return cls((), tuple(order), F.lit(True), max(cores, ceil(row_count / task_rows)))
+
+        limit = min(task_rows, max(row_count / cores, SMALLEST_HOT_GROUP))
+        group, share = F.xxhash64(*keys), min(1.0, SAMPLED_ROWS / limit)
+        sizes = rows.select(group.alias("group")).sample(fraction=share, seed=1).groupBy("group").count()
+        # Any group after this many is under a quarter of an average shuffle partition, and needs no cutting.
+        most = 4 * max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        hot = dict(sizes.where(F.col("count") > share * limit).orderBy(F.desc("count")).limit(most).collect())
+        count = max(cores, ceil(sum(hot.values()) / share / task_rows)) if hot else 0
+        return cls(tuple(keys), tuple(order), group.isin(list(hot)), count)
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """The hot rows with their slab, a positive number that rises with the order within each group.
+
+        Each query draws its own cuts, so save the result before using it twice.
+        """
+        ranged = rows.where(self.hot).repartitionByRange(self.count, *self.keys, *map(F.expr, self.order))
+        return ranged.withColumn(SLAB, F.spark_partition_id() + 1)

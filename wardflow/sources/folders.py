@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardflow.session import runs_locally
 
@@ -64,6 +65,10 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"{target} was written by another job in the meantime")
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. Only for folders that this very run has made."""
+        self._files.delete(self._path, True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``."""
@@ -117,9 +122,13 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         return write_and_reopen(self._spark, rows, f"{self.folder}/{uuid.uuid4().hex}")
 
+    def read_all(self, schema: StructType) -> DataFrame:
+        """The rows of all tables saved here so far, as one."""
+        return self._spark.read.schema(schema).parquet(self.folder, recursiveFileLookup=True)
+
     def discard(self) -> None:
         """Remove the tables saved here. DataFrames that read them become unusable."""
-        self._location._files.delete(self._location._path, True)
+        self._location.remove()
         self._location._files.cancelDeleteOnExit(self._location._path)
 
 
