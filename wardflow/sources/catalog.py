@@ -3,30 +3,71 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.model.database import Database
-from wardflow.sources.files import read_tables
+from wardflow.model.schema import LANDING_LINE, REQUEST_LOG, TABLES
+from wardflow.operators.keyed import first_per_key
+from wardflow.sources.dumps import PLACE
+from wardflow.sources.files import empty_table, read_tables
 from wardflow.sources.folders import Location, new_folder
 from wardflow.sources.snapshots import Draft, Snapshot
 
+OUTCOMES = "request_outcome"
+
 _SOURCE = "source"
+_SITE = "/site="
 
 
 def open_database(spark: SparkSession, folder: str) -> Database:
     """The tables in ``folder`` as they stand now; later versions don't show through.
 
     A job's output holds the tables it changed and remembers its source for all the others, so any
-    report or further job can run on it.
+    report or further job can run on it. Its ``request_log`` has only the requests that are still
+    undecided. An output with the tables of several sites must be opened through ``site_source``.
     """
+    root, _, site = folder.rpartition(_SITE)
+    if root and "/" not in site and (sites := Snapshot.open(spark, root)).version:
+        return Database(lambda name: _site_table(sites, unquote(site), name))
     return database_of(Snapshot.open(spark, folder))
 
 
+def site_source(folder: str, site: str) -> str:
+    """The source that stands for one site of an output with restored backups."""
+    return f"{folder.rstrip('/')}{_SITE}{quote(site, safe='')}"
+
+
 def database_of(snapshot: Snapshot) -> Database:
+    snapshot = snapshot.frozen()
     source = snapshot.marks.get(_SOURCE)
-    spark = snapshot.spark
-    return snapshot.over(open_database(spark, source) if source else read_tables(spark, snapshot.root))
+    inherited = open_database(snapshot.spark, source) if source else _own_files(snapshot)
+
+    def open_table(name: str) -> DataFrame:
+        rows = snapshot.read(name) if name in snapshot else inherited[name]
+        if name != LANDING_LINE.name and "site" in rows.columns:
+            raise ValueError(f"ids recur between the sites in {snapshot.root}; choose one as {snapshot.root}{_SITE}NAME")
+        return undecided(rows, snapshot) if name == REQUEST_LOG.name else rows
+
+    return Database(open_table)
+
+
+def undecided(requests: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The requests that have no outcome in the snapshot. One that arrives late is still among them."""
+    if OUTCOMES not in snapshot:
+        return requests
+    earliest = requests.select(F.min("seq")).scalar()
+    decided = snapshot.read(OUTCOMES).select("seq").where(F.col("seq") >= earliest)
+    return requests.join(decided, "seq", "left_anti")
+
+
+def lineage(snapshot: Snapshot) -> Iterator[Snapshot]:
+    """The snapshot, and then everything that it is built on."""
+    yield snapshot
+    while source := snapshot.marks.get(_SOURCE):
+        yield (snapshot := Snapshot.open(snapshot.spark, source))
 
 
 def open_draft(spark: SparkSession, source: str, output: str | None = None) -> Draft:
@@ -38,12 +79,25 @@ def open_draft(spark: SparkSession, source: str, output: str | None = None) -> D
     draft = Draft.open(spark, output or new_folder(spark, "output"))
     origin, target = str(Location(spark, source)), str(Location(spark, draft.root))
     if draft.version == 0 and origin != target:
-        if target in _ancestors(spark, origin):
+        if any(target in (base.root, base.root.rpartition(_SITE)[0]) for base in lineage(Snapshot.open(spark, origin))):
             raise ValueError(f"{source} is built on {output}, so it can't be published there")
         draft.marks[_SOURCE] = origin
     return draft
 
 
-def _ancestors(spark: SparkSession, folder: str) -> Iterator[str]:
-    while folder := Snapshot.open(spark, folder).marks.get(_SOURCE):
-        yield folder
+def _own_files(snapshot: Snapshot) -> Database:
+    """The plain table files in the root. An imported database has no requests until a log is put there."""
+    files = read_tables(snapshot.spark, snapshot.root)
+    has_no_log = snapshot.version and not Location(snapshot.spark, f"{snapshot.root}/{REQUEST_LOG.name}.*").last_match()
+    return files.replace(request_log=empty_table(snapshot.spark, REQUEST_LOG)) if has_no_log else files
+
+
+def _site_table(sites: Snapshot, site: str, name: str) -> DataFrame:
+    """A site's own rows, the first of each key. It has none of the network's, whose ids mean something else."""
+    table = TABLES[name]
+    if name not in sites or "site" not in (rows := sites.read(name)).columns:
+        return empty_table(sites.spark, table)
+    rows = rows.where(F.col("site") == site)
+    if set(PLACE) <= set(rows.columns):
+        rows = first_per_key(rows, [table.key], PLACE)
+    return rows.select(*table.columns)

@@ -1,8 +1,13 @@
-"""Tables as Parquet, ORC, JSON or CSV files, always under their declared schemas."""
+"""Tables as Parquet, ORC, JSON or CSV files, always under their declared schemas.
+
+``csv`` is standard quoted CSV, in which an empty field is null and ``""`` the empty string. As a quoted
+value may hold line breaks, each file is read by one task. ``escaped_csv`` percent-escapes those
+instead, so that a large file can be split; only this library reads it back.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.model.database import Database
@@ -23,11 +28,18 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-TABLE_FORMATS = ("parquet", "orc", "json", "csv")
-FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "text": {}, "json": JSON_OPTIONS, "csv": _CSV_OPTIONS}
+TABLE_FORMATS = ("parquet", "orc", "json", "csv", "escaped_csv")
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "orc": {},
+    "text": {},
+    "json": JSON_OPTIONS,
+    "csv": {**_CSV_OPTIONS, "multiLine": "true"},
+    "escaped_csv": _CSV_OPTIONS,
+}
+# The parser puts this in place of an unquoted empty field. Unless it differs from "", both would be null.
+_CSV_NULL = {"nullValue": "\uffff\ufffenull"}
 
-# CSV text is percent-escaped where CSV itself falls short. With no line break inside a record, a
-# large file can be read by many tasks; and the CSV parser would drop NUL characters.
 _CSV_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\0": "%00"}
 # An empty field is null, so the empty string needs a spelling of its own.
 _CSV_EMPTY_STRING = "%"
@@ -39,16 +51,21 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
 
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write rows to a new folder so that ``read_table`` returns exactly the same values."""
-    if file_format == "csv":
+    if file_format == "escaped_csv":
         rows = rows.withColumns({name: _escaped(name) for name in _text_columns(rows)})
-    rows.write.format(file_format).options(**_options(file_format)).save(path)
+    rows.write.format(file_format.removeprefix("escaped_")).options(**_options(file_format)).save(path)
 
 
 def read_table(spark: SparkSession, path: str, table: Table, file_format: str = "parquet") -> DataFrame:
     """Scan one table. An unreadable record fails the job that reaches it."""
-    options = {**_options(file_format), "mode": "FAILFAST"}
-    rows = spark.read.format(file_format).schema(table.ddl).options(**options).load(path)
-    if file_format == "csv":
+    return read_files(spark.read.schema(table.ddl), [path], file_format)
+
+
+def read_files(reader: DataFrameReader, paths: list[str], file_format: str) -> DataFrame:
+    """Scan files that ``write_table`` wrote, with a reader that knows their schema."""
+    options = {**_options(file_format), **(_CSV_NULL if file_format == "csv" else {}), "mode": "FAILFAST"}
+    rows = reader.options(**options).load(paths, file_format.removeprefix("escaped_"))
+    if file_format == "escaped_csv":
         rows = rows.withColumns({name: _unescaped(name) for name in _text_columns(rows)})
     return rows
 
@@ -76,9 +93,9 @@ def json_record(*columns: str | Column) -> Column:
 
 
 def _options(file_format: str) -> dict[str, str]:
-    if file_format not in FORMAT_OPTIONS:
-        raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FORMAT_OPTIONS)}")
-    return FORMAT_OPTIONS[file_format]
+    if file_format not in _FORMAT_OPTIONS:
+        raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(_FORMAT_OPTIONS)}")
+    return _FORMAT_OPTIONS[file_format]
 
 
 def _text_columns(rows: DataFrame) -> list[str]:

@@ -36,13 +36,8 @@ def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_lines(db: Database, *feeds: str) -> DataFrame:
-    """The lines of these feeds, ready to be parsed.
-
-    Parsing costs far more than reading, so lines from only a few files are dealt out to all cores.
-    """
-    lines = db.landing_line.where(F.col("feed").isin(*feeds))
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores, "file_name", "line_no") if len(lines.inputFiles()) < cores else lines
+    """The lines of these feeds. They are parsed where they are read, in splits of Spark's configured size."""
+    return db.landing_line.where(F.col("feed").isin(*feeds))
 
 
 def load_by_file(draft: Draft, lines: DataFrame, rows: DataFrame, tables: Mapping[str, list[str]]) -> None:

@@ -15,30 +15,34 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.model.database import DELETED, Database, overlay, with_changes
+from wardflow.model.database import DELETED, with_changes
+from wardflow.operators.keyed import first_per_key, stack
 from wardflow.session import concurrently
-from wardflow.sources.files import FORMAT_OPTIONS, write_table
+from wardflow.sources.files import read_files, write_table
 from wardflow.sources.folders import Location, write_and_reopen
 
 # A table is written anew once its accumulated changes take this share of its size.
 REWRITE_SHARE = 0.2
 # A table that grows by a folder per run has the smaller half of them merged when it reaches this many.
 MAX_FOLDERS = 32
+# The few rows of a table that most jobs ask for. In files of their own, they are found without reading the rest.
+KEPT_APART = {"admission": "status <=> 'Active'"}
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows lie below the root. ``changes`` holds rows that override the others."""
+    """Where a table's rows lie below the root. Each folder of ``changes`` overrides all before it."""
 
     schema: dict[str, Any]
     folders: list[str]
-    changes: str | None = None
+    changes: list[str] = field(default_factory=list)
     file_format: str = "parquet"
 
 
@@ -79,27 +83,40 @@ class Snapshot:
         """A table's rows, under the schema it was last written with unless another is given."""
         files = self.tables[name]
         schema = schema or StructType.fromJson(files.schema)
-        reader = self.spark.read.schema(schema).options(**FORMAT_OPTIONS[files.file_format])
-        rows = reader.option("recursiveFileLookup", "true").load(self.paths(name), files.file_format)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        rows = read_files(reader, self.paths(name), files.file_format)
         return with_changes(rows, self._read_changes(files)) if files.changes else rows
 
-    def over(self, db: Database) -> Database:
-        """``db``, with the tables that this snapshot holds now in place of its own."""
-        frozen = Snapshot(self.spark, self.root, self.version, self.tables, self.marks)
-        return Database(lambda name: frozen.read(name) if name in frozen else db[name])
+    def frozen(self) -> Snapshot:
+        """The tables as they are now, whatever is written later."""
+        return Snapshot(self.spark, self.root, self.version, self.tables, self.marks)
+
+    def folders(self) -> set[str]:
+        """All folders below the root that this version needs."""
+        return {folder for files in self.tables.values() for folder in (*files.folders, *files.changes)}
 
     def _read_changes(self, files: TableFiles) -> DataFrame:
         schema = StructType.fromJson(files.schema).add(DELETED, "boolean")
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{files.changes}")
+        layers = [self.spark.read.schema(schema).parquet(f"{self.root}/{folder}") for folder in files.changes]
+        aged = stack(layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(reversed(layers)))
+        return first_per_key(aged, schema.names[:1], ["_age"]).drop("_age") if layers[1:] else layers[0]
 
 
 class Draft(Snapshot):
     """The next version in the making. It reads its own writes; others see them after ``publish``."""
 
+    def __init__(self, *version: Any) -> None:
+        super().__init__(*version)
+        self.made: list[str] = []
+
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Write a whole table."""
         folder = self._new_folder(name)
-        write_table(rows, f"{self.root}/{folder}", file_format)
+        if name in KEPT_APART and file_format == "parquet":
+            apart = rows.withColumn("apart", F.expr(KEPT_APART[name])).sortWithinPartitions("apart", rows.columns[0])
+            apart.write.parquet(f"{self.root}/{folder}", partitionBy="apart")
+        else:
+            write_table(rows, f"{self.root}/{folder}", file_format)
         self.tables[name] = TableFiles(rows.schema.jsonValue(), [folder], file_format=file_format)
 
     def replace_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
@@ -125,8 +142,8 @@ class Draft(Snapshot):
     def merge(self, name: str, changes: DataFrame, initial: DataFrame | None = None) -> None:
         """Record changes to a table. If it isn't stored here yet, it starts from ``initial``, or empty.
 
-        A table is written whole the first time. After that a run writes only the changed rows, so
-        that a small batch doesn't rewrite a large table.
+        A table is written whole the first time. After that a run writes only its own changes, so
+        that a small batch rewrites neither a large table nor the changes before it.
         """
         files = self.tables.get(name)
         if files:
@@ -137,11 +154,9 @@ class Draft(Snapshot):
         if files is None or self._needs_rewrite(files):
             self.replace(name, with_changes(current, changes))
             return
-        if files.changes:
-            changes = overlay(self._read_changes(files), changes)
-        folder = self._new_folder(name)
-        write_table(changes, f"{self.root}/{folder}")
-        self.tables[name] = replace(files, changes=folder)
+        if len(files.changes) >= MAX_FOLDERS:
+            files = replace(files, changes=[self._write(name, self._read_changes(files))])
+        self.tables[name] = replace(files, changes=[*files.changes, self._write(name, changes)])
 
     def publish(self, **marks: Any) -> Snapshot:
         """Make everything written so far visible at once."""
@@ -156,7 +171,14 @@ class Draft(Snapshot):
         return published
 
     def _new_folder(self, name: str) -> str:
-        return f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        self.made.append(folder)
+        return folder
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = self._new_folder(name)
+        write_table(rows, f"{self.root}/{folder}")
+        return folder
 
     def _add_folder(self, name: str, schema: StructType, folder: str | None) -> None:
         earlier = self.tables.get(name, TableFiles({}, []))
@@ -166,14 +188,13 @@ class Draft(Snapshot):
 
     def _merge_smallest(self, name: str) -> list[str]:
         by_size = sorted(self.tables[name].folders, key=self._size)
-        small, large, merged = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :], self._new_folder(name)
+        small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
         paths = (f"{self.root}/{folder}" for folder in small)
         rows = self.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
-        write_table(rows, f"{self.root}/{merged}")
-        return [*large, merged]
+        return [*large, self._write(name, rows)]
 
     def _needs_rewrite(self, files: TableFiles) -> bool:
-        return bool(files.changes) and self._size(files.changes) > REWRITE_SHARE * sum(map(self._size, files.folders))
+        return sum(map(self._size, files.changes)) > REWRITE_SHARE * sum(map(self._size, files.folders))
 
     def _size(self, folder: str) -> int:
         return Location(self.spark, f"{self.root}/{folder}").size()

@@ -27,6 +27,7 @@ from wardflow.sources.snapshots import Draft
 from wardflow.streaming.target import Target
 
 EVENTS = "fatigue_event"
+EXPECTED_EVENTS = "expected_fatigue_event"
 _RECENT = "recent_critical_admission"
 _OPEN_RESTS = "open_rest"
 
@@ -52,7 +53,30 @@ def close_fatigue(spark: SparkSession, target: Target, rule: FatigueRule = STAND
         draft.publish()
 
 
+def expect_fatigue(spark: SparkSession, target: Target, rule: FatigueRule = STANDARD.fatigue) -> DataFrame:
+    """All events so far, and those that follow if no further admission comes. The stream can still go on.
+
+    The latter are published as ``expected_fatigue_event``, in place of the earlier expectation.
+    """
+    draft = target.draft(spark)
+    draft.replace(EXPECTED_EVENTS, _step(draft, draft.read(_RECENT), datetime.max, rule)[0])
+    published = draft.publish()
+    return stack([published.read(EVENTS), published.read(EXPECTED_EVENTS)])
+
+
 def _advance(draft: Draft, known: DataFrame, frontier: datetime, rule: FatigueRule) -> None:
+    events, open_rests, recent = _step(draft, known, frontier, rule)
+    draft.tables.pop(EXPECTED_EVENTS, None)
+    run_all(
+        draft.spark,
+        lambda: draft.append(EVENTS, events),
+        lambda: draft.replace(_OPEN_RESTS, open_rests),
+        lambda: draft.replace(_RECENT, recent),
+    )
+
+
+def _step(draft: Draft, known: DataFrame, frontier: datetime, rule: FatigueRule) -> tuple[DataFrame, ...]:
+    """The events up to the frontier, the rests that are open then, and the admissions that still count."""
     now, rest = local_time(frontier), interval(rule.rest)
     counted = checkpointed(with_critical_count(known, rule))
     triggers = counted.where(f"NOT decided AND admission_date < {now} AND critical_count >= {rule.limit}").select(
@@ -71,12 +95,7 @@ def _advance(draft: Draft, known: DataFrame, frontier: datetime, rule: FatigueRu
     recent = counted.where(f"admission_date + {interval(rule.window)} >= {now}").withColumn(
         "decided", F.expr(f"decided OR admission_date < {now}")
     )
-    run_all(
-        draft.spark,
-        lambda: draft.append(EVENTS, events),
-        lambda: draft.replace(_OPEN_RESTS, rests.where(f"NOT {is_over}")),
-        lambda: draft.replace(_RECENT, recent.select(*known.columns)),
-    )
+    return events, rests.where(f"NOT {is_over}"), recent.select(*known.columns)
 
 
 def _uninterrupted(triggers: DataFrame, rest: str) -> DataFrame:
