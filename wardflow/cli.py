@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from wardflow.plans import audits, history, loading, reports, requests, staffing, streams, upkeep
+from wardflow.plans import audits, history, loading, reports, requests, sites, staffing, streams, upkeep
 from wardflow.session import build_session
 from wardflow.sources.files import TABLE_FORMATS, write_table
 
@@ -41,7 +41,7 @@ def jobs() -> dict[str, Job]:
     """All functions of ``wardflow.plans`` that take a session and a source."""
     return {
         name: function
-        for module in (reports, requests, staffing, upkeep, loading, audits, history, streams)
+        for module in (reports, requests, staffing, upkeep, loading, sites, audits, history, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -56,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("source", help="a folder of tables, or the output of an earlier job")
+        command.add_argument("source", help="a folder of tables, an earlier job's output, or OUTPUT/site=NAME")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.annotation in _OPTIONS:
                 flag = f"--{parameter.name.replace('_', '-')}"

@@ -29,5 +29,5 @@ def declared_position(column: str, values: Sequence[str]) -> Column:
 
 
 def displayed_text(columns: Sequence[str]) -> Column:
-    """A row as a search sees it: its non-null values in lower case, joined by spaces."""
-    return F.lower(F.concat_ws(" ", *(F.col(column).cast("string") for column in columns)))
+    """A row as a search sees it: its non-null values, joined by spaces."""
+    return F.concat_ws(" ", *(F.col(column).cast("string") for column in columns))

@@ -7,7 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.analytics import estimates, forecasts, stays
+from wardflow.analytics import estimates, forecasts, readiness, stays
+from wardflow.changes.replay import ReplayAll
+from wardflow.model.policy import STANDARD, Policy
+from wardflow.operators.keyed import distinct_keys
+from wardflow.sources.folders import saved
 from wardflow.sources.catalog import open_database, open_draft
 from wardflow.sources.snapshots import Draft
 
@@ -19,6 +23,17 @@ def daily_occupancy(spark: SparkSession, source: str) -> DataFrame:
     return stays.daily_occupancy(open_database(spark, source))
 
 
+def readiness_history(
+    spark: SparkSession, source: str, output: str | None = None, policy: Policy = STANDARD
+) -> DataFrame:
+    """Each hospital's readiness at the end of every day of the request log. A rerun replaces those days' rows."""
+    db, draft = open_database(spark, source), open_draft(spark, source, output)
+    days = saved(readiness.readiness_history(db, saved(ReplayAll(policy).decide(db).where("accepted"))))
+    earlier = draft.read("readiness_history") if "readiness_history" in draft else days.limit(0)
+    draft.replace("readiness_history", earlier.join(distinct_keys(days, "day"), "day", "left_anti").unionByName(days))
+    return draft.publish().read("readiness_history")
+
+
 def length_of_stay(spark: SparkSession, source: str) -> DataFrame:
     """How long finished stays lasted, by hospital and urgency."""
     return stays.length_of_stay(open_database(spark, source))

@@ -48,7 +48,8 @@ def _broken_rule(field: Field, cell: str) -> str:
                     WHEN NOT ({field.check or "true"}) THEN 'check' END"""
 
 
-def _violations(name: str, table: Table) -> str:
+def table_violations(name: str, table: Table, source: str = "current") -> str:
+    """Per tuple of the table and column, the rule that it breaks, or null."""
     cells = {field: f"cells[{place}]" for place, field in enumerate(table.fields, 1)}
     values = ", ".join(f"{typed(cell, field.type)} AS {field.name}" for field, cell in cells.items())
     rules = ", ".join(_broken_rule(field, cell) for field, cell in cells.items())
@@ -56,7 +57,7 @@ def _violations(name: str, table: Table) -> str:
     SELECT file_name, line_no, tuple_no, table_name,
            unnest(if(len(cells) = {len(cells)}, {table.columns}, ['*'])) AS column_name,
            unnest(if(len(cells) = {len(cells)}, [{rules}], ['arity'])) AS rule
-    FROM (SELECT *, {values} FROM current WHERE table_name = '{name}')"""
+    FROM (SELECT *, {values} FROM {source} WHERE table_name = '{name}')"""
 
 
 BOTH_BACKUPS = tuples("'dump_old', 'dump_new'")
@@ -64,7 +65,7 @@ BOTH_BACKUPS = tuples("'dump_old', 'dump_new'")
 VIOLATIONS = f"""
 WITH current AS MATERIALIZED {tuples("'dump_new'")},
 violations AS (
-    FROM ({" UNION ALL ".join(_violations(name, table) for name, table in CURRENT_BACKUP.items())})
+    FROM ({" UNION ALL ".join(table_violations(name, table) for name, table in CURRENT_BACKUP.items())})
     WHERE rule IS NOT NULL
 )
 """
@@ -118,3 +119,20 @@ def _profile(table: Table) -> str:
 TRANSFER_DATABASE = " UNION ALL ".join(map(_profile, STORED_TABLES))
 
 LOAD_TABLE_FILES = f"SELECT unnest(['csv', 'json', 'parquet']) AS format, * FROM ({TRANSFER_DATABASE})"
+
+_AMOUNTS = {
+    "string": "length({})",
+    "date": "{} - DATE '1970-01-01'",
+    "timestamp": "floor(epoch({}))",
+    "timestamp_ntz": "floor(epoch({}))",
+}
+
+IMPORT_DATABASE = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count,
+           count(*) - count({field.name}) AS null_count, count(DISTINCT {field.name}) AS distinct_count,
+           coalesce(sum(({_AMOUNTS.get(field.type, "{}").format(field.name)})::HUGEINT), 0)::DECIMAL(38, 0) AS total
+    FROM {table.name}"""
+    for table in STORED_TABLES
+    for field in table.fields
+)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from wardflow.model.database import Database
 from wardflow.model.schema import BED_STATUSES
 from wardflow.operators.keyed import lookup, stack
-from wardflow.reports import access, admissions, beds, dashboards, doctors, patients, stock
+from wardflow.reports import access, admissions, beds, dashboards, doctors, patients, search, stock
 from wardflow.sources.catalog import open_database, open_draft
 from wardflow.sources.folders import checkpointed
 
-# What the search job looks for unless told otherwise.
+# What the search jobs look for unless told otherwise.
 SEARCH_TERMS = ("VOR", "o'", "é", "female critical", "%", "")
+LIST_SEARCH_TERMS = ("VOR", "o'", "é", "surgery busy", "%", "")
 
 MANAGEMENT_REPORTS = (
     dashboards.dashboard,
@@ -126,7 +127,12 @@ def patient_history(spark: SparkSession, source: str, patient_ids: Sequence[int]
 
 def search_patients(spark: SparkSession, source: str, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
     """The patients whose displayed values contain each term, in any case."""
-    return patients.search_rows(open_database(spark, source).patient, terms).select("term", "patient_id", "name")
+    return search.search_rows(open_database(spark, source).patient, terms).select("term", "patient_id", "name")
+
+
+def search_lists(spark: SparkSession, source: str, terms: Sequence[str] = LIST_SEARCH_TERMS) -> DataFrame:
+    """The admissions, doctors, stock rows and assignments whose displayed values contain each term, in any case."""
+    return search.search_lists(open_database(spark, source), terms)
 
 
 def viewer_scope(spark: SparkSession, source: str) -> DataFrame:

@@ -202,6 +202,24 @@ SELECT inventory_id, resource_name, quantity, threshold_level, name AS hospital_
 FROM {_STOCK}
 """
 
+SEARCH_LISTS = f"""
+WITH shown(list_name, row_key, row_text) AS (
+    SELECT 'admission_details', admission_id, concat_ws(' ', patient_name, emergency_level, bed_id, status)
+    FROM ({ADMISSION_DETAILS})
+    UNION ALL
+    SELECT 'doctor_workload', doctor_id, concat_ws(' ', name, specialization, availability_status) FROM doctor
+    UNION ALL
+    SELECT 'inventory_status', inventory_id, concat_ws(' ', resource_name, quantity, threshold_level) FROM {_STOCK}
+    UNION ALL
+    SELECT 'doctor_patient_report', admission_id,
+           concat_ws(' ', doctor_name, specialization, patient_name, age, patient_id, emergency_level)
+    FROM ({DOCTOR_PATIENT_REPORT})
+)
+SELECT list_name, term, row_key, row_text
+FROM shown JOIN (VALUES ('VOR'), ('o'''), ('é'), ('surgery busy'), ('%'), ('')) terms(term)
+    ON contains(lower(row_text), lower(term))
+"""
+
 RESOURCE_SHORTAGE = f"""
 SELECT inventory_id, name AS hospital_name, location, resource_name, quantity, threshold_level,
        threshold_level::BIGINT - quantity AS shortage_amount, {percent("quantity", "threshold_level")} AS stock_pct

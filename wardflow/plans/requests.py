@@ -1,7 +1,8 @@
 """Jobs that apply logged requests to the stored tables.
 
 Each publishes the changed tables together with ``request_outcome`` and ``refused_request``. Run
-again on the same output, a job applies only the requests that have no outcome yet.
+again on the same output, or with that output as its source, a job applies only the requests that
+have no outcome yet.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ from wardflow.changes import stock
 from wardflow.changes.beds import AddBeds, RemoveBeds, SetBedStatus
 from wardflow.changes.census import end_of_rest
 from wardflow.changes.doctors import SetDoctorStatus
-from wardflow.changes.handler import OUTCOMES, Handler, record, undecided
+from wardflow.changes.handler import Handler, record
 from wardflow.changes.mixed import AdmitPatients, BedLifecycle, PatientFlow
 from wardflow.changes.patients import DischargePatients, PurgeRecords, RegisterPatients
-from wardflow.changes.replay import ReplayAll
+from wardflow.changes.replay import ReplayAll, with_results
 from wardflow.model.database import upserts
 from wardflow.model.policy import STANDARD, Policy
-from wardflow.sources.catalog import database_of, open_database, open_draft
+from wardflow.sources.catalog import OUTCOMES, database_of, open_database, open_draft, undecided
 from wardflow.sources.snapshots import Snapshot
 
 
@@ -129,7 +130,7 @@ def apply_stock_movements(spark: SparkSession, source: str, output: str | None =
 
 def low_stock_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Apply the stock movements and return the numbered notifications that they raised."""
-    _, published = run_handler(stock.MoveStock(), spark, source, output)
+    _, published = run_handler(stock.LenientStock(), spark, source, output)
     return published.read(stock.ALERT_LOG).select(
         "seq", "notification_id", "inventory_id", "quantity", "message", "type", "is_read", "created_at"
     )
@@ -138,7 +139,7 @@ def low_stock_alerts(spark: SparkSession, source: str, output: str | None = None
 def closing_stock(spark: SparkSession, source: str) -> DataFrame:
     """Reconcile each item's opening stock, movements and closing stock. Nothing is published."""
     db = open_database(spark, source)
-    return stock.closing_stock(db, stock.MoveStock().decide(db))
+    return stock.closing_stock(db, stock.LenientStock().decide(db))
 
 
 def register_inventory(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -160,6 +161,9 @@ def dismiss_alerts(spark: SparkSession, source: str, output: str | None = None)
 def replay_all_requests(
     spark: SparkSession, source: str, output: str | None = None, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Bring the whole database forward by all twelve kinds of request, as one restartable run."""
-    outcomes, _ = run_handler(ReplayAll(policy), spark, source, output)
-    return outcomes.select("seq", "kind", "accepted", "reason")
+    """Bring the whole database forward by all twelve kinds of request, as one restartable run.
+
+    ``new_quantity`` is the stock that a movement left, and ``new_id`` the key of a new stock row or alert.
+    """
+    outcomes, published = run_handler(ReplayAll(policy), spark, source, output)
+    return with_results(outcomes, published.read(stock.ALERT_LOG))

@@ -155,8 +155,9 @@ WITH RECURSIVE steps AS (
 SELECT bed_id, image.* FROM (FROM states QUALIFY n = max(n) OVER (PARTITION BY bed_id)) WHERE image IS NOT NULL
 """
 
-_MOVEMENTS = f"""
-WITH RECURSIVE screened AS (
+# Follows a table ``guarded`` of the items that may not fall to a level.
+_GUARDED_MOVEMENTS = f"""
+screened AS (
     SELECT seq, ts, inventory_id, action, amount, if(action = 'use', -amount::BIGINT, amount) AS change,
            CASE WHEN inventory_id IS NULL OR action IS NULL OR amount IS NULL THEN 'malformed'
                 WHEN action = 'use' AND lower(coalesce(role, 'admin')) <> 'doctor'
@@ -165,17 +166,20 @@ WITH RECURSIVE screened AS (
                 WHEN action NOT IN ('use', 'add') THEN 'invalid_action' END AS fault
     FROM {requests("move_stock")}
 ), numbered AS MATERIALIZED (
-    SELECT inventory_id, seq, change, row_number() OVER (PARTITION BY inventory_id ORDER BY seq) AS n
-    FROM screened WHERE fault IS NULL
+    SELECT inventory_id, seq, change, row_number() OVER (PARTITION BY inventory_id ORDER BY seq) AS n, guarded_level
+    FROM screened LEFT JOIN guarded USING (inventory_id) WHERE fault IS NULL
 ), levels(inventory_id, n, seq, before, after) AS (
     SELECT inventory_id, 0::BIGINT, NULL::BIGINT, NULL::BIGINT, quantity::BIGINT FROM inventory
     UNION ALL
-    SELECT r.inventory_id, r.n, r.seq, after, if(after + change BETWEEN 0 AND 2147483647, after + change, after)
+    SELECT r.inventory_id, r.n, r.seq, after,
+           CASE WHEN after > guarded_level AND after + change <= guarded_level THEN after
+                WHEN after + change BETWEEN 0 AND 2147483647 THEN after + change ELSE after END
     FROM levels l JOIN numbered r ON r.inventory_id = l.inventory_id AND r.n = l.n + 1
 ), movements AS (
     SELECT r.*, threshold_level, resource_id,
            coalesce(fault, CASE WHEN action = 'use' AND amount > before THEN 'insufficient_stock'
-                                WHEN before + change NOT BETWEEN 0 AND 2147483647 THEN 'constraint' END) AS reason,
+                                WHEN before + change NOT BETWEEN 0 AND 2147483647 OR before + change <> after
+                                    THEN 'constraint' END) AS reason,
            reason IS NULL AS accepted,
            if(accepted, before, NULL)::INT AS old_quantity,
            if(accepted, after, NULL)::INT AS new_quantity,
@@ -188,7 +192,14 @@ WITH RECURSIVE screened AS (
 )
 """
 
-APPLY_STOCK_MOVEMENTS = f"""{_MOVEMENTS}
+_MOVEMENTS = f"""
+WITH RECURSIVE guarded AS (SELECT inventory_id, threshold_level AS guarded_level FROM inventory WHERE false),
+{_GUARDED_MOVEMENTS}"""
+
+APPLY_STOCK_MOVEMENTS = f"""
+WITH RECURSIVE guarded AS (
+    SELECT inventory_id, threshold_level AS guarded_level FROM inventory ANTI JOIN medical_resource USING (resource_id)
+), {_GUARDED_MOVEMENTS}
 SELECT seq, inventory_id, accepted, reason, old_quantity, new_quantity, alerted FROM movements
 """
 

@@ -16,6 +16,8 @@ from wardflow.model.database import Database, upserts
 from wardflow.model.policy import STANDARD, Policy
 from wardflow.model.schema import TABLES
 from wardflow.operators.keyed import stack
+from wardflow.reports.patients import waiting_patients
+from wardflow.session import concurrently
 from wardflow.sources.catalog import database_of, open_database, open_draft
 from wardflow.sources.snapshots import Draft
 
@@ -56,6 +58,28 @@ def rebuild_census(spark: SparkSession, source: str, output: str | None = None,
     return placements
 
 
+def admit_waiting_patients(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: datetime = datetime(2025, 7, 1),
+    policy: Policy = STANDARD,
+) -> DataFrame:
+    """Admit the waiting patients for whom there is room, most urgent first. Returns where each of them now is."""
+    waiting = waiting_patients(open_database(spark, source)).select("patient_id", "emergency_level")
+    draft = open_draft(spark, source, output)
+    before = database_of(draft)
+    changes = upkeep.admit_waiting_patients(before, as_of, policy)
+    concurrently(spark, lambda name: draft.merge(name, changes[name], initial=before[name]), changes)
+    after = database_of(draft.publish())
+
+    doctors = after.doctor.selectExpr("doctor_id", "availability_status AS doctor_status")
+    beds = after.bed.selectExpr("bed_id", "status AS bed_status")
+    stays = after.active_admissions.join(doctors, "doctor_id").join(beds, "bed_id")
+    details = ("admission_id", "admission_date", "doctor_id", "bed_id", "doctor_status", "bed_status")
+    return waiting.join(stays.select("patient_id", *details), "patient_id", "left")
+
+
 def consolidate_hospitals(spark: SparkSession, source: str, output: str | None = None, target_id: int = 1) -> DataFrame:
     """Move all wards and stock to one hospital and drop the others. Returns each row's old and new hospital."""
     names = ("hospital", "ward", "inventory")

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.sql import first_of, quoted, switch
 from wardflow.functions.text import declared_spelling
+from wardflow.model.database import Database
 from wardflow.model.schema import CURRENT_BACKUP, FULL_BACKUP, NOTIFICATION, OLD_BACKUP, STAFF_ACCOUNT, Table
 from wardflow.operators.keyed import per_key, stack
 from wardflow.quality.backups import TYPED_KEY, with_violations
 from wardflow.quality.migration import conform, upgrade_tables
 from wardflow.sources.dumps import PLACE, broken_data_lines, dump_tuples, right_length, typed_tuples
 from wardflow.sources.files import empty_table
-from wardflow.sources.folders import Scratch, checkpointed
+from wardflow.sources.folders import checkpointed, saved
 from wardflow.sources.landing import load_by_file
 from wardflow.sources.snapshots import Draft
 
@@ -37,7 +38,7 @@ def restore_backups(lines: DataFrame, draft: Draft) -> DataFrame:
     repeats = per_key(valid, identity, first=F.min(F.struct("line_no", "tuple_no")), copies=F.count("*"))
     reason = first_of([("invalid", "size(violations) > 0"), ("duplicate", "struct(line_no, tuple_no) > first")])
     rated = rows.join(repeats.where("copies > 1"), identity, "left").withColumn("reason", F.expr(reason))
-    _load(draft, lines, _with_declared_spellings(rated, CURRENT_BACKUP), CURRENT_BACKUP, details=["violations"])
+    _load(draft, lines, with_declared_spellings(rated, CURRENT_BACKUP), CURRENT_BACKUP, details=["violations"])
 
     set_aside = draft.read(QUARANTINE).where("reason <> 'cut_off'")
     fates = [
@@ -72,16 +73,17 @@ def read_backup(spark: SparkSession, path: str, layout: Mapping[str, Table] = FU
     Nothing is set aside here: a cut-off line or an invalid row makes the whole backup unreadable.
     """
     lines = spark.read.text(path).toDF("line")
-    typed = _with_declared_spellings(with_violations(dump_tuples(lines), layout), layout)
-    rows = Scratch(spark).save(typed.drop("cells", "password_hash"))
-    cut_off = _cut_off(lines, layout).selectExpr("table_name", "reason AS rule")
+    typed = with_declared_spellings(with_violations(dump_tuples(lines), layout), layout)
+    rows = saved(typed.drop("cells", "password_hash"))
+    cut_off = cut_off_lines(lines, layout).selectExpr("table_name", "reason AS rule")
     if fault := stack([rows.selectExpr("table_name", "inline(violations)"), cut_off]).first():
         raise ValueError(f"the backup at {path} is damaged: {fault.asDict()}")
     tables = {table.name: rows.where(F.col("table_name") == name) for name, table in layout.items()}
     return upgrade_tables(spark, tables)
 
 
-def _cut_off(lines: DataFrame, layout: Mapping[str, Table]) -> DataFrame:
+def cut_off_lines(lines: DataFrame, layout: Mapping[str, Table]) -> DataFrame:
+    """The incomplete data lines of the layout's tables, with their ``reason``."""
     return broken_data_lines(lines).where(F.col("table_name").isin(*layout)).withColumn("reason", F.lit("cut_off"))
 
 
@@ -90,7 +92,7 @@ def _load(
 ) -> None:
     """Write rows without a ``reason`` to their tables; the others and the cut-off lines to the quarantine."""
     own_table = switch("table_name", {name: quoted(table.name) for name, table in layout.items()})
-    routed = stack([rows, _cut_off(lines, layout)]).withColumns(
+    routed = stack([rows, cut_off_lines(lines, layout)]).withColumns(
         {
             "destination": F.expr(f"if(reason IS NULL, {own_table}, '{QUARANTINE}')"),
             "cells": F.expr("if(reason IS NULL, NULL, cells)"),
@@ -102,7 +104,8 @@ def _load(
     load_by_file(draft, lines, routed.select("destination", *written), tables)
 
 
-def _with_declared_spellings(rows: DataFrame, layout: Mapping[str, Table]) -> DataFrame:
+def with_declared_spellings(rows: DataFrame, layout: Mapping[str, Table]) -> DataFrame:
+    """Typed tuples with the entries of value lists spelt as declared."""
     spellings: dict[str, dict[str, str]] = {}
     for name, table in layout.items():
         for field in (field for field in table.fields if field.values):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from wardflow.functions.text import loose
 from wardflow.model.database import Database
 from wardflow.reports.beds import located_beds
 
+RECENT_DAYS = 30
+
 
 def described_stays(db: Database) -> DataFrame:
     """The admissions whose doctor, bed, ward and hospital all exist, with the names of each."""
@@ -59,19 +63,19 @@ def doctor_patient_report(db: Database) -> DataFrame:
     ).orderBy("doctor_id", loose("emergency_level"), "admission_id")
 
 
-def daily_counts(admissions: DataFrame) -> DataFrame:
+def daily_counts(admissions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Admissions, discharges and their difference per day with activity. Also works on a stream."""
     events = admissions.selectExpr(
-        "stack(2, CAST(admission_date AS date), true, discharge_date, false) AS (day, begins)"
+        *by, "stack(2, CAST(admission_date AS date), true, discharge_date, false) AS (day, begins)"
     )
     counts = (
         events.where("day IS NOT NULL")
-        .groupBy("day")
+        .groupBy(*by, "day")
         .agg(F.count_if("begins").alias("admissions"), F.count_if(~F.col("begins")).alias("discharges"))
     )
     return counts.selectExpr("*", "admissions - discharges AS net_change")
 
 
-def daily_stats(db: Database, days: int = 30) -> DataFrame:
+def daily_stats(db: Database, days: int = RECENT_DAYS) -> DataFrame:
     """The counts of the latest days with activity, newest first. Quiet days aren't filled in."""
     return daily_counts(db.admission).orderBy(F.desc("day")).limit(days)

@@ -1,15 +1,12 @@
-"""Patient lists, histories and search."""
+"""Patient lists and histories."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import triage_rank
 from wardflow.functions.sql import latest_first
-from wardflow.functions.text import displayed_text
 from wardflow.model.database import Database
 from wardflow.model.schema import PATIENT
 from wardflow.operators.running import with_row_number
@@ -59,14 +56,6 @@ def patient_records(db: Database) -> DataFrame:
     return histories.select("patient_id", stays.alias("stays"), record.alias("record"))
 
 
-def search_rows(rows: DataFrame, terms: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """Each row once per ``term`` that its displayed values contain, literally but in any case."""
-    texts = rows.withColumn("_text", displayed_text(columns or rows.columns))
-    distinct_terms = F.lit(list(dict.fromkeys(terms))).cast("array<string>")
-    tried = texts.select(F.explode(distinct_terms).alias("term"), "*")
-    return tried.where(F.contains("_text", F.lower("term"))).drop("_text")
-
-
 def _with_history(db: Database, began: Column) -> DataFrame:
     stay = F.struct("admission_id", began.alias("admission_date"), *_STAY_DETAILS)
     sortable = F.struct(F.expr(latest_first("admission_date")), stay.alias("stay"))
