@@ -32,9 +32,10 @@ class Clerk:
     def run(self, kinds):
         for seq, request in sorted({row["seq"]: row for row in self.log if row["kind"] in kinds}.items()):
             self.now, self.role = request["ts"], (request["role"] or "admin").lower()
-            self.notes = self.outcomes[seq] = {**request, "accepted": False, "reason": None, "caused_fatigue": False}
+            self.notes = self.outcomes[seq] = {**request, "accepted": False, "caused_fatigue": False}
+            self.notes.update(reason=None, new_quantity=None, new_id=None)
             if self.rest_timer:
-                self._end_rests()
+                self.end_rests(self.now)
             fields = [request[name] for name in REQUEST_FIELDS[request["kind"]]]
             try:
                 require(None not in fields, "malformed")
@@ -131,11 +132,12 @@ class Clerk:
         require(action == "add" or amount <= old, "insufficient_stock")
         new = old + amount if action == "add" else old - amount
         require(0 <= new < 2**31, "constraint")
-        item["quantity"] = new
+        require(item["resource_id"] in self.medical_resource or not new <= threshold < old, "constraint")
+        item["quantity"] = self.notes["new_quantity"] = new
         if new <= threshold < old:
-            name = self.medical_resource.get(item["resource_id"], {}).get("resource_name")
-            message = None if name is None else f'Low Stock Alert: "{name}" is at {new} (Threshold: {threshold})'
-            key = max(self.notification, default=0) + 1
+            name = self.medical_resource[item["resource_id"]]["resource_name"]
+            message = f'Low Stock Alert: "{name}" is at {new} (Threshold: {threshold})'
+            key = self.notes["new_id"] = max(self.notification, default=0) + 1
             self.notification[key] = dict(
                 notification_id=key, message=message, type="Critical", is_read=False, created_at=self.now
             )
@@ -148,7 +150,7 @@ class Clerk:
         pair = dict(hospital_id=hospital_id, resource_id=resource_id)
         require(not any(pair.items() <= item.items() for item in self.inventory.values()), "already_tracked")
         require(hospital_id in self.hospital and quantity >= 0 and threshold >= 0, "constraint")
-        key = max(self.inventory, default=0) + 1
+        key = self.notes["new_id"] = max(self.inventory, default=0) + 1
         self.inventory[key] = dict(inventory_id=key, quantity=quantity, threshold_level=threshold, **pair)
 
     def dismiss_alert(self, notification_id):
@@ -166,7 +168,8 @@ class Clerk:
     def _resting(self, doctor):
         return doctor["availability_status"] == "Fatigued" and (doctor["fatigued_until"] or datetime.max) > self.now
 
-    def _end_rests(self):
+    def end_rests(self, now):
+        self.now = now
         for doctor in self.doctor.values():
             if doctor["availability_status"] == "Fatigued" and not self._resting(doctor):
                 doctor.update(availability_status="Available", fatigued_until=None)

@@ -12,7 +12,7 @@ from tests.support.tables import assert_same_rows, records, settings, tuples
 from wardflow.changes.screening import conflict_groups
 from wardflow.operators.balance import with_balance
 from wardflow.operators.running import Highest, Latest, Top, Total, with_row_number, with_running
-from wardflow.operators.slabs import Slabs
+from wardflow.operators.slabs import SLAB, Slabs
 from wardflow.session import ROWS_PER_TASK
 
 
@@ -26,13 +26,19 @@ def test_only_hot_groups_are_cut_and_into_even_consecutive_slabs(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id AS seq")
     with settings(spark, {ROWS_PER_TASK: 3000}):
         slabs = Slabs.plan(rows, ["key"], ["seq"])
-    placed = tuples(rows.withColumn("slab", slabs.number).orderBy("seq"), "key", "slab")
-    hot = [slab for key, slab in placed if key == -1]
-    assert {slab for key, slab in placed if key != -1} == {0}
+    placed = sorted(tuples(slabs.cut(rows), "seq", "key", SLAB))
+    hot = [slab for *_, slab in placed]
+    assert Counter(key for _, key, _ in placed) == {-1: 30_000}
     assert hot == sorted(hot) and hot[0] > 0
     assert max(Counter(hot).values()) < 6000
 
 
+def test_numbering_of_a_small_table_uses_every_core(spark):
+    rows = spark.range(2000, numPartitions=1)
+    sizes = Counter(tuples(Slabs.plan(rows, [], ["id"]).cut(rows), SLAB))
+    assert len(sizes) == spark.sparkContext.defaultParallelism
+
+
 def test_running_measures_see_exactly_the_earlier_rows(spark, any_slabs):
     dice = random.Random(5)
     rows = [(dice.choice(["hot", None, str(seq % 40)]), seq, dice.choice([None, None, seq % 37])) for seq in range(400)]
@@ -54,15 +60,16 @@ def test_numbering_is_dense_even_where_most_rows_tie_on_the_first_column(spark,
     assert [place for *_, place in sorted(numbered)] == list(range(1, 301))
 
 
-def assert_balances(spark, moves, openings, ceiling):
+def assert_balances(spark, moves, openings, ceiling, barrier=-5):
     balances, expected = dict(openings), []
     for seq, (key, delta) in enumerate(moves):
         expected.append((seq, balances.get(key)))
         if key in balances and delta is not None and 0 <= balances[key] + delta <= ceiling:
-            balances[key] += delta
+            balances[key] += 0 if balances[key] > barrier >= balances[key] + delta else delta
     numbered = [(seq, *move) for seq, move in enumerate(moves)]
     frame = spark.createDataFrame(numbered, "seq bigint, key bigint, delta bigint")
     accounts = spark.createDataFrame(list(openings.items()), "key bigint, opening bigint")
+    accounts = accounts.selectExpr("*", f"{barrier}L AS barrier")
     assert sorted(tuples(with_balance(frame, accounts, "key", ceiling), "seq", "balance")) == expected
 
 
@@ -81,6 +88,12 @@ def test_balance_skips_moves_that_leave_its_range(spark, any_slabs, opening, del
     assert_balances(spark, moves, dict.fromkeys(range(20), opening), ceiling=1000)
 
 
+def test_balance_never_falls_through_a_barrier(spark, any_slabs):
+    dice = random.Random(8)
+    moves = [(seq % 2, dice.choice([-9, -4, 6, 7])) for seq in range(300)]
+    assert_balances(spark, moves, {0: 3, 1: 60}, ceiling=1000, barrier=40)
+
+
 @examples(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(-12, 12)), max_size=60), st.integers(-2, 15))
 def test_balance_on_any_moves(spark, moves, opening):

@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.clinic import CLINIC
+from tests.support.clinic import CLINIC, request_log
 from tests.support.tables import settings, write_folder
+from wardflow import open_database
+from wardflow.changes.stock import MoveStock
 from wardflow.cli import jobs
 from wardflow.operators.keyed import per_key
+from wardflow.operators.running import with_row_number
 from wardflow.plans import reports
 
 READ_ONLY = [
@@ -66,3 +69,20 @@ def test_join_back_to_a_per_key_summary_is_split_when_skewed(spark, capsys):
         joined = rows.join(per_key(rows, "key", first=F.min("seq")), "key", "left")
         joined.toArrow()
         assert "skew=true" in plan_of(joined, capsys)
+
+
+def test_movements_are_shuffled_once_and_only_items_with_a_refusal_reach_python(spark, tmp_path, capsys):
+    log = request_log(("move_stock", 51, "add", 1), ("move_stock", 52, "add", -99))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
+        MoveStock().decide(open_database(spark, write_folder(tmp_path, **CLINIC, request_log=log))).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"FileScan parquet \[seq", plan)) == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(inventory_id", plan)) == 2
+    assert re.search(r"MapInArrow.*\n(.*Project.*\n)?.*Filter", plan)
+
+
+def test_running_totals_save_only_the_hot_rows(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS seq")
+    with settings(spark, {"spark.wardflow.rowsPerTask": 1000}):
+        numbered = with_row_number(rows, "place", ["seq"], ["key"])
+    assert spark.read.schema("seq bigint").parquet(*numbered.inputFiles()).dropna().count() == 3000

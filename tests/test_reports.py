@@ -9,7 +9,7 @@ import pytest
 from tests.support.clinic import CLINIC
 from tests.support.tables import assert_same_rows, column, database, records, run_sql, tuples
 from wardflow.plans import reports, reports_sql
-from wardflow.reports import access, admissions, beds, dashboards, doctors, patients, stock
+from wardflow.reports import access, admissions, beds, dashboards, doctors, patients, search, stock
 from wardflow.sources.snapshots import Snapshot
 
 
@@ -69,7 +69,7 @@ def test_viewers_see_their_own_scope(db, username, expected):
 
 
 def test_search_is_literal_and_spans_columns(db):
-    found = patients.search_rows(db.patient, ["MALE CRI", "_", "í", "flo critical ", "í"])
+    found = search.search_rows(db.patient, ["MALE CRI", "_", "í", "flo critical ", "í"])
     expected = [("MALE CRI", 34), ("MALE CRI", 35), ("flo critical ", 36), ("í", 32)]
     assert sorted(tuples(found, "term", "patient_id")) == expected
 

@@ -1,18 +1,20 @@
 """Everyday situations and boundary cases, with outcomes worked out by hand."""
 
+import logging
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from tests.support.clinic import CLINIC, NOON, request_log
-from tests.support.tables import column, database, tuples, write_folder
+from tests.support.tables import column, database, settings, tuples, write_folder
 from wardflow import Policy, open_database
 from wardflow.analytics.fatigue import critical_load
-from wardflow.changes.mixed import AdmitPatients, MixedRequests, PatientFlow
+from wardflow.changes.mixed import AdmitPatients, MixedRequests, PatientFlow, sweeps
 from wardflow.changes.patients import DischargePatients
-from wardflow.changes.stock import MoveStock
+from wardflow.changes.stock import LenientStock, MoveStock
 from wardflow.plans import reports, requests, upkeep
 from wardflow.quality import stored
+from wardflow.session import ROWS_PER_TASK
 
 BY_DOCTOR = {"role": "Doctor"}
 
@@ -79,12 +81,15 @@ def test_fatigue_counts_the_stays_and_patients_that_exist_at_the_time(spark, ear
     assert column(outcomes.where("kind = 'admit'"), "caused_fatigue") == [tires]
 
 
-def test_long_chain_of_rivals_alternates(spark):
+def test_long_chain_of_rivals_alternates_and_takes_a_sweep_per_period(spark, caplog):
     asked = [("admit", 1000 + n, (n + 1) // 2, 23, n // 2) for n in range(2000)]
     people = [(n, "Pat", 50, "Other", "Low") for n in range(1001)]
     beds = [(n, "General", "Available", 12) for n in range(1000)]
-    _, outcomes = apply(spark, AdmitPatients(), *asked, patient=people, bed=beds, admission=[])
+    with settings(spark, {ROWS_PER_TASK: 250}), caplog.at_level(logging.INFO, sweeps.__name__):
+        _, outcomes = apply(spark, AdmitPatients(), *asked, patient=people, bed=beds, admission=[])
     assert column(outcomes, "accepted") == [True, False] * 1000
+    periods = max(8, spark.sparkContext.defaultParallelism)
+    assert sum(entry.name == sweeps.__name__ for entry in caplog.records) <= periods + 1
 
 
 def test_critical_load_includes_both_ends_and_breaks_ties_by_id(spark):
@@ -106,6 +111,28 @@ def test_refused_use_leaves_stock_for_a_smaller_one(spark):
     ]
 
 
+@pytest.mark.parametrize("handler, quantities", [(MoveStock, [None, 45, None]), (LenientStock, [10, 5, None])])
+def test_fall_to_the_threshold_of_a_supply_without_a_name(spark, handler, quantities):
+    asked = [("move_stock", 51, "use", amount, BY_DOCTOR) for amount in (40, 5, 35)]
+    _, outcomes = apply(spark, handler(), *asked, medical_resource=[])
+    assert column(outcomes, "new_quantity") == quantities
+
+
+def test_request_counts_once_along_a_chain_of_outputs(spark, tmp_path):
+    source = write_folder(tmp_path / "a", **CLINIC, request_log=request_log(("move_stock", 51, "use", 20, BY_DOCTOR)))
+    for name in "bcd":
+        requests.apply_stock_movements(spark, source, source := str(tmp_path / name))
+        assert column(open_database(spark, source).inventory.where("inventory_id = 51"), "quantity") == [30]
+    assert column(requests.closing_stock(spark, source).where("inventory_id = 51"), "closing_quantity") == [30]
+
+
+def test_admitting_the_waiting_again_admits_nobody(spark, tmp_path, output):
+    upkeep.admit_waiting_patients(spark, write_folder(tmp_path / "source", **CLINIC), output)
+    again = upkeep.admit_waiting_patients(spark, output, output)
+    assert sorted(tuples(again, "patient_id", "admission_id")) == [(32, None), (35, None), (36, None)]
+    assert sorted(column(open_database(spark, output).admission, "admission_id")) == [61, 62, 63, 64, 601]
+
+
 def test_audits_find_rows_that_bypassed_the_rules(spark):
     smuggled = [
         (71, NOON, None, "Discharged", 88888, 21, 101),

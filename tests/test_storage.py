@@ -1,8 +1,10 @@
 """Files, relational databases and snapshots."""
 
+import csv
 from datetime import date, datetime, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -11,8 +13,8 @@ from tests.support.crowded import ODD_TEXTS
 from tests.support.tables import assert_same_rows, database, read_folder, records, settings, tuples, write_folder
 from wardflow import open_database
 from wardflow.model.database import DELETED
-from wardflow.model.schema import ADMISSION, DOCTOR, DOCTOR_USER_MAP, NOTIFICATION, STAFF_ACCOUNT, WARD
-from wardflow.plans import loading, upkeep
+from wardflow.model.schema import ADMISSION, DOCTOR, DOCTOR_USER_MAP, NOTIFICATION, STAFF_ACCOUNT, STORED_TABLES, WARD
+from wardflow.plans import loading, reports, requests, upkeep
 from wardflow.sources import files, jdbc, snapshots
 from wardflow.sources.folders import Scratch, new_folder, shared_folder
 from wardflow.sources.snapshots import Draft, Snapshot
@@ -34,7 +36,7 @@ def awkward(spark):
     return database(spark, **{table.name: rows for table, rows in AWKWARD.items()})
 
 
-@pytest.mark.parametrize("file_format", ["csv", "json", "parquet", "orc"])
+@pytest.mark.parametrize("file_format", ["csv", "escaped_csv", "json", "parquet", "orc"])
 def test_files_keep_every_value(spark, awkward, output, file_format):
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         for table in AWKWARD:
@@ -43,6 +45,18 @@ def test_files_keep_every_value(spark, awkward, output, file_format):
             assert_same_rows(records(loaded), records(awkward[table.name]))
 
 
+def test_csv_is_what_other_programs_read_and_write(spark, tmp_path, output):
+    names = ["%", "Lot%25A", "Saline 0.9%", 'two\nlines, "quoted"', " back\\slash ", None]
+    lines = [WARD.columns, *([str(key), name or "", "1", "1"] for key, name in enumerate(names))]
+    with (tmp_path / "ward.csv").open("w", newline="") as file:
+        csv.writer(file).writerows(lines)
+    wards = open_database(spark, str(tmp_path)).ward
+    assert sorted(tuples(wards, "ward_id", "ward_type")) == list(enumerate(names))
+
+    files.write_table(wards, output, "csv")
+    assert [line for part in Path(output).glob("part-*") for line in csv.reader(part.open(newline=""))] == lines
+
+
 def test_missing_table_is_named(spark, output):
     with pytest.raises(FileNotFoundError, match="table ward is missing"):
         files.read_tables(spark, output)["ward"]
@@ -84,6 +98,38 @@ def test_table_whose_rows_were_inserted_twice_is_written_afresh(spark, awkward,
         assert connection.read(spark, NOTIFICATION).count() == len(AWKWARD[NOTIFICATION])
 
 
+def test_named_database_becomes_a_source_and_survives_a_failed_transfer(spark, output, monkeypatch):
+    def power_cut(*arguments):
+        raise OSError("power cut")
+
+    clinic, empty = database(spark, **CLINIC), database(spark)
+    with jdbc.embedded_database(spark) as connection:
+        with pytest.raises(LookupError, match="table ward is missing"):
+            connection.read(spark, WARD)
+        connection.write(clinic.ward, WARD.without("capacity"))
+        with pytest.raises(LookupError, match="lacks the columns capacity"):
+            connection.read(spark, WARD)
+
+        connection.write_all(spark, {table: clinic[table.name] for table in STORED_TABLES})
+        assert connection.read(spark, ADMISSION).rdd.getNumPartitions() > 1 or connection.parallelism == 1
+        monkeypatch.setattr(jdbc.Connection, "_transact", power_cut)
+        with pytest.raises(OSError):
+            connection.write(empty.ward, WARD)
+        for _ in range(2):
+            loading.import_database(spark, connection.url, output)
+    for table in STORED_TABLES:
+        assert_same_rows(records(open_database(spark, output)[table.name]), records(clinic[table.name]))
+    assert reports.ward_summary(spark, output).count() == 3
+    assert requests.add_beds(spark, output).isEmpty()
+
+
+def test_active_admissions_lie_in_files_of_their_own(spark, output):
+    draft = Draft.open(spark, output)
+    draft.replace("admission", database(spark, **CLINIC).admission.coalesce(1))
+    statuses = (set(pq.read_table(part)["status"].to_pylist()) for part in Path(output).rglob("part-*"))
+    assert sorted(statuses, key=len) == [{"Active"}, {"Discharged", "Transferred"}]
+
+
 def test_connection_doesnt_print_its_secrets():
     # The address and password are made up for the test.
     assert "hunter2" not in repr(jdbc.Connection("jdbc:none://db?password=hunter2", {"password": "hunter2"}))
@@ -148,11 +194,12 @@ def test_small_changes_dont_rewrite_a_large_table_but_many_do(spark, output):
     merge(changed((1, None, True), (2, None, True), (-1, 7, False)))
     patched = merge(changed((2, 22, False), (-1, None, True)))
     assert patched.paths("t") == whole
+    assert [pq.read_table(f"{output}/{folder}").num_rows for folder in patched.tables["t"].changes] == [3, 2]
     assert sorted(tuples(patched.read("t").where("id < 4"))) == [(0, -1), (2, 22), (3, 3)]
 
     merge(spark.range(4, 15_000).selectExpr("id", "-id AS value", f"false AS {DELETED}"))
     rewritten = merge(changed((3, None, True)))
-    assert rewritten.paths("t") != whole and rewritten.tables["t"].changes is None
+    assert rewritten.paths("t") != whole and rewritten.tables["t"].changes == []
     assert sorted(tuples(rewritten.read("t").where("id < 5"))) == [(0, -1), (2, 22), (4, -4)]
 
 
