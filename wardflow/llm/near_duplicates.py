@@ -14,7 +14,8 @@ compared there, and only the links that join two groups come out.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,13 @@ BLOCK_SHINGLES = 100_000
 LEAST_WEIGHT = 1000
 
 _FINGERPRINTS = pa.schema(
-    {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "bands": pa.list_(pa.int64())}
+    {
+        "doc_id": pa.int64(),
+        "n_shingles": pa.int64(),
+        "copy_of": pa.int64(),
+        "digest": pa.binary(),
+        "bands": pa.list_(pa.int64()),
+    }
 )
 
 
@@ -50,10 +57,11 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     with Steps(docs.sparkSession) as steps:
         prints = steps.save(map_batches(texts, partial(_fingerprint, similarity=similarity), _FINGERPRINTS))
-        distinct = prints.groupBy("digest").agg(
+        originals = prints.where("digest IS NOT NULL")
+        distinct = originals.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("n_shingles", "bands"))
         )
-        distinct = steps.save(distinct.where("digest IS NOT NULL"))
+        distinct = steps.save(distinct)
 
         in_bands = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
         shared = steps.save(in_bands.join(in_bands.groupBy("band").count().where("count > 1"), "band"))
@@ -67,9 +75,9 @@ def near_duplicate_groups(
         sets = grouped.select("doc_id", "group", "shingles").join(placed.drop("group"), "doc_id")
         further = _compare_blocks(sets, steps.save(_meetings(placed, shared)), similarity)
 
-        first_links = grouped.selectExpr("doc_id AS a", "group AS b")
-        copies = prints.select("digest", "doc_id").join(distinct.selectExpr("digest", "doc_id AS b"), "digest")
-        labels = connected_components(first_links.union(further).union(copies.select("doc_id", "b")))
+        copies = originals.select("digest", "doc_id").join(distinct.selectExpr("digest", "doc_id AS b"), "digest")
+        links = [grouped.select("doc_id", "group"), copies.select("doc_id", "b"), prints.select("doc_id", "copy_of")]
+        labels = connected_components(reduce(DataFrame.union, links, further))
         smallest = labels.groupBy("component").agg(F.min("vertex").alias("smallest"))
         members = labels.join(smallest, "component").selectExpr("vertex AS doc_id", "smallest")
         groups = prints.join(members, "doc_id", "left").selectExpr(
@@ -88,14 +96,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _fingerprint(batches: Batches, similarity: Similarity) -> Batches:
-    """``digest`` identifies the shingle set, and is null for a row that can't be linked."""
+    """``digest`` identifies the shingle set. A copy of an earlier text of its slice names that one instead."""
     for batch in batches:
         for part in slices(batch["text"]):
             doc_ids, sets = batch["doc_id"][part], similarity.shingle_sets(batch["text"][part].to_pylist())
-            digests = [xxhash.xxh3_128_digest(own) if len(own) and i.is_valid else None for i, own in zip(doc_ids, sets)]
-            keys = similarity.band_keys(similarity.min_hashes(sets))
-            bands = as_lists(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
-            yield pa.record_batch([doc_ids, [len(own) for own in sets], digests, bands], _FINGERPRINTS)
+            originals, copy_of, digests = {}, [], []
+            for doc_id, own in zip(doc_ids.to_pylist(), sets):
+                digest = xxhash.xxh3_128_digest(own) if len(own) and doc_id is not None else None
+                copy_of.append(originals.get(digest) if digest else None)
+                digests.append(None if digest in originals else digest)
+                originals.setdefault(digest, doc_id)
+            keys = similarity.band_keys(similarity.min_hashes(list(compress(sets, digests))))
+            bands = as_lists(keys.ravel(), offsets([keys.shape[1] if digest else 0 for digest in digests]))
+            yield pa.record_batch([doc_ids, [len(own) for own in sets], copy_of, digests, bands], _FINGERPRINTS)
 
 
 def _followers_in_blocks(shared: DataFrame, block_shingles: int) -> DataFrame:
