@@ -158,7 +158,8 @@ CASES = [
     Case(
         staffing.release_on_discharge,
         "row_key new_status",
-        [*((key, "Available") for key in (101, 102, 103, 106, 22, 23)), (104, "Maintenance"), (105, None), (21, "Busy")],
+        [(key, "Available") for key in (101, 102, 103, 106, 22, 23)]
+        + [(104, "Maintenance"), (105, None), (21, "Busy")],
     ),
     Case(
         staffing.flag_fatigue,

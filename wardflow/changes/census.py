@@ -105,7 +105,8 @@ def bed_images(db: Database, accepted: DataFrame) -> DataFrame:
 
 def _last_writes(accepted: DataFrame, table: DataFrame, writes: Mapping[str, _Write]) -> DataFrame:
     key = table.columns[0]
-    return _images(accepted, table, writes).groupBy(key).agg(F.max_by("image", "seq").alias("image")).select(key, "image.*")
+    last = _images(accepted, table, writes).groupBy(key).agg(F.max_by("image", "seq").alias("image"))
+    return last.select(key, "image.*")
 
 
 def _images(accepted: DataFrame, table: DataFrame, writes: Mapping[str, _Write]) -> DataFrame:

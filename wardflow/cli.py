@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,8 @@ from wardflow.sources.files import TABLE_FORMATS, write_table
 
 Job = Callable[..., DataFrame]
 
+JOB_MODULES = (reports, requests, staffing, upkeep, loading, sites, audits, history, streams)
+
 
 def _json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text())
@@ -37,11 +40,11 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Job]:
-    """All functions of ``wardflow.plans`` that take a session and a source."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """All functions of the modules that take a session and a source."""
     return {
         name: function
-        for module in (reports, requests, staffing, upkeep, loading, sites, audits, history, streams)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -50,10 +53,10 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardflow", description="Hospital operations on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source", help="a folder of tables, an earlier job's output, or OUTPUT/site=NAME")
@@ -67,9 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, folder, file_format = jobs()[options.pop("job")], options.pop("save"), options.pop("save_as")
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, folder, file_format = jobs(modules)[options.pop("job")], options.pop("save"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wardflow").setLevel(logging.INFO)
     result = job(build_session(), **options)

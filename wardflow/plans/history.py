@@ -11,8 +11,8 @@ from wardflow.analytics import estimates, forecasts, readiness, stays
 from wardflow.changes.replay import ReplayAll
 from wardflow.model.policy import STANDARD, Policy
 from wardflow.operators.keyed import distinct_keys
+from wardflow.sources.catalog import open_database, open_draft, undecided
 from wardflow.sources.folders import saved
-from wardflow.sources.catalog import open_database, open_draft
 from wardflow.sources.snapshots import Draft
 
 log = logging.getLogger(__name__)
@@ -24,10 +24,15 @@ def daily_occupancy(spark: SparkSession, source: str) -> DataFrame:
 
 
 def readiness_history(
-    spark: SparkSession, source: str, output: str | None = None, policy: Policy = STANDARD
+    spark: SparkSession, source: str, output: str | None = None, policy: Policy = STANDARD, log: str | None = None
 ) -> DataFrame:
-    """Each hospital's readiness at the end of every day of the request log. A rerun replaces those days' rows."""
+    """Each hospital's readiness at the end of every day of the request log. A rerun replaces those days' rows.
+
+    ``log`` is another source to take ``request_log`` from.
+    """
     db, draft = open_database(spark, source), open_draft(spark, source, output)
+    if log:
+        db = db.replace(request_log=undecided(open_database(spark, log).request_log, draft))
     days = saved(readiness.readiness_history(db, saved(ReplayAll(policy).decide(db).where("accepted"))))
     earlier = draft.read("readiness_history") if "readiness_history" in draft else days.limit(0)
     draft.replace("readiness_history", earlier.join(distinct_keys(days, "day"), "day", "left_anti").unionByName(days))

@@ -2,7 +2,7 @@
 
 Each publishes the changed tables together with ``request_outcome`` and ``refused_request``. Run
 again on the same output, or with that output as its source, a job applies only the requests that
-have no outcome yet.
+have no outcome yet. Where a job takes ``log``, that is another source for ``request_log``.
 """
 
 from __future__ import annotations
@@ -25,11 +25,14 @@ from wardflow.sources.snapshots import Snapshot
 
 
 def run_handler(
-    handler: Handler, spark: SparkSession, source: str, output: str | None = None
+    handler: Handler, spark: SparkSession, source: str, output: str | None = None, log: str | None = None
 ) -> tuple[DataFrame, Snapshot]:
-    """Apply the source's new requests. Returns all recorded outcomes of these kinds, and the snapshot."""
+    """Apply the new requests. Returns all outcomes of these kinds that the output has recorded, and the snapshot.
+
+    ``log`` is another source to take ``request_log`` from.
+    """
     draft = open_draft(spark, source, output)
-    pending = undecided(open_database(spark, source).deliveries(*handler.kinds), draft)
+    pending = undecided(open_database(spark, log or source).deliveries(*handler.kinds), draft)
     latest = record(handler, database_of(draft).replace(request_log=pending), draft)
     published = draft.publish()
     return published.read(OUTCOMES, latest.schema).where(F.col("kind").isin(*handler.kinds)), published
@@ -62,9 +65,11 @@ def discharge_patients(
     )
 
 
-def patient_flow(spark: SparkSession, source: str, output: str | None = None, policy: Policy = STANDARD) -> DataFrame:
+def patient_flow(
+    spark: SparkSession, source: str, output: str | None = None, policy: Policy = STANDARD, log: str | None = None
+) -> DataFrame:
     """Run registrations, admissions and discharges in one order, so that each builds on the others."""
-    outcomes, _ = run_handler(PatientFlow(policy), spark, source, output)
+    outcomes, _ = run_handler(PatientFlow(policy), spark, source, output, log)
     return outcomes.select("seq", "kind", "accepted", "reason")
 
 
@@ -159,11 +164,11 @@ def dismiss_alerts(spark: SparkSession, source: str, output: str | None = None)
 
 
 def replay_all_requests(
-    spark: SparkSession, source: str, output: str | None = None, policy: Policy = STANDARD
+    spark: SparkSession, source: str, output: str | None = None, policy: Policy = STANDARD, log: str | None = None
 ) -> DataFrame:
     """Bring the whole database forward by all twelve kinds of request, as one restartable run.
 
     ``new_quantity`` is the stock that a movement left, and ``new_id`` the key of a new stock row or alert.
     """
-    outcomes, published = run_handler(ReplayAll(policy), spark, source, output)
+    outcomes, published = run_handler(ReplayAll(policy), spark, source, output, log)
     return with_results(outcomes, published.read(stock.ALERT_LOG))

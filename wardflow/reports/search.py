@@ -2,36 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.text import displayed_text
 from wardflow.model.database import Database
 from wardflow.operators.keyed import stack
-from wardflow.reports.admissions import admission_details, doctor_patient_report
-from wardflow.reports.doctors import doctor_workload
-from wardflow.reports.stock import inventory_status
-
-
-class Listing(NamedTuple):
-    report: Callable[[Database], DataFrame]
-    key: str
-    displayed: tuple[str, ...]
-
-
-LISTINGS = (
-    Listing(admission_details, "admission_id", ("patient_name", "emergency_level", "bed_id", "status")),
-    Listing(doctor_workload, "doctor_id", ("name", "specialization", "availability_status")),
-    Listing(inventory_status, "inventory_id", ("resource_name", "quantity", "threshold_level")),
-    Listing(
-        doctor_patient_report,
+from wardflow.reports.admissions import described_stays
+from wardflow.reports.stock import stock_levels
+
+# Per list, its key and the values that it displays.
+_LISTS = {
+    "admission_details": ("admission_id", ("name", "emergency_level", "bed_id", "status")),
+    "doctor_workload": ("doctor_id", ("name", "specialization", "availability_status")),
+    "inventory_status": ("inventory_id", ("resource_name", "quantity", "threshold_level")),
+    "doctor_patient_report": (
         "admission_id",
-        ("doctor_name", "specialization", "patient_name", "age", "patient_id", "emergency_level"),
+        ("doctor_name", "specialization", "name", "age", "patient_id", "emergency_level"),
     ),
-)
+}
 
 
 def search_rows(rows: DataFrame, terms: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
@@ -42,14 +33,22 @@ def search_rows(rows: DataFrame, terms: Sequence[str], columns: Sequence[str] |
     return tried.where(F.contains("_text", F.lower("term"))).drop("_text")
 
 
-def search_lists(db: Database, terms: Sequence[str], listings: Sequence[Listing] = LISTINGS) -> DataFrame:
-    """Per list and term, the key and displayed text of each matching row, in the list's own order."""
-    shown = stack(
-        report(db).select(
-            F.lit(report.__name__).alias("list_name"),
-            F.col(key).alias("row_key"),
-            displayed_text(displayed).alias("row_text"),
-        )
-        for report, key, displayed in listings
-    )
-    return search_rows(shown, terms, ["row_text"]).select("list_name", "term", "row_key", "row_text")
+def search_lists(db: Database, terms: Sequence[str]) -> DataFrame:
+    """Per list and term, the key and displayed text of each matching row. The two lists of stays share their joins."""
+    current = F.when(F.col("status") == "Active", _entry("doctor_patient_report"))
+    shown = [
+        described_stays(db).join(db.patient, "patient_id").select(_rows(_entry("admission_details"), current)),
+        db.doctor.select(_rows(_entry("doctor_workload"))),
+        stock_levels(db).select(_rows(_entry("inventory_status"))),
+    ]
+    return search_rows(stack(shown), terms, ["row_text"]).select("list_name", "term", "row_key", "row_text")
+
+
+def _entry(name: str) -> Column:
+    key, displayed = _LISTS[name]
+    text = displayed_text(displayed).alias("row_text")
+    return F.struct(F.lit(name).alias("list_name"), F.col(key).alias("row_key"), text)
+
+
+def _rows(*entries: Column) -> Column:
+    return F.inline(F.array_compact(F.array(*entries)))

@@ -16,12 +16,12 @@ WARN_PERCENT = 40
 
 def inventory_status(db: Database) -> DataFrame:
     """All stock against its threshold: low stock first, then the smallest quantities."""
-    return _stock_levels(db).orderBy(F.desc("low_stock"), "quantity", "inventory_id")
+    return stock_levels(db).orderBy(F.desc("low_stock"), "quantity", "inventory_id")
 
 
 def resource_shortage(db: Database) -> DataFrame:
     """Stock strictly below its threshold, largest shortage first."""
-    shortages = _stock_levels(db).where("low_stock")
+    shortages = stock_levels(db).where("low_stock")
     return shortages.selectExpr(
         "inventory_id",
         "hospital_name",
@@ -36,7 +36,7 @@ def resource_shortage(db: Database) -> DataFrame:
 
 def stock_bands(db: Database) -> DataFrame:
     """Every stock row graded ok, warn or low by its percentage, capped at 100. No threshold gives 0."""
-    capped = _stock_levels(db).selectExpr("inventory_id", "least(coalesce(stock_percent, 0), 100) AS pct")
+    capped = stock_levels(db).selectExpr("inventory_id", "least(coalesce(stock_percent, 0), 100) AS pct")
     band = F.when(F.col("pct") >= OK_PERCENT, "ok").when(F.col("pct") >= WARN_PERCENT, "warn").otherwise("low")
     return capped.withColumn("band", band)
 
@@ -60,7 +60,8 @@ def recent_notifications(db: Database, limit: int = 50) -> DataFrame:
     return listed.select(F.posexplode("alerts")).selectExpr("col.*", "pos + 1 AS list_position")
 
 
-def _stock_levels(db: Database) -> DataFrame:
+def stock_levels(db: Database) -> DataFrame:
+    """The stock rows whose hospital and supply exist, with their names and their level against the threshold."""
     named = db.inventory.join(db.medical_resource, "resource_id").join(db.hospital, "hospital_id")
     return named.select(
         "inventory_id",

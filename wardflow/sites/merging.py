@@ -53,9 +53,10 @@ def merge_sites(db: Database, sites: Database) -> Merger:
         tables = list(CURRENT_BACKUP.values())
         translated = concurrently(spark, lambda table: saved(_translated(sites[table.name], table, keys)), tables)
 
+    additions = (rows.where("outcome = 'added'").select("row.*") for rows in translated)
     everything = stack(rows.drop("row") for rows in translated)
     return Merger(
-        {table.name: upserts(rows.where("outcome = 'added'").select("row.*")) for table, rows in zip(tables, translated)},
+        {table.name: upserts(rows) for table, rows in zip(tables, additions)},
         everything.drop("record"),
         everything.where("outcome = 'orphan'").select(*_SITE_KEY, "record"),
     )

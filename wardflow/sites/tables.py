@@ -67,7 +67,9 @@ def keyed_by_site(sites: Database) -> Database:
     return Database(lambda name: with_site_keys(sites[name]))
 
 
-def with_new_site_keys(rows: DataFrame, name: str, table: DataFrame, site: Column, condition: str = "true") -> DataFrame:
+def with_new_site_keys(
+    rows: DataFrame, name: str, table: DataFrame, site: Column, condition: str = "true"
+) -> DataFrame:
     """Give the rows that meet the condition the next keys of their own site's table, by ``seq``; others null."""
     last = per_key(table.select(f"{table.columns[0]}.*"), "site", _last=F.max("id"))
     rows = rows.withColumn("site", site)

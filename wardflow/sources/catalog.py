@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardflow.model.database import Database
 from wardflow.model.schema import LANDING_LINE, REQUEST_LOG, TABLES
-from wardflow.operators.keyed import first_per_key
+from wardflow.operators.keyed import first_per_key, stack
 from wardflow.sources.dumps import PLACE
 from wardflow.sources.files import empty_table, read_tables
 from wardflow.sources.folders import Location, new_folder
@@ -48,19 +48,21 @@ def database_of(snapshot: Snapshot) -> Database:
     def open_table(name: str) -> DataFrame:
         rows = snapshot.read(name) if name in snapshot else inherited[name]
         if name != LANDING_LINE.name and "site" in rows.columns:
-            raise ValueError(f"ids recur between the sites in {snapshot.root}; choose one as {snapshot.root}{_SITE}NAME")
-        return undecided(rows, snapshot) if name == REQUEST_LOG.name else rows
+            raise ValueError(f"ids recur between the sites in this output; choose one as {snapshot.root}{_SITE}NAME")
+        if name == REQUEST_LOG.name and OUTCOMES in snapshot:
+            return rows.join(snapshot.read(OUTCOMES).select("seq"), "seq", "left_anti")
+        return rows
 
     return Database(open_table)
 
 
 def undecided(requests: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The requests that have no outcome in the snapshot. One that arrives late is still among them."""
-    if OUTCOMES not in snapshot:
+    """The requests without an outcome in the snapshot or what it is built on. One that arrives late is among them."""
+    logs = [base.read(OUTCOMES).select("seq") for base in lineage(snapshot) if OUTCOMES in base]
+    if not logs:
         return requests
     earliest = requests.select(F.min("seq")).scalar()
-    decided = snapshot.read(OUTCOMES).select("seq").where(F.col("seq") >= earliest)
-    return requests.join(decided, "seq", "left_anti")
+    return requests.join(stack(logs).where(F.col("seq") >= earliest), "seq", "left_anti")
 
 
 def lineage(snapshot: Snapshot) -> Iterator[Snapshot]:
