@@ -6,7 +6,7 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose, stored
-from wardflow.llm import jobs
+from wardflow.llm import decontamination, jobs
 from wardflow.llm.decontamination import Overlap, drop_contaminated, mark_contaminated
 
 ITEM = [f"w{place}" for place in range(13)]
@@ -29,8 +29,9 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         Overlap(masks=("1111111", "1110100111"))
 
 
-@pytest.mark.parametrize("most_broadcast_seeds", [0, 10**6])
-def test_any_two_substitutions_are_found_and_no_three(spark, items, most_broadcast_seeds):
+@pytest.mark.parametrize(("most_broadcast_seeds", "crowded_from"), [(0, 32), (10**6, 32), (10**6, 0)])
+def test_any_two_substitutions_are_found_and_no_three(spark, items, monkeypatch, most_broadcast_seeds, crowded_from):
+    monkeypatch.setattr(decontamination, "CROWDED_SEED", crowded_from)
     changes = [replaced for count in range(4) for replaced in combinations(range(13), count)]
     docs = documents(spark, [(number, f"two words: {altered(some)}. End") for number, some in enumerate(changes)])
     marked = mark_contaminated(docs, items, most_broadcast_seeds=most_broadcast_seeds)
@@ -48,6 +49,16 @@ def test_odd_rows_and_items(spark, items):
     assert in_any_order(drop_contaminated(docs, items).collect()) == in_any_order((*row, 1, 2, 3, 4) for row in clean)
 
 
+def test_template_of_many_items_is_not_paired_with_each_of_them(spark):
+    template = "which of the following is the one best answer to"
+    texts = [f"{template} this question{n} about{n} topic{n} in{n} short" for n in range(200)] + [f"{template} life"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    endings = ["a b c", "life", "this b c", "that question7 about7"]
+    marked = mark_contaminated(documents(spark, [(n, f"So {template} {end}") for n, end in enumerate(endings)]), items)
+    found = {row.doc_id: [overlap.item_id for overlap in row.overlaps] for row in marked.collect()}
+    assert found == {0: [], 1: [200], 2: [0], 3: [7]}
+
+
 def test_empty_tables(spark, items):
     assert mark_contaminated(documents(spark, []), items).collect() == []
     assert drop_contaminated(documents(spark, [(1, altered({}))]), items.limit(0)).count() == 1

@@ -5,11 +5,16 @@ the zeros. A lossless family of masks leaves some seed intact wherever the subst
 (Kucherov, Noé and Roytberg, "Multiseed lossless filtration", TCBB 2005). Equal seeds propose an
 alignment of a document with a benchmark passage, which is then verified word by word.
 
+A seed that many passages share, such as one from a question template, would pair each of its
+occurrences with all of them. Around such seeds, whole windows are hashed instead, under a mask for
+every way to place the substitutions. Any hit of those is an overlap, so one passage per hash is enough.
+
 Everything here is a built-in Spark function; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,11 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.sieve import unused_name
+from wardflow.operators.keyed import per_key
 
 # Items are verified in passages with this many windows, so that a hit costs the same in any item.
 WINDOWS_PER_PASSAGE = 48
 # Seeds are three numbers each, so this many make a hash table of about 200 MB.
 MOST_BROADCAST_SEEDS = 3_000_000
+# A seed with more places in the benchmark than this is crowded.
+CROWDED_SEED = 32
 
 
 def _hashed_places(mask: str) -> list[int]:
@@ -53,6 +61,13 @@ class Overlap:
     def fewest_words(self) -> int:
         return min(map(len, self.masks))
 
+    @property
+    def whole_masks(self) -> list[str]:
+        """A mask for each way to place the substitutions in a window, and for each length of a shorter item."""
+        placings = combinations(range(self.window), self.substitutions)
+        spaced = ["".join("0" if place in some else "1" for place in range(self.window)) for some in placings]
+        return spaced + ["1" * length for length in range(self.fewest_words, self.window)]
+
 
 def mark_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap(), most_broadcast_seeds: int = MOST_BROADCAST_SEEDS
@@ -64,21 +79,18 @@ def mark_contaminated(
     item may give several that adjoin.
 
     An item shorter than the window must appear whole and unchanged. One with fewer words than the
-    shortest mask, or without text, is no evidence and is ignored. A passage that several items share
-    is reported under their smallest id, which is null if none has an id. Every document comes back
-    once and is judged by its text alone; a null text is clean.
+    shortest mask, or without text, is no evidence and is ignored. Repeated items, and wording that a
+    crowd of items shares, are reported under the smallest id; a null id stays null. Every row comes
+    back once, however long its text and whether or not its id is null or repeated. A null or empty
+    text is clean, and so is every text if the benchmark is empty. Other columns pass through, unless
+    they are named like the two that are added.
 
     The benchmark's seeds are broadcast if they are counted to be few, and joined by shuffle otherwise.
     """
     passages = _passages(benchmark, rule)
-    wanted = _seeds(passages.select("passage", "words"), rule).withColumnRenamed("place", "passage_place")
-    if wanted.count() <= most_broadcast_seeds:
-        wanted = F.broadcast(wanted)
-
     # A collision of row keys would only add alignments, which then fail on the real words.
     row_key = F.xxhash64("doc_id", "text")
-    offered = _seeds(docs.select(row_key.alias("row"), _words("text").alias("words")), rule)
-    alignments = offered.join(wanted, "seed").selectExpr("row", "passage", "place - passage_place AS shift").distinct()
+    alignments = _alignments(docs.select(row_key.alias("row"), "text"), passages, rule, most_broadcast_seeds)
     work = unused_name(docs)
     proposed = (
         alignments.join(passages, "passage")
@@ -114,21 +126,50 @@ def _passages(benchmark: DataFrame, rule: Overlap) -> DataFrame:
     return pieces.groupBy(words).agg(F.min("item_id").alias("item_id")).withColumn("passage", F.xxhash64("words"))
 
 
-def _seeds(texts: DataFrame, rule: Overlap) -> DataFrame:
-    """For rows of a key and ``words``: the key, and every ``place`` with the ``seed`` of each mask that fits there."""
-    key = texts.columns[0]
-    hashed = texts.select(key, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-    count, place = F.size("hashes"), F.col("place")
-    places = F.when(count >= rule.fewest_words, F.sequence(F.lit(0), count - rule.fewest_words))
+def _alignments(texts: DataFrame, passages: DataFrame, rule: Overlap, most_broadcast_seeds: int) -> DataFrame:
+    """Each ``row`` and ``passage`` with an equal seed, and the ``shift`` from the passage's places to the row's."""
+    wanted = _seeds(passages, rule.masks).selectExpr("seed", "passage", "place AS passage_place")
+    sharing = per_key(wanted, "seed", count=F.count("*"))
+    seed_count, most_shared = sharing.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    sized = F.broadcast if seed_count <= most_broadcast_seeds else lambda rows: rows
+    crowded = sized(sharing.where(F.col("count") > CROWDED_SEED).select("seed"))
+
+    offered = _seeds(texts.select("row", _words("text").alias("words")), rule.masks)
+    hits = offered.join(sized(wanted.join(crowded, "seed", "left_anti")), "seed")
+    if most_shared > CROWDED_SEED:
+        near = _with_crowded_places(passages, _seeds(passages, rule.masks), crowded, "passage", rule)
+        windows = _seeds(near.withColumn("length", F.least(F.size("words"), F.lit(rule.window))), rule.whole_masks)
+        first = F.expr("min(struct(item_id IS NULL, item_id, passage, place AS passage_place))")
+        one_each = per_key(windows.where("span = length"), "seed", first=first)
+        near = _with_crowded_places(texts, offered, crowded, "row", rule)
+        windows = _seeds(near.select("row", "places", _words("text").alias("words")), rule.whole_masks)
+        hits = hits.unionByName(windows.join(one_each.select("seed", "first.passage", "first.passage_place"), "seed"))
+    return hits.selectExpr("row", "passage", "place - passage_place AS shift").distinct()
+
+
+def _with_crowded_places(texts: DataFrame, seeds: DataFrame, crowded: DataFrame, key: str, rule: Overlap) -> DataFrame:
+    """The texts that hold a crowded seed, with the ``places`` at which a window around one can start."""
+    starts = F.sequence(F.greatest(F.col("place") - rule.window + rule.fewest_words, F.lit(0)), "place")
+    around = seeds.join(crowded, "seed", "left_semi").select(key, F.explode(starts).alias("start"))
+    return texts.join(around.groupBy(key).agg(F.collect_set("start").alias("places")), key)
+
+
+def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """Replace ``words`` by each ``place``, or each of ``places``, with every fitting mask's ``seed`` and ``span``."""
+    hashed = texts.withColumn("words", F.transform("words", lambda word: F.xxhash64(word)))
+    count, place = F.size("words"), F.col("place")
+    places = F.col("places") if "places" in texts.columns else F.when(count > 0, F.sequence(F.lit(0), count - 1))
     seeds = [
         F.when(
             place + len(mask) <= count,
-            F.xxhash64(F.lit(number), *(F.get("hashes", place + skip) for skip in _hashed_places(mask))),
+            F.xxhash64(F.lit(number), *(F.get("words", place + skip) for skip in _hashed_places(mask))),
         )
-        for number, mask in enumerate(rule.masks)
+        for number, mask in enumerate(masks)
     ]
-    placed = hashed.select(key, "hashes", F.explode(places).alias("place"))
-    return placed.select(key, "place", F.explode(F.array(*seeds)).alias("seed")).where("seed IS NOT NULL")
+    placed = hashed.withColumn("place", F.explode(places))
+    seeded = placed.select("*", F.posexplode(F.array(*seeds)).alias("mask", "seed"))
+    spans = F.lit([len(mask) for mask in masks])
+    return seeded.where("seed IS NOT NULL").withColumn("span", F.get(spans, "mask")).drop("words", "places", "mask")
 
 
 def _verified(alignment: Column, words: Column, rule: Overlap) -> Column:
@@ -159,6 +200,6 @@ def _verified(alignment: Column, words: Column, rule: Overlap) -> Column:
     return _let(differences, stretch)
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once; the optimizer would otherwise repeat it inside every lambda."""
     return F.transform(F.array(value), body)[0]
