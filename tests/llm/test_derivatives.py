@@ -7,8 +7,18 @@ import time
 
 import pytest
 
+from wardflow import cli
+from wardflow.llm import jobs
 from wardflow.llm.derivatives import build_derivatives
-from wardflow.llm.warc import Message, digest, format_record, list_archives, read_archives, split_records, write_archives
+from wardflow.llm.warc import (
+    Message,
+    digest,
+    format_record,
+    list_archives,
+    read_archives,
+    split_records,
+    write_archives,
+)
 from wardflow.llm.web_pages import read_html
 
 HTML = """<!DOCTYPE html><html lang="fr"><head><title>Caf&eacute;  &amp; co</title><meta name=robots content='none'>
@@ -108,6 +118,14 @@ def test_archives_give_back_their_records(spark, tmp_path):
     assert [bytes(row.record) for row in sorted(read_archives(list_archives(spark, str(tmp_path))).collect())] == raw
 
 
+def test_command_line_turns_archives_into_archives(spark, tmp_path, output, capsys):
+    (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(response("a", HTML.encode())))
+    cli.main(["derive_archives", str(tmp_path), "--output", output], modules=[jobs])
+    assert "<urn:a>" in capsys.readouterr().out
+    (conversion,) = read_archives(list_archives(spark, f"{output}/conversion")).collect()
+    assert block_of(conversion.record).decode() == TEXT
+
+
 def test_cut_off_archive_ends_in_an_incomplete_record():
     raw = [response(f"r{n}", bytes(range(200))) for n in range(3)]
     found = list(split_records(gzip.GzipFile(fileobj=io.BytesIO(b"".join(map(gzip.compress, raw))[:-60]))))

@@ -2,14 +2,14 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm.corpora import documents, prose
-from tests.llm.test_toxicity import insulting
+from tests.llm.corpora import documents, insulting, prose
 
 ITEM = " ".join(f"item{place}" for place in range(20))
 
 
 def write_source(spark, folder, rows, labels):
-    documents(spark, rows, lang="xx", source="test", n_chars=0, score="clash").write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows, lang="xx", source="test", n_chars=0, score="clash")
+    docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -19,7 +19,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, piec
     clean = {seed: prose(seed, 60) for seed in range(300) if seed % 5} | {400: None, 401: "", None: "no id"}
     toxic = {seed: insulting(seed) for seed in (*range(0, 300, 5), 500)}
     passage = prose(600, 60)
-    flawed = {501: clean[1], 502: prose(2, 62), 503: f"<{passage}>", 504: f"[{passage}]", 505: f"{prose(505, 30)} {ITEM}"}
+    flawed = {501: clean[1], 502: prose(2, 62), 503: f"<{passage}>", 504: f"[{passage}]"}
+    flawed[505] = f"{prose(505, 30)} {ITEM}"
     labels = [(seed, int(seed in toxic)) for seed in range(300)]
     source = write_source(spark, tmp_path, [*(clean | toxic | flawed).items(), (3, clean[3])], labels)
 

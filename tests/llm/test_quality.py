@@ -48,7 +48,8 @@ def test_odd_rows_all_get_a_score(spark):
 
 
 def test_without_labels_or_documents(spark):
-    assert [row.kept for row in rank_quality(documents(spark, [(1, "a"), (2, None)]), labels(spark, [])).collect()] == [1, 1]
+    unlabelled = rank_quality(documents(spark, [(1, "a"), (2, None)]), labels(spark, []))
+    assert [row.kept for row in unlabelled.collect()] == [True, True]
     assert rank_quality(documents(spark, []), labels(spark, [(1, 1), (2, 0)])).collect() == []
 
 

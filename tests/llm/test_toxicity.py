@@ -1,24 +1,13 @@
-import random
 import zlib
 
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose, stored, words
+from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, insulting, prose, stored
 from wardflow.llm import jobs
 from wardflow.llm.convolution import Architecture, ConvolutionalClassifier
 from wardflow.llm.toxicity import calibrate_thresholds, drop_toxic, fit_toxicity, judge_toxicity
 
-# Made-up insults that stand in for real ones.
-INSULTS = ["grumblewit", "grumblewart", "zorp", "blargh"]
-
-
-def insulting(seed, count=40):
-    draw, text = random.Random(seed), words(seed, count)
-    for insult in draw.sample(INSULTS, 2):
-        text.insert(draw.randrange(count), insult)
-    return " ".join(text)
-
 
 def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, toxic int")
@@ -86,5 +75,6 @@ def test_job_is_accurate_on_held_out_documents(spark, data_dir):
     scored = {row.doc_id: row for row in jobs.toxicity_scores(spark, source).collect()}
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored.values())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored.values())
-    pairs = [(toxic, scored[i].predicted) for i, toxic in stored(source, "labels", "doc_id", "toxic") if scored[i].held_out]
+    truth = stored(source, "labels", "doc_id", "toxic")
+    pairs = [(toxic, scored[doc_id].predicted) for doc_id, toxic in truth if scored[doc_id].held_out]
     assert 2 * pairs.count((1, 1)) / sum(map(sum, pairs)) > 0.9

@@ -103,7 +103,7 @@ class ConvolutionalClassifier:
             fold = step // STEPS_PER_FOLD % folds
             if step % STEPS_PER_FOLD == 0:
                 model._install(*evidence.without(fold))
-            batch = random.choice(np.arange(fold, len(texts), folds), shape.batch_size)
+            batch = random.permutation(np.arange(fold, len(texts), folds))[: shape.batch_size]
             gradients = model.gradients([texts[index] for index in batch], labels[batch])
             rate = shape.learning_rate * min(1, 2 * (1 - step / shape.steps))
             for rows in shape.rows(gradients.keys):

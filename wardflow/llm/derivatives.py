@@ -47,7 +47,9 @@ def build_derivatives(records: DataFrame, max_unpacked_bytes: int = 64 << 20) ->
     Records of other types give nothing. A row that can't be used comes back with the type ``rejected``,
     no ``record``, and the ``problem``: ``not_warc`` (null too), ``incomplete`` or ``no_record_id``. Derived
     records can have the problems ``digest_mismatch``, and ``undecodable`` for a content coding that is
-    unknown, damaged or unpacks beyond ``max_unpacked_bytes``. Other columns are ignored.
+    unknown, damaged or unpacks beyond ``max_unpacked_bytes``. A page of any length is converted whole,
+    and an empty one to an empty text. An empty table gives no rows. Other columns are ignored, whatever
+    their names.
     """
     raw = records.select(text_bytes("record").alias("record"))
     return map_batches(raw, partial(_derive_all, limit=max_unpacked_bytes), _DERIVED)

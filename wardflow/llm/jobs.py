@@ -1,8 +1,4 @@
-"""The corpus operators as jobs ``job(spark, source)`` on a folder of Parquet tables.
-
-The tables are ``documents(doc_id, text, lang, ...)``, ``labels(doc_id, quality, toxic)``,
-``benchmark(item_id, text)`` and ``embeddings(vec_id, embedding)``.
-"""
+"""The corpus operators as jobs ``job(spark, source)``, which ``python -m wardflow.llm`` runs."""
 
 from __future__ import annotations
 
@@ -10,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.decontamination import mark_contaminated
+from wardflow.llm.derivatives import build_derivatives
 from wardflow.llm.licenses import find_notices
 from wardflow.llm.near_duplicates import near_duplicate_groups
 from wardflow.llm.neighbours import build_index, search_index
@@ -17,10 +14,12 @@ from wardflow.llm.odd_sketches import Similarity
 from wardflow.llm.quality import rank_quality
 from wardflow.llm.repeated_passages import cut_repeated_passages
 from wardflow.llm.segmentation import sample_segmentations
+from wardflow.llm.tables import held_out, read_table, training_labels
 from wardflow.llm.token_store import read_token_store, write_token_store
 from wardflow.llm.toxicity import judge_toxicity
 from wardflow.llm.vocabularies import vocabulary_file
-from wardflow.sources.folders import Scratch
+from wardflow.llm.warc import list_archives, read_archives, write_archives
+from wardflow.sources.folders import Scratch, new_folder, saved
 
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -31,19 +30,6 @@ QUALITY_PASS_MARK = 0.3
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source}/{name}.parquet")
-
-
-def held_out() -> Column:
-    """Marks the fifth of all documents whose labels are kept for evaluation."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
-
-
-def training_labels(spark: SparkSession, source: str) -> DataFrame:
-    return read_table(spark, source, "labels").where(~held_out())
-
-
 def token_checksums(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write all documents as a token store, and report each one's place, length and checksum from its files."""
     folder = output or Scratch(spark).folder
@@ -77,6 +63,15 @@ def benchmark_overlaps(spark: SparkSession, source: str) -> DataFrame:
     return marked.select("doc_id", "contaminated", F.size("overlaps").alias("n_overlaps"), "overlaps")
 
 
+def derive_archives(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Turn a folder of web archives into archives of metadata and of plain text. Returns a row per new record."""
+    derived = saved(build_derivatives(read_archives(list_archives(spark, source))))
+    folder = output or new_folder(spark, "output")
+    for record_type in ("metadata", "conversion"):
+        write_archives(derived.where(F.col("record_type") == record_type), f"{folder}/{record_type}")
+    return derived.drop("record")
+
+
 def sampled_segmentations(spark: SparkSession, source: str) -> DataFrame:
     """Three different SentencePiece encodings of each document, each checked by decoding it."""
     samples = sample_segmentations(read_table(spark, source, "documents"), vocabulary_file(PIECE_MODEL))

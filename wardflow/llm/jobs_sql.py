@@ -31,7 +31,8 @@ WITH texts AS MATERIALIZED (
     FROM documents),
 placed AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts),
 places AS (
-    SELECT row_no, place, word || ' ' || lead(word) OVER onward AS two, two || ' ' || lead(word, 2) OVER onward AS three,
+    SELECT row_no, place, word || ' ' || lead(word) OVER onward AS two,
+           two || ' ' || lead(word, 2) OVER onward AS three,
            CASE WHEN two = 'cc by' THEN 'cc-by' WHEN three = 'general public license' THEN 'gpl'
                 WHEN three = 'all rights reserved' THEN 'reserved' END AS label
     FROM placed WINDOW onward AS (PARTITION BY row_no ORDER BY place) QUALIFY label IS NOT NULL)

@@ -94,8 +94,11 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     A match consists of whole words. It has its ``first_word`` (from 0), the notice's ``label`` and
     ``phrase``, its number of ``edits``, and ``start`` and exclusive ``end`` in characters of the original
     text. Every exact place is reported. An inexact one is, with its fewest edits, unless it overlaps a
-    match of the same notice that is at least as good. Rows are scanned one by one, so a repeated row
-    gives a repeated result. A null text has no words and no matches.
+    match of the same notice that is at least as good. Of equally good ones, the earlier wins.
+
+    Rows are scanned one by one and to their end, so ids don't matter, a repeated row gives a repeated
+    result, and an empty table none. A null or empty text has no words and no matches. Other columns
+    pass through, unless they are named like the two that are added.
     """
     notices = tuple(notices)
     scan = per_text(docs.sparkSession, lambda texts: pa.array(list(map(_scanner(notices).scan, texts)), _SCAN), _SCAN)
@@ -152,10 +155,10 @@ def _verify(notice: Notice, joined: str, starts: set[int]) -> Iterator[_Match]:
         low = max(0, start - notice.max_edits - 1)
         around = joined[low : start + len(notice.phrase) + notice.max_edits + 1]
         found.update(_Match(low + first, low + end, edits) for first, end, edits in _matches_within(notice, around))
-    covered: set[int] = set()
+    covered = bytearray(len(joined) if found else 0)
     for match in sorted(found, key=lambda match: (match.edits, match)):
-        if not match.edits or covered.isdisjoint(range(match.start, match.end)):
-            covered.update(range(match.start, match.end))
+        if not match.edits or not any(covered[match.start : match.end]):
+            covered[match.start : match.end] = b"\1" * (match.end - match.start)
             yield match
 
 

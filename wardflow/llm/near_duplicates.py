@@ -51,8 +51,9 @@ def near_duplicate_groups(
 
     A text that is null or has no words is linked with nothing. So is a row without an id, which is
     kept and has a null component. Rows that share an id are one document with the links of all its
-    texts. Other columns are ignored. ``block_shingles`` sets the size of a task's unit of work and
-    doesn't change the result.
+    texts, and each of them comes back. A pair exactly at the threshold is linked, and texts of any
+    length are compared whole. An empty table gives no rows. Other columns are ignored, whatever their
+    names. ``block_shingles`` sets the size of a task's unit of work and doesn't change the result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     with Steps(docs.sparkSession) as steps:
@@ -71,7 +72,8 @@ def near_duplicate_groups(
 
         unsettled = grouped.join(steps.save(_unsettled(grouped, shared)), "doc_id", "left_semi")
         linkable = steps.save(_linkable(unsettled, similarity))
-        placed = steps.save(_in_blocks(linkable, ["hub", "with_hub"], block_shingles).select("doc_id", "group", "block"))
+        blocked = _in_blocks(linkable, ["hub", "with_hub"], block_shingles)
+        placed = steps.save(blocked.select("doc_id", "group", "block"))
         sets = grouped.select("doc_id", "group", "shingles").join(placed.drop("group"), "doc_id")
         further = _compare_blocks(sets, steps.save(_meetings(placed, shared)), similarity)
 

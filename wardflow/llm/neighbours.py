@@ -12,10 +12,11 @@ import io
 from collections.abc import Iterator
 from functools import partial
 from math import ceil
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import Batches, map_batches
@@ -47,7 +48,8 @@ def build_index(
     the ``leaf_budget`` of a search, the ``recall`` measured with it, and the packed ``forest``.
 
     A row takes no part if its id is null, or its vector is null, empty, zero, or holds a null or
-    non-finite number. Other columns are ignored.
+    non-finite number. Equal vectors are indexed once, under all their ids. An empty table gives an empty
+    index, in which nothing is found. Other columns are ignored, whatever their names.
     """
     ship_library(vectors.sparkSession)
 
@@ -91,7 +93,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 20, block_values
     return ranked.where(F.col("rank") <= k)
 
 
-def _dealt(vectors: DataFrame, name: str, values_each: int, fewest: int):
+def _dealt(vectors: DataFrame, name: str, values_each: int, fewest: int) -> tuple[GroupedData, int]:
     """The usable vectors, grouped by dimension and by a hash of their id, and the number of hash values."""
     usable = vectors.selectExpr(
         "CAST(vec_id AS bigint)", "CAST(embedding AS array<double>)", "CAST(size(embedding) AS bigint) AS dimension"
@@ -128,7 +130,9 @@ class _Shard:
         self._largest = np.abs(vectors).max()
 
     @classmethod
-    def build(cls, ids: np.ndarray, matrix: np.ndarray, trees: int, leaf_size: int, random: np.random.Generator):
+    def build(
+        cls, ids: np.ndarray, matrix: np.ndarray, trees: int, leaf_size: int, random: np.random.Generator
+    ) -> Self:
         vectors, point = np.unique(matrix, axis=0, return_inverse=True)
         point, ids = np.unique(np.column_stack([point, ids]), axis=0).T
         # One more coordinate puts all points on a sphere, where the nearest has the largest inner product.

@@ -18,6 +18,8 @@ from wardflow.llm.batches import as_binaries, end_to_end, offsets, ranges
 from wardflow.llm.words import GOLDEN, mix
 
 WORDS_PER_PASS = 1 << 14
+# Words are walked side by side, a step at a time, so an unbroken run of letters is divided at this many bytes.
+LONGEST_WORD = 4096
 
 _SPACE_MARK = "▁".encode()
 # No UTF-8 text holds this byte, so it ends every walk through the trie.
@@ -99,7 +101,13 @@ class PieceModel:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = ~self._joins[(data[:-1].astype(np.uint16) << 8) | data[1:]]
         is_cut[bounds] = True
-        return np.flatnonzero(is_cut)
+        cuts = np.flatnonzero(is_cut)
+        long_words = np.flatnonzero(np.diff(cuts) > LONGEST_WORD)
+        counts = (cuts[long_words + 1] - cuts[long_words] - 1) // LONGEST_WORD
+        further = np.repeat(cuts[long_words], counts) + LONGEST_WORD * ranges(np.ones_like(counts), counts)
+        while (inside_character := data[further] & 0xC0 == 0x80).any():
+            further -= inside_character
+        return np.insert(cuts, np.repeat(long_words + 1, counts), further)
 
     def normalize(self, text: bytes) -> bytes:
         """The text as the model sees it, with plain spaces for its space marks."""

@@ -117,7 +117,9 @@ def rank_quality(
     ``score`` rises with merit from 0 to 1 and is ``score_at_threshold`` at the threshold, so at 0.5 it
     is the probability of being preferred to a document there.
 
-    Every row comes back once, whether or not its id is null or repeated. Other columns are ignored.
+    Every row comes back once, whether or not its id is null or repeated. A text of any length is
+    measured whole, and a null one like the empty text. An empty table gives no rows. Other columns are
+    ignored, whatever their names.
     """
     if labels is None and (pairs is None or drop_share is None):
         raise ValueError("without labels, both pairs and drop_share are needed")

@@ -56,7 +56,9 @@ def cut_repeated_passages(
     only the balance of work.
 
     Every row comes back once, whether or not its id is null or repeated. A repeated row repeats all
-    its windows. A null text, or one shorter than a window, loses nothing.
+    its windows. A null text, or one shorter than a window, loses nothing, and one of any length is
+    searched whole. An empty table gives no rows. Other columns pass through, unless they are named like
+    the two that are added.
     """
     if not 1 <= size <= LARGEST_WINDOW:
         raise ValueError(f"size must lie between 1 and {LARGEST_WINDOW}")
@@ -95,12 +97,18 @@ def cut_repeated_passages(
     return judged.withColumns({field.name: F.col(work)[field.name] for field in _CUT}).drop(work)
 
 
-def remove_repeated_passages(docs: DataFrame, size: int = 200) -> DataFrame:
-    """The rows with repeated passages cut out of ``text``, whole characters at a time. A null text stays null."""
+def remove_repeated_passages(docs: DataFrame, size: int = 200, length_column: str | None = None) -> DataFrame:
+    """The rows with repeated passages cut out of ``text``, whole characters at a time. Others stay as they are.
+
+    ``length_column`` names a count of the text's characters that is to follow the cuts.
+    """
     packed = docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("others"))
     cut = cut_repeated_passages(packed, size, whole_characters=True)
-    text = F.when(F.col("text").isNotNull(), F.col("kept_bytes").cast("string"))
-    return cut.select("others.*", text.alias("text")).select([f"`{name}`" for name in docs.columns])
+    before = {name: F.col("text") if name == "text" else F.col("others")[name] for name in docs.columns}
+    after = {"text": F.col("kept_bytes").cast("string"), length_column: F.length(F.col("kept_bytes").cast("string"))}
+    was_cut = F.size("removed_spans") > 0
+    changed = {name: F.when(was_cut, after[name]).otherwise(old) for name, old in before.items() if name in after}
+    return cut.select([value.alias(name) for name, value in (before | changed).items()])
 
 
 def _gram_lengths(size: int) -> list[int]:
@@ -145,7 +153,8 @@ def _deal(batches: Batches, size: int, gram: int, schema: pa.Schema) -> Batches:
             rows, skipped, texts = zip(*pieces)
             runs = minimizer_runs(texts, size, gram)
             row = np.array(rows)[runs.text]
-            place = [*(batch[name].take(row) for name in _OWNER), starts[row] + np.array(skipped)[runs.text] + runs.start]
+            start = starts[row] + np.array(skipped)[runs.text] + runs.start
+            place = [*(batch[name].take(row) for name in _OWNER), start]
             if "bytes" in schema.names:
                 spans = zip(runs.text.tolist(), runs.start.tolist(), (runs.start + runs.count + size - 1).tolist())
                 yield pa.record_batch([runs.key, copies[row], *place, [texts[i][a:b] for i, a, b in spans]], schema)

@@ -52,7 +52,9 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 3, alpha: fl
 
     The draws depend only on ``seed``, ``doc_id`` and the text, so reruns and repeated rows agree, and
     null is an id like any other. A text with fewer than ``k`` segmentations gives them all; a null or
-    empty one gives one row without ids. Other columns are ignored.
+    empty one gives one row without ids. A text of any length is encoded whole; in a run of letters
+    without any break, a piece ends at least every 4096 bytes. An empty table gives no rows, and other
+    columns are ignored, whatever their names.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -72,7 +74,7 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     """Add the ``text`` that ``ids`` stand for.
 
     Null ids give a null text. A null or foreign id among them counts as the unknown piece, and bytes
-    that form no character become U+FFFD.
+    that form no character become U+FFFD. Rows are decoded one by one, and an existing ``text`` is replaced.
     """
     ship_library(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(PieceModel(model_path))
@@ -81,7 +83,8 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
         model, ids = shared.value, lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(model.scores)), ids, model.unknown_id)
         texts = model.decode(ids, offsets(pc.list_value_length(lists).fill_null(0).to_numpy()))
-        return pc.if_else(lists.is_valid(), pa.array([text.decode(errors="replace") for text in texts], pa.string()), None)
+        decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return pc.if_else(lists.is_valid(), decoded, None)
 
     return rows.withColumn("text", F.arrow_udf(decode, "string")(F.col("ids").cast("array<long>")))
 
@@ -95,7 +98,7 @@ class _Path(NamedTuple):
 
 
 class _Detours(NamedTuple):
-    """The segmentations that leave ``path`` at a step from ``first`` to before ``end``: by ``edge``, if one is named."""
+    """The paths that leave ``path`` at a step from ``first`` to before ``end``: by ``edge``, if one is named."""
 
     path: _Path
     first: int

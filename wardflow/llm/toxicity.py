@@ -71,7 +71,10 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, model: ConvolutionalClass
     """Per row: ``doc_id``, ``lang``, ``score``, its language's ``threshold``, and ``rejected`` (score at or above it).
 
     Without a ``model``, one is fitted on the labels. A language without labels gets the default
-    threshold. Every row comes back once, whether or not its id is null or repeated.
+    threshold, and null is a language like any other. Of thresholds that tie, the one nearest the default
+    wins. Every row comes back once, whether or not its id is null or repeated. A text of any length is
+    scored whole, and a null one like the empty text. An empty table gives no rows. Other columns are
+    ignored, whatever their names.
     """
     return _verdicts(docs, labels, model).drop("row")
 

@@ -159,7 +159,8 @@ def _keeps_words_apart(definition: dict) -> bool:
 
 def _is_never_cut(token: dict) -> bool:
     depends_on_context = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return not depends_on_context and all(0x20 < byte < 0x7F and byte not in _STOPS for byte in token["content"].encode())
+    is_one_word = all(0x20 < byte < 0x7F and byte not in _STOPS for byte in token["content"].encode())
+    return is_one_word and not depends_on_context
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
