@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardflow.llm.decontamination import drop_contaminated
-from wardflow.llm.jobs import PIECE_MODEL, read_table, training_labels
+from wardflow.llm.jobs import PIECE_MODEL
 from wardflow.llm.near_duplicates import drop_near_duplicates
 from wardflow.llm.odd_sketches import Similarity
 from wardflow.llm.repeated_passages import remove_repeated_passages
 from wardflow.llm.segmentation import sample_segmentations
+from wardflow.llm.tables import read_table, training_labels
 from wardflow.llm.toxicity import drop_toxic
 from wardflow.llm.vocabularies import vocabulary_file
 from wardflow.sources.folders import Scratch
@@ -28,7 +28,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all 200-byte strings that occur twice. Every document stays, even if emptied; a null text stays null."""
-    return remove_repeated_passages(docs, size=200).withColumn("n_chars", F.length("text").cast("long"))
+    return remove_repeated_passages(docs, size=200, length_column="n_chars")
 
 
 def without_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
