@@ -34,13 +34,27 @@ class Slabs:
     count: int
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Slabs:
-        """Find the hot groups in a sample of ``rows``, which may be a cheap superset of the real input."""
+    def plan(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+        smallest_slab: int = 1,
+    ) -> Slabs:
+        """Find the hot groups in a sample of ``rows``, which may be a cheap superset of the real input.
+
+        No slab is made smaller than ``smallest_slab`` rows just to keep another core busy.
+        """
         spark = rows.sparkSession
         cores, task_rows = spark.sparkContext.defaultParallelism, rows_per_task(spark)
         row_count = rows.count() if row_count is None else row_count
+
+        def slabs_for(hot_rows: float) -> int:
+            return max(1, min(cores, ceil(hot_rows / smallest_slab)), ceil(hot_rows / task_rows))
+
         if not keys:
-            return cls((), tuple(order), F.lit(True), max(cores, ceil(row_count / task_rows)))
+            return cls((), tuple(order), F.lit(True), slabs_for(row_count))
 
         limit = min(task_rows, max(row_count / cores, SMALLEST_HOT_GROUP))
         group, share = F.xxhash64(*keys), min(1.0, SAMPLED_ROWS / limit)
@@ -48,7 +62,7 @@ class Slabs:
         # Any group after this many is under a quarter of an average shuffle partition, and needs no cutting.
         most = 4 * max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
         hot = dict(sizes.where(F.col("count") > share * limit).orderBy(F.desc("count")).limit(most).collect())
-        count = max(cores, ceil(sum(hot.values()) / share / task_rows)) if hot else 0
+        count = slabs_for(sum(hot.values()) / share) if hot else 0
         return cls(tuple(keys), tuple(order), group.isin(list(hot)), count)
 
     def cut(self, rows: DataFrame) -> DataFrame:
