@@ -21,6 +21,7 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays take some tens of bytes per byte of text, so this keeps a worker near 100 MB.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,15 +30,25 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library, and unless the session has chosen a size, make Arrow batches no larger than a slice.
+
+    Spark's default lets a batch of documents reach 64 MB, of which each task holds several copies outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES * 15 // 16))
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
     """``mapInArrow`` for a function that needs this library on the executors."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, from_arrow_schema(schema))
 
 
 def per_text(spark: SparkSession, measure: Callable[[list[bytes]], pa.Array], kind: pa.DataType) -> Column:
     """A column that applies ``measure`` to slices of ``text``. The other columns never leave the JVM."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [measure(texts[part].to_pylist()) for part in slices(texts)]

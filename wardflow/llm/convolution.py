@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -186,13 +186,11 @@ class _Evidence:
     """For the keys in at least two positive texts, how many texts of each fold and label hold them."""
 
     def __init__(self, texts: Sequence[np.ndarray], labels: np.ndarray, folds: int) -> None:
-        distinct = [own[np.diff(own, prepend=0) > 0] for own in (np.sort(text, axis=None) for text in texts)]
-        keys, counts = np.unique(np.concatenate([distinct[i] for i in np.flatnonzero(labels)]), return_counts=True)
+        keys, counts = np.unique(_keys_of_each(texts, labels == 1), return_counts=True)
         self._keys, self._base_rate = keys[counts > 1], labels.mean()
         self._counts = np.zeros((folds, 2, len(self._keys)), np.int32)
         for fold, label in np.ndindex(folds, 2):
-            members = [own for own, its in zip(distinct[fold::folds], labels[fold::folds]) if its == label]
-            held = np.sort(np.concatenate([keys[:0], *members]))
+            held = np.sort(_keys_of_each(texts[fold::folds], labels[fold::folds] == label))
             self._counts[fold, label] = held.searchsorted(self._keys, "right") - held.searchsorted(self._keys)
 
     def without(self, fold: int | None) -> tuple[np.ndarray, np.ndarray]:
@@ -202,6 +200,12 @@ class _Evidence:
         return self._keys[excess > 0], (excess[excess > 0] ** 2).astype(np.float32)
 
 
+def _keys_of_each(texts: Sequence[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """The distinct keys of each chosen text, blanks aside, one text after the other."""
+    ordered = (np.sort(text, axis=None) for text in compress(texts, chosen))
+    return np.concatenate([np.empty(0, np.uint32), *(own[np.diff(own, prepend=0) > 0] for own in ordered)])
+
+
 def _without_near_copies(texts: Sequence[np.ndarray], labels: np.ndarray) -> list[int]:
     """The texts that agree with no earlier one of their label in three of four MinHash samples of word pairs.
 

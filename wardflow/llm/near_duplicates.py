@@ -75,7 +75,7 @@ def near_duplicate_groups(
         blocked = _in_blocks(linkable, ["hub", "with_hub"], block_shingles)
         placed = steps.save(blocked.select("doc_id", "group", "block"))
         sets = grouped.select("doc_id", "group", "shingles").join(placed.drop("group"), "doc_id")
-        further = _compare_blocks(sets, steps.save(_meetings(placed, shared)), similarity)
+        further = steps.save(_compare_blocks(sets, steps.save(_meetings(placed, shared)), similarity))
 
         copies = originals.select("digest", "doc_id").join(distinct.selectExpr("digest", "doc_id AS b"), "digest")
         links = [grouped.select("doc_id", "group"), copies.select("doc_id", "b"), prints.select("doc_id", "copy_of")]

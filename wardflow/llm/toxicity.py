@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import per_text, slices, text_bytes
+from wardflow.llm.batches import SLICE_BYTES, bundles, per_text, text_bytes
 from wardflow.llm.convolution import Architecture, ConvolutionalClassifier
 from wardflow.llm.sieve import sift, unused_name
 from wardflow.sources.folders import saved
@@ -16,6 +16,8 @@ DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 20
 # A language's threshold moves from the default only if that saves this many errors per unit moved.
 THRESHOLD_INERTIA = 10
+# The sample is fetched and hashed a part at a time, so its texts are never in memory together.
+SAMPLE_PARTS = 16
 
 
 def fit_toxicity(
@@ -37,13 +39,15 @@ def fit_toxicity(
     # Both the window and the broadcast see max_rows short rows at most.
     sizes = texts.select("draw", F.length("text").alias("size")).orderBy("draw").limit(max_rows)
     fitting = sizes.withColumn("total", F.sum("size").over(Window.orderBy("draw"))).where(F.col("total") <= max_bytes)
-    sample = texts.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
-
-    examples, column = [], sample["text"].combine_chunks()
-    for part in slices(column):
-        keys, bounds = architecture.keys(column[part].to_pylist())
-        examples += np.split(keys, bounds[1:-1])
-    return ConvolutionalClassifier.fit(examples, sample["toxic"].to_numpy(), architecture)
+    sample = texts.join(F.broadcast(fitting), "draw", "left_semi").repartition(SAMPLE_PARTS)
+
+    examples = {}
+    for rows in bundles(sample.toLocalIterator(), lambda row: len(row.text), SLICE_BYTES // 4):
+        keys, bounds = architecture.keys([row.text for row in rows])
+        examples.update(((row.draw, row.toxic), own) for row, own in zip(rows, np.split(keys, bounds[1:-1])))
+    order = sorted(examples)
+    truth = np.array([toxic for _, toxic in order])
+    return ConvolutionalClassifier.fit([examples[place] for place in order], truth, architecture)
 
 
 def score_toxicity(docs: DataFrame, model: ConvolutionalClassifier) -> DataFrame:
