@@ -27,6 +27,7 @@ from wardflow.llm.batches import Batches, Steps, as_lists, map_batches, offsets,
 from wardflow.llm.odd_sketches import Similarity
 from wardflow.llm.sieve import sift
 from wardflow.operators.components import connected_components
+from wardflow.operators.keyed import per_key
 from wardflow.sources.folders import saved
 
 BLOCK_SHINGLES = 100_000
@@ -65,14 +66,13 @@ def near_duplicate_groups(
         distinct = steps.save(distinct)
 
         in_bands = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-        shared = steps.save(in_bands.join(in_bands.groupBy("band").count().where("count > 1"), "band"))
-        followers = steps.save(_followers_in_blocks(shared, block_shingles))
+        shared = steps.save(in_bands.join(per_key(in_bands, "band", count=F.count("*")).where("count > 1"), "band"))
+        followers = steps.save(_with_guests(_in_blocks(_followers(shared), ["hub"], block_shingles, steps)))
         suspected = sift(texts, F.col("doc_id"), followers.select("doc_id")).suspected
         grouped = steps.save(_compare_with_hubs(suspected.join(followers, "doc_id"), similarity))
 
         unsettled = grouped.join(steps.save(_unsettled(grouped, shared)), "doc_id", "left_semi")
-        linkable = steps.save(_linkable(unsettled, similarity))
-        blocked = _in_blocks(linkable, ["hub", "with_hub"], block_shingles)
+        blocked = _in_blocks(_linkable(unsettled, similarity), ["hub", "with_hub"], block_shingles, steps)
         placed = steps.save(blocked.select("doc_id", "group", "block"))
         sets = grouped.select("doc_id", "group", "shingles").join(placed.drop("group"), "doc_id")
         further = steps.save(_compare_blocks(sets, steps.save(_meetings(placed, shared)), similarity))
@@ -80,7 +80,7 @@ def near_duplicate_groups(
         copies = originals.select("digest", "doc_id").join(distinct.selectExpr("digest", "doc_id AS b"), "digest")
         links = [grouped.select("doc_id", "group"), copies.select("doc_id", "b"), prints.select("doc_id", "copy_of")]
         labels = connected_components(reduce(DataFrame.union, links, further))
-        smallest = labels.groupBy("component").agg(F.min("vertex").alias("smallest"))
+        smallest = per_key(labels, "component", smallest=F.min("vertex"))
         members = labels.join(smallest, "component").selectExpr("vertex AS doc_id", "smallest")
         groups = prints.join(members, "doc_id", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(smallest, doc_id) AS component_id"
@@ -113,26 +113,25 @@ def _fingerprint(batches: Batches, similarity: Similarity) -> Batches:
             yield pa.record_batch([doc_ids, [len(own) for own in sets], copy_of, digests, bands], _FINGERPRINTS)
 
 
-def _followers_in_blocks(shared: DataFrame, block_shingles: int) -> DataFrame:
-    """``doc_id``, ``hub`` and ``block`` of each text that shares a band. A hub is a ``guest`` in all its blocks."""
+def _followers(shared: DataFrame) -> DataFrame:
+    """``doc_id``, ``hub`` and ``n_shingles`` of each text that shares a band."""
     reach = shared.groupBy("doc_id").agg(F.struct(F.sum("count").alias("reach"), "doc_id").alias("rank"))
-    best_in_band = shared.join(reach, "doc_id").groupBy("band").agg(F.max("rank").alias("rank"))
-    followers = (
-        shared.join(best_in_band, "band")
-        .groupBy("doc_id")
-        .agg(F.max("rank")["doc_id"].alias("hub"), F.max("n_shingles").alias("n_shingles"))
-    )
-    placed = _in_blocks(followers, ["hub"], block_shingles)
-    guests = placed.selectExpr("hub AS doc_id", "hub", "block", "true AS guest").distinct()
-    return placed.selectExpr("doc_id", "hub", "block", "false AS guest").unionByName(guests)
+    ranked = shared.join(per_key(shared.join(reach, "doc_id"), "band", rank=F.max("rank")), "band")
+    return ranked.groupBy("doc_id").agg(F.max("rank")["doc_id"].alias("hub"), F.max("n_shingles").alias("n_shingles"))
 
 
-def _in_blocks(texts: DataFrame, family: list[str], block_shingles: int) -> DataFrame:
+def _in_blocks(texts: DataFrame, family: list[str], block_shingles: int, steps: Steps) -> DataFrame:
     """Add a ``block`` that splits each family of texts by hash into as many parts as its weight needs."""
-    weight = F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT)))
-    parts = texts.groupBy(*family).agg(F.ceil(weight / block_shingles).alias("parts"))
-    block = F.xxhash64(*family, F.pmod(F.xxhash64("doc_id"), "parts"))
-    return texts.join(parts, family).withColumn("block", block).drop("parts")
+    texts, weight = steps.save(texts), F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT)))
+    large = steps.save(texts.groupBy(*family).agg(F.ceil(weight / block_shingles).alias("parts")).where("parts > 1"))
+    block = F.xxhash64(*family, F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))))
+    return texts.join(large, family, "left").withColumn("block", block).drop("parts")
+
+
+def _with_guests(followers: DataFrame) -> DataFrame:
+    """The followers' places, and one for their hub as a ``guest`` in each of its blocks."""
+    guests = followers.selectExpr("hub AS doc_id", "hub", "block", "true AS guest").distinct()
+    return followers.selectExpr("doc_id", "hub", "block", "false AS guest").unionByName(guests)
 
 
 def _compare_with_hubs(followers: DataFrame, similarity: Similarity) -> DataFrame:
@@ -159,7 +158,7 @@ def _compare_with_hubs(followers: DataFrame, similarity: Similarity) -> DataFram
 def _unsettled(grouped: DataFrame, shared: DataFrame) -> DataFrame:
     """The ids of the texts that share a band with a text of another group."""
     in_bands = shared.select("doc_id", "band").join(grouped.select("doc_id", "group"), "doc_id")
-    divided = in_bands.groupBy("band").agg(F.expr("min(group) <> max(group) AS divided")).where("divided")
+    divided = per_key(in_bands, "band", divided=F.expr("min(group) <> max(group)")).where("divided")
     return in_bands.join(divided, "band", "left_semi").select("doc_id").distinct()
 
 
