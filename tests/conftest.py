@@ -1,3 +1,4 @@
+import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -72,3 +73,37 @@ def started_cases(request, spark, tmp_path_factory):
         for case in (test.callspec.params["case"] for test in tests)
     }
     pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def started_tests(request, spark, tmp_path_factory):
+    """Likewise, a module's selected tests that are marked ``side_by_side``. Each gets a session of its own."""
+
+    def arguments(test):
+        folder = tmp_path_factory.mktemp("test")
+        given = {"spark": spark.newSession(), "tmp_path": folder, "output": str(folder / "output")}
+        given |= test.callspec.params if hasattr(test, "callspec") else {}
+        names = inspect.signature(test.function).parameters
+        return {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
+
+    tests = [item for item in request.session.items if item.module is request.module and _runs_side_by_side(item)]
+    pool = ThreadPoolExecutor(5)
+    yield {test: pool.submit(test.function, **arguments(test)) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    for item in filter(_runs_side_by_side, items):
+        if "started_tests" not in item.fixturenames:
+            item.fixturenames.append("started_tests")
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if _runs_side_by_side(pyfuncitem):
+        pyfuncitem.funcargs["started_tests"][pyfuncitem].result()
+        return True
+    return None
+
+
+def _runs_side_by_side(item):
+    return item.get_closest_marker("side_by_side") is not None

@@ -28,6 +28,7 @@ def at(**offset):
     return {"ts": NOON + timedelta(**offset)}
 
 
+@pytest.mark.side_by_side
 def test_only_one_of_two_rivals_gets_the_bed_and_the_loser_blocks_nobody(spark):
     asked = ("admit", 71, 34, 22, 102), ("admit", 72, 35, 22, 102), ("admit", 72, 35, 22, 106)
     db, outcomes = apply(spark, AdmitPatients(), *asked)
@@ -36,6 +37,7 @@ def test_only_one_of_two_rivals_gets_the_bed_and_the_loser_blocks_nobody(spark):
     assert column(db.doctor.where("doctor_id = 22"), "availability_status") == ["Busy"]
 
 
+@pytest.mark.side_by_side
 def test_same_day_discharge_frees_bed_and_doctor(spark):
     db, outcomes = apply(spark, PatientFlow(), ("admit", 71, 34, 22, 102), ("discharge", 71, NOON.date()))
     assert column(outcomes, "accepted") == [True, True]
@@ -43,17 +45,20 @@ def test_same_day_discharge_frees_bed_and_doctor(spark):
     assert column(db.doctor.where("doctor_id = 22"), "availability_status") == ["Available"]
 
 
+@pytest.mark.side_by_side
 def test_strict_dates_refuse_a_same_day_discharge(spark):
     asked = ("discharge", 62, date(2026, 2, 3)), ("discharge", 62, date(2026, 2, 4))
     _, outcomes = apply(spark, DischargePatients(Policy(strict_dates=True)), *asked)
     assert column(outcomes, "reason") == ["constraint", None]
 
 
+@pytest.mark.side_by_side
 def test_doctor_is_freed_only_by_their_last_discharge(spark):
     _, outcomes = apply(spark, DischargePatients(), ("discharge", 62, NOON.date()), ("discharge", 63, NOON.date()))
     assert column(outcomes, "frees_doctor") == [False, True]
 
 
+@pytest.mark.side_by_side
 def test_fatigue_window_and_rest_end_exactly_on_time(spark):
     moments = [at(seconds=-1), at(), at(hours=1), at(hours=2), at(hours=12), at(hours=12)]
     moments += [at(hours=20, seconds=-1), at(hours=20)]
@@ -74,6 +79,7 @@ def test_fatigue_window_and_rest_end_exactly_on_time(spark):
     ],
     ids=["patient missing", "patient registered", "a stay deleted"],
 )
+@pytest.mark.side_by_side
 def test_fatigue_counts_the_stays_and_patients_that_exist_at_the_time(spark, earlier, tires):
     stays = [(80 + n, NOON, None, "Discharged", patient, 22, 101) for n, patient in enumerate([32, 32, 32, 99])]
     asked = [*earlier, ("admit", 71, 34, 22, 102), ("delete_admission", 81)]
@@ -88,10 +94,12 @@ def test_long_chain_of_rivals_alternates_and_takes_a_sweep_per_period(spark, cap
     with settings(spark, {ROWS_PER_TASK: 250}), caplog.at_level(logging.INFO, sweeps.__name__):
         _, outcomes = apply(spark, AdmitPatients(), *asked, patient=people, bed=beds, admission=[])
     assert column(outcomes, "accepted") == [True, False] * 1000
+    own = [entry for entry in caplog.records if (entry.name, entry.threadName) == (sweeps.__name__, "MainThread")]
     periods = max(8, spark.sparkContext.defaultParallelism)
-    assert sum(entry.name == sweeps.__name__ for entry in caplog.records) <= periods + 1
+    assert 1 < len(own) <= periods + 1
 
 
+@pytest.mark.side_by_side
 def test_critical_load_includes_both_ends_and_breaks_ties_by_id(spark):
     offsets = [timedelta(seconds=-1), timedelta(0), timedelta(hours=12), timedelta(hours=12)]
     stays = [(n, NOON + offset, None, None, 32, 21, 101) for n, offset in enumerate(offsets)]
@@ -99,6 +107,7 @@ def test_critical_load_includes_both_ends_and_breaks_ties_by_id(spark):
     assert column(loads.orderBy("admission_id"), "critical_count") == [1, 2, 2, 3]
 
 
+@pytest.mark.side_by_side
 def test_refused_use_leaves_stock_for_a_smaller_one(spark):
     asked = [("move_stock", 51, "use", amount, BY_DOCTOR) for amount in (40, 40, 5)]
     asked += [("move_stock", 51, "add", 6), ("move_stock", 51, "use", 2, BY_DOCTOR), ("move_stock", 51, "use", 1)]
@@ -112,12 +121,14 @@ def test_refused_use_leaves_stock_for_a_smaller_one(spark):
 
 
 @pytest.mark.parametrize("handler, quantities", [(MoveStock, [None, 45, None]), (LenientStock, [10, 5, None])])
+@pytest.mark.side_by_side
 def test_fall_to_the_threshold_of_a_supply_without_a_name(spark, handler, quantities):
     asked = [("move_stock", 51, "use", amount, BY_DOCTOR) for amount in (40, 5, 35)]
     _, outcomes = apply(spark, handler(), *asked, medical_resource=[])
     assert column(outcomes, "new_quantity") == quantities
 
 
+@pytest.mark.side_by_side
 def test_request_counts_once_along_a_chain_of_outputs(spark, tmp_path):
     source = write_folder(tmp_path / "a", **CLINIC, request_log=request_log(("move_stock", 51, "use", 20, BY_DOCTOR)))
     for name in "bcd":
@@ -126,6 +137,7 @@ def test_request_counts_once_along_a_chain_of_outputs(spark, tmp_path):
     assert column(requests.closing_stock(spark, source).where("inventory_id = 51"), "closing_quantity") == [30]
 
 
+@pytest.mark.side_by_side
 def test_admitting_the_waiting_again_admits_nobody(spark, tmp_path, output):
     upkeep.admit_waiting_patients(spark, write_folder(tmp_path / "source", **CLINIC), output)
     again = upkeep.admit_waiting_patients(spark, output, output)
@@ -133,6 +145,7 @@ def test_admitting_the_waiting_again_admits_nobody(spark, tmp_path, output):
     assert sorted(column(open_database(spark, output).admission, "admission_id")) == [61, 62, 63, 64, 601]
 
 
+@pytest.mark.side_by_side
 def test_audits_find_rows_that_bypassed_the_rules(spark):
     smuggled = [
         (71, NOON, None, "Discharged", 88888, 21, 101),
@@ -151,6 +164,7 @@ def test_audits_find_rows_that_bypassed_the_rules(spark):
     ]
 
 
+@pytest.mark.side_by_side
 def test_late_request_is_applied_by_the_next_run_and_reports_see_the_output(spark, tmp_path, output):
     late, punctual = request_log(("add_bed", 107, 13, "ICU"), ("add_bed", 108, 13, "ICU"))
     requests.add_beds(spark, write_folder(tmp_path / "first", **CLINIC, request_log=[punctual]), output)
@@ -163,6 +177,7 @@ def test_late_request_is_applied_by_the_next_run_and_reports_see_the_output(spar
     "job, flag",
     [(upkeep.provision_accounts, "added"), (upkeep.expire_fatigue, "cleared"), (requests.dismiss_alerts, "changed")],
 )
+@pytest.mark.side_by_side
 def test_second_run_changes_nothing(spark, tmp_path, output, job, flag):
     tired = [(24, "Dr. Elm", "ICU", "Fatigued", datetime(2025, 7, 1, 4))]
     tables = CLINIC | {"doctor": tired, "request_log": request_log(("dismiss_alert", 1))}
@@ -171,6 +186,7 @@ def test_second_run_changes_nothing(spark, tmp_path, output, job, flag):
     assert any(first) and second == [False] * len(first)
 
 
+@pytest.mark.side_by_side
 def test_consolidating_into_an_unknown_hospital_changes_nothing(spark, crowded, output):
     moves = upkeep.consolidate_hospitals(spark, crowded, output, target_id=777)
     assert moves.where("old_hospital_id <> hospital_id").isEmpty()
