@@ -15,23 +15,31 @@ def write_source(spark, folder, rows, labels):
     return str(folder)
 
 
+@pytest.mark.side_by_side
 def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, piece_model):
     clean = {seed: prose(seed, 60) for seed in range(300) if seed % 5} | {400: None, 401: "", None: "no id"}
     toxic = {seed: insulting(seed) for seed in (*range(0, 300, 5), 500)}
     passage = prose(600, 60)
-    flawed = {501: clean[1], 502: prose(2, 62), 503: f"<{passage}>", 504: f"[{passage}]"}
-    flawed[505] = f"{prose(505, 30)} {ITEM}"
+    flawed = {
+        501: clean[1],
+        502: prose(2, 62),
+        503: f"{prose(503, 40)} <{passage}>",
+        504: f"{prose(504, 40)} [{passage}]",
+        505: f"{prose(505, 30)} {ITEM}",
+    }
     labels = [(seed, int(seed in toxic)) for seed in range(300)]
     source = write_source(spark, tmp_path, [*(clean | toxic | flawed).items(), (3, clean[3])], labels)
 
     library = SentencePieceProcessor(model_file=piece_model)
     first_draws = corpus_pipeline.run(spark, source).where("rank = 1").collect()
-    expected = {doc_id: text or "" for doc_id, text in clean.items()} | {503: "<>", 504: "[]"}
+    expected = {doc_id: text or "" for doc_id, text in clean.items()}
+    expected |= {doc_id: flawed[doc_id].replace(passage, "") for doc_id in (503, 504)}
     assert {row.doc_id: library.decode(row.ids) or "" for row in first_draws} == expected
     assert len(first_draws) == len(expected)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
+@pytest.mark.side_by_side
 def test_filtering_stages_keep_the_columns_of_an_empty_table(spark, tmp_path, name, stage):
     source = write_source(spark, tmp_path, [], [])
     docs = spark.read.parquet(f"{source}/documents.parquet")
