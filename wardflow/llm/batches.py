@@ -37,6 +37,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     ship_library(spark)
     if spark.conf.get(_BATCH_BYTES, None) is None:
+        # A batch ends with the row that passes this size, so some room is left for that row.
         spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES * 15 // 16))
 
 
