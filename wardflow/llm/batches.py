@@ -44,7 +44,14 @@ def prepare_workers(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
     """``mapInArrow`` for a function that needs this library on the executors."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(work, from_arrow_schema(schema))
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        # Workers are reused, and would otherwise carry their largest step's memory through all later ones.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
 def per_text(spark: SparkSession, measure: Callable[[list[bytes]], pa.Array], kind: pa.DataType) -> Column:
