@@ -95,8 +95,7 @@ def test_long_chain_of_rivals_alternates_and_takes_a_sweep_per_period(spark, cap
         _, outcomes = apply(spark, AdmitPatients(), *asked, patient=people, bed=beds, admission=[])
     assert column(outcomes, "accepted") == [True, False] * 1000
     own = [entry for entry in caplog.records if (entry.name, entry.threadName) == (sweeps.__name__, "MainThread")]
-    periods = max(8, spark.sparkContext.defaultParallelism)
-    assert 1 < len(own) <= periods + 1
+    assert 1 < len(own) <= 2000 // 250 + 1
 
 
 @pytest.mark.side_by_side

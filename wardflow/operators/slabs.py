@@ -23,7 +23,7 @@ SAMPLED_ROWS = 200
 class Slabs:
     """How rows grouped by the columns ``keys`` and sorted by the expressions ``order`` are spread over tasks.
 
-    A group is ``hot`` if it holds more than one core's share of the rows, or more than a task may hold;
+    A group is ``hot`` if it holds more than two cores' share of the rows, or more than a task may hold;
     without keys, the one group always is. The hot rows are cut into ``count`` slabs, at least one per
     core. All this affects only the balance of work, never a result.
     """
@@ -40,23 +40,23 @@ class Slabs:
         keys: Sequence[str],
         order: Sequence[str],
         row_count: int | None = None,
-        smallest_slab: int = 1,
+        fewest: int | None = None,
     ) -> Slabs:
         """Find the hot groups in a sample of ``rows``, which may be a cheap superset of the real input.
 
-        No slab is made smaller than ``smallest_slab`` rows just to keep another core busy.
+        ``fewest`` is the least number of slabs, where one per core isn't wanted.
         """
         spark = rows.sparkSession
         cores, task_rows = spark.sparkContext.defaultParallelism, rows_per_task(spark)
         row_count = rows.count() if row_count is None else row_count
 
         def slabs_for(hot_rows: float) -> int:
-            return max(1, min(cores, ceil(hot_rows / smallest_slab)), ceil(hot_rows / task_rows))
+            return max(fewest or cores, ceil(hot_rows / task_rows))
 
         if not keys:
             return cls((), tuple(order), F.lit(True), slabs_for(row_count))
 
-        limit = min(task_rows, max(row_count / cores, SMALLEST_HOT_GROUP))
+        limit = min(task_rows, max(2 * row_count / cores, SMALLEST_HOT_GROUP))
         group, share = F.xxhash64(*keys), min(1.0, SAMPLED_ROWS / limit)
         sizes = rows.select(group.alias("group")).sample(fraction=share, seed=1).groupBy("group").count()
         # Any group after this many is under a quarter of an average shuffle partition, and needs no cutting.
