@@ -13,6 +13,7 @@ from tests.support.crowded import ODD_TEXTS
 from tests.support.tables import assert_same_rows, database, read_folder, records, settings, tuples, write_folder
 from wardflow import open_database
 from wardflow.model.database import DELETED
+from wardflow.model.database import upserts
 from wardflow.model.schema import ADMISSION, DOCTOR, DOCTOR_USER_MAP, NOTIFICATION, STAFF_ACCOUNT, STORED_TABLES, WARD
 from wardflow.plans import loading, reports, requests, upkeep
 from wardflow.sources import files, jdbc, snapshots
@@ -130,6 +131,29 @@ def test_active_admissions_lie_in_files_of_their_own(spark, output):
     assert sorted(statuses, key=len) == [{"Active"}, {"Discharged", "Transferred"}]
 
 
+def test_a_scan_of_active_admissions_opens_no_other_file(spark, output):
+    stays = database(spark, **CLINIC).admission
+    draft = Draft.open(spark, output)
+    draft.replace("admission", stays)
+    draft.merge("admission", upserts(stays.where("admission_id = 62").replace("Active", "Discharged")))
+    assert draft.publish().read("admission").count() == 4
+    for part in Path(output).glob("admission/*/apart=false/part-*"):
+        # The damage is made up for the test: opening such a file would fail the scan.
+        part.write_bytes(b"not parquet")
+    assert [stay.admission_id for stay in open_database(spark, output).active_admissions.collect()] == [63]
+
+
+def test_a_partitioned_table_may_be_empty_and_may_grow(spark, output):
+    stays = database(spark, **CLINIC).admission.replace("Transferred", None)
+    draft = Draft.open(spark, output)
+    draft.replace("admission", stays.limit(0))
+    assert draft.read("admission").dtypes == stays.dtypes and draft.read("admission").isEmpty()
+    draft.replace("admission", stays.where("admission_id > 62"))
+    assert_same_rows(records(draft.read("admission")), records(stays.where("admission_id > 62")))
+    draft.append("admission", stays.where("admission_id <= 62"))
+    assert_same_rows(records(draft.read("admission")), records(stays))
+
+
 def test_connection_doesnt_print_its_secrets():
     # The address and password are made up for the test.
     assert "hunter2" not in repr(jdbc.Connection("jdbc:none://db?password=hunter2", {"password": "hunter2"}))

@@ -32,18 +32,23 @@ from wardflow.sources.folders import Location, write_and_reopen
 REWRITE_SHARE = 0.2
 # A table that grows by a folder per run has the smaller half of them merged when it reaches this many.
 MAX_FOLDERS = 32
-# The few rows of a table that most jobs ask for. In files of their own, they are found without reading the rest.
+# The few rows of a table that most jobs ask for. In a partition of their own, they are found without the rest.
 KEPT_APART = {"admission": "status <=> 'Active'"}
+_APART = "apart"
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows lie below the root. Each folder of ``changes`` overrides all before it."""
+    """Where a table's rows lie below the root. Each folder of ``changes`` overrides all before it.
+
+    ``split_by`` is the condition by which the table's one folder is partitioned, if it is.
+    """
 
     schema: dict[str, Any]
     folders: list[str]
     changes: list[str] = field(default_factory=list)
     file_format: str = "parquet"
+    split_by: str | None = None
 
 
 class Snapshot:
@@ -83,8 +88,13 @@ class Snapshot:
         """A table's rows, under the schema it was last written with unless another is given."""
         files = self.tables[name]
         schema = schema or StructType.fromJson(files.schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
-        rows = read_files(reader, self.paths(name), files.file_format)
+        if files.split_by:
+            split = self.spark.read.schema(StructType([*schema]).add(_APART, "boolean")).parquet(*self.paths(name))
+            # This holds for every row. Stating it lets the optimizer turn a filter on the condition into pruning.
+            rows = split.where(f"{_APART} = ({files.split_by})").drop(_APART)
+        else:
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+            rows = read_files(reader, self.paths(name), files.file_format)
         return with_changes(rows, self._read_changes(files)) if files.changes else rows
 
     def frozen(self) -> Snapshot:
@@ -112,12 +122,13 @@ class Draft(Snapshot):
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Write a whole table."""
         folder = self._new_folder(name)
-        if name in KEPT_APART and file_format == "parquet":
-            apart = rows.withColumn("apart", F.expr(KEPT_APART[name])).sortWithinPartitions("apart", rows.columns[0])
-            apart.write.parquet(f"{self.root}/{folder}", partitionBy="apart")
+        split_by = KEPT_APART.get(name) if file_format == "parquet" else None
+        if split_by:
+            split = rows.withColumn(_APART, F.expr(split_by)).sortWithinPartitions(_APART, rows.columns[0])
+            split.write.parquet(f"{self.root}/{folder}", partitionBy=_APART)
         else:
             write_table(rows, f"{self.root}/{folder}", file_format)
-        self.tables[name] = TableFiles(rows.schema.jsonValue(), [folder], file_format=file_format)
+        self.tables[name] = TableFiles(rows.schema.jsonValue(), [folder], file_format=file_format, split_by=split_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         concurrently(self.spark, lambda name: self.replace(name, tables[name], file_format), tables)
@@ -184,7 +195,7 @@ class Draft(Snapshot):
         earlier = self.tables.get(name, TableFiles({}, []))
         folders = self._merge_smallest(name) if len(earlier.folders) >= MAX_FOLDERS else earlier.folders
         folders = [*folders, folder] if folder else folders
-        self.tables[name] = replace(earlier, schema=schema.jsonValue(), folders=folders)
+        self.tables[name] = replace(earlier, schema=schema.jsonValue(), folders=folders, split_by=None)
 
     def _merge_smallest(self, name: str) -> list[str]:
         by_size = sorted(self.tables[name].folders, key=self._size)
