@@ -10,9 +10,11 @@ from tests.support.tables import settings, write_folder
 from wardflow import open_database
 from wardflow.changes.stock import MoveStock
 from wardflow.cli import jobs
+from wardflow.model.schema import CURRENT_BACKUP
 from wardflow.operators.keyed import per_key
 from wardflow.operators.running import with_row_number
 from wardflow.plans import reports
+from wardflow.quality.restore import screened_rows
 
 READ_ONLY = [
     *("emergency_readiness", "dashboard", "doctor_dashboard", "admission_details", "patient_history"),
@@ -56,6 +58,14 @@ def test_narrowing_a_report_reaches_the_scan_of_admissions(spark, tmp_path, caps
     assert scans and all(pushed in scan for scan in scans)
 
 
+def test_tuples_and_cut_off_lines_come_from_one_scan(spark, small, capsys):
+    rows = screened_rows(open_database(spark, small).landing_line, CURRENT_BACKUP)
+    plan = plan_of(rows, capsys)
+    assert plan.count("landing_line.parquet") == 1 and "Exchange" not in plan
+    shapes = rows.selectExpr("reason", "line IS NULL", "cells IS NULL", "violations IS NULL").distinct().collect()
+    assert set(shapes) == {(None, True, False, False), ("invalid", True, False, False), ("cut_off", False, True, True)}
+
+
 def test_join_back_to_a_per_key_summary_is_split_when_skewed(spark, capsys):
     eager_to_split = {
         "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -7,16 +7,16 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import first_of, quoted, switch
+from wardflow.functions.sql import first_of, quoted, switch, with_expressions
 from wardflow.functions.text import declared_spelling
 from wardflow.model.database import Database
 from wardflow.model.schema import CURRENT_BACKUP, FULL_BACKUP, NOTIFICATION, OLD_BACKUP, STAFF_ACCOUNT, Table
 from wardflow.operators.keyed import per_key, stack
 from wardflow.quality.backups import TYPED_KEY, with_violations
 from wardflow.quality.migration import conform, upgrade_tables
-from wardflow.sources.dumps import PLACE, broken_data_lines, dump_tuples, right_length, typed_tuples
+from wardflow.sources.dumps import PLACE, right_length, tuples_and_cut_off_lines, typed_tuples
 from wardflow.sources.files import empty_table
-from wardflow.sources.folders import checkpointed, saved
+from wardflow.sources.folders import Scratch, saved
 from wardflow.sources.landing import load_by_file
 from wardflow.sources.snapshots import Draft
 
@@ -24,6 +24,7 @@ QUARANTINE = "quarantined_row"
 
 _FATES = ("read", "invalid", "duplicate", "loaded")
 _ORIGIN = ["site", *PLACE]
+_CUT_OFF = "cut_off", "cells IS NULL"
 
 
 def restore_backups(lines: DataFrame, draft: Draft) -> DataFrame:
@@ -32,24 +33,26 @@ def restore_backups(lines: DataFrame, draft: Draft) -> DataFrame:
     Invalid rows, later rows with a key that their file has used, and cut-off lines go to the
     quarantine. References aren't tested. Entries of value lists are stored as declared.
     """
-    rows = checkpointed(with_violations(dump_tuples(lines), CURRENT_BACKUP).withColumn("row_key", F.expr(TYPED_KEY)))
     identity = ["file_name", "table_name", "row_key"]
-    valid = rows.where("size(violations) = 0")
-    repeats = per_key(valid, identity, first=F.min(F.struct("line_no", "tuple_no")), copies=F.count("*"))
-    reason = first_of([("invalid", "size(violations) > 0"), ("duplicate", "struct(line_no, tuple_no) > first")])
-    rated = rows.join(repeats.where("copies > 1"), identity, "left").withColumn("reason", F.expr(reason))
-    _load(draft, lines, with_declared_spellings(rated, CURRENT_BACKUP), CURRENT_BACKUP, details=["violations"])
+    with Scratch(draft.spark) as scratch:
+        rows = scratch.save(screened_rows(lines, CURRENT_BACKUP).withColumn("row_key", F.expr(TYPED_KEY)))
+        valid = rows.where("reason IS NULL")
+        repeats = per_key(valid, identity, first=F.min(F.struct("line_no", "tuple_no")), copies=F.count("*"))
+        reason = "coalesce(reason, if(struct(line_no, tuple_no) > first, 'duplicate', NULL))"
+        rated = with_expressions(rows.join(repeats.where("copies > 1"), identity, "left"), reason=reason)
+        _load(draft, lines, rated, CURRENT_BACKUP, details=["violations"])
+        read = saved(rows.where("tuple_no IS NOT NULL").groupBy("file_name", "table_name").count())
 
     set_aside = draft.read(QUARANTINE).where("reason <> 'cut_off'")
     fates = [
-        rows.selectExpr("file_name", "table_name", "'read' AS fate"),
+        read.withColumn("fate", F.lit("read")),
         set_aside.selectExpr("file_name", "table_name", "reason AS fate"),
         *(
             draft.read(table.name).selectExpr("file_name", f"'{name}' AS table_name", "'loaded' AS fate")
             for name, table in CURRENT_BACKUP.items()
         ),
     ]
-    counts = [F.expr(f"count_if(fate = '{fate}') AS rows_{fate}") for fate in _FATES]
+    counts = [F.expr(f"sum(if(fate = '{fate}', coalesce(count, 1), 0)) AS rows_{fate}") for fate in _FATES]
     return stack(fates).groupBy("file_name", "table_name").agg(*counts).where("rows_read > 0")
 
 
@@ -60,8 +63,8 @@ def upgrade_backups(lines: DataFrame, draft: Draft) -> None:
     and cut-off lines go to the quarantine.
     """
     layout = {name: CURRENT_BACKUP[name] for name in OLD_BACKUP}
-    old = typed_tuples(dump_tuples(lines), OLD_BACKUP)
-    rated = old.withColumn("reason", F.expr(f"if({right_length(OLD_BACKUP)}, NULL, 'invalid')"))
+    old = typed_tuples(tuples_and_cut_off_lines(lines), OLD_BACKUP)
+    rated = with_expressions(old, reason=first_of([_CUT_OFF, ("invalid", f"NOT {right_length(OLD_BACKUP)}")]))
     _load(draft, lines, conform(rated, (field for table in layout.values() for field in table.fields)), layout)
     missing = (table for table in (NOTIFICATION, STAFF_ACCOUNT) if table.name not in draft)
     draft.replace_all({table.name: empty_table(draft.spark, table) for table in missing})
@@ -73,26 +76,29 @@ def read_backup(spark: SparkSession, path: str, layout: Mapping[str, Table] = FU
     Nothing is set aside here: a cut-off line or an invalid row makes the whole backup unreadable.
     """
     lines = spark.read.text(path).toDF("line")
-    typed = with_declared_spellings(with_violations(dump_tuples(lines), layout), layout)
-    rows = saved(typed.drop("cells", "password_hash"))
-    cut_off = cut_off_lines(lines, layout).selectExpr("table_name", "reason AS rule")
+    rows = saved(screened_rows(lines, layout).drop("line", "cells", "password_hash"))
+    cut_off = rows.where("reason = 'cut_off'").selectExpr("table_name", "reason AS rule")
     if fault := stack([rows.selectExpr("table_name", "inline(violations)"), cut_off]).first():
         raise ValueError(f"the backup at {path} is damaged: {fault.asDict()}")
     tables = {table.name: rows.where(F.col("table_name") == name) for name, table in layout.items()}
     return upgrade_tables(spark, tables)
 
 
-def cut_off_lines(lines: DataFrame, layout: Mapping[str, Table]) -> DataFrame:
-    """The incomplete data lines of the layout's tables, with their ``reason``."""
-    return broken_data_lines(lines).where(F.col("table_name").isin(*layout)).withColumn("reason", F.lit("cut_off"))
+def screened_rows(lines: DataFrame, layout: Mapping[str, Table]) -> DataFrame:
+    """The typed tuples and cut-off lines of the layout's tables. Those that can't be loaded have a ``reason``."""
+    return with_expressions(
+        _with_declared_spellings(with_violations(tuples_and_cut_off_lines(lines), layout), layout),
+        violations="if(cells IS NULL, NULL, violations)",
+        reason=first_of([_CUT_OFF, ("invalid", "size(violations) > 0")]),
+    )
 
 
 def _load(
     draft: Draft, lines: DataFrame, rows: DataFrame, layout: Mapping[str, Table], details: Iterable[str] = ()
 ) -> None:
-    """Write rows without a ``reason`` to their tables; the others and the cut-off lines to the quarantine."""
+    """Write rows without a ``reason`` to their tables, and the others to the quarantine."""
     own_table = switch("table_name", {name: quoted(table.name) for name, table in layout.items()})
-    routed = stack([rows, cut_off_lines(lines, layout)]).withColumns(
+    routed = rows.withColumns(
         {
             "destination": F.expr(f"if(reason IS NULL, {own_table}, '{QUARANTINE}')"),
             "cells": F.expr("if(reason IS NULL, NULL, cells)"),
@@ -104,7 +110,7 @@ def _load(
     load_by_file(draft, lines, routed.select("destination", *written), tables)
 
 
-def with_declared_spellings(rows: DataFrame, layout: Mapping[str, Table]) -> DataFrame:
+def _with_declared_spellings(rows: DataFrame, layout: Mapping[str, Table]) -> DataFrame:
     """Typed tuples with the entries of value lists spelt as declared."""
     spellings: dict[str, dict[str, str]] = {}
     for name, table in layout.items():

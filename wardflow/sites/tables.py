@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import first_of
+from wardflow.functions.sql import with_expressions
 from wardflow.model.database import Database
 from wardflow.model.schema import BACKUP_LAYOUTS, CURRENT_BACKUP
 from wardflow.operators.keyed import distinct_keys, per_key, stack
 from wardflow.operators.running import Total, with_running
 from wardflow.operators.slabs import Slabs
-from wardflow.quality.backups import TYPED_KEY, with_violations
-from wardflow.quality.restore import cut_off_lines, with_declared_spellings
-from wardflow.sources.dumps import PLACE, dump_tuples
-from wardflow.sources.folders import checkpointed, saved
+from wardflow.quality.backups import TYPED_KEY
+from wardflow.quality.restore import screened_rows
+from wardflow.sources.dumps import PLACE
+from wardflow.sources.folders import Scratch, saved
 
 SITE_TABLES = tuple(table.name for table in CURRENT_BACKUP.values())
 
@@ -33,20 +33,19 @@ def restore_sites(lines: DataFrame) -> tuple[Database, DataFrame]:
         "row_key": F.expr(TYPED_KEY),
         "cells": F.expr("if(size(violations) > 0, cells, NULL)"),
     }
-    typed = (with_declared_spellings(with_violations(dump_tuples(own), layout), layout) for own, layout in feeds)
-    rows = checkpointed(stack(own.withColumns(upgrade) for own in typed))
-
     identity, place = ["site", "table_name", "row_key"], f"struct({', '.join(PLACE)})"
-    repeats = per_key(rows.where("size(violations) = 0"), identity, first=F.min(F.expr(place)), copies=F.count("*"))
-    reason = first_of([("invalid", "size(violations) > 0"), ("duplicate", f"{place} > first")])
-    rated = rows.join(repeats.where("copies > 1"), identity, "left").withColumn("reason", F.expr(reason))
-    rated = saved(rated.drop("first", "copies").sortWithinPartitions("table_name"))
+    with Scratch(lines.sparkSession) as scratch:
+        rows = scratch.save(stack(screened_rows(own, layout).withColumns(upgrade) for own, layout in feeds))
+        repeats = per_key(rows.where("reason IS NULL"), identity, first=F.min(F.expr(place)), copies=F.count("*"))
+        reason = f"coalesce(reason, if({place} > first, 'duplicate', NULL))"
+        rated = with_expressions(rows.join(repeats.where("copies > 1"), identity, "left"), reason=reason)
+        rated = saved(rated.drop("first", "copies").sortWithinPartitions("table_name"))
 
     tables = {
         table.name: rated.where(f"table_name = '{name}' AND reason IS NULL").select(*table.columns, "site")
         for name, table in CURRENT_BACKUP.items()
     }
-    set_aside = stack([rated.where("reason IS NOT NULL"), *(cut_off_lines(own, layout) for own, layout in feeds)])
+    set_aside = rated.where("reason IS NOT NULL")
     return Database.of(**tables), set_aside.select(*identity, *PLACE, "reason", "violations", "cells", "line")
 
 

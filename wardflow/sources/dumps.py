@@ -23,7 +23,8 @@ _STRING = r"'(?:[^'\\]++|\\.|'')*+'"
 _VALUE = rf"(?s:NULL|-?[0-9]++|{_STRING})"
 _TUPLE = rf"\({_VALUE}(?:,{_VALUE})*+\)"
 _TUPLES_TO_END = rf"{_TUPLE}(?:,{_TUPLE})*+;\z"
-_TABLE = r"\AINSERT INTO `([^`]++)` "
+_INSERT = "INSERT INTO `"
+_TABLE = rf"\A{_INSERT}([^`]++)` "
 _COLUMN_LIST = r"\((`[^`]++`(?:,`[^`]++`)*+)\) "
 _PLAIN_INSERT = f"{_TABLE}VALUES "
 _NAMING_INSERT = f"{_TABLE}{_COLUMN_LIST}VALUES "
@@ -44,10 +45,15 @@ def named_tuples(lines: DataFrame) -> DataFrame:
     return _tuples(named, _NAMING_INSERT, tuple_group=3)
 
 
-def broken_data_lines(lines: DataFrame) -> DataFrame:
-    """The lines that begin like data but aren't complete, with their ``table_name``."""
+def tuples_and_cut_off_lines(lines: DataFrame) -> DataFrame:
+    """Like ``dump_tuples``, plus a row without cells for each line that begins like data but isn't complete.
+
+    Only those rows keep their ``line``. Both kinds come out of one pass over the text.
+    """
     line = F.col("line")
-    return _with_table_name(lines.where(line.rlike(_PLAIN_INSERT) & ~line.rlike(_PLAIN_INSERT + _TUPLES_TO_END)))
+    data = _with_table_name(lines.where(line.startswith(_INSERT) & line.rlike(_PLAIN_INSERT)))
+    tuples = F.when(line.rlike(_PLAIN_INSERT + _TUPLES_TO_END), _decoded_tuples(_PLAIN_INSERT, tuple_group=2))
+    return _row_per_tuple(data, tuples).withColumn("line", F.when(F.col("cells").isNull(), line))
 
 
 def right_length(layout: Mapping[str, Table]) -> str:
@@ -78,11 +84,18 @@ def _with_table_name(lines: DataFrame) -> DataFrame:
 
 def _tuples(lines: DataFrame, opening: str, tuple_group: int) -> DataFrame:
     line = F.col("line")
-    complete = _with_table_name(lines.where(line.startswith("INSERT INTO `") & line.rlike(opening + _TUPLES_TO_END)))
-    texts = F.regexp_extract_all(line, F.lit(rf"(?:{opening}|\G,)({_TUPLE})"), tuple_group)
-    decoded = F.transform(texts, lambda text: F.transform(F.regexp_extract_all(text, F.lit(_VALUE), 0), _decoded))
-    exploded = complete.select("*", F.posexplode(decoded).alias("tuple_no", "cells"))
-    return exploded.withColumn("tuple_no", F.col("tuple_no") + 1).drop("line")
+    complete = _with_table_name(lines.where(line.startswith(_INSERT) & line.rlike(opening + _TUPLES_TO_END)))
+    return _row_per_tuple(complete, _decoded_tuples(opening, tuple_group)).drop("line")
+
+
+def _decoded_tuples(opening: str, tuple_group: int) -> Column:
+    texts = F.regexp_extract_all("line", F.lit(rf"(?:{opening}|\G,)({_TUPLE})"), tuple_group)
+    return F.transform(texts, lambda text: F.transform(F.regexp_extract_all(text, F.lit(_VALUE), 0), _decoded))
+
+
+def _row_per_tuple(lines: DataFrame, tuples: Column) -> DataFrame:
+    exploded = lines.select("*", F.posexplode_outer(tuples).alias("tuple_no", "cells"))
+    return exploded.withColumn("tuple_no", F.col("tuple_no") + 1)
 
 
 def _decoded(value: Column) -> Column:
