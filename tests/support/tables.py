@@ -60,9 +60,9 @@ def column(frame, name):
     return [row[name] for row in records(frame)]
 
 
-def run_sql(folder, sql):
+def run_sql(folder, sql, tables=NAMES):
     with duckdb.connect() as connection:
-        for name in NAMES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
