@@ -54,8 +54,10 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: pa.
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
-def per_text(spark: SparkSession, measure: Callable[[list[bytes]], pa.Array], kind: pa.DataType) -> Column:
-    """A column that applies ``measure`` to slices of ``text``. The other columns never leave the JVM."""
+def per_text(
+    spark: SparkSession, measure: Callable[[list[bytes]], pa.Array], kind: pa.DataType, column: str = "text"
+) -> Column:
+    """A column that applies ``measure`` to slices of a text or binary column. The others never leave the JVM."""
     prepare_workers(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
@@ -63,7 +65,17 @@ def per_text(spark: SparkSession, measure: Callable[[list[bytes]], pa.Array], ki
         return pa.concat_arrays(parts or [pa.array([], kind)])
 
     # Declared nondeterministic only to keep the optimizer from running it once more for a filter.
-    return F.arrow_udf(apply, from_arrow_type(kind)).asNondeterministic()(text_bytes())
+    return F.arrow_udf(apply, from_arrow_type(kind)).asNondeterministic()(text_bytes(column))
+
+
+def per_row(spark: SparkSession, function: Callable[..., object], kind: pa.DataType) -> Callable[..., Column]:
+    """A column function that applies ``function`` to small values, which travel in Arrow batches."""
+    prepare_workers(spark)
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), kind)
+
+    return F.arrow_udf(apply, from_arrow_type(kind))
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
