@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.llm.byte_pairs import decode_ids, encode_texts, load_merges
+from wardflow.llm.clustering import cluster_vectors
+from wardflow.llm.conversations import repair_conversations, repair_report, repaired_turns
 from wardflow.llm.decontamination import mark_contaminated
 from wardflow.llm.derivatives import build_derivatives
 from wardflow.llm.licenses import find_notices
@@ -118,3 +121,37 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group under links of 85% equal three-word shingles, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, source, "documents"), Similarity(shingle_words=3, threshold=0.85))
+
+
+def byte_pair_digests(spark: SparkSession, source: str) -> DataFrame:
+    """Encode every document with the streaming BPE and decode it again. Reports the hashes of both results."""
+    merges = load_merges(spark, vocabulary_file(BYTE_PAIR_VOCABULARY))
+    encoded = encode_texts(read_table(spark, source, "documents").select("doc_id", "text"), merges)
+    return decode_ids(encoded.drop("text"), merges).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def embedding_clusters(
+    spark: SparkSession, source: str, dimensions: int = 64, k: int = 40, rounds: int = 5, seed: int = 2
+) -> DataFrame:
+    """Each embedding's cluster and squared distance, the inertias, and a hash of its centroid."""
+    members, clusters = cluster_vectors(read_table(spark, source, "embeddings"), dimensions, k, rounds, seed=seed)
+    # There are at most k of these rows.
+    described = clusters.selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        "if(count(inertia) OVER () = count(*) OVER (), try_sum(inertia) OVER (), NULL) AS inertia",
+        "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    return members.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256", "measured"
+    )
+
+
+def conversation_repairs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Each conversation's faults and cheapest repair. The repaired turns are written to ``output``, if given."""
+    blocks = repair_conversations(read_table(spark, source, "conversations"))
+    if output:
+        repaired_turns(blocks).write.parquet(output)
+    return repair_report(blocks)

@@ -1,7 +1,7 @@
 """The Parquet tables of a corpus, which lie side by side in one folder.
 
 They are ``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_id, quality, toxic)``,
-``benchmark(item_id, text)`` and ``embeddings(vec_id, embedding)``.
+``benchmark(item_id, text)``, ``embeddings(vec_id, embedding)`` and ``conversations(conv_id, turn, role, text)``.
 """
 
 from __future__ import annotations
