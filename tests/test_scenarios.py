@@ -87,15 +87,16 @@ def test_fatigue_counts_the_stays_and_patients_that_exist_at_the_time(spark, ear
     assert column(outcomes.where("kind = 'admit'"), "caused_fatigue") == [tires]
 
 
-def test_long_chain_of_rivals_alternates_and_takes_a_sweep_per_period(spark, caplog):
+def test_long_chain_of_rivals_alternates_and_takes_a_round_per_block(spark, caplog):
     asked = [("admit", 1000 + n, (n + 1) // 2, 23, n // 2) for n in range(2000)]
     people = [(n, "Pat", 50, "Other", "Low") for n in range(1001)]
     beds = [(n, "General", "Available", 12) for n in range(1000)]
-    with settings(spark, {ROWS_PER_TASK: 250}), caplog.at_level(logging.INFO, sweeps.__name__):
+    # With blocks of an odd size, every other one begins with a request that wrongly takes itself for a winner.
+    with settings(spark, {ROWS_PER_TASK: 251}), caplog.at_level(logging.INFO, sweeps.__name__):
         _, outcomes = apply(spark, AdmitPatients(), *asked, patient=people, bed=beds, admission=[])
     assert column(outcomes, "accepted") == [True, False] * 1000
     own = [entry for entry in caplog.records if (entry.name, entry.threadName) == (sweeps.__name__, "MainThread")]
-    assert 1 < len(own) <= 2000 // 250 + 1
+    assert 1 < len(own) <= 2000 // 251 + 1
 
 
 @pytest.mark.side_by_side

@@ -2,11 +2,12 @@
 
 An admission competes for a patient, a bed, an id and a doctor, and one that loses on any of them
 must block nobody on the others. Through those keys nearly all requests are linked, so no partitioning
-brings all rivals together. The outcomes are found by iteration instead:
+brings all rivals together. But few requests really hang on the outcome of another:
 
 ``tracks``     derives what a request meets from the earlier ones, with windows per subject
-``sweeps``     repeats that for the requests that a change can reach, until no outcome changes
-``rivals``     guesses ahead between sweeps, so that few are needed
+``contests``   builds the graph of the requests whose outcomes can depend on each other
+``turns``      lets the requests of a block of that graph take their turns, as a fold
+``sweeps``     checks all outcomes against the tracks, and goes on in rounds where a contest spans blocks
 """
 
 from wardflow.changes.mixed.handlers import AdmitPatients, BedLifecycle, MixedRequests, PatientFlow

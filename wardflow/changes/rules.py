@@ -6,7 +6,7 @@ the request. How the facts are obtained is up to the handler.
 ===========  ==================================================================================
 patient      ``patient_found``, ``patient_level``, ``patient_active``, ``patient_stays``
 doctor       ``doctor_found``, ``specialization``, ``doctor_status``, ``rest_until``
-bed          ``bed_found``, ``bed_kind``, ``bed_status``, ``bed_ward``, ``bed_stays``
+bed          ``bed_found``, ``bed_kind``, ``bed_status``, ``bed_ward``, ``bed_stays``, ``bed_active``
 admission    ``stay_found``, ``stay_began``, ``stay_status``
 stock        ``balance``, ``delta``, ``barrier`` (a level that can't be fallen to), ``already_tracked``
 places       ``ward_found``, ``hospital_found``
@@ -44,7 +44,6 @@ NAME_TOO_LONG = breaks_rules(MEDICAL_RESOURCE)
 
 def _objections(policy: Policy) -> dict[str, list[tuple[str, str]]]:
     """Per kind, the reasons in the order in which they are tested, after ``malformed``."""
-    stay_start = "stay_began" if policy.strict_dates else "CAST(stay_began AS date)"
     suitable_doctor = specialization_suits("patient_level", "specialization", policy)
     suitable_bed = bed_type_suits("patient_level", "bed_kind", policy)
     return {
@@ -66,7 +65,7 @@ def _objections(policy: Policy) -> dict[str, list[tuple[str, str]]]:
         "discharge": [
             ("not_found", "NOT stay_found"),
             ("already_discharged", "stay_status = 'Discharged'"),
-            ("constraint", f"discharge_date < {stay_start}"),
+            ("constraint", leaves_too_early("discharge_date", "stay_began", policy)),
         ],
         "set_doctor_status": [
             ("invalid_status", f"NOT {one_of('status', DOCTOR_STATUSES)}"),
@@ -108,6 +107,11 @@ def _objections(policy: Policy) -> dict[str, list[tuple[str, str]]]:
     }
 
 
+def leaves_too_early(day: str, began: str, policy: Policy) -> str:
+    """Whether a discharge on that day would come before the time at which the stay began."""
+    return f"{day} < {began}" if policy.strict_dates else f"{day} < CAST({began} AS date)"
+
+
 def malformed(kind: str) -> str:
     """Whether a request of this kind leaves one of its fields empty."""
     return " OR ".join(f"{field} IS NULL" for field in REQUEST_FIELDS[kind])

@@ -2,18 +2,39 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A string literal, or a name that isn't a field of something else.
+_WORD = re.compile(r"'(?:[^'\\]|\\.)*'|(?<![\w.])[A-Za-z_]\w*")
+
 
 def with_expressions(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or overwrite columns, each given as SQL over the columns as they were."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def names_in(*expressions: str) -> set[str]:
+    """The columns, functions and keywords that the expressions mention."""
+    return {word for expression in expressions for word in _WORD.findall(expression) if not word.startswith("'")}
+
+
+def substituted(expression: str, meanings: Mapping[str, str]) -> str:
+    """The expression with other SQL in place of some column names."""
+    return _WORD.sub(lambda word: meanings.get(word[0], word[0]), expression)
+
+
+def let(body: str, /, **values: str) -> str:
+    """``body`` with each value computed once under its name. A value may use those before it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
