@@ -81,14 +81,14 @@ def test_join_back_to_a_per_key_summary_is_split_when_skewed(spark, capsys):
         assert "skew=true" in plan_of(joined, capsys)
 
 
-def test_movements_are_shuffled_once_and_only_items_with_a_refusal_reach_python(spark, tmp_path, capsys):
+def test_movements_are_shuffled_once_and_folded_without_python(spark, tmp_path, capsys):
     log = request_log(("move_stock", 51, "add", 1), ("move_stock", 52, "add", -99))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
         MoveStock().decide(open_database(spark, write_folder(tmp_path, **CLINIC, request_log=log))).explain()
     plan = capsys.readouterr().out
     assert len(re.findall(r"FileScan parquet \[seq", plan)) == 1
     assert len(re.findall(r"- Exchange hashpartitioning\(inventory_id", plan)) == 2
-    assert re.search(r"MapInArrow.*\n(.*Project.*\n)?.*Filter", plan)
+    assert not re.findall("Python|InArrow|InPandas", plan)
 
 
 def test_running_totals_save_only_the_hot_rows(spark):

@@ -10,10 +10,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.sql import with_expressions
+from wardflow.operators.keyed import stack
 from wardflow.operators.slabs import SLAB, Slabs
 from wardflow.sources.folders import Scratch
 
@@ -123,7 +124,27 @@ def with_row_number(
     ``like`` is a cheaper superset of the rows, to plan the slabs on.
     """
     slabs = Slabs.plan(rows if like is None else like, keys, order)
-    return with_running(rows, slabs, {name: Total("1")}).withColumn(name, F.col(name) + 1)
+    parts = [_numbered_across_slabs(rows, slabs, name)] if slabs.count else []
+    if keys:
+        ranked = f"bigint(row_number() OVER ({_window(keys, order)}))"
+        parts.append(with_expressions(rows.where(~slabs.hot), **{name: ranked}))
+    return stack(parts)
+
+
+def _numbered_across_slabs(rows: DataFrame, slabs: Slabs, name: str) -> DataFrame:
+    """Each task counts off the slab that it has just sorted, so the rows need no second shuffle for a window."""
+    scratch, slab = Scratch(rows.sparkSession), ["_group", SLAB]
+    ordered = slabs.cut(rows).sortWithinPartitions(*slabs.keys, *map(F.expr, slabs.order))
+    local = scratch.save(ordered.withColumns({"_group": _group(slabs), name: F.monotonically_increasing_id()}))
+    sizes = local.groupBy(*slab).agg(F.count("*").alias("size"), F.min(name).alias("first"))
+    shift = f"sum(size) OVER ({_window(['_group'], [SLAB])}) - size - first + 1 AS _shift"
+    # Saving this row per slab tells Spark that it is small enough to broadcast.
+    shifted = local.join(scratch.save(sizes.selectExpr(*slab, shift)), slab)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift", *slab)
+
+
+def _group(slabs: Slabs) -> Column:
+    return F.expr(f"struct({', '.join(slabs.keys or ['0'])})")
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
@@ -142,8 +163,7 @@ def _within(
 
 
 def _across_slabs(rows: DataFrame, slabs: Slabs, measures: Mapping[str, Running], scratch: Scratch) -> DataFrame:
-    group = f"struct({', '.join(slabs.keys or ['0'])})"
-    placed = rows.withColumn("_group", F.expr(group))
+    placed = rows.withColumn("_group", _group(slabs))
     slab = ["_group", SLAB]
     closes_slab = f"{SLAB} > 0 AND lead({SLAB}) OVER ({_window(slab, slabs.order)}) IS NULL"
     own = ", ".join(f"{measure.as_piece()} AS {name}" for name, measure in measures.items())
