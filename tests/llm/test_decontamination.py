@@ -1,22 +1,24 @@
+import random
 import re
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose, stored
-from wardflow.llm import decontamination, jobs
-from wardflow.llm.decontamination import Overlap, drop_contaminated, mark_contaminated
+from wardflow.llm import jobs
+from wardflow.llm.decontamination import Overlap, drop_contaminated, item_groups, mark_contaminated
 
 ITEM = [f"w{place}" for place in range(13)]
 LONG_ITEM = [f"long{place}" for place in range(200)]
 SHORT_ITEM = "only eight words make up this short item"
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def items(spark):
-    texts = [" ".join(ITEM), " ".join(ITEM).upper(), " ".join(LONG_ITEM), SHORT_ITEM, "too short to count", "", None]
+    texts = [" ".join(ITEM), " ".join(ITEM).upper(), " ".join(LONG_ITEM), SHORT_ITEM, "four words at most", "", None]
     return spark.createDataFrame(list(enumerate(texts, 1)), "item_id long, text string")
 
 
@@ -29,41 +31,85 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         Overlap(masks=("1111111", "1110100111"))
 
 
-@pytest.mark.parametrize(("most_broadcast_seeds", "crowded_from"), [(0, 32), (10**6, 32), (10**6, 0)])
-def test_any_two_substitutions_are_found_and_no_three(spark, items, monkeypatch, most_broadcast_seeds, crowded_from):
-    monkeypatch.setattr(decontamination, "CROWDED_SEED", crowded_from)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("most_broadcast_seeds", [0, 10**6])
+def test_any_two_substitutions_are_found_and_no_three(spark, items, most_broadcast_seeds):
     changes = [replaced for count in range(4) for replaced in combinations(range(13), count)]
     docs = documents(spark, [(number, f"two words: {altered(some)}. End") for number, some in enumerate(changes)])
     marked = mark_contaminated(docs, items, most_broadcast_seeds=most_broadcast_seeds)
-    found = {row.doc_id: list(map(tuple, row.overlaps)) for row in marked.collect()}
-    assert found == {number: [(1, 2, 14, len(some))] * (len(some) < 3) for number, some in enumerate(changes)}
+    found = {row.doc_id: [overlap[:5] for overlap in row.overlaps] for row in marked.collect()}
+    assert found == {number: [(1, 2, 14, len(some), 2)] * (len(some) < 3) for number, some in enumerate(changes)}
     assert not re.search("Python|Pandas|Arrow", marked._jdf.queryExecution().executedPlan().toString())
 
 
+@pytest.mark.side_by_side
 def test_odd_rows_and_items(spark, items):
-    clean = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "x"), (10, " ".join(ITEM[:12])), (11, "too short to count")]
-    clean.append((12, SHORT_ITEM.replace("item", "text")))
-    leaky = [(None, altered({})), (3, altered({})), (20, f"So: {SHORT_ITEM.title()}!")]
+    clean = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "x"), (10, " ".join(ITEM[:12])), (11, "four words at least")]
+    clean.append((12, SHORT_ITEM.replace("short item", "long text")))
+    leaky = [(None, altered({})), (3, altered({})), (20, f"So: {SHORT_ITEM.title()}!"), (23, "Four words, at most")]
     leaky += [(21, f"{prose(1, 30_000)} {' '.join(LONG_ITEM[47:60])}"), (22, " ".join(LONG_ITEM[-13:]))]
-    docs = documents(spark, clean + leaky, overlaps=1, contaminated=2, words=3, item_id=4)
-    assert in_any_order(drop_contaminated(docs, items).collect()) == in_any_order((*row, 1, 2, 3, 4) for row in clean)
-
-
+    docs = documents(spark, clean + leaky, overlaps=1, contaminated=2, words=3, item_id=4, **{"meta.url": 5, "a`b": 6})
+    kept = drop_contaminated(docs, items).collect()
+    assert in_any_order(kept) == in_any_order((*row, 1, 2, 3, 4, 5, 6) for row in clean)
+
+
+@pytest.mark.side_by_side
+def test_short_items_and_scripts_without_spaces(spark):
+    twelve, six = "what is the name of the largest planet in our solar system", "who wrote the origin of species"
+    chinese = "下列哪一项是太阳系中体积最大的行星请选择正确答案"
+    items = spark.createDataFrame(list(enumerate([twelve, six, chinese])), "item_id long, text string")
+    texts = [twelve.replace("largest", "biggest"), f"Q: {six}?", f"问题：{chinese.replace('大', '小')}。"]
+    texts += [twelve.replace("largest planet", "biggest moon"), six.replace("wrote", "read"), chinese[:10]]
+    docs = documents(spark, list(enumerate(texts)))
+    found = {row.doc_id: [overlap[:4] for overlap in row.overlaps] for row in mark_contaminated(docs, items).collect()}
+    assert found == {0: [(0, 0, 11, 1)], 1: [(1, 1, 6, 0)], 2: [(2, 2, 25, 1)], 3: [], 4: [], 5: []}
+    lenient = drop_contaminated(docs, items, Overlap(fewest_words=7))
+    assert sorted(row.doc_id for row in lenient.collect()) == [1, 3, 4, 5]
+
+
+@pytest.mark.side_by_side
+def test_groups_account_for_every_link_that_a_comparison_of_all_windows_finds(spark):
+    def overlaps(text, item):
+        length = min(len(item), 13)
+        windows = [list(zip(*(words[skip:] for skip in range(length)))) for words in (text, item)]
+        return any(sum(map(str.__ne__, a, b)) <= 2 * length // 13 for a, b in product(*windows))
+
+    def variant(most):
+        start = draw.randrange(25)
+        return [word if draw.random() < 0.9 else "x" for word in LONG_ITEM[start : start + draw.randint(3, most)]]
+
+    draw = random.Random(1)
+    item_words = [variant(22) for _ in range(60)] + [[*ITEM, f"own{n}"] for n in range(33)]
+    texts = [variant(30) for _ in range(80)] + [ITEM]
+    items = spark.createDataFrame(list(enumerate(map(" ".join, item_words))), "item_id long, text string")
+    members = defaultdict(set)
+    for group, item in item_groups(items).collect():
+        members[group].add(item)
+    for row in mark_contaminated(documents(spark, list(enumerate(map(" ".join, texts)))), items).collect():
+        groups = [members[overlap.group_id] for overlap in row.overlaps]
+        assert [(min(group), len(group)) for group in groups] == [(own.item_id, own.n_items) for own in row.overlaps]
+        assert set().union(*groups) == {n for n, item in enumerate(item_words) if overlaps(texts[row.doc_id], item)}
+        assert row.doc_id != 80 or groups == [set(range(60, 93))]
+
+
+@pytest.mark.side_by_side
 def test_template_of_many_items_is_not_paired_with_each_of_them(spark):
     template = "which of the following is the one best answer to"
     texts = [f"{template} this question{n} about{n} topic{n} in{n} short" for n in range(200)] + [f"{template} life"]
     items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
     endings = ["a b c", "life", "this b c", "that question7 about7"]
     marked = mark_contaminated(documents(spark, [(n, f"So {template} {end}") for n, end in enumerate(endings)]), items)
-    found = {row.doc_id: [overlap.item_id for overlap in row.overlaps] for row in marked.collect()}
-    assert found == {0: [], 1: [200], 2: [0], 3: [7]}
+    found = {row.doc_id: [(own.item_id, own.n_items) for own in row.overlaps] for row in marked.collect()}
+    assert found == {0: [(200, 1)], 1: [(200, 1)], 2: [(0, 200), (200, 1)], 3: [(7, 1), (200, 1)]}
 
 
+@pytest.mark.side_by_side
 def test_empty_tables(spark, items):
     assert mark_contaminated(documents(spark, []), items).collect() == []
     assert drop_contaminated(documents(spark, [(1, altered({}))]), items.limit(0)).count() == 1
 
 
+@pytest.mark.side_by_side
 def test_job_matches_a_comparison_of_all_windows(spark, small):
     def windows(text):
         hashes = np.array([hash(word) for word in re.findall(r"[^\W_]+", text.lower())], np.int64)

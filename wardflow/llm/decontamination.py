@@ -2,12 +2,13 @@
 
 A *spaced seed* hashes only the words under the ones of a mask, so it survives substitutions under
 the zeros. A lossless family of masks leaves some seed intact wherever the substitutions fall
-(Kucherov, Noé and Roytberg, "Multiseed lossless filtration", TCBB 2005). Equal seeds propose an
-alignment of a document with a benchmark passage, which is then verified word by word.
+(Kucherov, Noé and Roytberg, "Multiseed lossless filtration", TCBB 2005). A seed that the benchmark
+has too marks the few windows of a document that deserve a closer look.
 
-A seed that many passages share, such as one from a question template, would pair each of its
-occurrences with all of them. Around such seeds, whole windows are hashed instead, under a mask for
-every way to place the substitutions. Any hit of those is an overlap, so one passage per hash is enough.
+Many items may share such a window, as questions share a template, and pairing it with each of them would
+not scale. So a window is matched by its *wordings*: its words with some places left blank, one for each way to
+place the substitutions. The items that have a wording form a *group*. A document is linked to groups, and each
+link is verified word by word against the group's first item.
 
 Everything here is a built-in Spark function; no Python runs on the executors.
 """
@@ -21,15 +22,18 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.sieve import unused_name
+from wardflow.llm.sieve import Sifted, sift, unused_name
 from wardflow.operators.keyed import per_key
+from wardflow.sources.folders import Scratch, saved
 
 # Items are verified in passages with this many windows, so that a hit costs the same in any item.
 WINDOWS_PER_PASSAGE = 48
-# Seeds are three numbers each, so this many make a hash table of about 200 MB.
-MOST_BROADCAST_SEEDS = 3_000_000
-# A seed with more places in the benchmark than this is crowded.
-CROWDED_SEED = 32
+# With the windows that they stand for, this many seeds make a hash table of about 200 MB.
+MOST_BROADCAST_SEEDS = 1_000_000
+
+# Scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_WORD = rf"(?:[a-z0-9]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]])++|[\p{{L}}\p{{N}}]\p{{M}}*+"
 
 
 def _hashed_places(mask: str) -> list[int]:
@@ -40,12 +44,14 @@ def _hashed_places(mask: str) -> list[int]:
 class Overlap:
     """An overlap is ``window`` words in a row of which at most ``substitutions`` differ.
 
-    Masks that could miss such an overlap are refused.
+    A shorter item must appear whole, with proportionally fewer substitutions, rounded down. Raise
+    ``fewest_words`` to ignore items that are too short to be evidence. Masks that could miss an overlap are refused.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "1110100111", "11001110011")
+    fewest_words: int = 1
 
     def __post_init__(self) -> None:
         placements = [
@@ -57,16 +63,13 @@ class Overlap:
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"no mask survives substitutions at the places {replaced}")
 
-    @property
-    def fewest_words(self) -> int:
-        return min(map(len, self.masks))
+    def allowed_in(self, length: int) -> int:
+        return self.substitutions * length // self.window
 
-    @property
-    def whole_masks(self) -> list[str]:
-        """A mask for each way to place the substitutions in a window, and for each length of a shorter item."""
-        placings = combinations(range(self.window), self.substitutions)
-        spaced = ["".join("0" if place in some else "1" for place in range(self.window)) for some in placings]
-        return spaced + ["1" * length for length in range(self.fewest_words, self.window)]
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """A short item gets a comb that fits into it once more, without touching itself, than words may differ."""
+        stride = self.allowed_in(length) + 1
+        return self.masks if length == self.window else (("0" * (stride - 1)).join("1" * (length // stride)),)
 
 
 def mark_contaminated(
@@ -74,109 +77,172 @@ def mark_contaminated(
 ) -> DataFrame:
     """Add ``contaminated`` and the sorted array ``overlaps`` with the items ``(item_id, text)`` of a benchmark.
 
-    Words are lower-cased runs of letters and digits, counted from 0. An overlap has ``item_id``,
-    ``first_word`` and ``last_word`` in the document, and the ``substitutions`` between these. A long
-    item may give several that adjoin.
+    Words are lower-cased runs of letters and digits, or single characters of scripts without spaces, counted
+    from 0. An overlap stands for a group of ``n_items`` items that all overlap the document there; ``item_groups``
+    lists them by its ``group_id``. It has the group's smallest ``item_id``, and for that item ``first_word`` and
+    ``last_word`` in the document and the ``substitutions`` between these. A long item may give several that adjoin.
 
-    An item shorter than the window must appear whole and unchanged. One with fewer words than the
-    shortest mask, or without text, is no evidence and is ignored. Repeated items, and wording that a
-    crowd of items shares, are reported under the smallest id; a null id stays null. Every row comes
-    back once, however long its text and whether or not its id is null or repeated. A null or empty
-    text is clean, and so is every text if the benchmark is empty. Other columns pass through, unless
-    they are named like the two that are added.
+    An item without words is ignored, repeated items share their groups, and a null id stays null. Every row comes
+    back once, however long its text and whether or not its id is null or repeated. A null or empty text is clean,
+    and so is every text if the benchmark is empty. An empty table stays empty. Other columns pass through,
+    unless they are named like the two that are added.
 
     The benchmark's seeds are broadcast if they are counted to be few, and joined by shuffle otherwise.
     """
-    passages = _passages(benchmark, rule)
-    # A collision of row keys would only add alignments, which then fail on the real words.
-    row_key = F.xxhash64("doc_id", "text")
-    alignments = _alignments(docs.select(row_key.alias("row"), "text"), passages, rule, most_broadcast_seeds)
     work = unused_name(docs)
-    proposed = (
-        alignments.join(passages, "passage")
-        .groupBy(F.col("row").alias(f"{work}row"))
-        .agg(F.collect_list(F.struct("item_id", "words", "shift")).alias(work))
-    )
+    suspected, cleared = _examined(docs, work, benchmark, rule, most_broadcast_seeds)
+    judged = suspected.union(cleared.withColumn(work, F.array()))
+    return judged.withColumns({"overlaps": F.col(work), "contaminated": F.size(work) > 0}).drop(work)
 
-    def verify_all(words: Column) -> Column:
-        return F.array_compact(F.transform(work, lambda alignment: _verified(alignment, words, rule)))
 
-    found = F.when(F.col(work).isNotNull(), F.array_sort(_let(_words("text"), verify_all))).otherwise(F.array())
-    judged = docs.join(proposed, row_key == F.col(f"{work}row"), "left").withColumn("overlaps", found)
-    return judged.withColumn("contaminated", F.size("overlaps") > 0).drop(work, f"{work}row")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
+    """The rows, unchanged and with all their columns whatever the names, that don't overlap the benchmark.
 
+    Null and empty texts stay, long ones are searched whole, repeated rows share their fate, and no rows give none.
+    """
+    work = unused_name(docs)
+    suspected, cleared = _examined(docs, work, benchmark, rule, MOST_BROADCAST_SEEDS)
+    return cleared.union(suspected.where(F.size(work) == 0).drop(work))
+
+
+def item_groups(benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
+    """Each ``group_id`` that an overlap can name, with each ``item_id`` of the group."""
+    holders = _holders(_windows(_passages(benchmark, rule), rule), rule)
+    one_each = _groups(holders).groupBy("group_id").agg(F.min("wording").alias("wording"))
+    return holders.join(one_each, "wording").select("group_id", "item_id")
+
+
+def _examined(docs: DataFrame, name: str, benchmark: DataFrame, rule: Overlap, most_broadcast_seeds: int) -> Sifted:
+    """The rows that may have overlaps, with these in the column ``name``, and the rows that surely have none."""
+    # Copies of a text share this key. A collision would only add alignments, which then fail on the real words.
+    text_key = F.xxhash64("text")
+    with Scratch(docs.sparkSession) as scratch:
+        passages = scratch.save(_passages(benchmark, rule))
+        wanted = _windows(passages, rule)
+        texts = docs.select(text_key.alias("key"), "text")
+        starts = scratch.save(_seeded_starts(texts, wanted, rule, most_broadcast_seeds))
+        seeded = sift(texts, F.col("key"), starts.select("key")).suspected.distinct()
+        offered = scratch.save(_windows_at(seeded.join(starts, "key")))
+
+        distinct = offered.groupBy("window").agg(F.first("hashes").alias("hashes"))
+        links = _wordings(distinct, rule).join(_groups(_holders(wanted, rule)), "wording").drop("wording").distinct()
+        aligned = offered.join(scratch.save(links), "window").selectExpr(
+            "key", "item_id", "n_items", "group_id", "passage", "start - place AS shift"
+        )
+        aligned = aligned.distinct().join(per_key(passages, "passage", words=F.first("words")), "passage")
+        alignment = F.struct("item_id", "n_items", "group_id", "words", "shift")
+        proposed = saved(aligned.groupBy(F.col("key").alias(f"{name}key")).agg(F.collect_list(alignment).alias(name)))
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
-    """The rows, unchanged, that don't overlap the benchmark."""
-    packed = docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("others"))
-    clean = mark_contaminated(packed, benchmark, rule).where("NOT contaminated")
-    return clean.select("others.*", "text").select([f"`{name}`" for name in docs.columns])
+    def verify_all(words: Column) -> Column:
+        return F.array_compact(F.transform(name, lambda alignment: _verified(alignment, words, rule)))
+
+    found = F.when(F.col(name).isNotNull(), F.array_sort(_let(_words("text"), verify_all))).otherwise(F.array())
+    suspected, cleared = sift(docs, text_key, proposed.select(f"{name}key"))
+    joined = suspected.join(proposed, text_key == F.col(f"{name}key"), "left")
+    return Sifted(joined.withColumn(name, found).drop(f"{name}key"), cleared)
 
 
 def _words(column: str) -> Column:
-    return F.regexp_extract_all(F.lower(column), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(column), F.lit(_WORD), 0)
+
+
+def _hashes(words: Column | str) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _by_length(rule: Overlap, length: Column, value: Callable[[int], object]) -> Column:
+    return F.element_at(F.lit([value(own) for own in range(1, rule.window + 1)]), length)
 
 
 def _passages(benchmark: DataFrame, rule: Overlap) -> DataFrame:
-    """Distinct pieces of the items, which overlap so that every window lies whole in one of them."""
-    items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= rule.fewest_words)
+    """The pieces of each item, which overlap so that every window lies whole in one of them."""
+    items = benchmark.select("item_id", _words("text").alias("words"))
+    items = items.where(F.size("words") >= max(rule.fewest_words, 1))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - rule.window + 1, F.lit(1)), F.lit(WINDOWS_PER_PASSAGE))
     pieces = items.select("item_id", "words", F.explode(firsts).alias("first"))
     words = F.slice("words", F.col("first"), WINDOWS_PER_PASSAGE + rule.window - 1).alias("words")
-    return pieces.groupBy(words).agg(F.min("item_id").alias("item_id")).withColumn("passage", F.xxhash64("words"))
+    return pieces.select("item_id", words).distinct().withColumn("passage", F.xxhash64("words"))
 
 
-def _alignments(texts: DataFrame, passages: DataFrame, rule: Overlap, most_broadcast_seeds: int) -> DataFrame:
-    """Each ``row`` and ``passage`` with an equal seed, and the ``shift`` from the passage's places to the row's."""
-    wanted = _seeds(passages, rule.masks).selectExpr("seed", "passage", "place AS passage_place")
-    sharing = per_key(wanted, "seed", count=F.count("*"))
-    seed_count, most_shared = sharing.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    sized = F.broadcast if seed_count <= most_broadcast_seeds else lambda rows: rows
-    crowded = sized(sharing.where(F.col("count") > CROWDED_SEED).select("seed"))
+def _windows(passages: DataFrame, rule: Overlap) -> DataFrame:
+    """Each window of each passage: its ``place`` there, its ``length``, and the ``hashes`` of its words."""
+    length = F.least(F.size("words"), F.lit(rule.window))
+    hashed = passages.select("item_id", "passage", length.alias("length"), _hashes("words").alias("hashes"))
+    placed = hashed.withColumn("place", F.expr("explode(sequence(0, size(hashes) - length))"))
+    return placed.withColumn("hashes", F.expr("slice(hashes, place + 1, length)"))
 
-    offered = _seeds(texts.select("row", _words("text").alias("words")), rule.masks)
-    hits = offered.join(sized(wanted.join(crowded, "seed", "left_anti")), "seed")
-    if most_shared > CROWDED_SEED:
-        near = _with_crowded_places(passages, _seeds(passages, rule.masks), crowded, "passage", rule)
-        windows = _seeds(near.withColumn("length", F.least(F.size("words"), F.lit(rule.window))), rule.whole_masks)
-        first = F.expr("min(struct(item_id IS NULL, item_id, passage, place AS passage_place))")
-        one_each = per_key(windows.where("span = length"), "seed", first=first)
-        near = _with_crowded_places(texts, offered, crowded, "row", rule)
-        windows = _seeds(near.select("row", "places", _words("text").alias("words")), rule.whole_masks)
-        hits = hits.unionByName(windows.join(one_each.select("seed", "first.passage", "first.passage_place"), "seed"))
-    return hits.selectExpr("row", "passage", "place - passage_place AS shift").distinct()
 
+def _seeded_starts(texts: DataFrame, wanted: DataFrame, rule: Overlap, most_broadcast_seeds: int) -> DataFrame:
+    """Per ``key``, the ``start`` and ``length`` of each window that has a seed where a wanted window has it."""
+    lengths = wanted.select(F.collect_set("length")).first()[0]
+    masks = sorted({mask for length in lengths or [rule.window] for mask in rule.masks_for(length)})
+    own_masks = _by_length(rule, F.col("length"), lambda length: [mask in rule.masks_for(length) for mask in masks])
+    seeds = _seeds(wanted.select("length", "hashes"), masks).where(F.get(own_masks, "mask"))
+    seeds = saved(seeds.groupBy("seed").agg(F.expr("collect_set(struct(place AS lead, length)) AS windows")))
+    seeds = F.broadcast(seeds) if seeds.count() <= most_broadcast_seeds else seeds
 
-def _with_crowded_places(texts: DataFrame, seeds: DataFrame, crowded: DataFrame, key: str, rule: Overlap) -> DataFrame:
-    """The texts that hold a crowded seed, with the ``places`` at which a window around one can start."""
-    starts = F.sequence(F.greatest(F.col("place") - rule.window + rule.fewest_words, F.lit(0)), "place")
-    around = seeds.join(crowded, "seed", "left_semi").select(key, F.explode(starts).alias("start"))
-    return texts.join(around.groupBy(key).agg(F.collect_set("start").alias("places")), key)
+    hits = _seeds(texts.select("key", _hashes(_words("text")).alias("hashes")), masks).join(seeds, "seed")
+    windows = hits.selectExpr("key", "place", "inline(windows)").where("place >= lead")
+    return windows.groupBy("key").agg(F.expr("collect_set(struct(place - lead AS start, length)) AS windows"))
 
 
 def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
-    """Replace ``words`` by each ``place``, or each of ``places``, with every fitting mask's ``seed`` and ``span``."""
-    hashed = texts.withColumn("words", F.transform("words", lambda word: F.xxhash64(word)))
-    count, place = F.size("words"), F.col("place")
-    places = F.col("places") if "places" in texts.columns else F.when(count > 0, F.sequence(F.lit(0), count - 1))
+    """Replace ``hashes`` by each ``place``, with the number of every ``mask`` that fits there and its ``seed``."""
+    count, place = F.size("hashes"), F.col("place")
     seeds = [
         F.when(
             place + len(mask) <= count,
-            F.xxhash64(F.lit(number), *(F.get("words", place + skip) for skip in _hashed_places(mask))),
+            F.xxhash64(F.lit(number), *(F.get("hashes", place + skip) for skip in _hashed_places(mask))),
         )
         for number, mask in enumerate(masks)
     ]
-    placed = hashed.withColumn("place", F.explode(places))
+    placed = texts.withColumn("place", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))))
     seeded = placed.select("*", F.posexplode(F.array(*seeds)).alias("mask", "seed"))
-    spans = F.lit([len(mask) for mask in masks])
-    return seeded.where("seed IS NOT NULL").withColumn("span", F.get(spans, "mask")).drop("words", "places", "mask")
+    return seeded.where("seed IS NOT NULL").drop("hashes")
+
+
+def _windows_at(texts: DataFrame) -> DataFrame:
+    """Per ``key`` and ``start``, the ``hashes`` of the words there, and one hash for the whole ``window``."""
+    hashed = texts.select("key", "windows", _hashes(_words("text")).alias("hashes")).selectExpr("*", "inline(windows)")
+    fitting = hashed.where("start + length <= size(hashes)")
+    cut = fitting.withColumn("hashes", F.expr("slice(hashes, start + 1, length)"))
+    return cut.select("key", "start", "hashes", F.xxhash64("hashes").alias("window"))
+
+
+def _wordings(windows: DataFrame, rule: Overlap) -> DataFrame:
+    """Replace ``hashes`` by each ``wording``: all words hashed with their places, less those that are left blank."""
+
+    def blanks(length: int) -> list[list[int]]:
+        # A place beyond the window takes nothing off, and gives all lists a type.
+        return [[*places, length] for places in combinations(range(length), rule.allowed_in(length))]
+
+    terms = windows.withColumn("hashes", F.expr("transform(hashes, (word, place) -> xxhash64(place, word))"))
+    whole = terms.withColumn("wording", F.expr("aggregate(hashes, xxhash64(size(hashes)), (all, one) -> all ^ one)"))
+    chosen = whole.withColumn("blanks", F.explode(_by_length(rule, F.size("hashes"), blanks)))
+    left_out = (f"coalesce(get(hashes, get(blanks, {blank})), 0)" for blank in range(rule.substitutions))
+    return chosen.withColumn("wording", F.expr(" ^ ".join(["wording", *left_out]))).drop("hashes", "blanks")
+
+
+def _holders(wanted: DataFrame, rule: Overlap) -> DataFrame:
+    """Each ``wording`` with each item that has it, and the first ``spot`` where."""
+    return _wordings(wanted, rule).groupBy("wording", "item_id").agg(F.expr("min(struct(passage, place)) AS spot"))
+
+
+def _groups(holders: DataFrame) -> DataFrame:
+    """Per ``wording``, its group of items and where the first of them has it."""
+    groups = holders.groupBy("wording").agg(
+        F.count("*").alias("n_items"),
+        F.expr("bit_xor(xxhash64(item_id)) AS group_id"),
+        F.expr("min(struct(item_id IS NULL, item_id, spot)) AS first"),
+    )
+    return groups.select("wording", "n_items", "group_id", "first.item_id", "first.spot.*")
 
 
 def _verified(alignment: Column, words: Column, rule: Overlap) -> Column:
     """The stretch from the first to the last window that agrees well enough under this alignment, or null."""
     passage, shift = alignment["words"], alignment["shift"]
     window = F.least(F.size(passage), F.lit(rule.window))
-    allowed = F.when(window == rule.window, rule.substitutions).otherwise(0)
+    allowed = _by_length(rule, window, rule.allowed_in)
     # Null beyond the document's ends, so a window that sticks out never qualifies.
     differences = F.transform(passage, lambda word, place: (word != F.get(words, shift + place)).cast("int"))
 
@@ -191,6 +257,7 @@ def _verified(alignment: Column, words: Column, rule: Overlap) -> Column:
                 (shift + first).alias("first_word"),
                 (shift + last).alias("last_word"),
                 differing(first, last - first + 1).alias("substitutions"),
+                *(alignment[name].alias(name) for name in ("n_items", "group_id")),
             )
             return F.when(F.size(firsts) > 0, overlap)
 
