@@ -1,6 +1,8 @@
 """Made-up documents for the tests of the corpus operators."""
 
 import random
+import shutil
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -51,5 +53,15 @@ def stored(folder, table, *columns):
     return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def with_held_out_labels_flipped(source, folder):
+    labels = pq.read_table(f"{source}/labels.parquet").to_pylist()
+    for row in labels:
+        if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0:
+            row.update(quality=1 - row["quality"], toxic=1 - row["toxic"])
+    pq.write_table(pa.Table.from_pylist(labels), folder / "labels.parquet")
+    shutil.copyfile(f"{source}/documents.parquet", folder / "documents.parquet")
+    return str(folder)
+
+
 def in_any_order(rows):
     return sorted(map(tuple, rows), key=repr)

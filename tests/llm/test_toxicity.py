@@ -3,7 +3,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, insulting, prose, stored
+from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, insulting, prose, stored, with_held_out_labels_flipped
 from wardflow.llm import jobs
 from wardflow.llm.convolution import Architecture, ConvolutionalClassifier
 from wardflow.llm.toxicity import calibrate_thresholds, drop_toxic, fit_toxicity, judge_toxicity
@@ -32,7 +32,7 @@ def test_gradients_match_finite_differences():
         observed = 0.02 + 0.96 * network.scores(texts)
         return -np.log(np.where(truth, observed, 1 - observed)).mean()
 
-    gradients = network.gradients(np.split(keys, bounds[1:-1]), truth)
+    gradients = network.gradients(np.split(keys, bounds[1:-1]), truth, sharpness=1e5)
     for values, gradient in zip([network.kernels, network.biases, network.weights, network.intercept], gradients.dense):
         place = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
         before = loss()
@@ -40,6 +40,38 @@ def test_gradients_match_finite_differences():
         assert (loss() - before) / 1e-3 == pytest.approx(gradient[place], rel=0.05)
         values[place] -= 1e-3
 
+    key, part = np.unravel_index(np.abs(gradients.embeddings[1:]).argmax(), gradients.embeddings[1:].shape)
+    before = loss()
+    network.table[np.ravel(shape.rows(gradients.keys[1:][[key]])), part] += 1e-3
+    assert (loss() - before) / 1e-3 == pytest.approx(gradients.embeddings[1:][key, part], rel=0.05)
+
+
+def test_scores_match_a_forward_pass_in_plain_loops(model):
+    shape = model.architecture
+    for text in (b"", b"zorp", insulting(900).encode(), prose(901, 40).encode()):
+        vectors = [
+            [min(a, b) for rows in zip(*shape.rows(keys)) for a, b in zip(*model.table[list(rows)])]
+            for keys in np.pad(shape.keys([text])[0], ((2, 0), (0, 0)))
+        ]
+        logit = model.intercept[0]
+        for kernel, bias, weight, width in zip(model.kernels, model.biases, model.weights, shape.reach.sum(axis=1)):
+            responses = [
+                sum(a * b for offset in range(width) for a, b in zip(kernel[offset], vectors[start + offset]))
+                for start in range(len(vectors) - 2)
+            ]
+            logit += weight * max(max(responses) + bias, 0)
+        assert model.scores([text])[0] == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-5)
+
+
+@pytest.mark.parametrize("steps, caught", [(0, 0), (400, 20)])
+def test_only_training_tells_toxic_texts_apart_also_among_very_long_examples(steps, caught):
+    shape = Architecture(steps=steps)
+    texts = [insulting(seed) if seed % 5 == 0 else prose(seed, 40) for seed in range(300)] + [insulting(1, 20_000)]
+    keys, bounds = shape.keys([text.encode() for text in texts])
+    network = ConvolutionalClassifier.fit(np.split(keys, bounds[1:-1]), (np.arange(301) % 5 == 0).astype(int), shape)
+    assert (network.scores([insulting(seed).encode() for seed in range(1000, 1020)]) >= 0.5).sum() == caught
+    assert (network.scores([prose(seed, 40).encode() for seed in range(1000, 1020)]) < 0.5).all()
+
 
 def test_whole_texts_and_unseen_inflections_are_scored(model):
     long_text = prose(7, 30_000)
@@ -82,3 +114,16 @@ def test_job_is_accurate_on_held_out_documents(spark, data_dir):
     truth = stored(source, "labels", "doc_id", "toxic")
     pairs = [(toxic, scored[doc_id].predicted) for doc_id, toxic in truth if scored[doc_id].held_out]
     assert 2 * pairs.count((1, 1)) / sum(map(sum, pairs)) > 0.9
+
+
+@pytest.mark.side_by_side
+def test_held_out_labels_have_no_effect(spark, small, tmp_path):
+    flipped = jobs.toxicity_scores(spark, with_held_out_labels_flipped(small, tmp_path))
+    assert sorted(flipped.collect()) == sorted(jobs.toxicity_scores(spark, small).collect())
+
+
+@pytest.mark.side_by_side
+def test_documents_need_no_language_and_the_session_keeps_its_settings(spark, model):
+    settings = spark.conf.getAll
+    kept = drop_toxic(documents(spark, [(1, insulting(1)), (2, prose(2, 40))]), labels(spark, [(1, 1)]), model)
+    assert [row.doc_id for row in kept.collect()] == [2] and spark.conf.getAll == settings

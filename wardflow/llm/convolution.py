@@ -4,16 +4,22 @@ A word's vector joins the hashed embeddings of the whole word and of its first b
 inflections resemble known ones. Each embedding is the minimum of two rows of one table, so that a
 single collision can't impersonate a word. Filters of several widths slide over a whole text, each
 keeps its strongest response, and a logistic unit weighs these.
+
+Everything is learned by gradient descent, from random filters and empty embeddings. A maximum would pass
+a gradient to one window in hundreds, chosen at first by chance. So training starts with a soft maximum, under
+which every word of a text is heard, and sharpens it step by step into the true one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations, compress
+from itertools import combinations
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from wardflow.llm.batches import offsets
 from wardflow.llm.words import GOLDEN, LETTERS_AND_DIGITS, Words, mix
@@ -21,8 +27,9 @@ from wardflow.llm.words import GOLDEN, LETTERS_AND_DIGITS, Words, mix
 STEM_BYTES = (4, 6)
 KEYS_PER_WORD = 1 + len(STEM_BYTES)
 WORDS_PER_PASS = 4096
-FOLDS = 8
-STEPS_PER_FOLD = 5
+# In a text with more words than this, a training step learns from the stretches around each filter's best window.
+LONGEST_SOFT_TEXT = 4096
+STRETCH = 64
 
 
 @dataclass(frozen=True)
@@ -30,16 +37,19 @@ class Architecture:
     """A table of ``2**table_bits`` rows of ``dimension`` numbers, ``filters`` per width, and the training schedule.
 
     The loss expects the share ``label_noise`` of the labels to be wrong, so it doesn't bend to fit those.
+    ``sharpness`` is that of the soft maximum at the first step and at the last.
     """
 
     table_bits: int = 19
     dimension: int = 4
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
-    steps: int = 200
+    steps: int = 400
     batch_size: int = 32
-    learning_rate: float = 0.005
-    label_noise: float = 0.005
+    learning_rate: float = 0.003
+    embedding_rate: float = 0.3
+    sharpness: tuple[float, float] = (2.0, 100.0)
+    label_noise: float = 0.01
     seed: int = 0
 
     def keys(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -83,54 +93,44 @@ class ConvolutionalClassifier:
 
     @classmethod
     def fit(cls, texts: Sequence[np.ndarray], labels: np.ndarray, shape: Architecture) -> ConvolutionalClassifier:
-        """Learn from texts, given as ``Architecture.keys``. Without both labels, every text scores as the only one.
-
-        The first number of each embedding is counted, not learned, so that a few dozen positive texts
-        suffice. Each step sees the counts of the other folds only, as a new text would.
-        """
+        """Learn from texts, given as ``Architecture.keys``. Without both labels, every text scores as the only one."""
         random = np.random.default_rng(shape.seed)
         model = cls._untrained(shape, random)
         if len(set(labels.tolist())) < 2:
             model.weights[:], model.intercept[:] = 0, 4 if labels.any() else -4
             return model
-        kept = sorted(_without_near_copies(texts, labels), key=labels.item)
-        texts, labels, folds = [texts[index] for index in kept], labels[kept], min(FOLDS, len(kept))
-        evidence = _Evidence(texts, labels, folds)
+        kept = np.array(_without_near_copies(texts, labels))
+        model.intercept[:] = np.log(labels[kept].sum() / (1 - labels[kept]).sum()) - model.biases @ model.weights
+        epochs = ceil(shape.steps * shape.batch_size / len(kept))
+        order = np.concatenate([kept[:0], *(random.permutation(kept) for _ in range(epochs))])
 
         dense = [model.kernels, model.biases, model.weights, model.intercept]
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in dense]
-        for step in range(shape.steps):
-            fold = step // STEPS_PER_FOLD % folds
-            if step % STEPS_PER_FOLD == 0:
-                model._install(*evidence.without(fold))
-            batch = random.permutation(np.arange(fold, len(texts), folds))[: shape.batch_size]
-            gradients = model.gradients([texts[index] for index in batch], labels[batch])
-            rate = shape.learning_rate * min(1, 2 * (1 - step / shape.steps))
+        squares = np.full(len(model.table), 1e-20, np.float32)
+        for step, sharpness in enumerate(np.geomspace(*shape.sharpness, shape.steps).tolist()):
+            batch = order[step * shape.batch_size :][: shape.batch_size]
+            gradients = model.gradients([texts[index] for index in batch], labels[batch], sharpness)
+            slowing = min(1, 2 * (1 - step / shape.steps))
+            # AdaGrad for the embeddings, so that a rare word learns as much from a text as a common one.
             for rows in shape.rows(gradients.keys):
-                np.subtract.at(model.table, rows[rows > 0], rate * gradients.embeddings[rows > 0])
+                squares[rows] += (gradients.embeddings**2).mean(axis=1)
+                change = gradients.embeddings / np.sqrt(squares[rows])[:, None]
+                model.table[rows] = np.maximum(model.table[rows] - shape.embedding_rate * slowing * change, 0)
+            model.table[0] = 0
             for values, gradient, (mean, square) in zip(dense, gradients.dense, moments):
                 mean += 0.1 * (gradient - mean)
                 square += max(0.01, 1 / (step + 1)) * (gradient**2 - square)
-                values -= rate * mean / (np.sqrt(square) + 1e-3)
-        model._install(*evidence.without(None))
+                values -= shape.learning_rate * slowing * mean / (np.sqrt(square) + 1e-6)
         return model
 
     @classmethod
     def _untrained(cls, shape: Architecture, random: np.random.Generator) -> ConvolutionalClassifier:
-        """Filters start out as noisy detectors of the first number of each embedding."""
         reach = shape.reach
-        kernels = 0.05 * random.standard_normal((*reach.shape, KEYS_PER_WORD, shape.dimension), np.float32)
-        kernels[..., 0] += random.uniform(0, 2, kernels.shape[:3]) / np.sqrt(reach.sum(axis=1))[:, None, None]
-        table = 0.01 * random.standard_normal((2**shape.table_bits, shape.dimension), np.float32)
-        table[0] = 0
-        biases, weights = np.full(len(reach), -0.1, np.float32), np.full(len(reach), 7 / len(reach), np.float32)
-        kernels = kernels.reshape(*reach.shape, -1) * reach[..., None]
-        return cls(shape, table, kernels, biases, weights, np.array([-4], np.float32))
-
-    def _install(self, keys: np.ndarray, evidence: np.ndarray) -> None:
-        self.table[:, 0] = 0
-        for rows in self.architecture.rows(keys):
-            np.maximum.at(self.table[:, 0], rows[rows > 0], evidence[rows > 0])
+        kernels = random.standard_normal((*reach.shape, KEYS_PER_WORD * shape.dimension), np.float32) * reach[..., None]
+        kernels /= np.linalg.norm(kernels, axis=(1, 2), keepdims=True)
+        table = np.zeros((2**shape.table_bits, shape.dimension), np.float32)
+        weights = random.uniform(0, 1 / np.sqrt(len(reach)), len(reach)).astype(np.float32)
+        return cls(shape, table, kernels, np.full(len(reach), 0.1, np.float32), weights, np.zeros(1, np.float32))
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """Per text, a number from 0 to 1 that rises with the likelihood of label 1."""
@@ -143,23 +143,42 @@ class ConvolutionalClassifier:
             pooled[:, first : last + 1] = np.maximum(pooled[:, first : last + 1], strongest)
         return self._output(pooled.T)[1]
 
-    def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> Gradients:
-        """Only a filter's strongest window gets a gradient, so this costs little more than scoring."""
-        keys, bounds = self._after_blanks(np.concatenate(texts)), offsets([len(text) for text in texts])
-        responses = np.hstack([self._responses(keys, start) for start in range(0, bounds[-1], WORDS_PER_PASS)])
-        best = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in zip(bounds, bounds[1:])])
-        active, scores = self._output(np.take_along_axis(responses.T, best, 0))
+    def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray, sharpness: float) -> Gradients:
+        """Each filter is pooled as ``log(mean(exp(sharpness * response))) / sharpness``, a soft maximum."""
+        texts = [text if len(text) <= LONGEST_SOFT_TEXT else self._around_best_windows(text) for text in texts]
+        lengths = np.array([len(text) for text in texts])
+        keys, starts = self._after_blanks(np.concatenate(texts)), offsets(lengths)[:-1]
+        kernels, windows = self.kernels.reshape(len(self.kernels), -1), self._windows(keys)
+        responses = kernels @ windows.T
+        strongest = np.maximum.reduceat(responses, starts, axis=1)
+        heard = np.exp(np.maximum(sharpness * (responses - strongest.repeat(lengths, axis=1)), -30))
+        totals = np.add.reduceat(heard, starts, axis=1)
+        active, scores = self._output((strongest + np.log(totals / lengths) / sharpness).T)
 
         noise = self.architecture.label_noise
         observed = noise + (1 - 2 * noise) * scores
         slope = (1 - 2 * noise) * scores * (1 - scores) / np.maximum(observed * (1 - observed), 1e-30)
         by_logit = (slope * (observed - labels) / len(labels)).astype(np.float32)
         by_response = by_logit[:, None] * self.weights * (active > 0)
-        windows = keys[best[..., None] + np.arange(self.kernels.shape[1])]
-        by_kernel = np.einsum("tf,tfod->fod", by_response, self._vectors(windows)) * self.architecture.reach[..., None]
-        by_embedding = (by_response[..., None, None] * self.kernels).reshape(-1, self.architecture.dimension)
+        by_window = heard * (by_response.T / totals).repeat(lengths, axis=1)
+        by_kernel = (by_window @ windows).reshape(self.kernels.shape) * self.architecture.reach[..., None]
+        by_word = np.zeros((len(keys), self.kernels.shape[2]), np.float32)
+        for offset in range(self.kernels.shape[1]):
+            by_word[offset : offset + len(windows)] += by_window.T @ self.kernels[:, offset]
+        distinct, which = np.unique(keys.ravel(), return_inverse=True)
+        by_key = np.column_stack([np.bincount(which, part) for part in by_word.reshape(len(which), -1).T])
         dense = [by_kernel, by_response.sum(axis=0), by_logit @ active, by_logit.sum(keepdims=True)]
-        return Gradients(dense, windows.ravel(), by_embedding)
+        return Gradients(dense, distinct, by_key)
+
+    def _around_best_windows(self, text: np.ndarray) -> np.ndarray:
+        """The parts of a long text that decide its score, found in passes of bounded size over all of it."""
+        keys, filters = self._after_blanks(text), len(self.kernels)
+        strongest, best = np.full(filters, -np.inf), np.zeros(filters, np.int64)
+        for start in range(0, len(text), WORDS_PER_PASS):
+            responses = self._responses(keys, start)
+            best = np.where(responses.max(axis=1) > strongest, start + responses.argmax(axis=1), best)
+            strongest = np.maximum(strongest, responses.max(axis=1))
+        return text[np.unique((best[:, None] + np.arange(-STRETCH, STRETCH)).clip(0, len(text) - 1))]
 
     def _after_blanks(self, keys: np.ndarray) -> np.ndarray:
         """With blanks put first, window number ``n`` is the one that ends on word ``n``."""
@@ -171,10 +190,12 @@ class ConvolutionalClassifier:
 
     def _responses(self, keys: np.ndarray, start: int) -> np.ndarray:
         """Per filter, its response to the windows of one pass."""
-        longest = self.kernels.shape[1]
-        vectors = self._vectors(keys[start : start + WORDS_PER_PASS + longest - 1])
-        windows = np.lib.stride_tricks.sliding_window_view(vectors.ravel(), self.kernels[0].size)[:: vectors.shape[1]]
-        return self.kernels.reshape(len(self.kernels), -1) @ windows.copy().T
+        windows = self._windows(keys[start : start + WORDS_PER_PASS + self.kernels.shape[1] - 1])
+        return self.kernels.reshape(len(self.kernels), -1) @ windows.T
+
+    def _windows(self, keys: np.ndarray) -> np.ndarray:
+        vectors = self._vectors(keys)
+        return sliding_window_view(vectors.ravel(), self.kernels[0].size)[:: vectors.shape[1]].copy()
 
     def _output(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         active = np.maximum(pooled + self.biases, 0)
@@ -182,30 +203,6 @@ class ConvolutionalClassifier:
         return active, 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-class _Evidence:
-    """For the keys in at least two positive texts, how many texts of each fold and label hold them."""
-
-    def __init__(self, texts: Sequence[np.ndarray], labels: np.ndarray, folds: int) -> None:
-        keys, counts = np.unique(_keys_of_each(texts, labels == 1), return_counts=True)
-        self._keys, self._base_rate = keys[counts > 1], labels.mean()
-        self._counts = np.zeros((folds, 2, len(self._keys)), np.int32)
-        for fold, label in np.ndindex(folds, 2):
-            held = np.sort(_keys_of_each(texts[fold::folds], labels[fold::folds] == label))
-            self._counts[fold, label] = held.searchsorted(self._keys, "right") - held.searchsorted(self._keys)
-
-    def without(self, fold: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """Keys, and how surely their texts have label 1: from 0, no more than others, to 1. One text proves nothing."""
-        negatives, positives = self._counts.sum(axis=0) - (0 if fold is None else self._counts[fold])
-        excess = ((positives - 1) / (positives + negatives + 1) - self._base_rate) / (1 - self._base_rate)
-        return self._keys[excess > 0], (excess[excess > 0] ** 2).astype(np.float32)
-
-
-def _keys_of_each(texts: Sequence[np.ndarray], chosen: np.ndarray) -> np.ndarray:
-    """The distinct keys of each chosen text, blanks aside, one text after the other."""
-    ordered = (np.sort(text, axis=None) for text in compress(texts, chosen))
-    return np.concatenate([np.empty(0, np.uint32), *(own[np.diff(own, prepend=0) > 0] for own in ordered)])
-
-
 def _without_near_copies(texts: Sequence[np.ndarray], labels: np.ndarray) -> list[int]:
     """The texts that agree with no earlier one of their label in three of four MinHash samples of word pairs.
 

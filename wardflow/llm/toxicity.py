@@ -18,6 +18,8 @@ THRESHOLD_STEPS = 20
 THRESHOLD_INERTIA = 10
 # The sample is fetched and hashed a part at a time, so its texts are never in memory together.
 SAMPLE_PARTS = 16
+# One labelled document in this many is left out of the fit, to calibrate the thresholds on.
+CALIBRATION_EVERY = 10
 
 
 def fit_toxicity(
@@ -74,7 +76,8 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:
 def judge_toxicity(docs: DataFrame, labels: DataFrame, model: ConvolutionalClassifier | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``score``, its language's ``threshold``, and ``rejected`` (score at or above it).
 
-    Without a ``model``, one is fitted on the labels. A language without labels gets the default
+    Without a ``model``, one is fitted on nine tenths of the labels, and the thresholds on the rest. Without a
+    column ``lang``, every language is null. A language without labels gets the default
     threshold, and null is a language like any other. Of thresholds that tie, the one nearest the default
     wins. Every row comes back once, whether or not its id is null or repeated. A text of any length is
     scored whole, and a null one like the empty text. An empty table gives no rows. Other columns are
@@ -84,22 +87,36 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, model: ConvolutionalClass
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, model: ConvolutionalClassifier | None = None) -> DataFrame:
-    """The rows, unchanged, that ``judge_toxicity`` doesn't reject."""
+    """The rows, unchanged and with all their columns whatever the names, that ``judge_toxicity`` doesn't reject.
+
+    A null text is judged like an empty one, and a long one whole. Repeated rows share their fate, also without an id,
+    and an empty table stays empty.
+    """
     rejected = saved(_verdicts(docs, labels, model).where("rejected").select("doc_id", "row"))
     suspected, cleared = sift(docs, F.col("doc_id"), rejected.select("doc_id"))
     rejected_id, rejected_row = (unused_name(docs) + name for name in rejected.columns)
-    same_row = F.col("doc_id").eqNullSafe(F.col(rejected_id)) & (F.xxhash64("text", "lang") == F.col(rejected_row))
+    same_row = F.col("doc_id").eqNullSafe(F.col(rejected_id)) & (_row_hash(docs) == F.col(rejected_row))
     return cleared.union(suspected.join(rejected.toDF(rejected_id, rejected_row), same_row, "left_anti"))
 
 
 def _verdicts(docs: DataFrame, labels: DataFrame, model: ConvolutionalClassifier | None) -> DataFrame:
-    scored = score_toxicity(docs, model or fit_toxicity(docs, labels))
-    scored = saved(scored.select("doc_id", "lang", "score", F.xxhash64("text", "lang").alias("row")))
+    if model is None:
+        reserved = F.pmod(F.hash(F.col("doc_id").cast("long")), F.lit(CALIBRATION_EVERY)) == 0
+        model, labels = fit_toxicity(docs, labels.where(~reserved)), labels.where(reserved)
+    scored = saved(score_toxicity(docs, model).select("doc_id", _language(docs), "score", _row_hash(docs).alias("row")))
     thresholds = calibrate_thresholds(scored, labels).toDF("calibrated", "threshold")
     judged = scored.join(saved(thresholds), F.expr("lang <=> calibrated"), "left").drop("calibrated")
     return judged.fillna({"threshold": DEFAULT_THRESHOLD}).withColumn("rejected", F.expr("score >= threshold"))
 
 
+def _language(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")).alias("lang")
+
+
+def _row_hash(docs: DataFrame) -> Column:
+    return F.xxhash64("text", _language(docs))
+
+
 def _usable(labels: DataFrame) -> DataFrame:
     known = labels.selectExpr("doc_id", "CAST(toxic AS int)").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     return known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
