@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, stored, words
+from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, stored, with_held_out_labels_flipped, words
 from wardflow.llm import jobs
-from wardflow.llm.quality import bradley_terry, pairs_from_labels, rank_quality
+from wardflow.llm.quality import bradley_terry, fit_ranker, pairs_from_labels, rank_quality, with_features
 
 
 def littered(seed, share):
@@ -35,10 +35,26 @@ def test_pairs_alone_rank_the_corpus_and_a_quantile_cuts_it(spark):
     pairs = spark.createDataFrame([*((n + 30, n) for n in range(170)), (5, 999), (None, 1)], "better long, worse long")
     ranked = sorted(rank_quality(docs, pairs=pairs, drop_share=0.25).collect())
     assert np.corrcoef([row.merit for row in ranked], range(200))[0, 1] > 0.9
-    assert 48 <= sum(not row.kept for row in ranked) <= 50
+    assert [row.kept for row in sorted(ranked, key=lambda row: row.merit)] == [False] * 50 + [True] * 150
+    assert len({row.merit for row in ranked}) == 200
     assert all(row.kept == (row.score > 0.5) for row in ranked)
 
 
+@pytest.mark.side_by_side
+def test_fit_to_all_pairs_matches_plain_gradient_descent(spark):
+    featured = with_features(documents(spark, [(n, littered(n, n * 7 % 24 / 24)) for n in range(24)]))
+    pairs = [(better, worse) for better in range(0, 24, 2) for worse in range(1, 24, 2)]
+    features = np.array([row.features for row in sorted(featured.collect())])
+    differences = np.array([features[better] - features[worse] for better, worse in pairs])
+    scale = np.maximum(np.sqrt((differences**2).mean(axis=0)), 1e-3)
+    weights = np.zeros(len(scale))
+    for _ in range(3000):
+        upsets = 1 / (1 + np.exp(differences / scale @ weights))
+        weights += 0.2 * (upsets @ (differences / scale) / len(pairs) - 0.05 * weights)
+    fitted = fit_ranker(featured, spark.createDataFrame(pairs, "better long, worse long"), penalty=0.05)
+    assert fitted * scale == pytest.approx(weights, abs=1e-6)
+
+
 @pytest.mark.side_by_side
 def test_odd_rows_all_get_a_score(spark):
     rows = [(doc_id, littered(doc_id, doc_id % 2)) for doc_id in range(100, 160)]
@@ -63,3 +79,12 @@ def test_job_is_accurate_on_held_out_documents(spark, medium):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored.values())
     held_out = [(i, quality) for i, quality in stored(medium, "labels", "doc_id", "quality") if scored[i].held_out]
     assert np.mean([scored[doc_id].predicted == quality for doc_id, quality in held_out]) > 0.95
+    merits, (quantile, threshold) = sorted(row.merit for row in scored.values()), next(iter(scored.values()))[-2:]
+    lowest_kept = merits[round(quantile * len(merits))]
+    assert all(row.predicted == (row.merit >= lowest_kept) == (row.merit > threshold) for row in scored.values())
+
+
+@pytest.mark.side_by_side
+def test_held_out_labels_have_no_effect(spark, small, tmp_path):
+    flipped = jobs.quality_scores(spark, with_held_out_labels_flipped(small, tmp_path))
+    assert sorted(flipped.collect()) == sorted(jobs.quality_scores(spark, small).collect())

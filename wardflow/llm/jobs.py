@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.llm.byte_pairs import decode_ids, encode_texts, load_merges
 from wardflow.llm.clustering import cluster_vectors
 from wardflow.llm.conversations import repair_conversations, repair_report, repaired_turns
-from wardflow.llm.decontamination import mark_contaminated
+from wardflow.llm.decontamination import item_groups, mark_contaminated
 from wardflow.llm.derivatives import build_derivatives
 from wardflow.llm.licenses import find_notices
 from wardflow.llm.near_duplicates import near_duplicate_groups
@@ -61,11 +61,16 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, source: str) -> DataFrame:
-    """Per document, whether and where it overlaps an item of the benchmark."""
+    """Per document, whether and where it overlaps groups of benchmark items."""
     marked = mark_contaminated(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
     return marked.select("doc_id", "contaminated", F.size("overlaps").alias("n_overlaps"), "overlaps")
 
 
+def benchmark_groups(spark: SparkSession, source: str) -> DataFrame:
+    """The items of each group that ``benchmark_overlaps`` can name."""
+    return item_groups(read_table(spark, source, "benchmark"))
+
+
 def derive_archives(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn a folder of web archives into archives of metadata and of plain text. Returns a row per new record."""
     derived = saved(build_derivatives(read_archives(list_archives(spark, source))))
@@ -115,7 +120,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     docs = read_table(spark, source, "documents")
     ranked = rank_quality(docs, training_labels(spark, source), score_at_threshold=QUALITY_PASS_MARK)
     predicted = (F.col("score") >= QUALITY_PASS_MARK).cast("int").alias("predicted")
-    return ranked.select("doc_id", held_out(), "score", predicted, "merit", "threshold")
+    return ranked.select("doc_id", held_out(), "score", predicted, "merit", "quantile", "threshold")
 
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:

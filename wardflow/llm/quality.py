@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from math import ceil, log
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.batches import as_lists, per_text
 from wardflow.llm.words import BETWEEN_WHITESPACE, Words
+from wardflow.operators.running import Latest, Total, with_running
+from wardflow.operators.slabs import Slabs
 from wardflow.sources.folders import saved
 
 # Classes of bytes whose shares of a text are features.
@@ -34,10 +36,6 @@ WORD_SHARES = ("short_words", "long_words", "stutters", "repeated_words", "repea
 # Each share counts once as it is and once by its square root; then come the length and the mean word length.
 FEATURE_COUNT = 2 * (len(BYTE_CLASSES) + len(WORD_SHARES)) + 2
 
-# Merits are rounded and clipped, so that a histogram of bounded size gives exact quantiles.
-MERIT_DECIMALS = 2
-MERIT_LIMIT = 100.0
-
 _CLASS_OF_BYTE = np.array([[chr(byte) in members for members in BYTE_CLASSES.values()] for byte in range(256)], float)
 
 
@@ -109,11 +107,11 @@ def rank_quality(
     score_at_threshold: float = 0.5,
     max_pairs: int = 20_000,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``merit``, the corpus-wide ``threshold``, ``score`` and ``kept``.
+    """Per row: ``doc_id``, ``merit``, the corpus-wide ``quantile`` and its ``threshold``, ``score`` and ``kept``.
 
     The model learns from ``pairs(better, worse)``, by default those of ``pairs_from_labels``. The
-    threshold is the ``drop_share`` quantile of all merits; by default, the quantile that contradicts
-    the fewest labels, or none without labels. Documents that tie at the quantile are all kept.
+    threshold is the exact ``drop_share`` quantile of all merits. By default that share is estimated from how many
+    labels are 0, and nothing is dropped without any. Documents that tie at the quantile are all kept.
     ``score`` rises with merit from 0 to 1 and is ``score_at_threshold`` at the threshold, so at 0.5 it
     is the probability of being preferred to a document there.
 
@@ -125,36 +123,43 @@ def rank_quality(
         raise ValueError("without labels, both pairs and drop_share are needed")
     featured = saved(with_features(docs).select("doc_id", "features"))
     weights = fit_ranker(featured, pairs_from_labels(labels) if pairs is None else pairs, max_pairs)
-    merits = featured.select("doc_id", _merit(weights).alias("merit"))
-    threshold = _threshold(merits, labels, drop_share)
-    margin = F.col("merit") - threshold + log(score_at_threshold / (1 - score_at_threshold))
+    merits = saved(featured.select("doc_id", _merit(weights).alias("merit")))
+    drop_share = _poor_share(merits, labels) if drop_share is None else drop_share
+    threshold, odds_against = _quantile(merits, drop_share), (1 - score_at_threshold) / score_at_threshold
     return merits.withColumns(
-        {"threshold": F.lit(threshold), "score": 1 / (1 + F.exp(-margin)), "kept": F.col("merit") > threshold}
+        {
+            "quantile": F.lit(drop_share),
+            "threshold": F.lit(threshold),
+            "score": 1 / (1 + odds_against * F.exp(threshold - F.col("merit"))),
+            "kept": F.col("merit") > threshold,
+        }
     )
 
 
 def _merit(weights: Sequence[float]) -> Column:
-    total = sum(weight * F.col("features")[place] for place, weight in enumerate(weights))
-    return F.round(F.greatest(F.lit(-MERIT_LIMIT), F.least(F.lit(MERIT_LIMIT), total)), MERIT_DECIMALS)
+    return sum(weight * F.col("features")[place] for place, weight in enumerate(weights))
+
 
+def _poor_share(merits: DataFrame, labels: DataFrame) -> float:
+    """The share of the corpus that ranks as low as the share of 0s does among the labelled documents.
 
-def _threshold(merits: DataFrame, labels: DataFrame | None, drop_share: float | None) -> float:
-    """A value midway between the highest merit to drop and the lowest to keep."""
-    if drop_share is None:
-        merits = merits.join(_usable(labels), "doc_id", "left")
-    balance = F.lit(0) if drop_share is not None else F.coalesce(2 * F.col("quality") - 1, F.lit(0))
-    histogram = merits.groupBy("merit").agg(F.count("*"), F.sum(balance)).toArrow().sort_by("merit")
-    if not len(histogram):
+    Going through the ranks allows for labelled documents that are better or worse than the corpus as a whole.
+    """
+    labelled = saved(merits.join(_usable(labels), "doc_id"))
+    if not (poor := labelled.selectExpr("avg(1 - quality)").first()[0]):
         return 0.0
-    values, counts, balances = (column.to_numpy() for column in histogram.columns)
-    edges = np.concatenate([values[:1] - 1, values, values[-1:] + 1])
-    if drop_share is None:
-        errors = np.append(0, np.cumsum(balances))
-        # Among equally good quantiles, the one in the widest gap is safest for unlabelled documents.
-        dropped = int(np.argmax(np.diff(edges) * (errors == errors.min()))) if errors.min() < 0 else 0
-    else:
-        dropped = int(np.searchsorted(np.cumsum(counts), drop_share * counts.sum(), "right"))
-    return float(edges[dropped] + edges[dropped + 1]) / 2
+    below, total = merits.select(F.count_if(F.col("merit") < _quantile(labelled, poor)), F.count("*")).first()
+    return below / total
+
+
+def _quantile(merits: DataFrame, share: float) -> float:
+    """A value midway between the highest merit within that share of all rows and the lowest beyond it."""
+    total, highest = merits.selectExpr("count(*)", "coalesce(max(merit), 0)").first()
+    before = {"lower": Total("count"), "previous": Latest("merit")}
+    counted = with_running(merits.groupBy("merit").count(), Slabs.plan(merits, [], ["merit"], total), before)
+    beyond = counted.where(F.col("lower") + F.col("count") > round(share * total))
+    midway = beyond.selectExpr("min((merit + coalesce(previous, merit - 1)) / 2)").first()[0]
+    return highest + 0.5 if midway is None else midway
 
 
 def _usable(labels: DataFrame) -> DataFrame:
