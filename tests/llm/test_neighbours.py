@@ -1,9 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import stored
 from wardflow.llm import jobs
-from wardflow.llm.neighbours import build_index, search_index
+from wardflow.llm.neighbours import build_index, route_queries, search_index
 from wardflow.llm.projection_forest import Forest
 
 
@@ -45,6 +46,22 @@ def test_clustered_vectors_of_unequal_length_need_few_leaves(spark):
     assert all(row.recall >= 0.95 and row.leaf_budget < 200 for row in index.collect())
 
 
+@pytest.mark.side_by_side
+def test_share_of_the_cells_that_a_query_visits_falls_as_the_table_grows(spark):
+    shares = []
+    for size in (2000, 16_000):
+        draw = np.random.default_rng(size)
+        matrix = draw.standard_normal((size // 100, 16)).repeat(100, axis=0) + 0.1 * draw.standard_normal((size, 16))
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        table = spark.createDataFrame(pa.table({"vec_id": range(size), "embedding": matrix.tolist()}))
+        index = build_index(table, k=10, shard_values=6000, sample_values=100_000)
+        queries = table.where("vec_id % 99 = 0")
+        assert recall(search_index(index, queries, k=10).collect(), range(size), matrix, 10) >= 0.9
+        cells = index.select("cell").dropna().distinct().count()
+        shares.append(route_queries(index, queries).count() / queries.count() / cells)
+    assert shares[1] < shares[0] / 2 and shares[1] < 0.2
+
+
 @pytest.mark.side_by_side
 def test_odd_rows_copies_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]

@@ -1,9 +1,10 @@
 """Approximate search for the largest inner products, with forests of random-projection trees.
 
-Vectors are hashed by id into shards of bounded size, so that copies and dense regions spread evenly,
-and each shard grows a forest of its own. How many leaves a search must visit depends on the data.
-Each shard therefore measures its recall against brute force and stores the budget that reaches the
-target. Queries meet the shards in blocks, and the shards' best results are merged per query.
+The upper levels are one tree that is fitted on a bounded sample. It routes every vector to a cell, and every
+query to the few cells that its priority queue reaches first. Each cell grows a forest of its own; one that
+is too full for a task, as with many copies of a vector, is hashed into several shards. How many cells and
+leaves a search must visit depends on the data, so both levels measure their recall against brute force and
+store the budget that reaches the target. The best results of the visited shards are merged per query.
 """
 
 from __future__ import annotations
@@ -16,20 +17,33 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardflow.llm.batches import Batches, map_batches
 from wardflow.llm.projection_forest import Forest
+from wardflow.llm.routing import Router, as_indexed_points, as_query_points, radius_of
 from wardflow.sources.folders import saved
-from wardflow.sources.shipping import ship_library
 
 # Numbers (rows times dimension) per shard of the index and per block of queries.
 SHARD_VALUES = 1 << 19
-FEWEST_SHARDS = 4
+# Numbers in the sample to which the upper levels are fitted.
+SAMPLE_VALUES = 1 << 21
+FEWEST_CELLS = 4
 RECALL_PROBES = 96
 QUERIES_PER_PASS = 64
 
+_CELL = ["dimension", "cell"]
+_INDEX = pa.schema(
+    {
+        **dict.fromkeys([*_CELL, "shard", "n_vectors", "leaf_budget"], pa.int64()),
+        "recall": pa.float64(),
+        "forest": pa.binary(),
+    }
+)
+_ROUTED = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), **dict.fromkeys(_CELL, pa.int64())})
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -41,29 +55,51 @@ def build_index(
     leaf_size: int = 32,
     seed: int = 0,
     shard_values: int = SHARD_VALUES,
+    sample_values: int = SAMPLE_VALUES,
 ) -> DataFrame:
     """Index every usable ``embedding`` by its ``vec_id``, for searches of about ``k`` neighbours.
 
-    The result has a row per shard and can be stored as a table: ``dimension``, ``shard``, ``n_vectors``,
-    the ``leaf_budget`` of a search, the ``recall`` measured with it, and the packed ``forest``.
+    The result can be stored as a table. It has a row per ``dimension``, ``cell`` and ``shard`` with ``n_vectors``,
+    the ``leaf_budget`` of a search, the ``recall`` measured with it, and the packed ``forest``. A row without a cell
+    holds the upper levels, which are fitted to vectors drawn by hash that have ``sample_values`` numbers at most.
 
     A row takes no part if its id is null, or its vector is null, empty, zero, or holds a null or
     non-finite number. Equal vectors are indexed once, under all their ids. An empty table gives an empty
     index, in which nothing is found. Other columns are ignored, whatever their names.
     """
-    ship_library(vectors.sparkSession)
+    spark, usable = vectors.sparkSession, _usable(vectors)
+    values, longest = vectors.selectExpr("sum(array_size(embedding))", "max(array_size(embedding))").fillna(0).first()
+    drawn = usable.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "embedding").limit(sample_values // max(longest, 1))
+    sample, random = drawn.toArrow(), np.random.default_rng(seed)
+    fitted = {}
+    for dimension, rows in _by_dimension(sample):
+        # Cells are planned a quarter short of a shard, as a sample doesn't divide the table quite evenly.
+        cells = max(FEWEST_CELLS, ceil(values * len(rows) / len(sample) / (0.75 * shard_values)))
+        fitted[dimension] = Router.fit(_matrix(rows)[1], cells, k, (1 + target_recall) / 2, random)
+    routers = spark.sparkContext.broadcast(fitted)
 
     def index_shard(key: tuple, rows: pa.Table) -> pa.Table:
-        dimension, shard = (part.as_py() for part in key)
-        random = np.random.default_rng([seed, shard])
+        dimension, cell, shard = (part.as_py() for part in key)
+        random = np.random.default_rng([seed, cell, shard])
         indexed = _Shard.build(*_matrix(rows), trees, leaf_size, random)
-        budget, recall = indexed.calibrate(k, target_recall, random)
-        facts = {"dimension": dimension, "shard": shard, "n_vectors": len(rows), "leaf_budget": budget}
-        return pa.Table.from_pylist([{**facts, "recall": recall, "forest": indexed.pack()}])
+        guests = _probes_of_cell(routers.value.get(dimension), cell, dimension)
+        facts = dimension, cell, shard, len(rows), *indexed.calibrate(guests, k, target_recall, random), indexed.pack()
+        return pa.Table.from_pylist([dict(zip(_INDEX.names, facts))], _INDEX)
 
-    shards, _ = _dealt(vectors, "shard", shard_values, FEWEST_SHARDS)
-    schema = "dimension long, shard long, n_vectors long, leaf_budget long, recall double, forest binary"
-    return saved(shards.applyInArrow(index_shard, schema))
+    placed = map_batches(usable, partial(_routed, routers=routers, as_queries=False), _ROUTED)
+    shards = _dealt(placed, "shard", shard_values)[0].applyInArrow(index_shard, from_arrow_schema(_INDEX))
+    upper = [
+        dict(dimension=dimension, n_vectors=0, leaf_budget=own.budget, recall=own.recall, forest=_packed(**vars(own)))
+        for dimension, own in fitted.items()
+    ]
+    return saved(shards.union(spark.createDataFrame(pa.Table.from_pylist(upper, _INDEX))))
+
+
+def route_queries(index: DataFrame, queries: DataFrame) -> DataFrame:
+    """Each usable query once for every ``cell`` that it visits."""
+    upper = index.where("cell IS NULL").select("dimension", "forest").collect()
+    routers = index.sparkSession.sparkContext.broadcast({own: Router(**_unpacked(packed)) for own, packed in upper})
+    return map_batches(_usable(queries), partial(_routed, routers=routers, as_queries=True), _ROUTED)
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int = 20, block_values: int = SHARD_VALUES) -> DataFrame:
@@ -77,36 +113,64 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 20, block_values
 
     def pack_block(key: tuple, rows: pa.Table) -> pa.Table:
         ids, matrix = _matrix(rows)
-        return pa.table({"dimension": [key[0]], "block": [key[1]], "queries": [_packed(ids=ids, matrix=matrix)]})
-
-    dealt, block_count = _dealt(queries, "block", block_values, 1)
-    blocks = dealt.applyInArrow(pack_block, "dimension long, block long, queries binary")
-    shard_count = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    tile = ["dimension", "shard", "block"]
-    tasks = _tasks(index, shard_count * block_count)
-    left = index.withColumn("block", F.expr(f"explode(sequence(0L, {block_count - 1}L))")).repartition(tasks, *tile)
-    right = blocks.withColumn("shard", F.expr(f"explode(sequence(0L, {shard_count - 1}L))")).repartition(tasks, *tile)
-    tiles = left.join(right.hint("merge"), tile).select("forest", "leaf_budget", "queries")
-    found = map_batches(tiles, partial(_search_tiles, k=k), _FOUND)
+        place = {name: [part] for name, part in zip([*_CELL, "block"], key)}
+        return pa.table({**place, "queries": [_packed(ids=ids, matrix=matrix)]})
+
+    dealt, block_counts, tasks = _dealt(route_queries(index, queries), "block", block_values)
+    blocks = dealt.applyInArrow(pack_block, "dimension long, cell long, block long, queries binary")
+    # Only a cell with too many vectors or queries for one task has more than one tile.
+    shards = index.select(*_CELL, "shard").join(block_counts, _CELL)
+    tiles = saved(shards.selectExpr(*_CELL, "shard", "explode(sequence(0L, parts - 1)) AS block"))
+    left = index.join(tiles, [*_CELL, "shard"]).repartition(tasks, *tiles.columns)
+    right = blocks.join(tiles, [*_CELL, "block"]).repartition(tasks, *tiles.columns)
+    met = left.join(right.hint("merge"), tiles.columns).select("forest", "leaf_budget", "queries")
+    scored = map_batches(met, partial(_search_tiles, k=k), _FOUND)
+    found = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 
-def _dealt(vectors: DataFrame, name: str, values_each: int, fewest: int) -> tuple[GroupedData, int]:
-    """The usable vectors, grouped by dimension and by a hash of their id, and the number of hash values."""
-    usable = vectors.selectExpr(
+def _usable(vectors: DataFrame) -> DataFrame:
+    return vectors.selectExpr(
         "CAST(vec_id AS bigint)", "CAST(embedding AS array<double>)", "CAST(size(embedding) AS bigint) AS dimension"
     ).where("vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)")
-    values = vectors.agg(F.sum(F.array_size("embedding"))).first()[0] or 0
-    count = max(fewest, ceil(values / values_each))
-    dealt = usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)))
-    return dealt.repartition(_tasks(vectors, count), "dimension", name).groupBy("dimension", name), count
 
 
-def _tasks(rows: DataFrame, groups: int) -> int:
-    """These groups are small in bytes but long to work on, so their number sets the tasks, not their size."""
-    return min(4 * groups, 64 * rows.sparkSession.sparkContext.defaultParallelism)
+def _by_dimension(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    dimensions = rows["dimension"].to_numpy()
+    return ((dimension, rows.filter(dimensions == dimension)) for dimension in np.unique(dimensions).tolist())
+
+
+def _routed(batches: Batches, routers: Broadcast[dict[int, Router]], as_queries: bool) -> Batches:
+    """Vectors of a length that is too rare to be in the sample all share one cell."""
+    for batch in batches:
+        for dimension, rows in _by_dimension(pa.Table.from_batches([batch])):
+            router, matrix, every_row = routers.value.get(dimension), _matrix(rows)[1], np.arange(len(rows))
+            if router and as_queries:
+                routes = router.visits(matrix)
+            else:
+                routes = [(every_row, (router.homes(matrix) if router else np.zeros_like(every_row))[:, None])]
+            for some, cells in routes:
+                placed = rows.take(some.repeat(cells.shape[1])).append_column("cell", pa.array(cells.ravel()))
+                yield from placed.cast(_ROUTED).to_batches()
+
+
+def _probes_of_cell(router: Router | None, cell: int, dimension: int) -> np.ndarray:
+    if router is None:
+        return np.empty((0, dimension))
+    return np.vstack([router.probes[rows[(cells == cell).any(axis=1)]] for rows, cells in router.visits(router.probes)])
+
+
+def _dealt(routed: DataFrame, name: str, values_each: int) -> tuple[GroupedData, DataFrame, int]:
+    """The rows of each cell in groups of bounded size, each cell's number of such ``parts``, and the tasks to use."""
+    routed = saved(routed)
+    counts = saved(routed.groupBy(*_CELL).agg(F.ceil(F.sum("dimension") / values_each).alias("parts")))
+    # These groups are small in bytes but long to work on, so their number sets the tasks, not their size.
+    groups = counts.selectExpr("coalesce(sum(parts), 1)").first()[0]
+    tasks = min(4 * groups, 64 * routed.sparkSession.sparkContext.defaultParallelism)
+    dealt = routed.join(counts, _CELL).withColumn(name, F.pmod(F.xxhash64("vec_id"), "parts"))
+    return dealt.repartition(tasks, *_CELL, name).groupBy(*_CELL, name), counts, tasks
 
 
 def _search_tiles(batches: Batches, k: int) -> Batches:
@@ -135,24 +199,20 @@ class _Shard:
     ) -> Self:
         vectors, point = np.unique(matrix, axis=0, return_inverse=True)
         point, ids = np.unique(np.column_stack([point, ids]), axis=0).T
-        # One more coordinate puts all points on a sphere, where the nearest has the largest inner product.
-        scaled = vectors / np.abs(vectors).max()
-        squares = (scaled**2).sum(axis=1)
-        on_sphere = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-        forest = Forest.grow(on_sphere.astype(np.float32), trees, leaf_size, random)
+        forest = Forest.grow(as_indexed_points(vectors, radius_of(vectors)), trees, leaf_size, random)
         return cls(vectors, ids, np.searchsorted(point, np.arange(len(vectors) + 1)), **vars(forest))
 
     def pack(self) -> bytes:
         return _packed(vectors=self.vectors, ids=self.ids, bounds=self.bounds, **vars(self.forest))
 
-    def calibrate(self, k: int, target: float, random: np.random.Generator) -> tuple[int, float]:
-        """A leaf budget with which some of the shard's own vectors find enough of their true neighbours."""
-        probes = random.permutation(len(self.vectors))[:RECALL_PROBES]
-        nearest = [np.argsort(-(self.vectors @ self.vectors[probe]))[: k + 1] for probe in probes]
-        truth = [found[found != probe][:k] for probe, found in zip(probes, nearest)]
+    def calibrate(self, guests: np.ndarray, k: int, target: float, random: np.random.Generator) -> tuple[int, float]:
+        """A leaf budget with which queries that come here, and some own vectors, find enough of their neighbours."""
+        probes = np.vstack([guests, random.permutation(self.vectors)])[:RECALL_PROBES]
+        nearest = [np.argsort(-(self.vectors @ probe))[: k + 1] for probe in probes]
+        truth = [found[(self.vectors[found] != probe).any(axis=1)][:k] for probe, found in zip(probes, nearest)]
         budget = len(self.forest.cuts)
         while True:
-            visits = self.visits(self.vectors[probes], budget, k)
+            visits = self.visits(probes, budget, k)
             hits = np.concatenate([np.isin(wanted, seen) for wanted, seen in zip(truth, visits)])
             recall = float(hits.mean()) if len(hits) else 1.0
             if recall >= target or budget >= self.forest.leaf_count:
@@ -161,8 +221,7 @@ class _Shard:
 
     def visits(self, queries: np.ndarray, budget: int, k: int) -> Iterator[np.ndarray]:
         """Per query, the distinct points in the leaves that it reaches. It goes on until these are more than ``k``."""
-        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        on_sphere = np.pad(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), ((0, 0), (0, 1))).astype(np.float32)
+        on_sphere = as_query_points(queries)
         for start in range(0, len(queries), QUERIES_PER_PASS):
             reached = self.forest.candidates(on_sphere[start : start + QUERIES_PER_PASS], budget)
             for query, candidates in zip(queries[start:], reached):

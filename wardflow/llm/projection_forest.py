@@ -48,7 +48,7 @@ class Forest:
     def leaf_count(self) -> int:
         return self.cuts.size
 
-    def candidates(self, queries: np.ndarray, budget: int) -> np.ndarray:
+    def candidates(self, queries: np.ndarray, budget: int, pops_per_step: int = POPS_PER_STEP) -> np.ndarray:
         """Per query, the points of the ``budget`` most promising leaves of all trees, with repeats.
 
         A query has one queue for the whole forest, which starts with every root. A branch's cost is the
@@ -63,7 +63,7 @@ class Forest:
         while budget > 0:
             cheapest = np.argsort(costs, axis=1)[:, :budget]
             branches, costs = np.take_along_axis(branches, cheapest, 1), np.take_along_axis(costs, cheapest, 1)
-            pops = min(POPS_PER_STEP, int(np.isfinite(costs).sum(axis=1).min()))
+            pops = min(pops_per_step, int(np.isfinite(costs).sum(axis=1).min()))
             points, others, other_costs = self._descend(queries, branches[:, :pops], costs[:, :pops])
             reached.append(points.reshape(len(queries), -1))
             branches, costs = np.hstack([branches[:, pops:], *others]), np.hstack([costs[:, pops:], *other_costs])
