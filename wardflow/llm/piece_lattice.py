@@ -6,8 +6,10 @@ lattices, and each distinct word of a batch needs only one. A node is a byte pos
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
 from functools import cached_property
+from math import exp, log
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +20,8 @@ from wardflow.llm.batches import as_binaries, end_to_end, offsets, ranges
 from wardflow.llm.words import GOLDEN, mix
 
 WORDS_PER_PASS = 1 << 14
-# Words are walked side by side, a step at a time, so an unbroken run of letters is divided at this many bytes.
-LONGEST_WORD = 4096
+# Words advance side by side for this many steps. The rare ones that are longer then go on one by one.
+SHARED_STEPS = 256
 
 _SPACE_MARK = "▁".encode()
 # No UTF-8 text holds this byte, so it ends every walk through the trie.
@@ -101,13 +103,7 @@ class PieceModel:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = ~self._joins[(data[:-1].astype(np.uint16) << 8) | data[1:]]
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        long_words = np.flatnonzero(np.diff(cuts) > LONGEST_WORD)
-        counts = (cuts[long_words + 1] - cuts[long_words] - 1) // LONGEST_WORD
-        further = np.repeat(cuts[long_words], counts) + LONGEST_WORD * ranges(np.ones_like(counts), counts)
-        while (inside_character := data[further] & 0xC0 == 0x80).any():
-            further -= inside_character
-        return np.insert(cuts, np.repeat(long_words + 1, counts), further)
+        return np.flatnonzero(is_cut)
 
     def normalize(self, text: bytes) -> bytes:
         """The text as the model sees it, with plain spaces for its space marks."""
@@ -147,6 +143,9 @@ class Lattice:
         target, scores = source + self.length, (alpha * model.scores)[self.piece]
         onward = self._backward_pass(scores, target, degrees, entries)
         self.log_prob = np.minimum(scores + onward.take(target) - onward.take(source), 0, out=scores)
+        if self._word_length.max(initial=0) > SHARED_STEPS:
+            # Far from a word's end the weights are so small that their logarithms lose digits.
+            self.log_prob -= np.log(np.bincount(source, np.exp(self.log_prob)).take(source))
         self._next_edge = np.where(degrees > 0, self._first[:-1], -1).take(target)
         # The shares of each node's edges add up to 1, so a running sum that starts anew at each node is one cumsum.
         shares, last_edges = np.exp(self.log_prob), self._first[1:][degrees > 0] - 1
@@ -158,7 +157,7 @@ class Lattice:
         """Per node, the log of the summed weight of all paths to its word's end. All words go back a byte per step."""
         onward = np.zeros(len(degrees))
         starts, nodes = entries[:-1], entries[1:] - 2
-        while len(nodes):
+        for _ in range(min(np.diff(entries).max(initial=1) - 1, SHARED_STEPS)):
             counts = degrees.take(nodes)
             owner = np.repeat(np.arange(len(nodes)), counts)
             edges = (self._first.take(nodes) - offsets(counts)[:-1]).take(owner) + np.arange(len(owner))
@@ -168,6 +167,13 @@ class Lattice:
             onward[nodes] = highest + np.log(np.bincount(owner, np.exp(through - highest.take(owner))))
             inside = np.flatnonzero(nodes > starts)
             starts, nodes = starts.take(inside), nodes.take(inside) - 1
+
+        first, scores, target, weights = map(memoryview, (self._first, scores, target, onward))
+        for start, last in zip(starts.tolist(), nodes.tolist()):
+            for node in range(last, start - 1, -1):
+                through = [scores[edge] + weights[target[edge]] for edge in range(first[node], first[node + 1])]
+                highest = max(through)
+                weights[node] = highest + log(sum(exp(weight - highest) for weight in through))
         return onward
 
     def alternatives(self, edge: int) -> list[int]:
@@ -190,7 +196,7 @@ class Lattice:
         """The edges from each node to the end of its word, and their numbers. All words advance a piece per step."""
         words, edges, steps = np.arange(len(nodes)), self._first.take(nodes), []
         counts = np.zeros(len(nodes), np.int64)
-        while len(words):
+        while len(words) and len(steps) < SHARED_STEPS:
             uniform = (state >> 32).astype(np.uint32)
             passed = np.flatnonzero(uniform > self._limit.take(edges))
             while len(passed):
@@ -201,12 +207,26 @@ class Lattice:
             edges = self._next_edge.take(edges)
             going = np.flatnonzero(edges >= 0)
             words, edges, state = words.take(going), edges.take(going), state.take(going) * _STEP[0] + _STEP[1]
+        tails = dict(zip(words.tolist(), map(self._walk_alone, edges.tolist(), state.tolist())))
+        counts[words] += np.array(list(map(len, tails.values())), np.int64)
         starts = offsets(counts)
         path = np.empty(starts[-1], np.int64)
         for step, (words, edges) in enumerate(steps):
             path[step:][starts.take(words)] = edges
+        for word, tail in tails.items():
+            path[starts[word] + SHARED_STEPS : starts[word + 1]] = tail
         return path, counts
 
+    def _walk_alone(self, edge: int, state: int) -> array:
+        limits, next_edges, path = memoryview(self._limit), memoryview(self._next_edge), array("q")
+        multiplier, increment = map(int, _STEP)
+        while edge >= 0:
+            while state >> 32 > limits[edge]:
+                edge += 1
+            path.append(edge)
+            edge, state = next_edges[edge], (state * multiplier + increment) % 2**64
+        return path
+
     def _per_word(self, per_text: np.ndarray) -> np.ndarray:
         return np.repeat(per_text, np.diff(self._first_word))
 

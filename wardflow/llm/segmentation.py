@@ -52,9 +52,8 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 3, alpha: fl
 
     The draws depend only on ``seed``, ``doc_id`` and the text, so reruns and repeated rows agree, and
     null is an id like any other. A text with fewer than ``k`` segmentations gives them all; a null or
-    empty one gives one row without ids. A text of any length is encoded whole; in a run of letters
-    without any break, a piece ends at least every 4096 bytes. An empty table gives no rows, and other
-    columns are ignored, whatever their names.
+    empty one gives one row without ids. A text of any length is encoded whole, with every segmentation
+    possible. An empty table gives no rows, and other columns are ignored, whatever their names.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -74,7 +73,8 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     """Add the ``text`` that ``ids`` stand for.
 
     Null ids give a null text. A null or foreign id among them counts as the unknown piece, and bytes
-    that form no character become U+FFFD. Rows are decoded one by one, and an existing ``text`` is replaced.
+    that form no character become U+FFFD. Rows are decoded one by one, however long or repeated, an empty
+    table stays empty, and an existing ``text`` is replaced.
     """
     ship_library(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(PieceModel(model_path))
