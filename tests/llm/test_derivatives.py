@@ -4,9 +4,11 @@ import gzip
 import io
 import json
 import time
+from html.parser import HTMLParser
 
 import pytest
 
+from tests.llm.corpora import stored
 from wardflow import cli
 from wardflow.llm import jobs
 from wardflow.llm.derivatives import build_derivatives
@@ -15,17 +17,19 @@ from wardflow.llm.warc import (
     digest,
     format_record,
     list_archives,
+    packed_records,
     read_archives,
     split_records,
     write_archives,
 )
-from wardflow.llm.web_pages import read_html
+from wardflow.llm.web_pages import BLOCKS, read_html, unchunked
 
 HTML = """<!DOCTYPE html><html lang="fr"><head><title>Caf&eacute;  &amp; co</title><meta name=robots content='none'>
 <style>p{}</style><script>var t="</p>";</script></head><body><!-- <p>hidden --><h1>Un <b>titre</b></h1>
 <p>1 < 2,
    déjà<br>vu <a title="a>b" HREF="/x?a=1&amp;b=2">ici</a><td>fin"""
 TEXT = "Un titre\n1 < 2, déjà\nvu ici fin"
+HOSTILE = ["<", "<a ", '<a b="', "<!--", "<script>", "<a b= ", "&", "<title></title ", "<style/>", "<pre>"]
 
 
 def response(name, body, *headers, kind="response", extra=()):
@@ -43,11 +47,86 @@ def block_of(record):
     return message.body[: int(message.by_name()["content-length"])]
 
 
+class VisibleText(HTMLParser):
+    """The text of a page by the standard library's parser."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.hidden, self.verbatim, self.blocks = None, 0, [[False, ""]]
+        self.feed(html)
+        self.close()
+        lines = (text.strip("\n") if verbatim else " ".join(text.split()) for verbatim, text in self.blocks)
+        self.text = "\n".join(filter(None, lines))
+
+    def handle_starttag(self, tag, attributes):
+        self.hidden = self.hidden or (tag if tag in ("script", "style", "noscript", "template", "title") else None)
+        self.verbatim += tag == "pre"
+        self.handle_data(" " * (tag in ("td", "th")))
+        self.blocks += [[self.verbatim, ""]] * (tag in BLOCKS and not self.hidden)
+
+    def handle_endtag(self, tag):
+        self.hidden = None if tag == self.hidden else self.hidden
+        self.verbatim -= tag == "pre"
+        self.blocks += [[self.verbatim, ""]] * (tag in BLOCKS and not self.hidden)
+
+    def handle_data(self, data):
+        self.blocks[-1][1] += "" if self.hidden else data
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ('<script src="a.js"/><p>stays</p><script>gone()</script>', "stays"),
+        ("<p>before<svg><title/></svg><p>after", "before\nafter"),
+        ("<p>a  b<pre>\nif x:\n    <b>y</b> &lt; 1\n\nz\n</pre>c\n d", "a b\nif x:\n    y < 1\n\nz\nc d"),
+        ("<pre/>a  b", "a b"),
+    ],
+)
+def test_elements_that_close_themselves_and_preformatted_text(html, text):
+    assert read_html(html).text == VisibleText(html).text == text
+
+
+def test_script_with_a_stray_slash_and_an_end_tag_stays_hidden():
+    assert read_html("<script/>gone()</script>stays").text == "stays"
+
+
+def test_only_a_body_in_chunked_form_is_joined():
+    for body in (b"10\nreasons why this text is longer than sixteen bytes", b"10\nshort", b"0\nand more", b"a b\nc"):
+        assert unchunked(body) == body
+    assert unchunked(b"2\r\nab\r\n1\r\nc\r\n0\r\nExpires: 0\r\n\r\n") == unchunked(b"2\r\nab\r\n9\r\nc") == b"abc"
+
+
+@pytest.mark.side_by_side
+def test_supplied_pages_convert_as_the_standard_parser_reads_them(spark, medium):
+    pages = {f"p{key}": html for key, html in stored(medium, "pages", "page_id", "html")}
+    raw = [response(name, html.encode(), "Content-Type: text/html; charset=utf-8") for name, html in pages.items()]
+    rows = build_derivatives(records(spark, raw)).where("record_type = 'conversion'").collect()
+    texts = {row.refers_to[5:-1]: block_of(row.record).decode() for row in rows}
+    assert texts == {name: VisibleText(html).text for name, html in pages.items()}
+
+
+@pytest.mark.side_by_side
+def test_huge_page_converts_the_same_when_it_is_compressed(spark):
+    text = b"a line of plain text\n" * 3_500_000
+    raw = response("huge", gzip.compress(text, 1), "Content-Type: text/plain", "Content-Encoding: gzip")
+    derived = build_derivatives(records(spark, [raw])).where("record_type = 'conversion'")
+    assert derived.select("block_digest", "problem").collect() == [(digest(text), None)]
+
+
+@pytest.mark.parametrize("place", [0, 12, 60, -6, -1])
+def test_damage_in_one_gzip_member_costs_only_that_record(place):
+    raw = [response(f"r{n}", bytes(range(200)) * n) for n in range(100)]
+    members = [bytearray(gzip.compress(record)) for record in raw]
+    members[2][place] ^= 0x55
+    found = list(packed_records(io.BytesIO(b"".join(members))))
+    assert found[:2] + found[3:] == raw[:2] + raw[3:] and found[2] != raw[2]
+
+
 def test_page_gives_its_visible_text_and_links():
     assert read_html(HTML) == (TEXT, "Café & co", "fr", (("robots", "none"),), (("a", "/x?a=1&b=2"),))
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<a b= ", "&", "<title></title "])
+@pytest.mark.parametrize("piece", HOSTILE)
 def test_hostile_markup_takes_linear_time(piece):
     began = time.process_time()
     read_html(piece * 200_000)
@@ -99,7 +178,7 @@ def test_codings_and_damaged_records(spark):
     assert texts == {"chunked": "packed", "latin": "café", "charset": "caf�", "empty": "", "altered": "text"}
     assert sum(row.record_type == "metadata" for row in rows) == 8
     assert {(row.problem, row.refers_to) for row in rows if row.problem} == {
-        ("undecodable", "<urn:bomb>"),
+        ("too_large", "<urn:bomb>"),
         ("digest_mismatch", "<urn:altered>"),
         ("incomplete", "<urn:cut>"),
         ("no_record_id", None),

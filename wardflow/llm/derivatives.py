@@ -34,7 +34,7 @@ _DERIVED = pa.schema(
 )
 
 
-def build_derivatives(records: DataFrame, max_unpacked_bytes: int = 64 << 20) -> DataFrame:
+def build_derivatives(records: DataFrame, max_unpacked_bytes: int | None = None) -> DataFrame:
     """Per response in ``record``, a ``metadata`` record and, if it holds HTML or plain text, a ``conversion``.
 
     The metadata block is JSON with all WARC and HTTP header fields of the source in their order, and
@@ -47,22 +47,23 @@ def build_derivatives(records: DataFrame, max_unpacked_bytes: int = 64 << 20) ->
     Records of other types give nothing. A row that can't be used comes back with the type ``rejected``,
     no ``record``, and the ``problem``: ``not_warc`` (null too), ``incomplete`` or ``no_record_id``. Derived
     records can have the problems ``digest_mismatch``, and ``undecodable`` for a content coding that is
-    unknown, damaged or unpacks beyond ``max_unpacked_bytes``. A page of any length is converted whole,
-    and an empty one to an empty text. An empty table gives no rows. Other columns are ignored, whatever
-    their names.
+    unknown or damaged. A page of any length, compressed or not, is converted whole, and an empty one to an empty
+    text. Only if ``max_unpacked_bytes`` is given, as a guard against bombs, does a page that unpacks to more get no
+    conversion and the problem ``too_large``. An empty table gives no rows. Other columns are ignored,
+    whatever their names.
     """
     raw = records.select(text_bytes("record").alias("record"))
     return map_batches(raw, partial(_derive_all, limit=max_unpacked_bytes), _DERIVED)
 
 
-def _derive_all(batches: Batches, limit: int) -> Batches:
+def _derive_all(batches: Batches, limit: int | None) -> Batches:
     for batch in batches:
         for part in slices(batch["record"]):
             rows = [row for record in batch["record"][part].to_pylist() for row in _derive(record, limit)]
             yield pa.RecordBatch.from_pylist(rows, _DERIVED)
 
 
-def _derive(record: bytes, limit: int) -> Iterator[dict]:
+def _derive(record: bytes, limit: int | None) -> Iterator[dict]:
     source = Message.parse(record)
     named = source.by_name()
     length = declared_length(named)
@@ -83,13 +84,17 @@ def _derive(record: bytes, limit: int) -> Iterator[dict]:
         yield from _from_response(source, named, source.body[:length], link, limit)
 
 
-def _from_response(source: Message, named: dict[str, str], block: bytes, link: dict, limit: int) -> Iterator[dict]:
+def _from_response(
+    source: Message, named: dict[str, str], block: bytes, link: dict, limit: int | None
+) -> Iterator[dict]:
     is_http = block.startswith(b"HTTP/")
     response = Message.parse(block) if is_http else Message("", [], block)
     headers = response.by_name() if is_http else named
     payload = unchunked(response.body) if "chunked" in headers.get("transfer-encoding", "").lower() else response.body
     content = decompressed(payload, headers.get("content-encoding", "").lower(), limit)
-    page = None if content is None else _read(content, headers.get("content-type", ""))
+    too_large = limit is not None and content is not payload and len(content or b"") > limit
+    fault = "undecodable" if content is None else "too_large" if too_large else None
+    page = None if fault else _read(content, headers.get("content-type", ""))
 
     of_block, of_payload = named.get("warc-block-digest"), named.get("warc-payload-digest")
     # Crawlers disagree on whether the payload is digested before or after chunks are joined.
@@ -98,7 +103,7 @@ def _from_response(source: Message, named: dict[str, str], block: bytes, link: d
     link = link | {
         "source_block_digest": of_block or digest(block),
         "source_payload_digest": of_payload or digest(payload),
-        "problem": "digest_mismatch" if damaged else "undecodable" if content is None else None,
+        "problem": "digest_mismatch" if damaged else fault,
     }
     described = {
         "warc_version": source.first_line,

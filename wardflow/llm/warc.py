@@ -14,6 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -31,6 +32,9 @@ Fields = list[tuple[str, str]]
 
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _LONGEST_LINE = 1 << 20
+_PACKED_PIECE = 1 << 14
+# The bytes that open a gzip member, and zlib's name for that container.
+_GZIP_MEMBER, _GZIP_FORMAT = b"\x1f\x8b\x08", 16 + zlib.MAX_WBITS
 _READ = pa.schema({"archive": pa.string(), "number": pa.int64(), "record": pa.binary()})
 _WRITTEN = pa.schema({"archive": pa.string(), "n_records": pa.int64(), "n_bytes": pa.int64()})
 
@@ -117,8 +121,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """Every ``record`` of the files named in ``archive``, with its ``number`` in the file, from 0.
 
     Files are streamed, so memory holds a few records and not an archive. Bytes between records are
-    skipped. If a file is cut off or its compression is damaged, the records before that place are
-    returned, followed by an incomplete one that marks the loss.
+    skipped. Where a file is cut off or its compression is damaged, an incomplete record marks the loss,
+    and reading goes on with the next gzip member that holds a record.
     """
     tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return map_batches(archives.select("archive").dropna().repartition(tasks), _read, _READ)
@@ -144,6 +148,58 @@ def split_records(stream: BinaryIO) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
+def packed_records(file: BinaryIO) -> Iterator[bytes]:
+    """The records of a gzipped archive. Damage costs only the member that it is in."""
+    start: int | None = 0
+    while start is not None:
+        members = _Members(file, start)
+        yield from split_records(io.BufferedReader(members))
+        start = None if members.unfinished is None else _next_record_member(file, members.unfinished + 1)
+
+
+class _Members(io.RawIOBase):
+    """The content of consecutive gzip members. ``unfinished`` is the offset of one that is begun and not yet ended."""
+
+    def __init__(self, file: BinaryIO, start: int) -> None:
+        file.seek(start)
+        self._file, self._input = file, b""
+        self.unfinished: int | None = None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            packed = self._input or self._file.read(_PACKED_PIECE)
+            if self.unfinished is None:
+                if not packed:
+                    return 0
+                self._inflater, self.unfinished = zlib.decompressobj(_GZIP_FORMAT), self._file.tell() - len(packed)
+            content = self._inflater.decompress(packed, len(buffer))
+            self._input = self._inflater.unused_data if self._inflater.eof else self._inflater.unconsumed_tail
+            if self._inflater.eof:
+                self.unfinished = None
+            elif not (packed or content):
+                raise EOFError("the archive ends inside a gzip member")
+            if content:
+                buffer[: len(content)] = content
+                return len(content)
+
+
+def _next_record_member(file: BinaryIO, start: int) -> int | None:
+    """The first offset from ``start`` on at which a gzip member begins with a record."""
+    while True:
+        file.seek(start)
+        piece, place = file.read(2 * _PACKED_PIECE), -1
+        if not piece:
+            return None
+        while 0 <= (place := piece.find(_GZIP_MEMBER, place + 1)) < _PACKED_PIECE:
+            with suppress(zlib.error):
+                if zlib.decompressobj(_GZIP_FORMAT).decompress(piece[place:], 5) == b"WARC/":
+                    return start + place
+        start += _PACKED_PIECE
+
+
 def _write(batches: Batches, root: str, archive_bytes: int, level: int) -> Batches:
     files, folder = FileSystem.from_uri(root.removeprefix("file:"))
     members = (gzip.compress(record.as_py(), level, mtime=0) for batch in batches for record in batch["record"])
@@ -164,7 +220,8 @@ def _read(batches: Batches) -> Batches:
     for archive in (name for batch in batches for name in batch["archive"].to_pylist()):
         files, path = FileSystem.from_uri(archive.removeprefix("file:"))
         with files.open_input_file(path) as raw:
-            stream = gzip.GzipFile(fileobj=raw) if raw.read_at(2, 0) == b"\x1f\x8b" else io.BufferedReader(raw)
+            is_packed = raw.read_at(len(_GZIP_MEMBER), 0) == _GZIP_MEMBER
             raw.seek(0)
-            for some in bundles(enumerate(split_records(stream)), lambda item: len(item[1]), SLICE_BYTES):
+            records = packed_records(raw) if is_packed else split_records(io.BufferedReader(raw))
+            for some in bundles(enumerate(records), lambda item: len(item[1]), SLICE_BYTES):
                 yield pa.record_batch([[archive] * len(some), *zip(*some)], _READ)

@@ -9,24 +9,30 @@ from __future__ import annotations
 import codecs
 import re
 import zlib
+from collections.abc import Iterator
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?+|=\s*+'[^']*+'?+|=)*+"""
 _HIDDEN = "script|style|noscript|template|title"
+# In XHTML and SVG such an element may close itself. It doesn't if the next tag of its name is an end tag.
+_CLOSES_ITSELF = r"(?<=/)>(?!(?:[^<]++|<(?!/?\1))*+</\1)"
 _MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|({_HIDDEN})(?=[\s/>]){_ATTRIBUTES}>?(.*?)(?:</\1\s*+>|\Z)"
+    rf"<(?:!--.*?(?:-->|\Z)|({_HIDDEN})(?=[\s/>]){_ATTRIBUTES}(?:{_CLOSES_ITSELF}|>?(.*?)(?:</\1\s*+>|\Z))"
     rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?|[!?][^>]*+>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,12})(?:[; ][^\n]*)?\r?\n")
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,12}) *(?:;[^\n]*)?\r?\n")
+_CHUNK_END = re.compile(rb"\r?\n")
+_TRAILERS = re.compile(rb"(?:[\w-]++:[^\n]*+\n)*+\s*+")
 
 # Elements that start a new line of text.
-_BLOCKS = """address article aside blockquote body br dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6
+BLOCKS = """address article aside blockquote body br dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6
 header hr li main nav ol option p pre section table tr ul""".split()
-_SEPARATORS = {f"{end}{name}": "\0" for name in _BLOCKS for end in ("", "/")} | {"td": " ", "th": " "}
+_SEPARATORS = {f"{end}{name}": "\0" for name in BLOCKS for end in ("", "/")} | {"td": " ", "th": " "}
 # Elements that link somewhere, and the attribute that says where.
 _LINKS = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src"}
 
@@ -42,14 +48,14 @@ class Page(NamedTuple):
 
 
 def read_html(html: str) -> Page:
-    """The visible text has a line per block element, with white space collapsed and entities resolved."""
+    """The visible text has a line per block element, entities resolved, and white space collapsed outside ``pre``."""
     parts = _MARKUP.split(html.replace("\0", "�"))
     tags = [tag and tag.lower() for tag in parts[3::5]]
     flow = [""] * (2 * len(tags) + 1)
     flow[::2], flow[1::2] = parts[::5], [_SEPARATORS.get(tag, "") for tag in tags]
-    text = "\n".join(filter(None, map(_collapsed, unescape("".join(flow)).split("\0"))))
+    text = "\n".join(filter(None, _lines(flow, tags, parts[4::5])))
 
-    titles = (inside for name, inside in zip(parts[1::5], parts[2::5]) if name and name.lower() == "title")
+    titles = (inside for name, inside in zip(parts[1::5], parts[2::5]) if inside and name.lower() == "title")
     title, language, meta, links = next(titles, None), None, [], []
     for tag, written in zip(tags, parts[4::5]):
         if tag in _LINKS and (address := _attributes(written).get(_LINKS[tag])):
@@ -75,18 +81,24 @@ def to_text(payload: bytes, content_type: str) -> str:
 
 
 def unchunked(body: bytes) -> bytes:
-    """Undo chunked transfer coding. Crawlers often did so without changing the header, so other bodies pass."""
+    """Undo chunked transfer coding. Crawlers often did so without changing the header, so other bodies pass.
+
+    A body counts as chunked only if it keeps that form to its end, or up to where it was cut off in a later chunk.
+    """
     chunks, place = [], 0
     while size := _CHUNK_SIZE.match(body, place):
-        place = size.end() + int(size[1], 16)
-        chunks.append(body[size.end() : place])
-        if place == size.end():
-            break
-    return b"".join(chunks) if chunks else body
-
-
-def decompressed(payload: bytes, coding: str, limit: int) -> bytes | None:
-    """Undo a content coding. None if it is unknown or damaged, or unpacks to more than ``limit`` bytes."""
+        end = size.end() + int(size[1], 16)
+        if end == size.end():
+            return b"".join(chunks) if _TRAILERS.fullmatch(body, end) else body
+        chunks.append(body[size.end() : end])
+        if not (closed := _CHUNK_END.match(body, end)):
+            return b"".join(chunks) if end >= len(body) and chunks[1:] else body
+        place = closed.end()
+    return b"".join(chunks) if place == len(body) else body
+
+
+def decompressed(payload: bytes, coding: str, limit: int | None = None) -> bytes | None:
+    """Undo a content coding; None if it is unknown or damaged. It stops a byte after the ``limit``, if there is one."""
     if coding in ("", "identity"):
         return payload
     if coding not in ("gzip", "x-gzip", "deflate"):
@@ -94,13 +106,29 @@ def decompressed(payload: bytes, coding: str, limit: int) -> bytes | None:
     for container in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
         inflater = zlib.decompressobj(container)
         try:
-            content = inflater.decompress(payload, limit)
+            content = inflater.decompress(payload, 0 if limit is None else limit + 1)
         except zlib.error:
             continue
-        return content if inflater.eof else None
+        return content if inflater.eof or limit is not None and len(content) > limit else None
     return None
 
 
+def _lines(flow: list[str], tags: list[str | None], attributes: list[str | None]) -> Iterator[str]:
+    """``flow`` holds text and what each tag leaves of itself in turn, which is a null character for a new line."""
+    bounds, depth = [0], 0
+    for place, tag in enumerate(tags if "pre" in tags else ()):
+        opens, closes = tag == "pre" and not attributes[place].endswith("/"), tag == "/pre" and depth > 0
+        depth += opens - closes
+        if (opens and depth == 1) or (closes and depth == 0):
+            bounds.append(2 * place + 1)
+    for number, (start, end) in enumerate(pairwise([*bounds, len(flow)])):
+        stretch = unescape("".join(flow[start:end]))
+        if number % 2:
+            yield stretch.replace("\r\n", "\n").replace("\0", "\n").strip("\n")
+        else:
+            yield from map(_collapsed, stretch.split("\0"))
+
+
 def _attributes(written: str) -> dict[str, str]:
     found = reversed(_ATTRIBUTE.findall(written))
     return {name.lower(): unescape(double or single or bare).strip() for name, double, single, bare in found}
