@@ -8,7 +8,7 @@ ITEM = " ".join(f"item{place}" for place in range(20))
 
 
 def write_source(spark, folder, rows, labels):
-    docs = documents(spark, rows, lang="xx", source="test", n_chars=0, score="clash")
+    docs = documents(spark, rows, lang="xx", source="test", n_chars=0, score="clash", **{"meta.url": "a", "b`c": 1})
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -18,6 +18,7 @@ def write_source(spark, folder, rows, labels):
 @pytest.mark.side_by_side
 def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, piece_model):
     clean = {seed: prose(seed, 60) for seed in range(300) if seed % 5} | {400: None, 401: "", None: "no id"}
+    clean[402] = " ".join(f"n{number}" for number in range(200_000))
     toxic = {seed: insulting(seed) for seed in (*range(0, 300, 5), 500)}
     passage = prose(600, 60)
     flawed = {
@@ -45,3 +46,8 @@ def test_filtering_stages_keep_the_columns_of_an_empty_table(spark, tmp_path, na
     docs = spark.read.parquet(f"{source}/documents.parquet")
     result = stage(spark, docs, source)
     assert (result.dtypes, result.collect()) == (docs.dtypes, [])
+
+
+@pytest.mark.side_by_side
+def test_no_documents_give_no_tokens(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_source(spark, tmp_path, [], [])).collect() == []

@@ -100,6 +100,7 @@ def test_store_holds_odd_rows_in_order_and_serves_any_position(spark, tmp_path,
 def test_empty_table_gives_an_empty_store(spark, output, byte_pairs):
     write_token_store(documents(spark, []), output, byte_pairs, 2)
     assert read_token_store(spark, output).collect() == []
+    assert [tokens_at(spark.range(count).toDF("position"), output).collect() for count in (0, 3)] == [[], []]
 
 
 def test_job_checksums_every_document(spark, small, tokenizer):

@@ -21,6 +21,8 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays take some tens of bytes per byte of text, so this keeps a worker near 100 MB.
 SLICE_BYTES = 2 << 20
 
+RELEASES_EARLY = "spark.wardflow.releaseShufflesEarly"
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -30,20 +32,22 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Send the library, and unless the session has chosen a size, make Arrow batches no larger than a slice.
+def tune_session(spark: SparkSession) -> None:
+    """Set up a session that is given over to corpus work. No operator changes a setting unless this was called.
 
-    Spark's default lets a batch of documents reach 64 MB, of which each task holds several copies outside the heap.
+    Arrow batches get no larger than a slice, unless the session has chosen a size: Spark's default lets a batch of
+    documents reach 64 MB, of which each task holds several copies outside the heap. And ``Steps`` may release
+    shuffle files early.
     """
-    ship_library(spark)
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        # A batch ends with the row that passes this size, so some room is left for that row.
-        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES * 15 // 16))
+    # A batch ends with the row that passes its size, so some room is left for that row.
+    for setting, value in {_BATCH_BYTES: str(SLICE_BYTES * 15 // 16), RELEASES_EARLY: "true"}.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
     """``mapInArrow`` for a function that needs this library on the executors."""
-    prepare_workers(rows.sparkSession)
+    ship_library(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
         yield from work(batches)
@@ -58,7 +62,7 @@ def per_text(
     spark: SparkSession, measure: Callable[[list[bytes]], pa.Array], kind: pa.DataType, column: str = "text"
 ) -> Column:
     """A column that applies ``measure`` to slices of a text or binary column. The others never leave the JVM."""
-    prepare_workers(spark)
+    ship_library(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [measure(texts[part].to_pylist()) for part in slices(texts)]
@@ -70,7 +74,7 @@ def per_text(
 
 def per_row(spark: SparkSession, function: Callable[..., object], kind: pa.DataType) -> Callable[..., Column]:
     """A column function that applies ``function`` to small values, which travel in Arrow batches."""
-    prepare_workers(spark)
+    ship_library(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.array(list(map(function, *(column.to_pylist() for column in columns))), kind)
@@ -136,12 +140,15 @@ def end_to_end(binaries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Steps(Scratch):
     """Intermediate tables of an operator with several corpus-sized shuffles.
 
-    Once a step is saved, nothing reads its shuffle files again, so they are released at once. The
-    operator then needs disk for its largest step and not for all of them.
+    Once a step is saved, nothing reads its shuffle files again. If the session sets ``RELEASES_EARLY``, they are
+    released at once, and the operator needs disk for its largest step and not for all of them. That takes a setting
+    of Spark's, which holds for the whole session while a step is being saved.
     """
 
     def save(self, rows: DataFrame) -> DataFrame:
         settings = rows.sparkSession.conf
+        if settings.get(RELEASES_EARLY, "false") != "true":
+            return super().save(rows)
         before = settings.get(_RELEASE_SHUFFLES)
         settings.set(_RELEASE_SHUFFLES, "true")
         try:

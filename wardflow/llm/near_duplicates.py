@@ -89,7 +89,11 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, unchanged, of each group's smallest id. Of rows that are equal in id and text, one stays."""
+    """The rows, unchanged and with all their columns whatever the names, of each group's smallest id.
+
+    Of rows that are equal in id and text, one stays. Otherwise rows without an id or without words all stay.
+    Long texts are compared whole, a pair at the threshold is linked, and an empty table stays empty.
+    """
     groups = near_duplicate_groups(docs, similarity)
     affected = saved(groups.groupBy("doc_id", "kept").count().where("count > 1 OR NOT kept"))
     suspected, cleared = sift(docs, F.col("doc_id"), affected.select("doc_id"))

@@ -100,15 +100,19 @@ def cut_repeated_passages(
 def remove_repeated_passages(docs: DataFrame, size: int = 200, length_column: str | None = None) -> DataFrame:
     """The rows with repeated passages cut out of ``text``, whole characters at a time. Others stay as they are.
 
-    ``length_column`` names a count of the text's characters that is to follow the cuts.
+    ``length_column`` names a count of the text's characters that is to follow the cuts. Every row stays, even if it
+    is emptied, as a repeated row of a window's length is. A null text stays null, a long one is searched whole, and
+    an empty table stays empty. Other columns pass through, whatever their names.
     """
-    packed = docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("others"))
-    cut = cut_repeated_passages(packed, size, whole_characters=True)
-    before = {name: F.col("text") if name == "text" else F.col("others")[name] for name in docs.columns}
+    own = ("doc_id", "text")
+    by_place = docs.toDF(*(name if name in own else f"column_{place}" for place, name in enumerate(docs.columns)))
+    cut = cut_repeated_passages(by_place, size, whole_characters=True)
     after = {"text": F.col("kept_bytes").cast("string"), length_column: F.length(F.col("kept_bytes").cast("string"))}
-    was_cut = F.size("removed_spans") > 0
-    changed = {name: F.when(was_cut, after[name]).otherwise(old) for name, old in before.items() if name in after}
-    return cut.select([value.alias(name) for name, value in (before | changed).items()])
+    columns = (
+        F.when(F.size("removed_spans") > 0, after[name]).otherwise(F.col(inner)) if name in after else F.col(inner)
+        for name, inner in zip(docs.columns, by_place.columns)
+    )
+    return cut.select(*columns).toDF(*docs.columns)
 
 
 def _gram_lengths(size: int) -> list[int]:

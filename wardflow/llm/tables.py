@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.llm.batches import tune_session
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A table for one of the corpus jobs. These take their session as their own, and tune it."""
+    tune_session(spark)
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 

@@ -90,6 +90,7 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     """The ``token_id`` at each ``position`` of the stream, read without decoding its neighbours.
 
     A position that is null or outside the stream gives no row, and a repeated one a row each time.
+    An empty table or store gives no rows, and other columns are ignored.
     """
     spark = positions.sparkSession
     stretches = f"sequence(start DIV {LOOKUP_STRETCH}, (start + n_tokens - 1) DIV {LOOKUP_STRETCH})"
