@@ -1,9 +1,13 @@
-"""From raw documents to training tokens: five stages, each working on all that the one before it kept."""
+"""From raw documents to training tokens: five stages, each working on all that the one before it kept.
+
+The pipeline takes its session as its own, and tunes it for corpus work.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.llm.batches import tune_session
 from wardflow.llm.decontamination import drop_contaminated
 from wardflow.llm.jobs import PIECE_MODEL
 from wardflow.llm.near_duplicates import drop_near_duplicates
@@ -17,27 +21,50 @@ from wardflow.sources.folders import Scratch
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents at or above their language's threshold. With no toxic example in ``labels``, all stay."""
+    """Drop documents at or above their language's threshold. With no toxic example in ``labels``, all stay.
+
+    A null text is scored like an empty one and a long one whole. A null or missing ``lang`` is a language of its own.
+    Repeated rows share their fate, an empty table stays empty, and other columns pass through under any name.
+    """
     return drop_toxic(docs, training_labels(spark, sf_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Documents without words or without an id stay."""
+    """Keep the smallest id of each group of near duplicates, a pair exactly at the threshold included.
+
+    Documents without text, words or an id stay, and long ones are compared whole. Of repeated rows one stays.
+    An empty table stays empty, and other columns pass through under any name.
+    """
+    tune_session(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all 200-byte strings that occur twice. Every document stays, even if emptied; a null text stays null."""
+    """Cut out all 200-byte strings that occur twice, and update ``n_chars``. Every document stays, even if emptied.
+
+    A null text stays null, and a long one is searched whole. Repeated rows repeat each other's strings.
+    An empty table stays empty, and other columns pass through under any name.
+    """
+    tune_session(spark)
     return remove_repeated_passages(docs, size=200, length_column="n_chars")
 
 
 def without_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that overlap an item of ``benchmark``. Null and empty texts stay."""
+    """Drop documents that overlap an item of ``benchmark``.
+
+    Null and empty texts stay, and long ones are searched whole. Repeated rows share their fate.
+    An empty table stays empty, and other columns pass through under any name.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample distinct SentencePiece encodings of each document. A null or empty text gives one without ids."""
+    """Sample distinct SentencePiece encodings of each document.
+
+    A null or empty text gives one without ids, and a long one is encoded whole. Repeated rows get the same samples.
+    An empty table gives no rows, and other columns are left out, whatever their names.
+    """
+    tune_session(spark)
     return sample_segmentations(docs, vocabulary_file(PIECE_MODEL))
 
 
