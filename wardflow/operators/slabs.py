@@ -65,6 +65,10 @@ class Slabs:
         count = slabs_for(sum(hot.values()) / share) if hot else 0
         return cls(tuple(keys), tuple(order), group.isin(list(hot)), count)
 
+    def spread(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """The rows shuffled by their keys into this many tasks, unless a hot group must be cut first."""
+        return rows if self.count else rows.repartition(tasks, *self.keys)
+
     def cut(self, rows: DataFrame) -> DataFrame:
         """The hot rows with their slab, a positive number that rises with the order within each group.
 

@@ -15,6 +15,8 @@ Result = TypeVar("Result")
 ROWS_PER_TASK = "spark.wardflow.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 CONCURRENT_ACTIONS = 10
+# Fewer rows than this aren't worth a task of their own, even where each takes many steps.
+FEWEST_ROWS_PER_TASK = 4000
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,6 +53,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Partitions for rows that are small but long to work on, which adaptive execution would crowd into too few."""
+    return min(row_count // FEWEST_ROWS_PER_TASK + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
