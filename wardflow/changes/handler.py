@@ -41,13 +41,14 @@ class Handler(ABC):
         return db.apply(changes), outcomes
 
 
-def record(handler: Handler, db: Database, draft: Draft) -> DataFrame:
+def record(handler: Handler, db: Database, draft: Draft, outcomes: DataFrame | None = None) -> DataFrame:
     """Write the outcomes, the refused requests and the changed tables to a draft; return the outcomes.
 
     As all of it is published together, a request has taken effect exactly if its outcome is recorded.
+    The requests are decided here, unless their ``outcomes`` are given.
     """
-    outcomes = draft.append(OUTCOMES, handler.decide(db))
-    writes = [partial(draft.append, REFUSALS, _as_logged(outcomes.where("NOT accepted")))]
+    outcomes = draft.append(OUTCOMES, handler.decide(db) if outcomes is None else outcomes)
+    writes = [partial(draft.append, REFUSALS, refusals(outcomes))]
     for name, rows in handler.effects(db, outcomes).items():
         if name in TABLES:
             writes.append(partial(draft.merge, name, rows, initial=db[name]))
@@ -57,9 +58,10 @@ def record(handler: Handler, db: Database, draft: Draft) -> DataFrame:
     return outcomes
 
 
-def _as_logged(outcomes: DataFrame) -> DataFrame:
+def refusals(outcomes: DataFrame) -> DataFrame:
+    """The refused requests as they were logged, each with its ``reason``."""
     fields = (
         field.name if field.name in outcomes.columns else f"CAST(NULL AS {field.type}) AS {field.name}"
         for field in REQUEST_LOG.without("logged_at").fields
     )
-    return outcomes.selectExpr(*fields, "reason")
+    return outcomes.where("NOT accepted").selectExpr(*fields, "reason")

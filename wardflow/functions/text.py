@@ -31,3 +31,9 @@ def declared_position(column: str, values: Sequence[str]) -> Column:
 def displayed_text(columns: Sequence[str]) -> Column:
     """A row as a search sees it: its non-null values, joined by spaces."""
     return F.concat_ws(" ", *(F.col(column).cast("string") for column in columns))
+
+
+def cell_text(column: str, type_name: str) -> Column:
+    """A value as it stands in a backup, before quoting: booleans as 1 or 0, times without fractions, null as null."""
+    value = F.col(column).cast("int") if type_name == "boolean" else F.col(column)
+    return F.substring_index(value.cast("string"), ".", 1) if type_name == "timestamp_ntz" else value.cast("string")

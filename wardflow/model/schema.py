@@ -48,6 +48,10 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def references(self) -> list[Field]:
+        return [field for field in self.fields if field.refers_to]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
@@ -177,6 +181,12 @@ REQUEST_LOG = _table(
     Field("quantity", "int"),
     Field("threshold_level", "int"),
 )
+DELETION_REQUEST = _table(
+    "deletion_request",
+    _id("seq"),
+    Field("table_name", "string"),
+    Field("row_key", "string"),
+)
 LANDING_LINE = _table(
     "landing_line",
     Field("file_name", "string", required=True),

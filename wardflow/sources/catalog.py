@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.model.database import Database
-from wardflow.model.schema import LANDING_LINE, REQUEST_LOG, TABLES
+from wardflow.model.schema import DOCTOR_USER_MAP, LANDING_LINE, REQUEST_LOG, STORED_TABLES, TABLES, Table
 from wardflow.operators.keyed import first_per_key, stack
 from wardflow.sources.dumps import PLACE
 from wardflow.sources.files import empty_table, read_tables
@@ -56,9 +56,32 @@ def database_of(snapshot: Snapshot) -> Database:
     return Database(open_table)
 
 
-def undecided(requests: DataFrame, snapshot: Snapshot) -> DataFrame:
+def version_of(spark: SparkSession, root: str, version: int) -> Snapshot:
+    """A version of an output, for ``database_of``. Version 0 stands for the tables that the output started from."""
+    if version:
+        return Snapshot.at(spark, root, version)
+    return Snapshot(spark, root, 0, {}, Snapshot.open(spark, root).marks)
+
+
+def first_state(spark: SparkSession, root: str) -> Snapshot:
+    """The earliest version of an output that has the stored tables: 0, or 1 if they were imported into it."""
+    start = version_of(spark, root, 0)
+    has_tables = _SOURCE in start.marks or Location(spark, f"{root}/{STORED_TABLES[0].name}.*").last_match()
+    return start if has_tables else version_of(spark, root, 1)
+
+
+def stored_tables(db: Database) -> tuple[Table, ...]:
+    """The stored tables, with the second link from logins to doctors where the database keeps one."""
+    try:
+        db[DOCTOR_USER_MAP.name]
+    except (FileNotFoundError, LookupError):
+        return STORED_TABLES
+    return (*STORED_TABLES, DOCTOR_USER_MAP)
+
+
+def undecided(requests: DataFrame, snapshot: Snapshot, log: str = OUTCOMES) -> DataFrame:
     """The requests without an outcome in the snapshot or what it is built on. One that arrives late is among them."""
-    logs = [base.read(OUTCOMES).select("seq") for base in lineage(snapshot) if OUTCOMES in base]
+    logs = [base.read(log).select("seq") for base in lineage(snapshot) if log in base]
     if not logs:
         return requests
     earliest = requests.select(F.min("seq")).scalar()

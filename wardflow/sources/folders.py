@@ -107,7 +107,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
+        self.spark = spark
         self.folder = new_folder(spark, "scratch")
         self._location = Location(spark, self.folder)
         self._location._files.mkdirs(self._location._path)
@@ -120,11 +120,11 @@ class Scratch:
         self.discard()
 
     def save(self, rows: DataFrame) -> DataFrame:
-        return write_and_reopen(self._spark, rows, f"{self.folder}/{uuid.uuid4().hex}")
+        return write_and_reopen(self.spark, rows, f"{self.folder}/{uuid.uuid4().hex}")
 
     def read_all(self, schema: StructType) -> DataFrame:
         """The rows of all tables saved here so far, as one."""
-        return self._spark.read.schema(schema).parquet(self.folder, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(self.folder, recursiveFileLookup=True)
 
     def discard(self) -> None:
         """Remove the tables saved here. DataFrames that read them become unusable."""

@@ -37,6 +37,11 @@ KEPT_APART = {"admission": "status <=> 'Active'"}
 _APART = "apart"
 
 
+def manifests(root: str, version: int | None = None) -> str:
+    """The path of a version's manifest, or a pattern for all of them."""
+    return f"{root}/versions/{'*' if version is None else f'{version:010d}'}.json"
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """Where a table's rows lie below the root. Each folder of ``changes`` overrides all before it.
@@ -71,10 +76,18 @@ class Snapshot:
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Self:
         """The newest version; version 0, without tables, if nothing has been published."""
-        newest = Location(spark, f"{root}/versions/*.json").last_match()
-        if newest is None:
+        return cls._read(spark, root, Location(spark, manifests(root)).last_match())
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, version: int) -> Self:
+        """An earlier version. Its tables can be read for as long as their folders are kept."""
+        return cls._read(spark, root, Location(spark, manifests(root, version)) if version else None)
+
+    @classmethod
+    def _read(cls, spark: SparkSession, root: str, location: Location | None) -> Self:
+        if location is None:
             return cls(spark, root, 0, {}, {})
-        manifest = json.loads(newest.read_text())
+        manifest = json.loads(location.read_text())
         tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
         return cls(spark, root, manifest["version"], tables, manifest["marks"])
 
@@ -97,6 +110,13 @@ class Snapshot:
             rows = read_files(reader, self.paths(name), files.file_format)
         return with_changes(rows, self._read_changes(files)) if files.changes else rows
 
+    def changes_since(self, earlier: Snapshot, name: str) -> DataFrame | None:
+        """The changes that were recorded for a table after an earlier version, unless it was written in another way."""
+        old, new = earlier.tables.get(name), self.tables.get(name)
+        if old and new and old != new and old == replace(new, changes=new.changes[: len(old.changes)]):
+            return self._read_changes(replace(new, changes=new.changes[len(old.changes) :]))
+        return None
+
     def frozen(self) -> Snapshot:
         """The tables as they are now, whatever is written later."""
         return Snapshot(self.spark, self.root, self.version, self.tables, self.marks)
@@ -177,8 +197,7 @@ class Draft(Snapshot):
             "tables": {name: asdict(files) for name, files in sorted(published.tables.items())},
             "marks": published.marks,
         }
-        path = f"{self.root}/versions/{published.version:010d}.json"
-        Location(self.spark, path).publish(json.dumps(manifest).encode())
+        Location(self.spark, manifests(self.root, published.version)).publish(json.dumps(manifest).encode())
         return published
 
     def _new_folder(self, name: str) -> str:
