@@ -1,8 +1,9 @@
 """Tables as Parquet, ORC, JSON or CSV files, always under their declared schemas.
 
 ``csv`` is standard quoted CSV, in which an empty field is null and ``""`` the empty string. As a quoted
-value may hold line breaks, each file is read by one task. ``escaped_csv`` percent-escapes those
-instead, so that a large file can be split; only this library reads it back.
+value may hold line breaks, Spark reads each such file in one task, so files larger than a split are cut
+into records by ``quoted_csv``. ``escaped_csv`` percent-escapes line breaks instead, which spares that
+shuffle; only this library reads it back.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from wardflow.model.database import Database
 from wardflow.model.schema import TABLES, Table
 from wardflow.sources.folders import Location
+from wardflow.sources.quoted_csv import csv_records
 
 _TIME_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
@@ -58,9 +60,17 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Non
 
 def read_table(spark: SparkSession, path: str, table: Table, file_format: str = "parquet") -> DataFrame:
     """Scan one table. An unreadable record fails the job that reaches it."""
+    if file_format == "csv" and _outgrows_a_split(spark, path):
+        return read_csv_in_splits(spark, path, table)
     return read_files(spark.read.schema(table.ddl), [path], file_format)
 
 
+def read_csv_in_splits(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Scan standard CSV with as many tasks as it has splits, whatever line breaks its values hold."""
+    options = {**_CSV_OPTIONS, **_CSV_NULL, "mode": "FAILFAST"}
+    return csv_records(spark, path, table.columns).select(F.inline(F.array(F.from_csv("record", table.ddl, options))))
+
+
 def read_files(reader: DataFrameReader, paths: list[str], file_format: str) -> DataFrame:
     """Scan files that ``write_table`` wrote, with a reader that knows their schema."""
     options = {**_options(file_format), **(_CSV_NULL if file_format == "csv" else {}), "mode": "FAILFAST"}
@@ -72,15 +82,16 @@ def read_files(reader: DataFrameReader, paths: list[str], file_format: str) -> D
 
 def read_tables(spark: SparkSession, folder: str, *formats: str) -> Database:
     """The database whose tables lie in ``folder`` as ``<table>.<format>``, in one of these formats or any."""
+    return Database(lambda name: find_table(spark, folder, TABLES[name], *formats))
 
-    def open_table(name: str) -> DataFrame:
-        for file_format in formats or TABLE_FORMATS:
-            path = table_path(folder, name, file_format)
-            if Location(spark, path).exists():
-                return read_table(spark, path, TABLES[name], file_format)
-        raise FileNotFoundError(f"table {name} is missing from {folder}")
 
-    return Database(open_table)
+def find_table(spark: SparkSession, folder: str, table: Table, *formats: str) -> DataFrame:
+    """Scan ``<folder>/<table>.<format>``, in the first of these formats, or of all, that is there."""
+    for file_format in formats or TABLE_FORMATS:
+        path = table_path(folder, table.name, file_format)
+        if Location(spark, path).exists():
+            return read_table(spark, path, table, file_format)
+    raise FileNotFoundError(f"table {table.name} is missing from {folder}")
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -92,6 +103,13 @@ def json_record(*columns: str | Column) -> Column:
     return F.to_json(F.struct(*columns), JSON_OPTIONS)
 
 
+def _outgrows_a_split(spark: SparkSession, path: str) -> bool:
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if Location(spark, path).size() <= split:
+        return False
+    return not spark.read.format("binaryFile").load(path).select("length").where(F.col("length") > split).isEmpty()
+
+
 def _options(file_format: str) -> dict[str, str]:
     if file_format not in _FORMAT_OPTIONS:
         raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(_FORMAT_OPTIONS)}")
