@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardflow.changes import stock
 from wardflow.changes.beds import AddBeds, RemoveBeds, SetBedStatus
 from wardflow.changes.census import end_of_rest
+from wardflow.changes.deletions import DELETION_OUTCOMES, record_deletions
 from wardflow.changes.doctors import SetDoctorStatus
 from wardflow.changes.handler import Handler, record
 from wardflow.changes.mixed import AdmitPatients, BedLifecycle, PatientFlow
@@ -20,7 +21,9 @@ from wardflow.changes.patients import DischargePatients, PurgeRecords, RegisterP
 from wardflow.changes.replay import ReplayAll, with_results
 from wardflow.model.database import upserts
 from wardflow.model.policy import STANDARD, Policy
+from wardflow.model.schema import DELETION_REQUEST
 from wardflow.sources.catalog import OUTCOMES, database_of, open_database, open_draft, undecided
+from wardflow.sources.files import find_table
 from wardflow.sources.snapshots import Snapshot
 
 
@@ -86,6 +89,16 @@ def purge_records(spark: SparkSession, source: str, output: str | None = None) -
     )
 
 
+def delete_rows(spark: SparkSession, source: str, output: str | None = None, log: str | None = None) -> DataFrame:
+    """Delete rows of any stored table in one order, refusing those that other rows still refer to.
+
+    The requests are the table ``deletion_request(seq, table_name, row_key)`` in the folder ``log``, or in the source.
+    """
+    draft = open_draft(spark, source, output)
+    record_deletions(find_table(spark, log or source, DELETION_REQUEST), draft)
+    return draft.publish().read(DELETION_OUTCOMES)
+
+
 def set_doctor_status(
     spark: SparkSession, source: str, output: str | None = None, policy: Policy = STANDARD
 ) -> DataFrame:
@@ -135,7 +148,7 @@ def apply_stock_movements(spark: SparkSession, source: str, output: str | None =
 
 def low_stock_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Apply the stock movements and return the numbered notifications that they raised."""
-    _, published = run_handler(stock.LenientStock(), spark, source, output)
+    _, published = run_handler(stock.MoveStock(), spark, source, output)
     return published.read(stock.ALERT_LOG).select(
         "seq", "notification_id", "inventory_id", "quantity", "message", "type", "is_read", "created_at"
     )

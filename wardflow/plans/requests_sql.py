@@ -196,16 +196,18 @@ _MOVEMENTS = f"""
 WITH RECURSIVE guarded AS (SELECT inventory_id, threshold_level AS guarded_level FROM inventory WHERE false),
 {_GUARDED_MOVEMENTS}"""
 
-APPLY_STOCK_MOVEMENTS = f"""
+_NAMED_MOVEMENTS = f"""
 WITH RECURSIVE guarded AS (
     SELECT inventory_id, threshold_level AS guarded_level FROM inventory ANTI JOIN medical_resource USING (resource_id)
-), {_GUARDED_MOVEMENTS}
+), {_GUARDED_MOVEMENTS}"""
+
+APPLY_STOCK_MOVEMENTS = f"""{_NAMED_MOVEMENTS}
 SELECT seq, inventory_id, accepted, reason, old_quantity, new_quantity, alerted FROM movements
 """
 
 STOCK_ALERTS = f"{_MOVEMENTS} FROM alerts"
 
-LOW_STOCK_ALERTS = f"""{_MOVEMENTS}
+LOW_STOCK_ALERTS = f"""{_NAMED_MOVEMENTS}
 SELECT seq,
        (SELECT coalesce(max(notification_id), 0) FROM notification)
            + row_number() OVER (ORDER BY seq) AS notification_id,
