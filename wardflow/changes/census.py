@@ -98,9 +98,9 @@ class CensusHandler(Handler):
         return upserts(doctors.select(*db.doctor.columns))
 
 
-def bed_images(db: Database, accepted: DataFrame) -> DataFrame:
-    """``bed_id``, ``seq`` and the ``image`` of the row, for each accepted request that writes or deletes a bed."""
-    return _images(accepted, db.bed, _WRITES["bed"])
+def bed_images(db: Database, accepted: DataFrame, *further: str) -> DataFrame:
+    """``bed_id``, ``seq``, further columns and the row's ``image``, per request that writes or deletes a bed."""
+    return _images(accepted, db.bed, _WRITES["bed"], *further)
 
 
 def _last_writes(accepted: DataFrame, table: DataFrame, writes: Mapping[str, _Write]) -> DataFrame:
@@ -109,9 +109,9 @@ def _last_writes(accepted: DataFrame, table: DataFrame, writes: Mapping[str, _Wr
     return last.select(key, "image.*")
 
 
-def _images(accepted: DataFrame, table: DataFrame, writes: Mapping[str, _Write]) -> DataFrame:
+def _images(accepted: DataFrame, table: DataFrame, writes: Mapping[str, _Write], *further: str) -> DataFrame:
     images = switch("kind", {kind: _image(table, write) for kind, write in writes.items()})
-    return accepted.selectExpr(table.columns[0], "seq", f"{images} AS image").where("image IS NOT NULL")
+    return accepted.selectExpr(table.columns[0], "seq", *further, f"{images} AS image").where("image IS NOT NULL")
 
 
 def _image(table: DataFrame, write: _Write) -> str:

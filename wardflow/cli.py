@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import ModuleType
 
@@ -26,6 +26,10 @@ def _json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text())
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 # How an argument is read, by its annotation. Those of other types, such as a policy, are for Python callers.
 _OPTIONS = {
     "str | None": {"type": str},
@@ -34,6 +38,8 @@ _OPTIONS = {
     "float": {"type": float},
     "date": {"type": date.fromisoformat},
     "datetime": {"type": datetime.fromisoformat},
+    "timedelta": {"type": _minutes, "metavar": "MINUTES"},
+    "timedelta | None": {"type": _minutes, "metavar": "MINUTES"},
     "Sequence[str]": {"nargs": "+"},
     "Sequence[int]": {"nargs": "+", "type": int},
     "Mapping[str, str] | None": {"type": _json_file, "metavar": "JSON_FILE"},

@@ -1,14 +1,17 @@
 """Announcing when doctors become fatigued and when their rest ends, by event time alone.
 
-The latest ``admission_date`` seen so far is the *frontier*. More admissions may still arrive for
-that very moment, so only those before it are decided, and only rests that end by then are cleared.
-Two small tables carry over between batches: the critical admissions of the last window, and the
-rests that are still open.
+The *watermark* trails the latest ``admission_date`` seen by the allowed lateness, and never moves back. Each
+event that the admissions so far imply is a *timer* until the watermark reaches it; then it is announced.
+
+An admission can change only its own doctor's events from its own date on, and those follow from the admissions
+of one window and one rest before it. So each batch works out just those events again. Within the allowed
+lateness that merely resets timers. For an older admission, announcements that no longer hold are retracted
+and missing ones are made up for, so no admission is ever dropped.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,89 +20,94 @@ from pyspark.sql.streaming import StreamingQuery
 from wardflow.analytics.fatigue import critical_admissions, with_critical_count
 from wardflow.functions.sql import interval, latest_first, local_time
 from wardflow.model.policy import STANDARD, FatigueRule
-from wardflow.operators.keyed import stack
+from wardflow.operators.keyed import per_key, stack
 from wardflow.operators.running import Latest, with_running
 from wardflow.operators.slabs import Slabs
 from wardflow.session import run_all
 from wardflow.sources.catalog import database_of
-from wardflow.sources.folders import checkpointed
-from wardflow.sources.snapshots import Draft
+from wardflow.sources.folders import Scratch
+from wardflow.sources.snapshots import Draft, Snapshot
 from wardflow.streaming.target import Target
 
+# Only ever added to: ``sign`` is 1 for an announcement, and -1 where one is retracted.
 EVENTS = "fatigue_event"
-EXPECTED_EVENTS = "expected_fatigue_event"
-_RECENT = "recent_critical_admission"
-_OPEN_RESTS = "open_rest"
+TIMERS = "fatigue_timer"
+_HISTORY = "critical_admission"
+_WATERMARK = "fatigue_watermark"
+_EVENT = ["admission_id", "event", "doctor_id", "event_time"]
 
 
-def announce_fatigue(admissions: DataFrame, target: Target, rule: FatigueRule = STANDARD.fatigue) -> StreamingQuery:
-    """Append ``fatigued`` and ``cleared`` events for a stream whose batches follow ``admission_date``."""
+def announce_fatigue(
+    admissions: DataFrame, target: Target, delay: timedelta = timedelta(0), rule: FatigueRule = STANDARD.fatigue
+) -> StreamingQuery:
+    """Append ``fatigued`` and ``cleared`` events, each held back until it lies ``delay`` in the past."""
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        arrivals = critical_admissions(database_of(draft).replace(admission=batch)).withColumn("decided", F.lit(False))
-        known = stack([arrivals, *([draft.read(_RECENT)] if _RECENT in draft else [])])
-        frontier = batch.select(F.max("admission_date")).first()[0]
-        _advance(draft, known, frontier or datetime.min, rule)
+        arrivals = draft.append(_HISTORY, critical_admissions(database_of(draft).replace(admission=batch)))
+        earliest, latest = batch.select(F.min("admission_date"), F.max("admission_date")).first()
+        since = local_time(earliest or datetime.max)
+        with Scratch(draft.spark) as scratch:
+            starts = scratch.save(per_key(arrivals, "doctor_id", start=F.min("admission_date")))
+
+            def superseded(events: DataFrame, wanted: bool = True) -> DataFrame:
+                marked = events.join(starts, "doctor_id", "left")
+                return marked.where(f"((event_time >= start) IS TRUE) = {wanted}").drop("start")
+
+            reach = interval(rule.window + rule.rest)
+            recent = draft.read(_HISTORY).where(f"admission_date >= {since} - {reach}").join(starts, "doctor_id")
+            recent = recent.where(f"admission_date >= start - {reach}").drop("start").distinct()
+            timers, retracted = [superseded(_events(scratch.save(recent), rule, scratch))], []
+            if TIMERS in draft:
+                timers.append(superseded(draft.read(TIMERS), wanted=False))
+                retracted.append(superseded(draft.read(EVENTS).where(f"event_time >= {since}")))
+            _fire(draft, stack(timers), retracted, latest - delay if latest else datetime.min)
 
     needed = admissions.select("admission_id", "admission_date", "patient_id", "doctor_id")
     return target.publish_batches(needed, "fatigue", step)
 
 
-def close_fatigue(spark: SparkSession, target: Target, rule: FatigueRule = STANDARD.fatigue) -> None:
-    """Once the stream has ended for good, decide what was held back and clear all open rests."""
+def close_fatigue(spark: SparkSession, target: Target) -> None:
+    """Once the stream has ended, let all timers fire."""
     draft = target.draft(spark)
-    if _RECENT in draft:
-        _advance(draft, draft.read(_RECENT), datetime.max, rule)
+    if TIMERS in draft:
+        _fire(draft, draft.read(TIMERS), [], datetime.max)
         draft.publish()
 
 
-def expect_fatigue(spark: SparkSession, target: Target, rule: FatigueRule = STANDARD.fatigue) -> DataFrame:
-    """All events so far, and those that follow if no further admission comes. The stream can still go on.
+def standing_events(snapshot: Snapshot) -> DataFrame:
+    """The announcements that haven't been retracted."""
+    return _netted(snapshot.read(EVENTS)).drop("sign")
 
-    The latter are published as ``expected_fatigue_event``, in place of the earlier expectation.
-    """
-    draft = target.draft(spark)
-    draft.replace(EXPECTED_EVENTS, _step(draft, draft.read(_RECENT), datetime.max, rule)[0])
-    published = draft.publish()
-    return stack([published.read(EVENTS), published.read(EXPECTED_EVENTS)])
+
+def expected_events(snapshot: Snapshot) -> DataFrame:
+    """The standing events, and those that will follow if no further admission comes."""
+    return stack([standing_events(snapshot), snapshot.read(TIMERS)])
 
 
-def _advance(draft: Draft, known: DataFrame, frontier: datetime, rule: FatigueRule) -> None:
-    events, open_rests, recent = _step(draft, known, frontier, rule)
-    draft.tables.pop(EXPECTED_EVENTS, None)
+def _fire(draft: Draft, timers: DataFrame, retracted: list[DataFrame], reached: datetime) -> None:
+    """Advance the watermark and announce what is due. An event that is retracted and due again isn't repeated."""
+    watermark = max(reached, datetime.fromisoformat(draft.marks.get(_WATERMARK, datetime.min.isoformat())))
+    draft.marks[_WATERMARK] = watermark.isoformat()
+    # More admissions may still come for the very moment of the watermark, but none of them can prolong a rest.
+    due = f"event_time < {local_time(watermark)} OR event_time = {local_time(watermark)} AND event = 'cleared'"
+    signed = [timers.where(due).withColumn("sign", F.lit(1))]
+    signed += [events.withColumn("sign", -F.col("sign")) for events in retracted]
     run_all(
         draft.spark,
-        lambda: draft.append(EVENTS, events),
-        lambda: draft.replace(_OPEN_RESTS, open_rests),
-        lambda: draft.replace(_RECENT, recent),
+        lambda: draft.append(EVENTS, _netted(stack(signed)).withColumn("version", F.lit(draft.version + 1))),
+        lambda: draft.replace(TIMERS, timers.where(f"NOT ({due})").select(*_EVENT)),
     )
 
 
-def _step(draft: Draft, known: DataFrame, frontier: datetime, rule: FatigueRule) -> tuple[DataFrame, ...]:
-    """The events up to the frontier, the rests that are open then, and the admissions that still count."""
-    now, rest = local_time(frontier), interval(rule.rest)
-    counted = checkpointed(with_critical_count(known, rule))
-    triggers = counted.where(f"NOT decided AND admission_date < {now} AND critical_count >= {rule.limit}").select(
-        "admission_id", "doctor_id", "admission_date"
-    )
-    rests = _uninterrupted(stack([triggers, *([draft.read(_OPEN_RESTS)] if _OPEN_RESTS in draft else [])]), rest)
-    is_over = f"admission_date + {rest} <= {now}"
-
-    events = stack(
-        rows.selectExpr("admission_id", f"'{event}' AS event", "doctor_id", f"{moment} AS event_time")
-        for rows, event, moment in (
-            (triggers, "fatigued", "admission_date"),
-            (rests.where(is_over), "cleared", f"admission_date + {rest}"),
-        )
-    )
-    recent = counted.where(f"admission_date + {interval(rule.window)} >= {now}").withColumn(
-        "decided", F.expr(f"decided OR admission_date < {now}")
-    )
-    return events, rests.where(f"NOT {is_over}"), recent.select(*known.columns)
+def _netted(signed: DataFrame) -> DataFrame:
+    return signed.groupBy(*_EVENT).agg(F.sum("sign").cast("int").alias("sign")).where("sign <> 0")
 
 
-def _uninterrupted(triggers: DataFrame, rest: str) -> DataFrame:
-    """The triggers whose rest isn't restarted by the doctor's next one."""
+def _events(critical: DataFrame, rule: FatigueRule, scratch: Scratch) -> DataFrame:
+    """A ``fatigued`` event per trigger, and a ``cleared`` one unless the doctor's next trigger restarts the rest."""
+    triggers = scratch.save(with_critical_count(critical, rule).where(F.col("critical_count") >= rule.limit))
     slabs = Slabs.plan(triggers, ["doctor_id"], [latest_first("admission_date"), "~admission_id"])
+    end = f"admission_date + {interval(rule.rest)}"
+    both = f"stack(2, 'fatigued', admission_date, 'cleared', if(next_trigger < {end}, NULL, {end}))"
     followed = with_running(triggers, slabs, {"next_trigger": Latest("admission_date")})
-    return followed.where(f"(next_trigger < admission_date + {rest}) IS NOT TRUE").select(*triggers.columns)
+    return followed.selectExpr("*", f"{both} AS (event, event_time)").where("event_time IS NOT NULL").select(*_EVENT)
