@@ -136,3 +136,23 @@ IMPORT_DATABASE = " UNION ALL ".join(
     for table in STORED_TABLES
     for field in table.fields
 )
+
+
+def _literal(field: Field) -> str:
+    escaped = rf"""regexp_replace({field.name}, '[\\''"]', '\\\0', 'g')"""
+    texts = {
+        "string": rf"replace(replace({escaped}, chr(10), '\n'), chr(13), '\r')",
+        "date": f"strftime({field.name}, '%Y-%m-%d')",
+        "timestamp_ntz": f"strftime({field.name}, '%Y-%m-%d %H:%M:%S')",
+    }
+    written = f"chr(39) || {texts[field.type]} || chr(39)" if field.type in texts else f"{field.name}::BIGINT::VARCHAR"
+    return f"coalesce({written}, 'NULL')"
+
+
+WRITE_BACKUP = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS table_name, {table.key} AS row_key,
+       '(' || concat_ws(',', {", ".join(map(_literal, table.fields))}) || ')' AS tuple_text
+FROM {table.name}"""
+    for name, table in CURRENT_BACKUP.items()
+)

@@ -38,6 +38,14 @@ def dump_tuples(lines: DataFrame) -> DataFrame:
     return _tuples(lines, _PLAIN_INSERT, tuple_group=2)
 
 
+def written_tuples(lines: DataFrame) -> DataFrame:
+    """``table_name`` and the ``tuple_text``, brackets included, of each tuple in a complete data line."""
+    line = F.col("line")
+    data = _with_table_name(lines.where(line.startswith(_INSERT) & line.rlike(_PLAIN_INSERT + _TUPLES_TO_END)))
+    tuples = F.regexp_extract_all(F.regexp_replace(line, _PLAIN_INSERT, ""), F.lit(_TUPLE), 0)
+    return data.select("table_name", F.explode(tuples).alias("tuple_text"))
+
+
 def named_tuples(lines: DataFrame) -> DataFrame:
     """Like ``dump_tuples``, for inserts that list their columns; these are added as ``names``."""
     listed = F.regexp_extract("line", _NAMING_INSERT, 2)
