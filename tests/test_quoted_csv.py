@@ -37,7 +37,8 @@ def test_file_of_another_program_loads_unchanged_in_many_tasks(spark, tmp_path,
 
 def test_null_empty_and_typed_values_survive_in_a_folder_of_files(spark, output):
     texts = [*ODD_TEXTS, *PIECES, None, "a\0b", "﻿"]
-    doctors = database(spark, doctor=[(n, text, text, None, datetime(2025, 3, 30, 2, 30)) for n, text in enumerate(texts)])
+    rows = [(n, text, text, None, datetime(2025, 3, 30, 2, 30)) for n, text in enumerate(texts)]
+    doctors = database(spark, doctor=rows)
     files.write_table(doctors.doctor.repartition(3), output, "csv")
     assert_same_rows(records(files.read_csv_in_splits(spark, output, DOCTOR)), records(doctors.doctor))
 

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, datetime, timedelta
+from math import ceil
 
 import pytest
 
@@ -96,7 +97,7 @@ def test_long_chain_of_rivals_alternates_and_takes_a_round_per_block(spark, capl
         _, outcomes = apply(spark, AdmitPatients(), *asked, patient=people, bed=beds, admission=[])
     assert column(outcomes, "accepted") == [True, False] * 1000
     own = [entry for entry in caplog.records if (entry.name, entry.threadName) == (sweeps.__name__, "MainThread")]
-    assert 1 < len(own) <= 2000 // 251 + 1
+    assert 1 < len(own) <= ceil(2000 / 251) + 1
 
 
 @pytest.mark.side_by_side

@@ -31,7 +31,8 @@ def substituted(expression: str, meanings: Mapping[str, str]) -> str:
 def let(body: str, /, **values: str) -> str:
     """``body`` with each value computed once under its name. A value may use those before it."""
     for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
+        # A fold over nothing hands its start to its last step. Unlike transform, it doesn't copy the result.
+        body = f"aggregate(array(), {value}, (kept, none) -> kept, {name} -> {body})"
     return body
 
 

@@ -23,10 +23,10 @@ from wardflow.model.schema import INVENTORY
 from wardflow.operators.differences import as_changes, row_images
 from wardflow.operators.keyed import per_key
 from wardflow.session import run_all
-from wardflow.sources.catalog import OUTCOMES, database_of, undecided
+from wardflow.sources.catalog import OUTCOMES, database_of
 from wardflow.sources.folders import Scratch
 from wardflow.sources.snapshots import Draft
-from wardflow.streaming.ordering import LAST_SEQ
+from wardflow.streaming.ordering import LAST_SEQ, new_requests
 from wardflow.streaming.requests import LiveStock
 from wardflow.streaming.target import Target
 
@@ -43,8 +43,7 @@ def keep_stock(requests: DataFrame, target: Target, delay: timedelta = timedelta
     """
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        arrived = undecided(batch, draft)
-        _apply(_released(arrived, draft, delay) if delay or WAITING in draft else arrived, draft)
+        _apply(_released(batch, draft, delay) if delay or WAITING in draft else batch, draft)
 
     return target.publish_batches(Database.of(request_log=requests).deliveries("move_stock"), "requests", step)
 
@@ -70,8 +69,8 @@ def _released(arrived: DataFrame, draft: Draft, delay: timedelta) -> DataFrame:
     return held.where(leaves)
 
 
-def _apply(movements: DataFrame, draft: Draft) -> None:
-    first, last = movements.select(F.min("seq"), F.max("seq")).first()
+def _apply(released: DataFrame, draft: Draft) -> None:
+    movements, first, last = new_requests(released, draft)
     applied = draft.marks.get(LAST_SEQ)
     draft.marks[LAST_SEQ] = max((seq for seq in (applied, last) if seq is not None), default=None)
     if first is None or applied is None or first > applied:
