@@ -80,7 +80,7 @@ def _quantized(vectors: DataFrame, dimensions: int, scale: int) -> DataFrame:
 
 
 def _moved(centroids: np.ndarray, sums: DataFrame) -> np.ndarray:
-    """Each centroid at the mean of its vectors. The driver gets one number per centroid and dimension."""
+    """Each centroid at the mean of its vectors. Only one sum per centroid and dimension is collected."""
     cells = sums.selectExpr("cluster", "size", "posexplode(sums) AS (place, part)")
     totals = cells.groupBy("cluster", "place").agg(F.sum(F.col("part").cast("decimal(38, 0)")), F.sum("size"))
     moved = centroids.copy()
