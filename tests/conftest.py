@@ -10,6 +10,9 @@ from tests.support.tables import settings, write_folder
 from wardflow import build_session
 from wardflow.session import ROWS_PER_TASK
 
+TESTS_AT_A_TIME = 7
+COMMON_FIXTURES = {"spark", "tmp_path", "output", "data_dir", "small", "medium", "crowded", "folders"}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,7 +20,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
             # The tests run thousands of tiny queries, for which the optimizing compiler only costs time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
@@ -62,48 +65,62 @@ def thin_slabs(spark):
         yield
 
 
-@pytest.fixture(scope="module")
-def started_cases(request, spark, tmp_path_factory):
-    """Small Spark jobs mostly wait, so a module's selected ``case`` parameters are all started side by side."""
-    folders = {name: request.getfixturevalue(name) for name in ("crowded", "small")}
-    tests = [item for item in request.session.items if item.module is request.module and "case" in item.fixturenames]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        case: pool.submit(case.check, spark.newSession(), folders, tmp_path_factory.mktemp("case"))
-        for case in (test.callspec.params["case"] for test in tests)
-    }
-    pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="session")
+def folders(crowded, small):
+    return {"crowded": crowded, "small": small}
+
+
+@pytest.fixture(scope="session")
+def tests_of_the_session(request, spark, tmp_path_factory):
+    """Small Spark jobs mostly wait, so all selected tests that are marked ``side_by_side`` run first, in threads."""
+    yield from _started(filter(_starts_with_the_session, request.session.items), request, spark, tmp_path_factory)
 
 
 @pytest.fixture(scope="module")
-def started_tests(request, spark, tmp_path_factory):
-    """Likewise, a module's selected tests that are marked ``side_by_side``. Each gets a session of its own."""
+def tests_of_the_module(request, spark, tmp_path_factory):
+    """Those that need a fixture of their own module or package start when that module's turn comes."""
+    own = (item for item in request.session.items if item.module is request.module)
+    marked = (item for item in own if _starter(item) == "tests_of_the_module")
+    yield from _started(marked, request, spark, tmp_path_factory)
+
 
+def _started(tests, request, spark, tmp_path_factory):
     def arguments(test):
         folder = tmp_path_factory.mktemp("test")
-        given = {"spark": spark.newSession(), "tmp_path": folder, "output": str(folder / "output")}
-        given |= test.callspec.params if hasattr(test, "callspec") else {}
+        given = {"spark": spark.newSession(), "tmp_path": folder, "output": str(folder / "output")} | _parameters(test)
         names = inspect.signature(test.function).parameters
         return {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
 
-    tests = [item for item in request.session.items if item.module is request.module and _runs_side_by_side(item)]
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(TESTS_AT_A_TIME)
     yield {test: pool.submit(test.function, **arguments(test)) for test in tests}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.hookimpl(trylast=True)
 def pytest_collection_modifyitems(items):
-    for item in filter(_runs_side_by_side, items):
-        if "started_tests" not in item.fixturenames:
-            item.fixturenames.append("started_tests")
+    items.sort(key=_starts_with_the_session, reverse=True)
+    for item in filter(_starter, items):
+        if _starter(item) not in item.fixturenames:
+            item.fixturenames.append(_starter(item))
 
 
 def pytest_pyfunc_call(pyfuncitem):
-    if _runs_side_by_side(pyfuncitem):
-        pyfuncitem.funcargs["started_tests"][pyfuncitem].result()
+    if starter := _starter(pyfuncitem):
+        pyfuncitem.funcargs[starter][pyfuncitem].result()
         return True
     return None
 
 
-def _runs_side_by_side(item):
-    return item.get_closest_marker("side_by_side") is not None
+def _parameters(item):
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def _starter(item):
+    if not item.get_closest_marker("side_by_side"):
+        return None
+    needs = set(inspect.signature(item.function).parameters).difference(_parameters(item))
+    return "tests_of_the_session" if needs <= COMMON_FIXTURES else "tests_of_the_module"
+
+
+def _starts_with_the_session(item):
+    return _starter(item) == "tests_of_the_session"

@@ -234,9 +234,10 @@ CASES = [
 ]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
-def test_job_gives_the_rows_worked_out_by_hand(started_cases, case):
-    started_cases[case].result()
+def test_job_gives_the_rows_worked_out_by_hand(spark, folders, tmp_path, case):
+    case.check(spark, folders, tmp_path)
 
 
 def test_standard_policy_is_the_agreed_one():

@@ -24,6 +24,7 @@ from wardflow.operators.running import Total, with_row_number, with_running
 from wardflow.operators.slabs import Slabs
 from wardflow.reports.beds import free_beds
 from wardflow.reports.patients import waiting_patients
+from wardflow.session import run_all
 from wardflow.sources.folders import checkpointed
 
 
@@ -46,8 +47,9 @@ class _Ration:
 
     def __init__(self, db: Database, policy: Policy) -> None:
         self.sharing = Counter(pool for level in policy.levels for pools in _choices(level) for pool in pools)
-        self.members = _available(db).where(F.col("pool").isin([pool.name for pool in self.sharing]))
-        sizes = self.members.groupBy("kind", "pool").count().collect()
+        members = _available(db).where(F.col("pool").isin([pool.name for pool in self.sharing]))
+        self.members = with_row_number(members, "turn", ["id"], keys=["kind", "pool"])
+        sizes = members.groupBy("kind", "pool").count().collect()
         self.sizes = Counter({_Pool(kind, name): size for kind, name, size in sizes})
         self.taken: Counter[_Pool] = Counter()
         self.served: Counter[str] = Counter()
@@ -93,11 +95,13 @@ def triage_capacity_gap(db: Database, policy: Policy = STANDARD) -> DataFrame:
 def auto_assign(db: Database, policy: Policy = STANDARD) -> DataFrame:
     """Place the patients who have no Active admission, most urgent first and then by id."""
     waiting = waiting_patients(db).select("patient_id", "emergency_level")
-    queue = checkpointed(with_row_number(waiting, "turn", ["patient_id"], ["emergency_level"], like=db.patient))
-    known_level = F.col("emergency_level").isin([level.name for level in policy.levels])
-    lengths = Counter(dict(queue.where(known_level).groupBy("emergency_level").count().collect()))
-
-    ration = _Ration(db, policy)
+    known = waiting.where(F.col("emergency_level").isin([level.name for level in policy.levels]))
+    queue, lengths, ration = run_all(
+        waiting.sparkSession,
+        lambda: with_row_number(waiting, "turn", ["patient_id"], ["emergency_level"], like=db.patient),
+        lambda: Counter(dict(known.groupBy("emergency_level").count().collect())),
+        lambda: _Ration(db, policy),
+    )
     for level in policy.levels:
         while ration.served[level.name] < lengths[level.name] and (pools := ration.next_pools(level)):
             room = min(map(ration.left, pools))
@@ -135,8 +139,7 @@ def _match(queue: DataFrame, ration: _Ration) -> DataFrame:
     """Replace each patient's ``turn`` within their level by a doctor and a bed; both null if they are skipped."""
     tickets = {kind: _ticket([draw for draw in ration.draws if draw.pool.kind == kind]) for kind in ("doctor", "bed")}
     queue = queue.selectExpr("* EXCEPT (turn)", *(f"{ticket} AS {kind}" for kind, ticket in tickets.items()))
-    members = with_row_number(ration.members, "turn", ["id"], keys=["kind", "pool"])
-    placed = queue.where("doctor IS NOT NULL")
+    members, placed = ration.members, queue.where("doctor IS NOT NULL")
     for kind in tickets:
         own = members.where(F.col("kind") == kind).selectExpr(f"struct(pool, turn) AS {kind}", f"id AS {kind}_id")
         placed = placed.join(own, kind)
