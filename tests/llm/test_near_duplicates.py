@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose, words
-from wardflow.llm import jobs, jobs_sql
+from wardflow.llm import jobs, jobs_sql, near_duplicates
 from wardflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from wardflow.llm.odd_sketches import Similarity
 
@@ -88,3 +88,16 @@ def test_job_matches_its_sql(spark, small):
     expected = database.sql(jobs_sql.NEAR_DUPLICATES).fetchall()
     assert not all(kept for *_, kept in expected)
     assert in_any_order(jobs.near_duplicates(spark, small).collect()) == in_any_order(expected)
+
+
+def test_texts_from_one_template_meet_as_sketches_and_lose_no_link(spark, monkeypatch):
+    def counted(tiles, similarity, compare=near_duplicates._compare_blocks):
+        trips.append(tiles.count())
+        return compare(tiles, similarity)
+
+    draw, paragraphs, trips = random.Random(5), [prose(seed, 30) for seed in range(20)], []
+    rows = [(n, " ".join(paragraphs[own] for own in sorted(draw.sample(range(20), 12)))) for n in range(400)]
+    monkeypatch.setattr(near_duplicates, "_compare_blocks", counted)
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(3, 0.82), block_shingles=20_000).collect()
+    assert in_any_order(groups) == in_any_order(brute_force(rows, 3, 82))
+    assert not all(row.kept for row in groups) and trips[0] < 12 * len(rows)

@@ -9,11 +9,13 @@ compared there, and only the links that join two groups come out.
    with that hub and a block of its other followers. This settles a group of any size in linear work.
 3. A band whose texts still lie in several groups may hide further links. Texts with too many
    shingles of their own can't have one, which clears the crowds that only share a passage. Blocks of
-   the others meet wherever a band joins them, so no candidate is left out.
+   the others meet wherever a band joins them, so no candidate is left out. They meet as sketches, in
+   blocks that small families of a crowded band share. A full set travels only to where it has a likely partner.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import compress
 
@@ -43,6 +45,12 @@ _FINGERPRINTS = pa.schema(
         "bands": pa.list_(pa.int64()),
     }
 )
+_SKETCHED = pa.schema(
+    {
+        **dict.fromkeys(("doc_id", "group", "block", "n_shingles"), pa.int64()),
+        **dict.fromkeys(("bands", "sketch"), pa.binary()),
+    }
+)
 
 
 def near_duplicate_groups(
@@ -72,10 +80,13 @@ def near_duplicate_groups(
         grouped = steps.save(_compare_with_hubs(suspected.join(followers, "doc_id"), similarity))
 
         unsettled = grouped.join(steps.save(_unsettled(grouped, shared)), "doc_id", "left_semi")
-        blocked = _in_blocks(_linkable(unsettled, similarity), ["hub", "with_hub"], block_shingles, steps)
+        linkable = steps.save(_linkable(unsettled, similarity))
+        blocked = _in_blocks(_with_packs(linkable, shared, block_shingles), ["pack"], block_shingles, steps)
         placed = steps.save(blocked.select("doc_id", "group", "block"))
-        sets = grouped.select("doc_id", "group", "shingles").join(placed.drop("group"), "doc_id")
-        further = steps.save(_compare_blocks(sets, steps.save(_meetings(placed, shared)), similarity))
+        sets = steps.save(grouped.select("doc_id", "group", "shingles").join(placed.drop("group"), "doc_id"))
+        sketched = steps.save(map_batches(sets, partial(_sketch, similarity=similarity), _SKETCHED))
+        seats = steps.save(_seats(sketched, steps.save(_meetings(placed, shared)), similarity))
+        further = steps.save(_compare_blocks(sets.join(seats, "doc_id"), similarity))
 
         copies = originals.select("digest", "doc_id").join(distinct.selectExpr("digest", "doc_id AS b"), "digest")
         links = [grouped.select("doc_id", "group"), copies.select("doc_id", "b"), prints.select("doc_id", "copy_of")]
@@ -182,6 +193,19 @@ def _linkable(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     return tally.where(shares_enough | (F.col("texts") > 1)).withColumn("with_hub", F.col("group") == F.col("hub"))
 
 
+def _with_packs(texts: DataFrame, shared: DataFrame, block_shingles: int) -> DataFrame:
+    """Add ``pack``. A family that can fill a block is one; smaller ones join those with the same most crowded band.
+
+    Texts in that band must all meet anyway, so putting them together saves meetings and adds few.
+    """
+    family = ["hub", "with_hub"]
+    weights = per_key(texts, family, weight=F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT))))
+    in_bands = shared.join(texts.select("doc_id", *family), "doc_id")
+    bands = per_key(in_bands, family, top=F.max(F.struct("count", "band")))
+    pack = F.when(F.col("weight") < block_shingles, F.col("top.band")).otherwise(F.xxhash64(*family))
+    return texts.join(weights.join(bands, family).select(*family, pack.alias("pack")), family)
+
+
 def _meetings(placed: DataFrame, shared: DataFrame) -> DataFrame:
     """The pairs of blocks, ``left`` and ``right``, that have texts of different groups in one band."""
     present = shared.join(placed, "doc_id").groupBy("band", "block")
@@ -195,10 +219,37 @@ def _meetings(placed: DataFrame, shared: DataFrame) -> DataFrame:
     return pairs.selectExpr("least(block, other) AS left", "greatest(block, other) AS right").distinct()
 
 
-def _compare_blocks(sets: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``(a, b)`` between groups, found within each block and across each pair of blocks that meet."""
-    seats = meetings.withColumn("block", F.explode(F.array("left", "right")))
-    tiles = sets.join(seats, "block").unionByName(sets.withColumns({"left": F.col("block"), "right": F.col("block")}))
+def _sketch(batches: Batches, similarity: Similarity) -> Batches:
+    for batch in batches:
+        sets = [own.values.to_numpy().view(np.uint64) for own in batch["shingles"]]
+        samples = similarity.min_hashes(sets)
+        summaries = ([row.tobytes() for row in own(samples)] for own in (similarity.band_keys, similarity.sketches))
+        places = (batch[name] for name in ("doc_id", "group", "block"))
+        yield pa.record_batch([*places, list(map(len, sets)), *summaries], _SKETCHED)
+
+
+def _seats(sketched: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per block, and per pair of blocks that meet, each ``doc_id`` that has a likely partner there."""
+    visits = sketched.join(meetings.withColumn("block", F.explode(F.array("left", "right"))), "block")
+    tiles = visits.unionByName(sketched.withColumns({"left": F.col("block"), "right": F.col("block")}))
+
+    def screen(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("block")
+        sizes, group, block, left = (tile[name].to_numpy() for name in ("n_shingles", "group", "block", "left"))
+        bands, sketches = (
+            np.frombuffer(b"".join(tile[name].to_pylist()), np.uint64).reshape(len(tile), -1)
+            for name in ("bands", "sketch")
+        )
+        seated = np.zeros(len(tile), bool)
+        for one, others in _likely_partners(sizes, bands, sketches, group, block != left, similarity):
+            seated[one] = seated[others] = True
+        return tile.select(["doc_id", "left", "right"]).filter(seated)
+
+    return tiles.groupBy("left", "right").applyInArrow(screen, "doc_id long, left long, right long").distinct()
+
+
+def _compare_blocks(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``(a, b)`` between groups, found on the full sets that are seated within a block or across two."""
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("block", "ascending"), ("doc_id", "ascending")])
@@ -221,18 +272,33 @@ def _link(sets: list[np.ndarray], group: np.ndarray, on_right: np.ndarray, simil
         return group
     samples = similarity.min_hashes(sets)
     bands, sketches = similarity.band_keys(samples), similarity.sketches(samples)
-    sizes, left = np.array([len(own) for own in sets]), np.count_nonzero(~on_right)
+    sizes = np.array([len(own) for own in sets])
+    for one, others in _likely_partners(sizes, bands, sketches, group, on_right, similarity):
+        theirs = np.concatenate([sets[other] for other in others])
+        is_common = sets[one].take(np.searchsorted(sets[one], theirs), mode="clip") == theirs
+        common = np.add.reduceat(is_common, offsets(sizes[others])[:-1], dtype=np.int64)
+        linked = others[similarity.reaches(common, sizes[one] + sizes[others] - common)]
+        joined = np.append(group[linked], group[one])
+        group[np.isin(group, joined)] = joined.min()
+    return group
+
+
+def _likely_partners(
+    sizes: np.ndarray,
+    bands: np.ndarray,
+    sketches: np.ndarray,
+    group: np.ndarray,
+    on_right: np.ndarray,
+    similarity: Similarity,
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set with the later ones of other groups that its size, bands and sketch allow."""
+    left = np.count_nonzero(~on_right)
     for one in np.flatnonzero(sizes[:left]):
-        others = np.arange(one + 1 if left == len(sets) else left, len(sets))
-        others = others[(group[others] != group[one]) & (sizes[others] > 0)]
+        others = np.arange(one + 1 if left == len(sizes) else left, len(sizes))
+        fits = similarity.reaches(np.minimum(sizes[others], sizes[one]), np.maximum(sizes[others], sizes[one]))
+        others = others[fits & (group[others] != group[one])]
         others = others[(bands[others] == bands[one]).any(axis=1)]
         if len(others):
             others = others[similarity.estimates(sketches[one], sketches[others]) >= similarity.lowest_estimate]
         if len(others):
-            theirs = np.concatenate([sets[other] for other in others])
-            is_common = sets[one].take(np.searchsorted(sets[one], theirs), mode="clip") == theirs
-            common = np.add.reduceat(is_common, offsets(sizes[others])[:-1], dtype=np.int64)
-            linked = others[similarity.reaches(common, sizes[one] + sizes[others] - common)]
-            joined = np.append(group[linked], group[one])
-            group[np.isin(group, joined)] = joined.min()
-    return group
+            yield one, others
