@@ -3,7 +3,7 @@
 Movements first pass a *reorder buffer*, where they wait for a chosen delay so that most stragglers find their
 place without anything being published twice. A movement that comes later still concerns only its own item. That
 item's later movements are decided again from the stock that the first of them met, and its outcomes and alerts
-are corrected in place. No other item is touched.
+are corrected in place. No other item is touched, and nothing from before the stream's base (see ``ordering``).
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from wardflow.session import run_all
 from wardflow.sources.catalog import OUTCOMES, database_of
 from wardflow.sources.folders import Scratch
 from wardflow.sources.snapshots import Draft
-from wardflow.streaming.ordering import LAST_SEQ, new_requests
+from wardflow.streaming.ordering import LAST_SEQ, new_requests, own_outcomes, take_over
 from wardflow.streaming.requests import LiveStock
 from wardflow.streaming.target import Target
 
@@ -43,6 +43,7 @@ def keep_stock(requests: DataFrame, target: Target, delay: timedelta = timedelta
     """
 
     def step(batch: DataFrame, draft: Draft) -> None:
+        take_over(draft, "stock", LiveStock.kinds)
         _apply(_released(batch, draft, delay) if delay or WAITING in draft else batch, draft)
 
     return target.publish_batches(Database.of(request_log=requests).deliveries("move_stock"), "requests", step)
@@ -52,6 +53,7 @@ def release_stock(spark: SparkSession, target: Target) -> None:
     """While the stream is stopped, apply the movements that still wait. It may go on afterwards."""
     draft = target.draft(spark)
     if WAITING in draft:
+        take_over(draft, "stock", LiveStock.kinds)
         _apply(draft.read(WAITING), draft)
         del draft.tables[WAITING]
         draft.publish()
@@ -83,7 +85,7 @@ def _replay_items(movements: DataFrame, first: int, draft: Draft) -> None:
     """Apply the movements together with those of their items that they should have come before."""
     db, starts = database_of(draft), per_key(movements, "inventory_id", _start=F.min("seq"))
     with Scratch(draft.spark) as scratch:
-        logged = draft.read(OUTCOMES).where(f"kind = 'move_stock' AND seq > {first}")
+        logged = own_outcomes(draft).where(f"kind = 'move_stock' AND seq > {first}")
         old = scratch.save(logged.join(starts, "inventory_id").where("seq > _start").select(*logged.columns))
         met = per_key(old, "inventory_id", quantity=F.min_by("balance", "seq").cast("int"))
         rewound = db.inventory.drop("quantity").join(met, "inventory_id").select(*INVENTORY.columns)
