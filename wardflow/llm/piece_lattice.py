@@ -7,7 +7,7 @@ lattices, and each distinct word of a batch needs only one. A node is a byte pos
 from __future__ import annotations
 
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from math import exp, log
 from pathlib import Path
@@ -105,15 +105,27 @@ class PieceModel:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
+    def sections(self, text: bytes, size: int) -> Iterator[bytes]:
+        """A normalized text in one or more parts, each ending at the first word cut from ``size`` bytes on."""
+        start, reach = 0, size
+        while reach < len(text):
+            ahead = np.frombuffer(text, np.uint8)[reach - 1 : reach + size]
+            if len(cuts := self.word_cuts(ahead, np.empty(0, np.int64))):
+                end = reach - 1 + cuts.item(0)
+                yield text[start:end]
+                start = reach = end
+            reach += size
+        yield text[start:]
+
     def normalize(self, text: bytes) -> bytes:
         """The text as the model sees it, with plain spaces for its space marks."""
         return self._library.normalize(text).replace(_SPACE_MARK, b" ") if text else b""
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-        """The bytes of the ids between each pair of bounds, without the space that encoding put first."""
+    def decode(self, ids: np.ndarray, bounds: np.ndarray, opening: bool = True) -> list[bytes]:
+        """The bytes of the ids between each pair of bounds. An ``opening`` loses the space that encoding added."""
         data, ends = end_to_end(self._surfaces.take(ids))
         texts = as_binaries(data, ends[bounds]).to_pylist()
-        return [text.removeprefix(b" ") for text in texts] if self._adds_space else texts
+        return [text.removeprefix(b" ") for text in texts] if self._adds_space and opening else texts
 
     @cached_property
     def _library(self) -> SentencePieceProcessor:

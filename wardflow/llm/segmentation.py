@@ -5,13 +5,18 @@ sample without replacement. An A* search finds those without listing the others:
 perturbed score of a whole set of paths at once, and splits only the most promising set (Maddison,
 Tarlow and Minka, "A* sampling", 2014; Kool, van Hoof and Welling, "Stochastic beams and where to find
 them", 2019). The lattice's backward pass makes its heuristic exact.
+
+A long text is searched in *sections* that end where every segmentation has a cut. The ``k`` best paths through
+the whole text begin with some of the ``k`` best ways to reach such a cut, so only those are carried on, and the
+sample is exactly one from the whole lattice.
 """
 
 from __future__ import annotations
 
 import heapq
 import random
-from itertools import count
+from collections.abc import Sequence
+from itertools import count, pairwise, zip_longest
 from math import exp, expm1, inf, log, log1p, nextafter
 from typing import NamedTuple
 
@@ -28,6 +33,7 @@ from wardflow.sources.shipping import ship_library
 # Text per lattice. A lattice and its paths take about 100 times as much.
 LATTICE_BYTES = 1 << 20
 
+_NO_EDGES = np.empty(0, np.int64)
 _SAMPLES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -41,7 +47,9 @@ _SAMPLES = pa.schema(
 )
 
 
-def sample_segmentations(docs: DataFrame, model_path: str, k: int = 3, alpha: float = 0.5, seed: int = 0) -> DataFrame:
+def sample_segmentations(
+    docs: DataFrame, model_path: str, k: int = 3, alpha: float = 0.5, seed: int = 0, lattice_bytes: int = LATTICE_BYTES
+) -> DataFrame:
     """Up to ``k`` different segmentations of each whole text, drawn without replacement.
 
     A row has ``doc_id``, ``rank`` (the order of drawing, from 1), the piece ``ids``, their ``log_prob``,
@@ -50,19 +58,22 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 3, alpha: fl
     log_inclusion)`` estimates expectations without bias. ``lossless`` says that the ids decode to
     the very text, which the model's normalization can prevent. A lower ``alpha`` samples more evenly.
 
-    The draws depend only on ``seed``, ``doc_id`` and the text, so reruns and repeated rows agree, and
+    The draws depend only on the parameters, ``doc_id`` and the text, so reruns and repeated rows agree, and
     null is an id like any other. A text with fewer than ``k`` segmentations gives them all; a null or
     empty one gives one row without ids. A text of any length is encoded whole, with every segmentation
     possible. An empty table gives no rows, and other columns are ignored, whatever their names.
+
+    Beside a text and its samples, a task holds the lattice of about ``lattice_bytes``, or of one run
+    without a sure cut if that is longer.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
+    if k < 1 or lattice_bytes < 1:
+        raise ValueError("k and lattice_bytes must be at least 1")
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
 
     def sample(batches: Batches) -> Batches:
         for batch in batches:
-            for part in slices(batch["text"], LATTICE_BYTES):
-                yield _sample(model.value, batch[part], k, alpha)
+            for part in slices(batch["text"], lattice_bytes):
+                yield _sample(model.value, batch[part], k, alpha, lattice_bytes)
 
     doc_id = F.col("doc_id").cast("long")
     rows = docs.select(doc_id, F.xxhash64(F.lit(seed), doc_id).alias("seed"), text_bytes().alias("text"))
@@ -89,13 +100,31 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     return rows.withColumn("text", F.arrow_udf(decode, "string")(F.col("ids").cast("array<long>")))
 
 
+class _Stem(NamedTuple):
+    """A segmentation of the sections so far, with the highest ``perturbed`` score of all that begin with it.
+
+    Its ids decode to the first ``matched`` bytes of the original text; None if they decode to anything else.
+    """
+
+    ids: tuple[np.ndarray, ...]
+    log_prob: float
+    perturbed: float
+    matched: int | None
+
+
 class _Path(NamedTuple):
-    """A complete segmentation. ``so_far[step]`` is the log-probability of the steps before that one."""
+    """A way from a stem through a section. ``so_far[step]`` is the log-probability of its steps before that one."""
 
+    stem: _Stem
     edges: np.ndarray
     so_far: np.ndarray
     perturbed: float
 
+    def as_stem(self, ids: np.ndarray, decoded: bytes, original: bytes) -> _Stem:
+        earlier, log_prob, _, start = self.stem
+        matched = start + len(decoded) if start is not None and original.startswith(decoded, start) else None
+        return _Stem((*earlier, ids), log_prob + self.so_far.item(-1), self.perturbed, matched)
+
 
 class _Detours(NamedTuple):
     """The paths that leave ``path`` at a step from ``first`` to before ``end``: by ``edge``, if one is named."""
@@ -114,20 +143,35 @@ class _Search:
     completes the chosen prefixes of all texts at once.
     """
 
-    def __init__(self, lattice: Lattice, seed: int) -> None:
-        self._lattice, self.random = lattice, random.Random(seed % 2**64)
-        self._agenda: list[tuple[float, int, _Detours]] = []
+    def __init__(self, seed: int) -> None:
+        self.random = random.Random(seed % 2**64)
+        self._lattice: Lattice | None = None
+        self._agenda: list[tuple[float, int, _Stem | _Detours]] = []
         self._arrivals = count()
-        self._perturbed = self._gumbel(0.0)
+        self._perturbed, self._best_left_out = self._gumbel(0.0), -inf
+        self._stem = _Stem((), 0.0, self._perturbed, 0)
+        self.stems = [self._stem]
         self.paths: list[_Path] = []
-        self.prefix: np.ndarray | None = np.empty(0, np.int64)
+        self.prefix: np.ndarray | None = None
+
+    def enter(self, lattice: Lattice) -> None:
+        """Begin a section, with all ways to go on from a stem as one set each. The stems are in order, best first."""
+        self._lattice = lattice
+        self._agenda = [(-stem.perturbed, next(self._arrivals), stem) for stem in self.stems]
+
+    def leave(self) -> list[_Path]:
+        """End a section and hand over its paths. Of the sets still on the agenda only the best score is kept."""
+        if self._agenda:
+            self._best_left_out = max(self._best_left_out, -self._agenda[0][0])
+        paths, self.paths, self._agenda, self._lattice = self.paths, [], [], None
+        return paths
 
     def complete(self, rest: np.ndarray) -> None:
         """Emit the prefix with the steps drawn after it, and put all other ways to go on from it on the agenda."""
         edges = np.concatenate([self.prefix, rest])
         so_far = np.zeros(len(edges) + 1)
         self._lattice.log_prob.take(edges).cumsum(out=so_far[1:])
-        self.paths.append(_Path(edges, so_far, self._perturbed))
+        self.paths.append(_Path(self._stem, edges, so_far, self._perturbed))
         self._postpone(_Detours(self.paths[-1], len(self.prefix), len(edges)))
 
     def advance(self) -> None:
@@ -136,11 +180,14 @@ class _Search:
         if self._agenda:
             negated, _, best = heapq.heappop(self._agenda)
             self._perturbed = -negated
-            path, step, _, edge = self._narrow(best) if best.edge is None else best
-            self.prefix = np.concatenate([path.edges[:step], [edge]])
-
-    def log_inclusion(self, path: _Path) -> float:
-        lead = path.so_far[-1] + self._agenda[0][0] if self._agenda else inf
+            if isinstance(best, _Stem):
+                self._stem, self.prefix = best, _NO_EDGES
+            else:
+                path, step, _, edge = self._narrow(best) if best.edge is None else best
+                self._stem, self.prefix = path.stem, np.concatenate([path.edges[:step], [edge]])
+
+    def log_inclusion(self, stem: _Stem) -> float:
+        lead = stem.log_prob - self._best_left_out
         return lead if lead < -30 else log(-expm1(-exp(min(lead, 30))))
 
     def _narrow(self, detours: _Detours) -> _Detours:
@@ -161,7 +208,7 @@ class _Search:
         high, low = detours.path.so_far.item(detours.first), detours.path.so_far.item(detours.end)
         if low < high:
             leaving = log(-expm1(low - high)) if detours.edge is None else self._lattice.log_prob.item(detours.edge)
-            free = self._gumbel(high + leaving)
+            free = self._gumbel(detours.path.stem.log_prob + high + leaving)
             bounded = min(free, self._perturbed) - log1p(exp(-abs(free - self._perturbed)))
             heapq.heappush(self._agenda, (-bounded, next(self._arrivals), detours))
 
@@ -169,12 +216,41 @@ class _Search:
         return location - log(self.random.expovariate() or 1e-300)
 
 
-def _sample(model: PieceModel, batch: pa.RecordBatch, k: int, alpha: float) -> pa.RecordBatch:
+def _sample(model: PieceModel, batch: pa.RecordBatch, k: int, alpha: float, lattice_bytes: int) -> pa.RecordBatch:
     originals = batch["text"].to_pylist()
-    texts = [model.normalize(text) for text in originals]
-    lattice = Lattice(model, texts, alpha)
-    searches = [_Search(lattice, seed) for seed in batch["seed"].to_pylist()]
-    for rank in range(1, k + 1):
+    searches = [_Search(seed) for seed in batch["seed"].to_pylist()]
+    sections = (model.sections(model.normalize(text), lattice_bytes) for text in originals)
+    for number, texts in enumerate(zip_longest(*sections, fillvalue=b"")):
+        ids, bounds = _search_sections(Lattice(model, texts, alpha), texts, searches, k)
+        pieces = (ids[start:end] for start, end in pairwise(bounds.tolist()))
+        spelt = zip(pieces, model.decode(ids, bounds, opening=number == 0))
+        for search, original in zip(searches, originals):
+            search.stems = [path.as_stem(*next(spelt), original) for path in search.leave()]
+
+    drawn = [(row, rank, stem) for row, search in enumerate(searches) for rank, stem in enumerate(search.stems, 1)]
+    rows, ranks, stems = zip(*drawn)
+    ids = np.concatenate([part for stem in stems for part in stem.ids])
+    columns = [
+        batch["doc_id"].take(list(rows)),
+        ranks,
+        as_lists(ids, offsets([sum(map(len, stem.ids)) for stem in stems])),
+        [stem.log_prob for stem in stems],
+        [stem.perturbed for stem in stems],
+        [searches[row].log_inclusion(stem) for row, _, stem in drawn],
+        [stem.matched == len(originals[row]) for row, _, stem in drawn],
+    ]
+    return pa.record_batch(columns, _SAMPLES)
+
+
+def _search_sections(
+    lattice: Lattice, texts: Sequence[bytes], searches: Sequence[_Search], k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Let each search find its ``k`` best paths through its text. Returns the ids of all paths, and their bounds."""
+    for search in searches:
+        search.enter(lattice)
+    for _ in range(k):
+        for search in searches:
+            search.advance()
         resume_at = [
             len(text) if search.prefix is None else lattice.length.take(search.prefix).sum()
             for text, search in zip(texts, searches)
@@ -183,20 +259,5 @@ def _sample(model: PieceModel, batch: pa.RecordBatch, k: int, alpha: float) -> p
         for search, rest in zip(searches, lattice.draw(np.array(resume_at), seeds)):
             if search.prefix is not None:
                 search.complete(rest)
-                if rank < k:
-                    search.advance()
-
-    drawn = [(row, rank, path) for row, search in enumerate(searches) for rank, path in enumerate(search.paths, 1)]
-    rows, ranks, paths = zip(*drawn)
-    ids = lattice.piece.take(np.concatenate([path.edges for path in paths]))
-    bounds = offsets([len(path.edges) for path in paths])
-    columns = [
-        batch["doc_id"].take(list(rows)),
-        ranks,
-        as_lists(ids, bounds),
-        [path.so_far[-1] for path in paths],
-        [path.perturbed for path in paths],
-        [searches[row].log_inclusion(path) for row, _, path in drawn],
-        [decoded == originals[row] for row, decoded in zip(rows, model.decode(ids, bounds))],
-    ]
-    return pa.record_batch(columns, _SAMPLES)
+    edges = [path.edges for search in searches for path in search.paths]
+    return lattice.piece.take(np.concatenate(edges)), offsets(list(map(len, edges)))
