@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose
 from wardflow.llm import jobs, jobs_sql
-from wardflow.llm.licenses import Notice, find_notices
+from wardflow.llm.licenses import NOTICES, Notice, find_notices
 
 
 def distance(one, other):
@@ -38,6 +38,29 @@ def test_fewest_edits_match_brute_force(spark):
         assert [match.edits for match in row.notices] == [fewest] * (fewest <= 2), row.text
 
 
+def best_runs(words, notice):
+    """The first word and edits of each match, by measuring every run of words against the phrase."""
+    runs = {(start, end): " ".join(words[start:end]) for end in range(len(words) + 1) for start in range(end)}
+    fitting = (place for place, run in runs.items() if abs(len(run) - len(notice.phrase)) <= notice.max_edits)
+    taken = set()
+    for edits, (start, end) in sorted((distance(runs[place], notice.phrase), place) for place in fitting):
+        if edits == 0 or edits <= notice.max_edits and taken.isdisjoint(range(start, end)):
+            taken.update(range(start, end))
+            yield start, edits
+
+
+@pytest.mark.side_by_side
+def test_whole_catalogue_matches_brute_force(spark):
+    draw = random.Random(3)
+    pairs = [(notice, draw.choice(NOTICES)) for notice in NOTICES for _ in range(10)]
+    texts = [" ".join(misspelt(notice.phrase, draw.randrange(1000)) for notice in pair) for pair in pairs]
+    rows = find_notices(documents(spark, list(enumerate(texts)))).collect()
+    for row in rows:
+        expected = [(notice.phrase, *run) for notice in NOTICES for run in best_runs(row.text.split(), notice)]
+        assert sorted((own.phrase, own.first_word, own.edits) for own in row.notices) == sorted(expected), row.text
+    assert {match.phrase for row in rows for match in row.notices} == {notice.phrase for notice in NOTICES}
+
+
 @pytest.mark.side_by_side
 def test_spans_point_into_the_original_text(spark):
     text = "Über © – GNU  Generel\nPublic-Licence (v3); permit license; CC BY-NC, cc by"
