@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.model.schema import REQUEST_FIELDS, TABLES
@@ -53,6 +53,10 @@ class Database:
     def replace(self, **tables: DataFrame) -> Database:
         return Database(lambda name: tables[name] if name in tables else self[name])
 
+    def narrowed(self, key: str, condition: Column) -> Database:
+        """The tables that have the column ``key`` filtered by a condition on it, and the others as they are."""
+        return Database(lambda name: self[name].where(condition) if key in self[name].columns else self[name])
+
     def apply(self, changes: Mapping[str, DataFrame]) -> Database:
         """The database after the changes. Nothing is written."""
         return self.replace(**{name: with_changes(self[name], rows) for name, rows in changes.items()})
