@@ -4,6 +4,7 @@ import gzip
 import io
 import json
 import time
+import zlib
 from html.parser import HTMLParser
 
 import pytest
@@ -22,7 +23,7 @@ from wardflow.llm.warc import (
     split_records,
     write_archives,
 )
-from wardflow.llm.web_pages import BLOCKS, read_html, unchunked
+from wardflow.llm.web_pages import BLOCKS, decompressed, read_html, unchunked
 
 HTML = """<!DOCTYPE html><html lang="fr"><head><title>Caf&eacute;  &amp; co</title><meta name=robots content='none'>
 <style>p{}</style><script>var t="</p>";</script></head><body><!-- <p>hidden --><h1>Un <b>titre</b></h1>
@@ -217,3 +218,24 @@ def test_cut_off_archive_ends_in_an_incomplete_record():
 @pytest.mark.side_by_side
 def test_no_records_give_no_archives_and_no_derivatives(spark, output):
     assert build_derivatives(read_archives(write_archives(records(spark, []), output))).collect() == []
+
+
+def test_all_members_and_all_codings_of_a_body_are_undone():
+    parts = [f"<p>part {number}".encode() for number in range(5000)]
+    whole, members = b"".join(parts), b"".join(map(gzip.compress, parts))
+    assert decompressed(members, "gzip") == decompressed(members + b"\r\n", "x-gzip") == whole
+    assert decompressed(zlib.compress(members), "gzip, identity, deflate") == whole
+    assert decompressed(zlib.compress(whole, wbits=-zlib.MAX_WBITS), "deflate") == whole
+    assert decompressed(gzip.compress(b""), "gzip") == b""
+    for limit in (0, len(parts[0]), 20_000, len(whole)):
+        assert decompressed(members, "gzip", limit) == whole[: limit + 1]
+    assert decompressed(members[:-3], "gzip") is None
+    assert decompressed(members, "br, gzip") is None
+
+
+@pytest.mark.side_by_side
+def test_page_in_several_gzip_members_is_converted_whole(spark):
+    body = gzip.compress(b"<p>one") + gzip.compress(b"<p>two")
+    raw = response("members", body, "Content-Type: text/html", "Content-Encoding: gzip")
+    conversion = build_derivatives(records(spark, [raw])).where("record_type = 'conversion'").first()
+    assert (block_of(conversion.record), conversion.problem) == (b"one\ntwo", None)

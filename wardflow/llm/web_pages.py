@@ -28,6 +28,9 @@ _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,12}) *(?:;[^\n]*)?\r?\n")
 _CHUNK_END = re.compile(rb"\r?\n")
 _TRAILERS = re.compile(rb"(?:[\w-]++:[^\n]*+\n)*+\s*+")
+_GZIP_MAGIC = b"\x1f\x8b"
+# The inflater copies what it was fed beyond a member's end, so small pieces keep many members from taking long.
+_PIECE_BYTES = 1 << 13
 
 # Elements that start a new line of text.
 BLOCKS = """address article aside blockquote body br dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6
@@ -97,19 +100,35 @@ def unchunked(body: bytes) -> bytes:
     return b"".join(chunks) if place == len(body) else body
 
 
-def decompressed(payload: bytes, coding: str, limit: int | None = None) -> bytes | None:
-    """Undo a content coding; None if it is unknown or damaged. It stops a byte after the ``limit``, if there is one."""
-    if coding in ("", "identity"):
-        return payload
-    if coding not in ("gzip", "x-gzip", "deflate"):
-        return None
-    for container in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-        inflater = zlib.decompressobj(container)
+def decompressed(payload: bytes, codings: str, limit: int | None = None) -> bytes | None:
+    """Undo a list of content codings, the last first; None if one is unknown or damaged.
+
+    It stops a byte after the ``limit``, if there is one.
+    """
+    for coding in map(str.strip, reversed(codings.split(","))):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            wrapped = _inflated(payload, 32 + zlib.MAX_WBITS, limit)
+            payload = _inflated(payload, -zlib.MAX_WBITS, limit) if wrapped is None else wrapped
+            if payload is None or limit is not None and len(payload) > limit:
+                break
+        elif coding not in ("", "identity"):
+            return None
+    return payload
+
+
+def _inflated(payload: bytes, container: int, limit: int | None) -> bytes | None:
+    """A compressed stream and all gzip members that follow it. Anything else at the end counts as padding."""
+    content, place, inflater = bytearray(), 0, zlib.decompressobj(container)
+    while piece := payload[place : place + _PIECE_BYTES]:
         try:
-            content = inflater.decompress(payload, 0 if limit is None else limit + 1)
+            content += inflater.decompress(piece, 0 if limit is None else limit + 1 - len(content))
         except zlib.error:
-            continue
-        return content if inflater.eof or limit is not None and len(content) > limit else None
+            return None
+        place += len(piece) - len(inflater.unused_data)
+        if limit is not None and len(content) > limit or inflater.eof and not payload.startswith(_GZIP_MAGIC, place):
+            return bytes(content)
+        if inflater.eof:
+            inflater = zlib.decompressobj(container)
     return None
 
 
