@@ -5,9 +5,11 @@ import itertools
 import json
 import random
 import struct
+from base64 import b64decode, b64encode
 from pathlib import Path
 
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -18,6 +20,8 @@ from wardflow.llm.byte_pair_stream import MergeList, StreamDecoder, StreamEncode
 from wardflow.llm.byte_pairs import decode_ids, encode_texts, load_merges
 
 FRAGMENTS = [*"'srelvtd !\n\t1é漢🙂𝐀 \x1c<", "  ", "'re", "'ll", " the", "<|endoftext|>", "<|endof", "text|>", "=="]
+# The usual word pattern of byte-level vocabularies.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @pytest.fixture(scope="module")
@@ -154,3 +158,25 @@ def test_job_hashes_what_the_library_gives(spark, medium, library):
         contents = packed(ids), library.decode(ids, skip_special_tokens=False).encode()
         expected.append((key, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
     assert in_any_order(jobs.byte_pair_digests(spark, medium).collect()) == in_any_order(expected)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_merges_recovered_from_a_rank_file_stream_like_tiktoken(vocabulary, name):
+    lines = map(str.split, Path(vocabulary(name)).read_text().splitlines())
+    ranks = {b64decode(token): int(rank) for token, rank in lines}
+    expected = tiktoken.Encoding(name, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    merges, draw = MergeList(vocabulary(name)), random.Random(1)
+    tokens = [token.decode(errors="ignore") for token in ranks]
+    texts = ["".join(draw.choices(source, k=60)) for source in (FRAGMENTS, tokens) for _ in range(30)]
+    for text in ["", "a" * 3000, "漢字" * 700, "".join(draw.choices(tokens, k=800)).replace(" ", ""), *texts]:
+        ids, waiting = streamed(merges, text, size=61)
+        assert ids == packed(expected.encode_ordinary(text)) and waiting <= merges.window
+        assert StreamDecoder(merges).feed(ids, last=True) == text
+
+
+def test_rank_file_with_a_token_that_no_merge_makes_is_refused(tmp_path):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"abc"]
+    path = tmp_path / "broken.tiktoken"
+    path.write_text("".join(f"{b64encode(token).decode()} {rank}\n" for rank, token in enumerate(tokens)))
+    with pytest.raises(ValueError, match="token 256"):
+        MergeList(str(path))

@@ -15,11 +15,13 @@ import json
 import re
 import struct
 import sys
+from base64 import b64decode
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cache
 from itertools import pairwise, repeat
 from pathlib import Path
+from typing import NamedTuple
 
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -56,21 +58,18 @@ def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
 
 
 class MergeList(dict):
-    """A byte-level BPE read from a ``tokenizers`` file, as a mapping from words to their ids.
+    """A byte-level BPE read from a ``tokenizers`` or a ``.tiktoken`` file, as a mapping from words to their ids.
 
     Broadcast it, and each Python worker remembers a bounded number of words from task to task.
     """
 
     def __init__(self, path: str) -> None:
-        definition = json.loads(Path(path).read_text(encoding="utf-8"))
-        _require_plain_byte_level(definition)
-        ids = definition["model"]["vocab"]
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"]]
         others = (byte for byte in range(256) if byte not in _PRINTABLE)
         letters = {byte: chr(byte) for byte in _PRINTABLE} | {byte: chr(256 + n) for n, byte in enumerate(others)}
         bytes_of = {letter: byte for byte, letter in letters.items()}
+        content, is_ranked = Path(path).read_text(encoding="utf-8"), Path(path).suffix == ".tiktoken"
+        ids, merges, self.added = _read_ranks(content, letters) if is_ranked else _read_definition(content)
 
-        self.added = {token["content"]: token["id"] for token in definition.get("added_tokens", [])}
         self.spellings = {
             number: bytes(map(bytes_of.get, token)) if bytes_of.keys() >= set(token) else token.encode()
             for token, number in (ids | self.added).items()
@@ -245,6 +244,36 @@ def _word_patterns() -> tuple[re.Pattern, re.Pattern]:
     return pattern("￿"), pattern(chr(sys.maxunicode))
 
 
+class _Vocabulary(NamedTuple):
+    ids: dict[str, int]
+    merges: list[Sequence[str]]
+    added: dict[str, int]
+
+
+def _read_definition(content: str) -> _Vocabulary:
+    definition = json.loads(content)
+    _require_plain_byte_level(definition)
+    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"]]
+    added = {token["content"]: token["id"] for token in definition.get("added_tokens", [])}
+    return _Vocabulary(definition["model"]["vocab"], merges, added)
+
+
+def _read_ranks(content: str, letters: dict[int, str]) -> _Vocabulary:
+    """A rank file lists only tokens. Each one's merge is the pair to which the lower ranks reduce its bytes."""
+    lines = (line.split() for line in content.splitlines() if line.strip())
+    ids = {"".join(map(letters.get, b64decode(token))): int(rank) for token, rank in lines}
+    merges = []
+    for token in sorted((token for token in ids if len(token) > 1), key=ids.get):
+        parts = list(token)
+        while len(parts) > 2:
+            rank, place = min((ids.get(a + b, _NO_MERGE), place) for place, (a, b) in enumerate(pairwise(parts)))
+            if rank > ids[token]:
+                raise ValueError(f"token {ids[token]} can't be made by merging two of lower rank")
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        merges.append(parts)
+    return _Vocabulary(ids, merges, added={})
+
+
 def _require_plain_byte_level(definition: dict) -> None:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -17,7 +17,10 @@ FEED_BYTES = 1 << 16
 
 
 def load_merges(spark: SparkSession, path: str) -> Broadcast[MergeList]:
-    """Read a ``tokenizers`` file, work out its lookahead, and send it to the executors."""
+    """Read a ``tokenizers`` or ``.tiktoken`` file, work out its lookahead, and send it to the executors.
+
+    A ``.tiktoken`` file names no word pattern and no special tokens. It gets the usual byte-level pattern, and none.
+    """
     return spark.sparkContext.broadcast(MergeList(path))
 
 
