@@ -4,12 +4,13 @@ import hashlib
 import math
 import random
 
+import duckdb
 import numpy as np
 import pytest
 
 from tests.llm.corpora import in_any_order, stored
-from wardflow.llm import jobs
-from wardflow.llm.clustering import cluster_vectors
+from wardflow.llm import jobs, jobs_sql
+from wardflow.llm.clustering import assign_vectors, cluster_vectors
 from wardflow.llm.ptolemaic_pivots import Pivots
 
 
@@ -94,11 +95,30 @@ def test_distances_never_wrap_around(spark):
 
 
 @pytest.mark.side_by_side
-def test_job_matches_plain_rounds(spark, medium):
+def test_job_matches_plain_rounds_and_its_sql(spark, medium):
     members, centroids = plain_rounds(stored(medium, "embeddings", "vec_id", "embedding"), 64, 40, rounds=5, seed=2)
     inertias = [sum(distance for _, own, distance in members if own == number) for number in range(40)]
     expected = [
         (key, own, distance, inertias[own], sum(inertias), sha256(",".join(map(str, centroids[own]))))
         for key, own, distance in members
     ]
-    assert in_any_order(jobs.embedding_clusters(spark, medium).drop("measured").collect()) == in_any_order(expected)
+    found = in_any_order(jobs.embedding_clusters(spark, medium).drop("measured").collect())
+    assert found == in_any_order(expected)
+    database = duckdb.connect()
+    database.read_parquet(f"{medium}/embeddings.parquet").create_view("embeddings")
+    assert found == in_any_order(database.sql(jobs_sql.EMBEDDING_CLUSTERS).fetchall())
+
+
+@pytest.mark.side_by_side
+def test_further_vectors_go_to_the_nearest_of_some_clusters(spark):
+    centroids = {9: [2, 0], 4: [-2, 0], 6: [0, 3], 7: [0, 3]}
+    clusters = spark.createDataFrame(list(centroids.items()), "cluster int, centroid array<bigint>")
+    points = dict(enumerate((x, y) for x in range(-4, 5) for y in range(-4, 5)))
+    rows = [(key, [x / 256, y / 256]) for key, (x, y) in points.items()]
+    table = embeddings(spark, [*rows, (100, None), (101, [1.0]), (102, [math.nan, 0.0])])
+    expected = [
+        (key, *min(((x - a) ** 2 + (y - b) ** 2, number) for number, (a, b) in centroids.items())[::-1])
+        for key, (x, y) in points.items()
+    ]
+    assert in_any_order(assign_vectors(table, clusters).drop("measured").collect()) == in_any_order(expected)
+    assert assign_vectors(table, clusters.limit(0)).isEmpty() and assign_vectors(table.limit(0), clusters).isEmpty()

@@ -72,6 +72,26 @@ def cluster_vectors(
     return Clustering(members, clusters.selectExpr("cluster", "centroid", *counts))
 
 
+def assign_vectors(vectors: DataFrame, clusters: DataFrame, scale: int = 256, pivots: int = 8) -> DataFrame:
+    """Give further rows ``(vec_id, embedding)`` to the nearest of some ``clusters``, in one scan and without a shuffle.
+
+    ``clusters`` are all or some of the at most ``k`` rows that ``cluster_vectors`` found with the same ``scale``.
+    The result has the columns of its ``members``, and odd vectors and ties fare as they do there. Without vectors
+    or without clusters it is empty.
+    """
+    fitted = sorted(clusters.select("cluster", "centroid").collect())
+    if not fitted:
+        return vectors.sparkSession.createDataFrame(_MEMBERS.empty_table())
+    numbers, centroids = (np.array(column, np.int64) for column in zip(*fitted))
+    fixed = Pivots.spread_over(centroids, pivots)
+
+    def assign(batches: Batches) -> Batches:
+        for ids, _, nearest in _searched(fixed, centroids, _with_pivot_distances(fixed, batches)):
+            yield pa.record_batch([ids, *nearest._replace(cluster=numbers[nearest.cluster].astype(np.int32))], _MEMBERS)
+
+    return map_batches(_quantized(vectors, centroids.shape[1], scale), assign, _MEMBERS)
+
+
 def _quantized(vectors: DataFrame, dimensions: int, scale: int) -> DataFrame:
     finite = "forall(embedding, x -> abs(double(x)) < double('Infinity'))"
     return vectors.where(f"size(embedding) = {dimensions} AND {finite}").selectExpr(

@@ -41,3 +41,34 @@ SELECT doc_id, n_words, count(place) AS n_base, min(place) AS first_word, max(pl
 FROM (SELECT row_no, doc_id, len(words) AS n_words FROM texts) LEFT JOIN places USING (row_no)
 GROUP BY row_no, doc_id, n_words
 """
+
+_NEAREST = """
+nearest_{0} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - y) * (x - y))::BIGINT AS distance
+    FROM cells JOIN centroids_{0} USING (place) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+# Integer division rounds towards zero, so a negative sum with a remainder needs one less.
+_MOVED = """
+means_{0} AS (
+    SELECT cluster, place, sum(x) // count(*) - (sum(x) % count(*) < 0)::INT AS mean
+    FROM cells JOIN nearest_{0} USING (vec_id) GROUP BY cluster, place),
+centroids_{1} AS MATERIALIZED (
+    SELECT cluster, place, coalesce(mean, y)::BIGINT AS y
+    FROM centroids_{0} LEFT JOIN means_{0} USING (cluster, place))"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH kept AS (
+    SELECT vec_id, embedding, row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1 AS drawn
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+cells AS MATERIALIZED (
+    SELECT vec_id, drawn, unnest(range(64)) AS place, floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x FROM kept),
+centroids_0 AS (SELECT drawn::INT AS cluster, place, x AS y FROM cells WHERE drawn < 40),
+{",".join(f"{_NEAREST},{_MOVED}".format(done, done + 1) for done in range(5))},
+{_NEAREST.format(5)},
+hashes AS (
+    SELECT cluster, sha256(string_agg(y::VARCHAR, ',' ORDER BY place)) AS centroid_sha256 FROM centroids_5 GROUP BY ALL)
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM nearest_5 JOIN hashes USING (cluster)
+"""
