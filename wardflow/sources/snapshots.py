@@ -174,14 +174,15 @@ class Draft(Snapshot):
         """Record changes to a table. If it isn't stored here yet, it starts from ``initial``, or empty.
 
         A table is written whole the first time. After that a run writes only its own changes, so
-        that a small batch rewrites neither a large table nor the changes before it.
+        that a small batch rewrites neither a large table nor the changes before it. They are
+        written in the order of the key, which lets a reader of few keys skip most of them.
         """
         files = self.tables.get(name)
         if files:
             current = self.read(name)
         else:
             current = changes.drop(DELETED).limit(0) if initial is None else initial
-        changes = changes.select(*current.columns, DELETED)
+        changes = changes.select(*current.columns, DELETED).sortWithinPartitions(current.columns[0])
         if files is None or self._needs_rewrite(files):
             self.replace(name, with_changes(current, changes))
             return

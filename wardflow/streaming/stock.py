@@ -22,6 +22,7 @@ from wardflow.model.database import Database, overlay, upserts
 from wardflow.model.schema import INVENTORY
 from wardflow.operators.differences import as_changes, row_images
 from wardflow.operators.keyed import per_key
+from wardflow.operators.pruning import near_keys
 from wardflow.session import run_all
 from wardflow.sources.catalog import OUTCOMES, database_of
 from wardflow.sources.folders import Scratch
@@ -83,9 +84,10 @@ def _apply(released: DataFrame, draft: Draft) -> None:
 
 def _replay_items(movements: DataFrame, first: int, draft: Draft) -> None:
     """Apply the movements together with those of their items that they should have come before."""
-    db, starts = database_of(draft), per_key(movements, "inventory_id", _start=F.min("seq"))
+    nearby, starts = near_keys(movements, "inventory_id"), per_key(movements, "inventory_id", _start=F.min("seq"))
+    db = database_of(draft).narrowed("inventory_id", nearby)
     with Scratch(draft.spark) as scratch:
-        logged = own_outcomes(draft).where(f"kind = 'move_stock' AND seq > {first}")
+        logged = own_outcomes(draft).where(f"kind = 'move_stock' AND seq > {first}").where(nearby)
         old = scratch.save(logged.join(starts, "inventory_id").where("seq > _start").select(*logged.columns))
         met = per_key(old, "inventory_id", quantity=F.min_by("balance", "seq").cast("int"))
         rewound = db.inventory.drop("quantity").join(met, "inventory_id").select(*INVENTORY.columns)
