@@ -3,11 +3,12 @@
 Whether a row may go depends only on the rows that refer to it. So the tables are decided a generation at a time,
 from those that nothing refers to up to the hospitals, and each generation tells the next when its rows went.
 That takes as many steps as the longest chain of foreign keys, however the requests interleave.
+Each request is shuffled, sorted and written once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,10 +18,10 @@ from wardflow.functions.sql import first_of, one_of
 from wardflow.model.database import DELETED, Changes, Database
 from wardflow.model.references import generations
 from wardflow.model.schema import DELETION_REQUEST, STORED_TABLES, Table
-from wardflow.operators.keyed import named_by, per_key, stack
+from wardflow.operators.keyed import stack
 from wardflow.operators.running import Latest, Total, with_running
 from wardflow.operators.slabs import Slabs
-from wardflow.session import run_all
+from wardflow.session import rows_per_task, run_all, tasks_for
 from wardflow.sources.catalog import database_of, stored_tables, undecided
 from wardflow.sources.folders import Scratch
 from wardflow.sources.snapshots import Draft
@@ -28,43 +29,47 @@ from wardflow.sources.snapshots import Draft
 DELETION_OUTCOMES = "deletion_outcome"
 REFUSED_DELETIONS = "refused_deletion"
 
-_ROW = "struct<table_name: string, row_key: string>"
+# The key comes first, as it tells most rows apart at once when they are sorted.
+_ROW = ["row_key", "table_name"]
+_OUTCOME = (*DELETION_REQUEST.columns, "accepted", "reason", "blocking_rows", "deleted")
 
 
-def decide_deletions(db: Database, requests: DataFrame, tables: Sequence[Table] = STORED_TABLES) -> DataFrame:
+def decide_deletions(
+    db: Database,
+    requests: DataFrame,
+    tables: Sequence[Table] = STORED_TABLES,
+    save: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Judge the requests ``(seq, table_name, row_key)`` one at a time by ``seq``, copies once.
 
     ``row_key`` is the row's key as text, and ``seq`` may have any type that sorts. Each request gets
     ``blocking_rows``, the rows that still refer to its row, ``accepted``, and whether it ``deleted`` anything.
     Its ``reason`` is ``malformed``, ``unknown_table`` or ``referenced``. A key that is unknown or already
     deleted is accepted and removes nothing. Nothing cascades, and no status blocks or changes.
+
+    The requests are scanned for each generation. ``save`` writes each part of the outcomes and returns a scan of it.
     """
-    scratch = Scratch(requests.sparkSession)
+    save = save or Scratch(requests.sparkSession).save
     unknown = f"NOT {one_of('table_name', (table.name for table in tables))}"
-    fault = first_of([("malformed", "table_name IS NULL OR row_key IS NULL"), ("unknown_table", unknown)])
-    asked = requests.select(*DELETION_REQUEST.columns).distinct()
-    asked = scratch.save(asked.selectExpr("seq", "struct(table_name, row_key) AS row", f"{fault} AS reason"))
-    slabs, decided = Slabs.plan(asked, ["row"], ["seq"]), []
+    faults = [("malformed", "table_name IS NULL OR row_key IS NULL"), ("unknown_table", unknown)]
+    asked = requests.select(*DELETION_REQUEST.columns)
+    faulty = asked.where(" OR ".join(condition for _, condition in faults)).distinct()
+    refusal = "false AS accepted", f"{first_of(faults)} AS reason", "0L AS blocking_rows", "false AS deleted"
+    decided, gone = [save(faulty.selectExpr("*", *refusal))], {}
     for generation in reversed(generations(tables)):
         names = {table.name for table in generation}
-        own = asked.where(f"reason IS NULL AND {one_of('row.table_name', names)}").drop("reason")
-        known = [_rows(db, table) for table in generation]
-        losses = [outcomes.where("deleted").selectExpr("seq", "explode(parents) AS row") for outcomes in decided]
-        if children := [table for table in tables if any(field.refers_to in names for field in table.references)]:
-            references = stack(_rows(db, table).selectExpr("explode(parents) AS row") for table in children)
-            known.append(per_key(references.where(one_of("row.table_name", names)), "row", children=F.count("*")))
-            known.append(stack(losses).where(one_of("row.table_name", names)).withColumn("children", F.lit(-1)))
-        decided.append(scratch.save(_in_turn(stack([own, named_by(stack(known), own, "row")]), slabs)))
-
-    outcomes = stack([*decided, asked.where("reason IS NOT NULL")])
-    return outcomes.selectExpr(
-        "seq",
-        "row.*",
-        "reason IS NULL AS accepted",
-        "reason",
-        "coalesce(blocking_rows, 0) AS blocking_rows",
-        "deleted IS TRUE AS deleted",
-    )
+        own = asked.where(f"row_key IS NOT NULL AND {one_of('table_name', names)}")
+        known, counts = [_rows(db, table) for table in generation], []
+        for table in tables:
+            for place, field in enumerate(table.references):
+                if field.refers_to in names:
+                    children = db[table.name].groupBy(field.name).count()
+                    counts.append(_naming(children, field.refers_to, field.name, "count AS children"))
+                    known.append(_naming(gone[table.name], field.refers_to, _parent(place), "seq", "-1L AS children"))
+        parents = [_parent(place) for place in range(max(len(table.references) for table in generation))]
+        decided.append(outcomes := save(_in_turn(*_events(own, known, counts), parents)))
+        gone |= {name: outcomes.where(F.col("deleted") & (F.col("table_name") == name)) for name in names}
+    return stack(outcomes.select(*_OUTCOME) for outcomes in decided)
 
 
 def deletion_effects(db: Database, outcomes: DataFrame, tables: Sequence[Table] = STORED_TABLES) -> Changes:
@@ -84,36 +89,62 @@ def record_deletions(requests: DataFrame, draft: Draft) -> None:
     db = database_of(draft)
     tables = stored_tables(db)
     pending = undecided(requests, draft, DELETION_OUTCOMES)
-    outcomes = draft.append(DELETION_OUTCOMES, decide_deletions(db, pending, tables))
+    with Scratch(draft.spark) as scratch:
+        # Saving spares each scan of the requests the join with the earlier outcomes.
+        pending = requests if pending is requests else scratch.save(pending)
+        outcomes = decide_deletions(db, pending, tables, partial(draft.append, DELETION_OUTCOMES, columns=_OUTCOME))
     refused = outcomes.where("NOT accepted").drop("accepted", "deleted")
     changes = deletion_effects(db, outcomes, tables)
     writes = [partial(draft.merge, name, rows, initial=db[name]) for name, rows in changes.items()]
     run_all(draft.spark, partial(draft.append, REFUSED_DELETIONS, refused), *writes)
 
 
+def _parent(place: int) -> str:
+    """The column with the key that a row names in its reference of this number."""
+    return f"_parent_{place}"
+
+
+def _naming(rows: DataFrame, name: str, key: str, *columns: str) -> DataFrame:
+    """Events of the rows of the table ``name`` that the column ``key`` names."""
+    return rows.dropna(subset=[key]).selectExpr(f"'{name}' AS table_name", f"string({key}) AS row_key", *columns)
+
+
 def _rows(db: Database, table: Table) -> DataFrame:
-    """Each stored ``row`` with the ``parents`` that it refers to."""
+    """Each ``stored`` row with the keys of the parents that it refers to."""
+    parents = (f"{field.name} AS {_parent(place)}" for place, field in enumerate(table.references))
+    return _naming(db[table.name], table.name, table.key, "true AS stored", "0L AS children", *parents)
 
-    def row(name: str, key: str) -> str:
-        return f"if({key} IS NULL, NULL, CAST(('{name}', {key}) AS {_ROW}))"
 
-    parents = ", ".join(row(field.refers_to, field.name) for field in table.references)
-    return db[table.name].selectExpr(
-        f"{row(table.name, table.key)} AS row",
-        f"array_compact(CAST(array({parents}) AS array<{_ROW}>)) AS parents",
-        "0L AS children",
-    )
+def _events(requests: DataFrame, known: Sequence[DataFrame], counts: Sequence[DataFrame]) -> tuple[DataFrame, Slabs]:
+    """The requests, the stored rows, their lost children and the ``counts`` of children, shuffled by row."""
+    spark, like = requests.sparkSession, stack([requests, *known])
+    row_count, asked = like.selectExpr("count(*)", "count_if(children IS NULL)").first()
+    slabs = Slabs.plan(like, _ROW, ["seq", "asks"], row_count)
+    facts = stack([*known, *counts])
+    if asked <= rows_per_task(spark):
+        # Few requests name few rows, and only those need sorting.
+        facts = facts.join(requests.select(*_ROW).distinct(), _ROW, "left_semi")
+    events = stack([requests, facts]).repartition(tasks_for(spark, row_count), *_ROW)
+    return events.withColumn("asks", F.col("children").isNull()), slabs
 
 
-def _in_turn(events: DataFrame, slabs: Slabs) -> DataFrame:
-    """Decide the requests among a row's events: first its stored state, then requests and lost children by ``seq``."""
-    counted = with_running(events, slabs, {"parents": Latest("parents"), "remaining": Total("children")})
-    requests = counted.where("children IS NULL")
-    gone = Latest("if(parents IS NOT NULL AND remaining = 0, true, NULL)")
-    present = "parents IS NOT NULL AND gone IS NULL"
-    return with_running(requests, slabs, {"gone": gone}).selectExpr(
-        *("seq", "row", "parents"),
-        f"if({present}, remaining, 0) AS blocking_rows",
-        "if(blocking_rows > 0, 'referenced', NULL) AS reason",
-        f"{present} AND remaining = 0 AS deleted",
+def _in_turn(events: DataFrame, slabs: Slabs, parents: Sequence[str]) -> DataFrame:
+    """Decide the requests among a row's events: first its stored state, then requests and lost children by ``seq``.
+
+    Children only get fewer. So a row without any is gone already exactly if the event before was a request.
+    """
+    earlier = {
+        **{name: Latest(name) for name in ("stored", *parents)},
+        "remaining": Total("children"),
+        "follows_request": Latest("asks"),
+        "last_request": Latest("if(asks, struct(seq), NULL)"),
+    }
+    requests = with_running(events, slabs, earlier).where("asks AND NOT last_request <=> struct(seq)")
+    return requests.selectExpr(
+        *DELETION_REQUEST.columns,
+        "if(stored, remaining, 0) AS blocking_rows",
+        "blocking_rows = 0 AS accepted",
+        "if(accepted, NULL, 'referenced') AS reason",
+        "stored IS TRUE AND accepted AND NOT follows_request AS deleted",
+        *(f"if(deleted, {name}, NULL) AS {name}" for name in parents),
     )
