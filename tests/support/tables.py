@@ -60,6 +60,10 @@ def column(frame, name):
     return [row[name] for row in records(frame)]
 
 
+def most_rows_in_a_task(frame):
+    return max(Counter(column(frame.selectExpr("*", "spark_partition_id() AS task"), "task")).values())
+
+
 def run_sql(folder, sql, tables=NAMES):
     with duckdb.connect() as connection:
         for name in tables:

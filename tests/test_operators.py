@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from tests.support.tables import assert_same_rows, records, settings, tuples
+from tests.support.tables import assert_same_rows, most_rows_in_a_task, records, settings, tuples
 from wardflow.changes.screening import conflict_groups
 from wardflow.operators.balance import with_balance
 from wardflow.operators.running import Highest, Latest, Top, Total, with_row_number, with_running
@@ -94,6 +94,13 @@ def test_balance_never_falls_through_a_barrier(spark, any_slabs):
     assert_balances(spark, moves, {0: 3, 1: 60}, ceiling=1000, barrier=40)
 
 
+def test_balances_take_more_tasks_as_the_moves_grow(spark):
+    moves = spark.range(80_000).selectExpr("id AS seq", "id % 8000 AS key", "1L AS delta")
+    accounts = spark.range(8000).selectExpr("id AS key", "0L AS opening")
+    with settings(spark, {ROWS_PER_TASK: 4000}):
+        assert most_rows_in_a_task(with_balance(moves, accounts, "key", 1000)) < 6000
+
+
 @examples(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(-12, 12)), max_size=60), st.integers(-2, 15))
 def test_balance_on_any_moves(spark, moves, opening):
