@@ -1,20 +1,23 @@
 """What the physical plans must, and must not, contain for the jobs to scale."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.clinic import CLINIC, request_log
-from tests.support.tables import settings, write_folder
+from tests.support.tables import column, settings, write_folder
 from wardflow import open_database
 from wardflow.changes.stock import MoveStock
 from wardflow.cli import jobs
 from wardflow.model.schema import CURRENT_BACKUP
 from wardflow.operators.keyed import per_key
 from wardflow.operators.running import with_row_number
-from wardflow.plans import reports
+from wardflow.plans import reports, requests
 from wardflow.quality.restore import screened_rows
+from wardflow.session import ROWS_PER_TASK
 
 READ_ONLY = [
     *("emergency_readiness", "dashboard", "doctor_dashboard", "admission_details", "patient_history"),
@@ -96,3 +99,13 @@ def test_running_totals_save_only_the_hot_rows(spark):
     with settings(spark, {"spark.wardflow.rowsPerTask": 1000}):
         numbered = with_row_number(rows, "place", ["seq"], ["key"])
     assert spark.read.schema("seq bigint").parquet(*numbered.inputFiles()).dropna().count() == 3000
+
+
+def test_alerts_come_from_movements_in_tasks_of_bounded_size(spark, tmp_path, output):
+    items = [(item, 50, 10, 1, 41) for item in range(6000)]
+    log = request_log(*(("move_stock", n % 6000, "use", 4, {"role": "doctor"}) for n in range(60_000)))
+    source = write_folder(tmp_path / "source", **{**CLINIC, "inventory": items}, request_log=log)
+    with settings(spark, {ROWS_PER_TASK: 4000}):
+        alerts = requests.low_stock_alerts(spark, source, output)
+    assert column(alerts.orderBy("notification_id"), "seq") == list(range(54_001, 60_001))
+    assert max(pq.read_metadata(part).num_rows for part in Path(output).glob("request_outcome/*/part-*")) < 6000
