@@ -6,11 +6,13 @@ from math import isfinite
 
 import pytest
 
-from tests.support.tables import assert_same_rows, column, database, records, run_sql
+from tests.support.tables import assert_same_rows, column, database, most_rows_in_a_task, records, run_sql, settings
 from wardflow import open_database
 from wardflow.analytics import forecasts
+from wardflow.analytics.estimates import distinct_patients
 from wardflow.functions.sql import with_expressions
 from wardflow.plans import history
+from wardflow.session import ROWS_PER_TASK
 from wardflow.sources.snapshots import Snapshot
 
 
@@ -37,6 +39,15 @@ def test_distinct_patients_are_within_five_percent(spark, source):
     assert all(error <= max(5, 0.2 * people) for error, people in errors)
 
 
+def test_a_task_holds_the_sketches_of_few_doctors(spark):
+    stays = spark.range(60_000).selectExpr("id % 7 AS patient_id", "least(id div 10, 4000) AS doctor_id", "1 AS bed_id")
+    with settings(spark, {ROWS_PER_TASK: 4000}):
+        counted = distinct_patients(database(spark).replace(admission=stays))
+    assert most_rows_in_a_task(counted) < 400
+    expected = [(doctor, 10, 7) for doctor in range(4000)] + [(4000, 20_000, 7)]
+    assert sorted((row["scope_id"], row["admissions"], row["patients"]) for row in records(counted)) == expected
+
+
 def test_stay_quantiles_are_close_in_rank(spark, source):
     sql = """
         SELECT bed_type, list(days ORDER BY days) AS lengths

@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 from wardflow.functions.measures import finished_stay_days
 from wardflow.model.database import Database
 from wardflow.operators.keyed import stack
+from wardflow.operators.slabs import Slabs
+from wardflow.session import tasks_for
 from wardflow.sources.folders import checkpointed
 
 
 def distinct_patients(db: Database, relative_error: float = 0.02) -> DataFrame:
-    """Per doctor and per hospital, the admissions and a HyperLogLog estimate of the different patients."""
+    """Per doctor and per hospital, the admissions and a HyperLogLog estimate of the different patients.
+
+    A sketch takes kilobytes however few patients it has seen, and a task holds one for every group that it meets.
+    So only the few hot groups are sketched where their rows lie. The others' rows are first brought together.
+    """
     by_doctor = db.admission.selectExpr("'doctor' AS scope", "doctor_id AS scope_id", "patient_id")
     placed = db.admission.join(db.bed.join(db.ward, "ward_id"), "bed_id")
     by_hospital = placed.selectExpr("'hospital' AS scope", "hospital_id AS scope_id", "patient_id")
-    patients = F.approx_count_distinct("patient_id", relative_error)
-    return (
-        stack([by_doctor, by_hospital])
-        .groupBy("scope", "scope_id")
-        .agg(F.count("*").alias("admissions"), patients.alias("patients"))
-    )
+    stays, scope, row_count = stack([by_doctor, by_hospital]), ["scope", "scope_id"], 2 * db.admission.count()
+    slabs = Slabs.plan(stays, scope, [], row_count)
+    ordinary = stays.where(~slabs.hot).repartition(tasks_for(stays.sparkSession, row_count), "scope_id")
+    measures = F.count("*").alias("admissions"), F.approx_count_distinct("patient_id", relative_error).alias("patients")
+    return stack(rows.groupBy(*scope).agg(*measures) for rows in (ordinary, stays.where(slabs.hot)))
 
 
 def stay_quantiles(db: Database, accuracy: int = 2000) -> DataFrame:
