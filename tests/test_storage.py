@@ -16,6 +16,7 @@ from wardflow.model.database import DELETED
 from wardflow.model.database import upserts
 from wardflow.model.schema import ADMISSION, DOCTOR, DOCTOR_USER_MAP, NOTIFICATION, STAFF_ACCOUNT, STORED_TABLES, WARD
 from wardflow.plans import loading, reports, requests, upkeep
+from wardflow.session import ROWS_PER_TASK
 from wardflow.sources import files, jdbc, snapshots
 from wardflow.sources.folders import Scratch, new_folder, shared_folder
 from wardflow.sources.snapshots import Draft, Snapshot
@@ -46,6 +47,17 @@ def test_files_keep_every_value(spark, awkward, output, file_format):
             assert_same_rows(records(loaded), records(awkward[table.name]))
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_large_tables_are_copied_to_bounded_gzip_files_without_loss(spark, tmp_path, output, file_format):
+    source = write_folder(tmp_path / "source", doctor=AWKWARD[DOCTOR], admission=AWKWARD[ADMISSION])
+    with settings(spark, {ROWS_PER_TASK: 5}):
+        loading.load_table_files(spark, source, output, [file_format])
+    parts = list(Path(output).glob("doctor.*/part-*"))
+    assert {part.suffix for part in parts} == {".gz"} and len(parts) >= len(TEXTS) / 5
+    assert {part.suffix for part in Path(output).glob("admission.*/part-*")} == {f".{file_format}"}
+    assert_same_rows(records(open_database(spark, output).doctor), read_folder(source)["doctor"])
+
+
 def test_csv_is_what_other_programs_read_and_write(spark, tmp_path, output):
     names = ["%", "Lot%25A", "Saline 0.9%", 'two\nlines, "quoted"', " back\\slash ", None]
     lines = [WARD.columns, *([str(key), name or "", "1", "1"] for key, name in enumerate(names))]
