@@ -1,5 +1,6 @@
 """Reports on a network small enough to check by hand, including the order of their rows."""
 
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -8,8 +9,10 @@ import pytest
 
 from tests.support.clinic import CLINIC
 from tests.support.tables import assert_same_rows, column, database, records, run_sql, tuples
+from wardflow import open_database
 from wardflow.plans import reports, reports_sql
 from wardflow.reports import access, admissions, beds, dashboards, doctors, patients, search, stock
+from wardflow.session import ROWS_PER_TASK
 from wardflow.sources.snapshots import Snapshot
 
 
@@ -96,3 +99,16 @@ def test_publishing_reports_again_leaves_the_same_records_with_their_nulls(spark
         reports.publish_reports(spark, crowded, output)
         written = map(json.loads, written_lines(spark, output, "emergency_readiness"))
         assert_same_rows(written, run_sql(crowded, reports_sql.EMERGENCY_READINESS).to_pylist())
+
+
+@pytest.mark.side_by_side
+def test_large_export_is_compressed_and_holds_the_same_records(spark, crowded, output):
+    spark.conf.set(ROWS_PER_TASK, 5)
+    expected = records(patients.patient_records(open_database(spark, crowded)))
+    assert_same_rows(records(reports.export_patient_json(spark, crowded, output)), expected)
+    parts = [gzip.decompress(part.read_bytes()).splitlines() for part in Path(output).glob("patient_record/*/part-*")]
+    assert max(map(len, parts)) <= 5
+    assert sorted(line.decode() for part in parts for line in part) == sorted(row["record"] for row in expected)
+
+    reports.export_patient_json(spark, crowded, output, plain=True)
+    assert sorted(written_lines(spark, output, "patient_record")) == sorted(row["record"] for row in expected)

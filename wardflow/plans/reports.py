@@ -12,7 +12,7 @@ from wardflow.model.schema import BED_STATUSES
 from wardflow.operators.keyed import lookup, stack
 from wardflow.reports import access, admissions, beds, dashboards, doctors, patients, search, stock
 from wardflow.sources.catalog import open_database, open_draft
-from wardflow.sources.folders import checkpointed
+from wardflow.sources.files import worth_compressing
 
 # What the search jobs look for unless told otherwise.
 SEARCH_TERMS = ("VOR", "o'", "é", "female critical", "%", "")
@@ -165,13 +165,15 @@ def recent_notifications(spark: SparkSession, source: str, limit: int = 50) -> D
     return stock.recent_notifications(open_database(spark, source), limit)
 
 
-def export_patient_json(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write each patient and their stays as one line of nested JSON, to the table ``patient_record``."""
-    records = checkpointed(patients.patient_records(open_database(spark, source)))
-    draft = open_draft(spark, source, output)
-    draft.replace("patient_record", records.select("record"), "text")
-    draft.publish()
-    return records
+def export_patient_json(spark: SparkSession, source: str, output: str | None = None, plain: bool = False) -> DataFrame:
+    """Write each patient and their stays as one line of nested JSON, to the table ``patient_record``.
+
+    A large export is compressed with gzip, unless it is to be ``plain``. Returns the records that the files hold.
+    """
+    db, draft = open_database(spark, source), open_draft(spark, source, output)
+    records = patients.patient_records(db).select("record")
+    draft.replace("patient_record", records, "text", compress=not plain and worth_compressing(db.patient))
+    return patients.identified_records(draft.publish().read("patient_record"))
 
 
 def publish_reports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

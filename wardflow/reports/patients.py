@@ -56,6 +56,14 @@ def patient_records(db: Database) -> DataFrame:
     return histories.select("patient_id", stays.alias("stays"), record.alias("record"))
 
 
+def identified_records(records: DataFrame) -> DataFrame:
+    """Each exported ``record`` with the ``patient_id`` and the number of ``stays`` that it holds."""
+    parsed = F.from_json("record", "patient struct<patient_id: bigint>, admission_history array<struct<>>")
+    return records.select("record", F.inline(F.array(parsed))).selectExpr(
+        "patient.patient_id", "bigint(size(admission_history)) AS stays", "record"
+    )
+
+
 def _with_history(db: Database, began: Column) -> DataFrame:
     stay = F.struct("admission_id", began.alias("admission_date"), *_STAY_DETAILS)
     sortable = F.struct(F.expr(latest_first("admission_date")), stay.alias("stay"))
