@@ -11,6 +11,7 @@ from wardflow.operators.keyed import stack
 from wardflow.operators.running import Highest, Latest, Total, with_running
 from wardflow.operators.slabs import Slabs
 from wardflow.reports.beds import located_beds
+from wardflow.session import tasks_for
 
 _FIRST_DAY = "CAST(admission_date AS date)"
 _NEVER = "DATE '+99999-12-31'"
@@ -101,8 +102,14 @@ def daily_occupancy(db: Database) -> DataFrame:
     hospitals = db.hospital.join(beds, "hospital_id", "left").withColumn("days", days)
     calendar = hospitals.selectExpr("hospital_id", "coalesce(beds, 0) AS beds", "explode(days) AS day")
 
+    # These rows compress too well to be dealt out by size, so the tasks are counted from their number.
+    stay_count, day_count = db.admission.selectExpr("count(*)", f"count(DISTINCT {_FIRST_DAY})").first()
+    spark, listed_count = stays.sparkSession, db.hospital.count() * day_count
+    events = stack([flows, calendar]).repartition(tasks_for(spark, 2 * stay_count + listed_count), "hospital_id", "day")
+
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("admissions", "discharges", "change")]
-    daily = stack([flows, calendar]).groupBy("hospital_id", "day").agg(*sums, F.max("beds").alias("beds"))
+    daily = events.groupBy("hospital_id", "day").agg(*sums, F.max("beds").alias("beds"))
+    daily = daily.repartition(tasks_for(spark, listed_count), "hospital_id")
     in_house = F.sum("change").over(Window.partitionBy("hospital_id").orderBy("day"))
     listed = daily.withColumn("in_house", in_house).where("beds IS NOT NULL")
     return listed.withColumn("occupancy_pct", percent("in_house", "beds")).drop("change", "beds")
