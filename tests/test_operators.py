@@ -101,6 +101,20 @@ def test_balances_take_more_tasks_as_the_moves_grow(spark):
         assert most_rows_in_a_task(with_balance(moves, accounts, "key", 1000)) < 6000
 
 
+def test_no_task_folds_more_than_one_slab_of_a_hot_account(spark):
+    moves = spark.range(80_000).selectExpr("id AS seq", "0L AS key", "1L AS delta")
+    accounts = spark.range(1).selectExpr("id AS key", "0L AS opening")
+    with settings(spark, {ROWS_PER_TASK: 4000}):
+        assert most_rows_in_a_task(with_balance(moves, accounts, "key", 100_000)) < 6000
+
+
+def test_moves_before_their_account_exists_find_no_balance_and_copies_count_once(spark, any_slabs):
+    moves = spark.range(400).selectExpr("id % 200 AS seq", "0L AS key", "-1L AS delta")
+    accounts = spark.range(1).selectExpr("id AS key", "50L AS opening", "120L AS since")
+    expected = [(seq, None if seq < 120 else max(170 - seq, 0)) for seq in range(200)]
+    assert_same_rows(tuples(with_balance(moves, accounts, "key", 1000), "seq", "balance"), expected)
+
+
 @examples(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(-12, 12)), max_size=60), st.integers(-2, 15))
 def test_balance_on_any_moves(spark, moves, opening):
