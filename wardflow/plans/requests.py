@@ -22,6 +22,7 @@ from wardflow.changes.replay import ReplayAll, with_results
 from wardflow.model.database import upserts
 from wardflow.model.policy import STANDARD, Policy
 from wardflow.model.schema import DELETION_REQUEST
+from wardflow.session import wide_rows
 from wardflow.sources.catalog import OUTCOMES, database_of, open_database, open_draft, undecided
 from wardflow.sources.files import find_table
 from wardflow.sources.snapshots import Snapshot
@@ -36,7 +37,8 @@ def run_handler(
     """
     draft = open_draft(spark, source, output)
     pending = undecided(open_database(spark, log or source).deliveries(*handler.kinds), draft)
-    latest = record(handler, database_of(draft).replace(request_log=pending), draft)
+    with wide_rows(spark):
+        latest = record(handler, database_of(draft).replace(request_log=pending), draft)
     published = draft.publish()
     return published.read(OUTCOMES, latest.schema).where(F.col("kind").isin(*handler.kinds)), published
 
