@@ -22,6 +22,16 @@ _CAPACITY = ("total_wards", "total_beds", *(f"{status.lower()}_beds" for status
 _LOAD = ("low_stock_count", "active_admissions")
 # The stored tables count as the changes of a day before the first.
 _OPENING = "-1 AS day_no"
+_CROSSING = "int(new_quantity <= threshold_level) - int(old_quantity <= threshold_level)"
+
+
+def telling_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Just the rows and columns of the outcomes that can show in the history."""
+    return outcomes.where(f"accepted AND (kind <> 'move_stock' OR {_CROSSING} <> 0)").select(
+        *("seq", "kind", "accepted", "stay_found", "stay_status"),
+        *("bed_id", "bed_type", "status", "ward_id", "bed_found", "bed_kind", "bed_ward"),
+        *("inventory_id", "hospital_id", "quantity", "threshold_level", "old_quantity", "new_quantity"),
+    )
 
 
 def readiness_history(db: Database, outcomes: DataFrame) -> DataFrame:
@@ -93,7 +103,7 @@ def _stock_changes(db: Database, accepted: DataFrame, day_no: str) -> DataFrame:
     columns = "inventory_id", "hospital_id", "int(quantity <= threshold_level) AS low_stock_count"
     added = accepted.where("kind = 'add_stock_item'").selectExpr(*columns, day_no)
     items = stack([db.inventory.selectExpr(*columns, _OPENING), added])
-    crossing = "int(new_quantity <= threshold_level) - int(old_quantity <= threshold_level) AS low_stock_count"
+    crossing = f"{_CROSSING} AS low_stock_count"
     crossings = accepted.selectExpr("inventory_id", day_no, crossing).where("low_stock_count <> 0")
     net = crossings.groupBy("inventory_id", "day_no").agg(_sum("low_stock_count"))
     return stack([items, net.join(items.select("inventory_id", "hospital_id"), "inventory_id")])

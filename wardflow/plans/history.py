@@ -11,6 +11,7 @@ from wardflow.analytics import estimates, forecasts, readiness, stays
 from wardflow.changes.replay import ReplayAll
 from wardflow.model.policy import STANDARD, Policy
 from wardflow.operators.keyed import distinct_keys
+from wardflow.session import wide_rows
 from wardflow.sources.catalog import open_database, open_draft, undecided
 from wardflow.sources.folders import saved
 from wardflow.sources.snapshots import Draft
@@ -33,7 +34,9 @@ def readiness_history(
     db, draft = open_database(spark, source), open_draft(spark, source, output)
     if log:
         db = db.replace(request_log=undecided(open_database(spark, log).request_log, draft))
-    days = saved(readiness.readiness_history(db, saved(ReplayAll(policy).decide(db).where("accepted"))))
+    with wide_rows(spark):
+        outcomes = saved(readiness.telling_outcomes(ReplayAll(policy).decide(db)))
+        days = saved(readiness.readiness_history(db, outcomes))
     earlier = draft.read("readiness_history") if "readiness_history" in draft else days.limit(0)
     draft.replace("readiness_history", earlier.join(distinct_keys(days, "day"), "day", "left_anti").unionByName(days))
     return draft.publish().read("readiness_history")
